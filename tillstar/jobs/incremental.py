@@ -1,0 +1,98 @@
+"""Bringing the sales tables up to date without rebuilding them.
+
+Every table records the loads of its inputs that it was built from, in the same step as its rows.
+An update works on the difference from there, so repeating or restarting it adds nothing twice.
+Where that difference cannot be told, the table is rebuilt.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.dates import month_key
+from tillstar.jobs.gold import refresh_gold
+from tillstar.jobs.silver import record_rule_counts, refresh_silver
+from tillstar.operators.calendar import MONTH_KEY
+from tillstar.operators.joins import balanced_join
+from tillstar.operators.quality import QualityGate
+from tillstar.plans.gold import (
+    DEAL_KEY,
+    FACT_COLUMNS,
+    FACT_SALES,
+    deal_links,
+    with_deal_key,
+    with_month,
+)
+from tillstar.plans.silver import OPPORTUNITY, SALE_COLUMNS, TRANSACTIONS, stamped
+from tillstar.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
+from tillstar.storage.scratch import materialize
+from tillstar.storage.tables import LOAD
+
+_SALES = TRANSACTIONS.name
+_DEALS = OPPORTUNITY.name
+
+
+def update_fact_sales(lakehouse: Lakehouse) -> None:
+    """Carry what bronze has gained, new sales and changed deals, through silver into the fact."""
+    refresh_silver(lakehouse, [_DEALS])
+    append_silver_sales(lakehouse)
+    merge_fact_sales(lakehouse)
+
+
+def append_silver_sales(lakehouse: Lakehouse) -> None:
+    """Clean, check and append only the bronze sales that were loaded since silver was written."""
+    bronze, silver = lakehouse.table(BRONZE, _SALES), lakehouse.table(SILVER, _SALES)
+    loaded = bronze.state()
+    new = loaded.added_after(silver.position(_SALES)) if loaded else None
+    if new is None:
+        refresh_silver(lakehouse, [_SALES])
+    elif new:
+        gate = QualityGate(TRANSACTIONS.rules)
+        rows = gate.admit(stamped(TRANSACTIONS.clean(bronze.scan(loaded, new))))
+        silver.append(rows, TRANSACTIONS.comment, position={_SALES: loaded.load})
+        record_rule_counts(lakehouse, {_SALES: gate.counts()})
+
+
+def merge_fact_sales(lakehouse: Lakehouse) -> None:
+    """Add the new silver sales to the fact, and match again the old ones whose deals have changed.
+
+    The fact then has the rows that a rebuild would give. Only partitions that hold a sale of an
+    added, removed, renamed or moved deal are rewritten.
+    """
+    fact = lakehouse.table(GOLD, FACT_SALES.name)
+    sales, deals = lakehouse.table(SILVER, _SALES), lakehouse.table(SILVER, _DEALS)
+    sales_now, deals_now = sales.register(), deals.register()
+    merged_sales, merged_deals = fact.position(_SALES), fact.position(_DEALS)
+    new = sales_now.added_after(merged_sales)
+    deals_then = deals.state(merged_deals) if merged_deals else None
+    if new is None or deals_then is None:
+        refresh_gold(lakehouse, [FACT_SALES.name])
+        return
+    if not new and deals_then == deals_now:
+        return
+
+    current_deals = deals.scan(deals_now)
+    changed = materialize(changed_deal_names(deals.scan(deals_then), current_deals), "deal-names")
+    stale = _named(fact.scan(), changed, "left_semi").select(LOAD, MONTH_KEY).distinct()
+    # At most one row per partition of the fact.
+    touched = [row.asDict() for row in stale.collect()]
+
+    months = sorted({partition[MONTH_KEY] for partition in touched})
+    earlier = sales.scan(sales_now).where(F.col(LOAD) <= merged_sales)
+    again = _named(earlier.where(month_key("transaction_date").isin(months)), changed, "left_semi")
+    to_match = again.select(*SALE_COLUMNS).union(sales.scan(sales_now, new).select(*SALE_COLUMNS))
+    kept = _named(fact.scan(partitions=touched), changed, "left_anti").select(*FACT_COLUMNS)
+    rows = with_month(kept.union(FACT_SALES.build(to_match, current_deals)))
+    position = {_SALES: sales_now.load, _DEALS: deals_now.load}
+    fact.append(rows, FACT_SALES.comment, [MONTH_KEY], position, instead_of=touched)
+
+
+def changed_deal_names(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The deal keys whose sales get other customers, or more or fewer copies, than they did."""
+    withdrawn = deal_links(before).withColumn("change", F.lit(-1))
+    links = withdrawn.union(deal_links(after).withColumn("change", F.lit(1)))
+    net = links.groupBy(DEAL_KEY, "customer_id").agg(F.sum("change").alias("change"))
+    return net.where("change != 0").select(DEAL_KEY).distinct()
+
+
+def _named(sales: DataFrame, deal_names: DataFrame, how: str) -> DataFrame:
+    return balanced_join(with_deal_key(sales), deal_names, DEAL_KEY, how, ["net_sales_amount"])
