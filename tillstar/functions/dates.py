@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Tills write times as dd-MMM-yyyy hh.mm.ss a, such as 07-Feb-2026 01.05.09 PM, in any letter case.
 _TILL_TIME = r"\A\d\d-[A-Za-z]{3}-(?!0000)\d{4} (?:0[1-9]|1[0-2])\.[0-5]\d\.[0-5]\d [AaPp][Mm]\z"
-_TILL_DAY_FORMAT = "dd-MMM-yyyy"
+_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 
 _SECONDS_PER_DAY = 86_400
 
@@ -13,16 +13,21 @@ UNDATED_MONTH = 0
 
 
 def sale_date(text: Column) -> Column:
-    """The day of a till time; null for any other text and for impossible dates."""
-    return F.when(text.rlike(_TILL_TIME), F.try_to_date(text.substr(1, 11), _TILL_DAY_FORMAT))
+    """The day of a till time; null for any other text and for impossible dates.
 
+    Spark casts an ISO date faster than it parses by pattern, whatever its parser policy.
+    """
+    month = F.find_in_set(F.upper(text.substr(4, 3)), F.lit(_MONTHS))
+    iso = F.concat_ws("-", text.substr(8, 4), month.cast("string"), text.substr(1, 2))
+    return F.when(text.rlike(_TILL_TIME), iso.try_cast("date"))
 
-def sale_time(text: Column) -> Column:
-    """A till time read as UTC; null wherever `sale_date` is."""
+
+def sale_time(text: Column, day: Column) -> Column:
+    """A till time read as UTC, given its `sale_date`; null wherever that is."""
     hour, minute, second = (text.substr(start, 2).try_cast("int") for start in (13, 16, 19))
     afternoon = text.substr(22, 1).isin("P", "p").cast("int")
     since_midnight = (hour % 12 + afternoon * 12) * 3600 + minute * 60 + second
-    midnight = F.unix_date(sale_date(text)).cast("bigint") * _SECONDS_PER_DAY
+    midnight = F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY
     return F.timestamp_seconds(midnight + since_midnight)
 
 

@@ -1,26 +1,52 @@
-"""Exact money. A value that is NaN or too large for its type becomes null and fails no job."""
+"""Exact money. A value that is NaN or too large for its type becomes null and fails no job.
+
+Row by row, amounts are worked out in whole paise, which is as exact as decimal arithmetic and
+several times faster. They are stored and summed as decimals.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE = "decimal(10,2)"
-AMOUNT = "decimal(12,2)"
+PRICE_DIGITS = 10
+AMOUNT_DIGITS = 12
+
 TOTAL = "decimal(22,2)"
 
+# The least value that rounds to more than PRICE_DIGITS digits.
+_PRICE_LIMIT = 99_999_999.995
 
-def to_price(value: Column) -> Column:
-    """`value` to two places as it is written in decimal, halves away from zero (1.005 is 1.01)."""
-    return value.try_cast(PRICE)
 
+def price_in_paise(value: Column) -> Column:
+    """A double in paise, rounded as it is written in decimal with halves away from zero.
 
-def gross_amount(quantity: Column, price: Column) -> Column:
-    """What a sale is worth before its discount."""
-    return (quantity * price).try_cast(AMOUNT)
+    The double written 1.005 lies just below that number, so rounding `value * 100` would give
+    100. Comparing it with the double nearest to the half instead gives 101.
+    """
+    size = F.abs(value)
+    below = F.floor(size * 100)
+    rounded = below + (size >= (below + 0.5) / 100).cast("bigint")
+    return F.when(size < _PRICE_LIMIT, rounded * F.signum(value).cast("bigint"))
 
 
-def net_amount(quantity: Column, price: Column, discount: Column) -> Column:
-    """What a sale is worth after `discount`, which is an amount for the whole row."""
-    return (quantity * price - discount).try_cast(AMOUNT)
+def in_rupees(paise: Column, digits: int = AMOUNT_DIGITS) -> Column:
+    """Whole paise as a decimal of `digits` digits, two of them after the point."""
+    return (paise.try_cast(f"decimal({digits},0)") * F.expr("0.01BD")).cast(f"decimal({digits},2)")
+
+
+def to_price(value: Column) -> Column:
+    """A double as a price with two decimal places."""
+    return in_rupees(price_in_paise(value), PRICE_DIGITS)
+
+
+def sale_amounts(quantity: Column, price: Column, discount: Column) -> dict[str, Column]:
+    """A sale's money columns, from its unit `price` and its `discount` for the row, both in paise."""
+    gross = F.try_multiply(quantity, price)
+    return {
+        "selling_price": in_rupees(price, PRICE_DIGITS),
+        "discount_amount": in_rupees(discount, PRICE_DIGITS),
+        "gross_amount": in_rupees(gross),
+        "net_sales_amount": in_rupees(F.try_subtract(gross, discount)),
+    }
 
 
 def total(amount: Column | str) -> Column:

@@ -65,6 +65,11 @@ def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
+def silver_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all five silver tables; the passed and failed rows that were stored for each rule."""
+    return with_silver(spark, folder, SILVER_TABLES).silver(RULE_COUNTS)
+
+
 def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the silver sales: exact money, gross and net amounts, and parsed times."""
     return with_silver(spark, folder, ["transactions"]).silver("transactions")

@@ -52,7 +52,7 @@ def _with_inputs(deals: DataFrame, customers: DataFrame) -> DataFrame:
     amount = F.col("amount")
     has_amount = amount.between(1, _LARGEST_AMOUNT).eqNullSafe(True)
     doublings = F.when(has_amount, F.round(F.log2(amount / _TYPICAL_AMOUNT), 1)).otherwise(0.0)
-    return balanced_join(deals, industries, "account_id", "left", ["id"]).select(
+    return balanced_join(deals, industries, "account_id", "left", ["id"], unique="right").select(
         "id",
         "is_closed",
         "is_won",

@@ -20,6 +20,13 @@ def build_calendar(spark: SparkSession, period: Period) -> DataFrame:
     return days.select(*describe_day("full_date"))
 
 
+def calendar_around(rows: DataFrame, day: str) -> DataFrame:
+    """One calendar row per day of every year in which a date in the column `day` lies."""
+    years = rows.select(F.trunc(day, "year").alias("first")).where("first IS NOT NULL").distinct()
+    days = F.sequence("first", F.last_day(F.add_months("first", 11)))
+    return years.select(F.explode(days).alias("full_date")).select(*describe_day("full_date"))
+
+
 def describe_day(day: str) -> list[Column]:
     """The calendar's columns for the dates in the column `day`."""
     is_weekend = F.weekday(day) >= _SATURDAY

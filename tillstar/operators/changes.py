@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import balanced_join
+from tillstar.operators.joins import balanced_join, narrowed
 from tillstar.operators.ranking import greatest_per_key
 from tillstar.operators.timeline import Timeline, instant
 
@@ -69,13 +69,14 @@ def upsert(ledger: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Merged:
     Stored rows whose key is null or has no change stay as they are, repeats included.
     """
     order = [feed.changed_at, CHANGE_ID]
-    latest = greatest_per_key(_entries(changes, feed).select(*ledger.columns), feed.keys, order)
-    contested = balanced_join(ledger.select(*feed.keys, *order), changes, feed.keys, "left_semi")
-    stored = contested.groupBy(*feed.keys).agg(F.max(F.struct(*order)).alias("_stored"))
-    is_newer = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
-    winners = latest.join(stored, list(feed.keys), "left").where(is_newer)
+    entries = _entries(changes, feed).select(*ledger.columns)
+    # Stored rows compete with the changes, but need no values: where they win, nothing happens.
+    stored = narrowed(ledger.select(*feed.keys, *order), entries, feed.keys)
+    rivals = entries.unionByName(stored.withColumn("_stays", F.lit(True)), allowMissingColumns=True)
+    latest = greatest_per_key(rivals, feed.keys, [*order, "_stays"])
+    winners = latest.where("_stays IS NULL").select(*ledger.columns)
     untouched = balanced_join(ledger, winners, feed.keys, "left_anti", [feed.changed_at])
-    return Merged(untouched.select(*ledger.columns), winners.select(*ledger.columns))
+    return Merged(untouched.select(*ledger.columns), winners)
 
 
 def merge_history(ledger: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Merged:

@@ -23,7 +23,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     """
     known = nodes.select(F.col("id").alias("parent"), F.lit(1).alias("depth"))
     has_parent = F.col("depth").isNotNull()
-    first_step = balanced_join(nodes, known, "parent", "left", ["id"]).select(
+    first_step = _look_up(nodes, known, "parent", "id").select(
         "id",
         "parent",
         F.when(has_parent, F.col("parent")).otherwise(F.col("id")).alias("root"),
@@ -39,7 +39,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
             "id AS root", "root AS next_root", "depth AS further", "arrived"
         )
         climbing = latest.where("NOT arrived").drop("arrived")
-        climbed = balanced_join(climbing, ahead, "root", "inner", ["id"]).selectExpr(
+        climbed = _look_up(climbing, ahead, "root", "id").selectExpr(
             "id", "parent", "next_root AS root", "depth + further AS depth", "arrived"
         )
         settled.append(latest.where("arrived"))
@@ -93,7 +93,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     still_passes = 0
     for step in cycle((_small_star, _large_star)):
         lowest_neighbours = links.groupBy("high").agg(F.min("low").alias("lowest"))
-        moved = step(links, lowest_neighbours).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        stepped = step(links, lowest_neighbours)
+        moved = stepped.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         links, counts = _save_pass(moved, moved=F.col("moved"))
         still_passes = 0 if counts["moved"] else still_passes + 1
         if still_passes == 2:
@@ -103,14 +104,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame, lowest_neighbours: DataFrame) -> DataFrame:
     """Move the low end of each link down to that node's own lowest neighbour."""
     below = lowest_neighbours.withColumnRenamed("high", "low")
-    return balanced_join(links, below, "low", "left", ["high"]).selectExpr(
+    return _look_up(links, below, "low", "high").selectExpr(
         "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
     )
 
 
 def _small_star(links: DataFrame, lowest_neighbours: DataFrame) -> DataFrame:
     """Attach each node, and all its lower neighbours, to the lowest of them."""
-    return balanced_join(links, lowest_neighbours, "high", "inner", ["low"]).selectExpr(
+    return _look_up(links, lowest_neighbours, "high", "low").selectExpr(
         "if(low = lowest, high, low) AS high", "lowest AS low", "low != lowest AS moved"
     )
 
@@ -126,7 +127,7 @@ def _hand_up(active: DataFrame, values: Sequence[str], totals: Sequence[str]) ->
         .agg(F.struct(*(F.try_sum(total).alias(total) for total in totals)).alias("handed"))
     )
     ahead = active.selectExpr("id AS target", "target AS next_target", "lowest AS loop")
-    moved = balanced_join(active.drop("loop"), ahead, "target", "left", ["id"])
+    moved = _look_up(active.drop("loop"), ahead, "target", "id")
     types = dict(active.dtypes)
     reached = F.col("handed").isNotNull()
     grown = (
@@ -156,7 +157,12 @@ def _close_loops(looping: DataFrame, values: Sequence[str], totals: Sequence[str
         total: F.when(F.col("reached"), F.col("whole")[total].cast(types[total])).otherwise(F.col(total))
         for total in totals
     }
-    return balanced_join(looping, loops, "loop", "left", ["id"]).withColumns(on_loop)
+    return _look_up(looping, loops, "loop", "id").withColumns(on_loop)
+
+
+def _look_up(rows: DataFrame, nodes: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """Add to each row the columns of the one node that it names, however many others name it too."""
+    return balanced_join(rows, nodes, on, "left", [spread_by], unique="right")
 
 
 def _save_pass(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:

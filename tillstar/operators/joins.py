@@ -1,11 +1,13 @@
 """Equi-joins that stay balanced when a few keys hold much of either side."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.skew import HotKeys, fits_broadcast, salt
+from tillstar.operators.sizes import fits_broadcast
+from tillstar.operators.skew import HotKeys, planning_sample, salt
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
@@ -17,7 +19,9 @@ def balanced_join(
     on: str | Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] = (),
-    keys_from: DataFrame | None = None,
+    *,
+    unique: Literal["left", "right"] | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of `left.join(right, on, how)`, with no task receiving the whole of a hot key.
 
@@ -26,22 +30,21 @@ def balanced_join(
     that key are copied to each piece. All other keys are shuffled as usual.
 
     `spread_by` names left columns that vary within a key, which makes the pieces more even.
-    `keys_from` is sampled in place of `left` where it has the same keys and is cheaper to compute.
+    `unique` names a side with one or a few rows per key, which need not be computed for a sample.
+    `sample` is a sample of the left keys, for when that is cheaper to get than `left` itself.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"Unsupported join type {how!r}; use one of {_JOIN_TYPES}")
     keys = [on] if isinstance(on, str) else list(on)
     if how in _FILTERING_JOINS:
-        right = right.select(*keys).distinct()
+        right, unique = right.select(*keys).distinct(), "right"
     if fits_broadcast(right):
         return left.join(right, keys, how)
 
     for key in keys:
         right = right.where(F.col(key).isNotNull())
-    hot_left = HotKeys.find(left if keys_from is None else keys_from, keys)
-    hot_right = HotKeys(tuple(keys), {}) if how in _FILTERING_JOINS else HotKeys.find(right, keys)
-    if not hot_left and not hot_right:
-        return left.join(right, keys, how)
+    hot_left = None if unique == "left" else HotKeys.find(left, keys, sample)
+    hot_right = None if unique == "right" else HotKeys.find(right, keys)
 
     pieces = []
     if hot_left:
@@ -58,13 +61,24 @@ def balanced_join(
 
 
 def join_dimensions(
-    fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str]], spread_by: Sequence[str] = ()
+    fact: DataFrame,
+    dimensions: Sequence[tuple[DataFrame, str]],
+    spread_by: Sequence[str] = (),
+    *,
+    unique: Literal["right"] | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join `fact` to each (table, key). Several matches repeat a row; none gives nulls."""
-    joined = fact
+    sample = planning_sample(fact) if sample is None else sample
     for dimension, key in dimensions:
-        joined = balanced_join(joined, dimension, key, "left", spread_by, keys_from=fact)
-    return joined
+        fact = balanced_join(fact, dimension, key, "left", spread_by, unique=unique, sample=sample)
+    return fact
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the `rows` whose key is in `wanted`: only those if that takes no shuffle, else all."""
+    listed = wanted.select(*keys)
+    return rows.join(listed.distinct(), list(keys), "left_semi") if fits_broadcast(listed) else rows
 
 
 def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> list[Column]:

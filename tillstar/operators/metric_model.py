@@ -66,6 +66,10 @@ class Measure(Field):
     aggregate: str
     column: str | None = None
 
+    def __post_init__(self):
+        if self.aggregate not in (COUNT, SUM, AVERAGE_PER_ROW, COUNT_DISTINCT):
+            raise ValueError(f"{self.name} has the unknown aggregate {self.aggregate!r}")
+
 
 AnyField = TypeVar("AnyField", bound=Field)
 

@@ -5,9 +5,9 @@ none gives nulls. Averages and distinct counts are taken from each group's own r
 results of smaller groups.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.formats import FORMATS
 from tillstar.functions.money import average, or_zero, total
-from tillstar.operators.calendar import during
-from tillstar.operators.joins import join_dimensions
+from tillstar.operators.facts import WEIGHT, Fact, summarise
+from tillstar.operators.joins import balanced_join, join_dimensions
 from tillstar.operators.metric_model import (
     AVERAGE_PER_ROW,
     COUNT,
@@ -30,9 +30,6 @@ from tillstar.operators.metric_model import (
 from tillstar.periods import Period
 from tillstar.storage.scratch import materialize
 
-# How many fact rows a row stands for: 1 in the fact itself, more in a summary of it.
-_WEIGHT = "_fact_rows"
-
 Filters = Mapping[str, Sequence[Any]]
 
 
@@ -41,17 +38,17 @@ class MetricView:
     """A model bound to its data. Fields are named by any of their terms."""
 
     model: MetricModel
-    fact: DataFrame
+    fact: Fact
     read_table: Callable[[str], DataFrame]
 
     @classmethod
     def over(cls, model: MetricModel, read_table: Callable[[str], DataFrame]) -> "MetricView":
         """Bind `model` to the tables that `read_table` gives for the names in it."""
-        return cls(model, read_table(model.fact).withColumn(_WEIGHT, F.lit(1)), read_table)
+        return cls(model, Fact(read_table(model.fact)), read_table)
 
     def during(self, period: Period) -> "MetricView":
         """The same view of only the fact rows dated in `period`."""
-        return replace(self, fact=during(self.fact, self.model.date_column, period))
+        return replace(self, fact=self.fact.during(self.model.date_column, period))
 
     def query(
         self, measures: Sequence[str], by: Sequence[str] = (), where: Filters | None = None
@@ -61,9 +58,9 @@ class MetricView:
         `where` maps dimensions to the values that they may have; None stands for null.
         """
         wanted, groups = self._measures(measures), self._dimensions(by)
-        filtered = self._dimensions(list(where or {}))
-        rows = self._joined(wanted, [*groups, *filtered])
-        for dimension, values in zip(filtered, (where or {}).values()):
+        filters = [(self.model.dimension(term), values) for term, values in (where or {}).items()]
+        rows = self._joined(wanted, [*groups, *(dimension for dimension, _ in filters)])
+        for dimension, values in filters:
             value = F.col(_slot(dimension))
             allowed = value.isin([item for item in values if item is not None])
             rows = rows.where(allowed | value.isNull() if None in values else allowed)
@@ -73,33 +70,40 @@ class MetricView:
     def rollup(self, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
         """`measures` for every leading part of `by`; `depth` says how many dimensions a row has."""
         wanted, groups = self._measures(measures), self._dimensions(by)
-        rows = self._joined(wanted, groups)
         depth = len(groups) - F.bit_count(F.grouping_id())
-        rolled = rows.rollup(*map(_slot, groups)).agg(depth, *_aggregates(wanted, rows))
-        named = rolled.toDF(*_outputs(groups), "depth", *_outputs(wanted))
-        return named.select("depth", *_outputs([*groups, *wanted]))
+        parts = [
+            rows.rollup(*map(_slot, groups))
+            .agg(depth, *_aggregates(part, rows))
+            .toDF(*_outputs(groups), "depth", *_outputs(part))
+            for part, rows in self._passes(wanted, groups)
+        ]
+        return _side_by_side(parts, ["depth", *_outputs(groups)], wanted)
 
     def by_each_dimension(self, measures: Sequence[str]) -> DataFrame:
         """`measures` for each `dimension` of the model and each `dimension_value`, as text.
 
-        Dimensions that see the same rows share one pass: those of one growing table, and those of
-        the fact and the fixed-size tables, which cannot repeat a row.
+        Dimensions that see the same rows are worked out together: those of one growing table, and
+        those of the fact and the fixed-size tables, which cannot repeat a row.
         """
-        wanted = self._measures(measures)
+        wanted, keys = self._measures(measures), ["dimension", "dimension_value"]
         growing = {join.name for join in self.model.joins if not join.fixed_size}
         families = {}
         for dimension in self.model.dimensions:
             family = dimension.join if dimension.join in growing else None
             families.setdefault(family, []).append(dimension)
-        breakdowns = [self._each_of(wanted, family) for family in families.values()]
-        return reduce(DataFrame.unionByName, breakdowns)
+        parts = [
+            rows.select("*", _stacked(family)).groupBy(*keys).agg(*_aggregates(part, rows))
+            for family in families.values()
+            for part, rows in self._passes(wanted, family)
+        ]
+        return _side_by_side(parts, keys, wanted)
 
     def summarised(self, measures: Sequence[str], by: Sequence[str]) -> "MetricView":
         """A view over a written summary of the fact that answers any request for these fields."""
-        wanted, groups = self._measures(measures), self._dimensions(by)
-        keys = [join.key for join in self.model.joins_for(groups)]
-        grain = [*keys, *(dimension.column for dimension in groups if not dimension.join)]
-        return replace(self, fact=materialize(_summary(self.fact, wanted, grain), "summary"))
+        wanted = self._measures(measures)
+        grain, sums = self._grain(wanted, self._dimensions(by)), _summed(wanted)
+        summary = summarise(self.fact.weighted(grain, sums), grain, sums)
+        return replace(self, fact=Fact(materialize(summary, "summary")))
 
     def formatted(self, result: DataFrame) -> DataFrame:
         """The result of `query` as text, each column in the format that its field declares."""
@@ -107,47 +111,64 @@ class MetricView:
         return result.select(*(show(F.col(name)).alias(name) for name, show in formats.items()))
 
     def _measures(self, terms: Sequence[str]) -> list[Measure]:
-        return [self.model.measure(term) for term in terms]
+        return list(dict.fromkeys(map(self.model.measure, terms)))
 
     def _dimensions(self, terms: Sequence[str]) -> list[Dimension]:
-        return [self.model.dimension(term) for term in terms]
+        return list(dict.fromkeys(map(self.model.dimension, terms)))
+
+    def _grain(self, measures: Sequence[Measure], dimensions: Sequence[Dimension]) -> list[str]:
+        """The fact columns by which a request tells rows apart."""
+        keys = [join.key for join in self.model.joins_for(dimensions)]
+        own = [dimension.column for dimension in dimensions if not dimension.join]
+        return list(dict.fromkeys([*keys, *own, *_counted(measures)]))
+
+    def _growing_joins(self, dimensions: Sequence[Dimension]) -> list[Join]:
+        return [join for join in self.model.joins_for(dimensions) if not join.fixed_size]
 
     def _joined(self, measures: Sequence[Measure], dimensions: Sequence[Dimension]) -> DataFrame:
         """Weighted fact rows with a column for each of `dimensions`."""
-        joins = self.model.joins_for(dimensions)
-        growing = [join for join in joins if not join.fixed_size]
-        rows = self.fact.withColumns({_slot(d): F.col(d.column) for d in dimensions if not d.join})
-        for join in joins:
+        rows = self.fact.weighted(self._grain(measures, dimensions), _summed(measures))
+        rows = rows.withColumns({_slot(d): F.col(d.column) for d in dimensions if not d.join})
+        for join in self.model.joins_for(dimensions):
             if join.fixed_size:
                 rows = rows.join(F.broadcast(self._lookup(join, dimensions)), join.key, "left")
 
-        ids = {join.key for join in growing} | set(_columns(measures, COUNT_DISTINCT))
-        if len(growing) == 1 and len(ids) == 1:
-            # Summing up per id first leaves a few rows for each, so no id is hot in the join.
-            (join,) = growing
-            others = [_slot(dimension) for dimension in dimensions if dimension.join != join.name]
-            summary = _summary(rows, measures, [join.key, *others])
-            return summary.join(self._lookup(join, dimensions), join.key, "left")
-        # With two ids in its grain a summary would be about as large as the fact.
+        growing = self._growing_joins(dimensions)
+        if not growing:
+            return rows
         lookups = [(self._lookup(join, dimensions), join.key) for join in growing]
-        return join_dimensions(rows, lookups, spread_by=sorted(ids))
+        ids = sorted({*(join.key for join in growing), *_counted(measures)})
+        if len(ids) > 1 or len(growing) > 1:
+            # With two ids in its grain a summary would be about as large as the fact.
+            return join_dimensions(rows, lookups, ids, sample=self.fact.sample())
+        # Summing up per id first leaves a few rows for each, so none is hot in the fact.
+        others = [_slot(d) for d in dimensions if d.join != growing[0].name]
+        summary = summarise(rows, [*ids, *others], _summed(measures))
+        return balanced_join(summary, *lookups[0], unique="left")
 
     def _lookup(self, join: Join, dimensions: Sequence[Dimension]) -> DataFrame:
         supplied = {_slot(d): d.column for d in dimensions if d.join == join.name}
         columns = (f"`{column}` AS `{slot}`" for slot, column in supplied.items())
         return self.read_table(join.table).selectExpr(f"`{join.key}`", *columns)
 
-    def _each_of(self, measures: Sequence[Measure], dimensions: Sequence[Dimension]) -> DataFrame:
-        rows = self._joined(measures, dimensions)
-        pairs = (
-            F.struct(
-                F.lit(dimension.name).alias("dimension"),
-                F.col(_slot(dimension)).cast("string").alias("dimension_value"),
-            )
-            for dimension in dimensions
-        )
-        stacked = rows.select("*", F.inline(F.array(*pairs)))
-        return stacked.groupBy("dimension", "dimension_value").agg(*_aggregates(measures, rows))
+    def _passes(
+        self, measures: Sequence[Measure], dimensions: Sequence[Dimension]
+    ) -> Iterator[tuple[list[Measure], DataFrame]]:
+        """`measures` in parts, each with the fewest rows that many groupings can be taken from.
+
+        Spark copies a row for every grouping, and again for every distinct count. So sums come
+        from a small summary, and a distinct count that it cannot give gets rows of its own. These
+        are brought together by id, so that most copies collapse before they are shuffled.
+        """
+        keys, slots = [j.key for j in self._growing_joins(dimensions)], list(map(_slot, dimensions))
+        apart = [m for m in measures if m.aggregate == COUNT_DISTINCT and m.column not in keys]
+        together = [measure for measure in measures if measure not in apart]
+        if together:
+            rows = self._joined(together, dimensions)
+            yield together, rows if keys else summarise(rows, slots, _summed(together))
+        for measure in apart:
+            rows = self._joined([measure], dimensions).select(*slots, measure.column)
+            yield [measure], rows.distinct().hint("rebalance", measure.column)
 
 
 def _slot(dimension: Dimension) -> str:
@@ -159,16 +180,29 @@ def _outputs(fields: Sequence[Dimension | Measure]) -> list[str]:
     return [field.output for field in fields]
 
 
-def _columns(measures: Sequence[Measure], *aggregates: str) -> list[str]:
-    """The different fact columns to which `measures` apply one of `aggregates`."""
-    return list(dict.fromkeys(m.column for m in measures if m.aggregate in aggregates))
+def _summed(measures: Sequence[Measure]) -> list[str]:
+    return list(dict.fromkeys(m.column for m in measures if m.aggregate in (SUM, AVERAGE_PER_ROW)))
+
+
+def _counted(measures: Sequence[Measure]) -> list[str]:
+    return [measure.column for measure in measures if measure.aggregate == COUNT_DISTINCT]
+
+
+def _stacked(dimensions: Sequence[Dimension]) -> Column:
+    """A row of `dimension` and `dimension_value` for each of `dimensions`."""
+    pairs = ((F.lit(d.name), F.col(_slot(d)).cast("string")) for d in dimensions)
+    values = [value for pair in pairs for value in pair]
+    return F.stack(F.lit(len(dimensions)), *values).alias("dimension", "dimension_value")
 
 
-def _summary(rows: DataFrame, measures: Sequence[Measure], grain: Sequence[str]) -> DataFrame:
-    """Fewer rows that give the same `measures` for any grouping that `grain` determines."""
-    kept = dict.fromkeys([*grain, *_columns(measures, COUNT_DISTINCT)])
-    summed = [_WEIGHT, *_columns(measures, SUM, AVERAGE_PER_ROW)]
-    return rows.groupBy(*kept).agg(*(F.sum(column).alias(column) for column in summed))
+def _side_by_side(
+    parts: Sequence[DataFrame], keys: Sequence[str], measures: Sequence[Measure]
+) -> DataFrame:
+    """One row per group from `parts` that each have some of its measures."""
+    if len(parts) == 1:
+        return parts[0].select(*keys, *_outputs(measures))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in _outputs(measures)))
 
 
 def _aggregates(measures: Sequence[Measure], rows: DataFrame) -> list[Column]:
@@ -176,14 +210,12 @@ def _aggregates(measures: Sequence[Measure], rows: DataFrame) -> list[Column]:
 
     def aggregate(measure: Measure) -> Column:
         if measure.aggregate == COUNT:
-            return or_zero(F.sum(_WEIGHT))
+            return or_zero(F.sum(WEIGHT))
         if measure.aggregate == COUNT_DISTINCT:
             return F.count_distinct(measure.column)
         if measure.aggregate == AVERAGE_PER_ROW:
-            return average(F.sum(measure.column), F.sum(_WEIGHT))
-        if measure.aggregate == SUM:
-            is_money = types[measure.column].startswith("decimal")
-            return total(measure.column) if is_money else F.sum(measure.column)
-        raise ValueError(f"{measure.name} has the unknown aggregate {measure.aggregate!r}")
+            return average(F.sum(measure.column), F.sum(WEIGHT))
+        is_money = types[measure.column].startswith("decimal")
+        return total(measure.column) if is_money else F.sum(measure.column)
 
     return [aggregate(measure).alias(measure.output) for measure in measures]

@@ -6,36 +6,27 @@ error, costs time and never changes a result.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.literals import literal_rows
+from tillstar.operators.sizes import input_bytes, is_small, shuffle_partitions
 
-_SAMPLE_BYTES = 32 << 20
-_UNKNOWN_BYTES = 1 << 56
-_FEWEST_HOT_ROWS = 100
-_PIECES_PER_PARTITION = 4
-
-
-def input_bytes(rows: DataFrame) -> int | None:
-    """The size of the files and tables that `rows` come from; None if Spark cannot tell."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-    return size if size < _UNKNOWN_BYTES else None
+# Enough input for several hundred sampled rows per shuffle partition.
+_SAMPLE_BYTES_PER_PARTITION = 64 << 10
+_FEWEST_SAMPLE_BYTES = 2 << 20
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _broadcast_threshold(rows)
+_FEWEST_HOT_ROWS = 50
+_PIECES_PER_PARTITION = 4
 
 
 def planning_sample(rows: DataFrame) -> DataFrame:
-    """A sample of `rows` whose size does not grow with theirs, as far as that is known."""
+    """A sample of `rows` whose size follows the number of shuffle partitions, not their own."""
+    wanted = max(_FEWEST_SAMPLE_BYTES, shuffle_partitions(rows) * _SAMPLE_BYTES_PER_PARTITION)
     size = input_bytes(rows)
-    return rows.sample(_SAMPLE_BYTES / size, seed=1) if size and size > _SAMPLE_BYTES else rows
+    return rows.sample(wanted / size, seed=1) if size and size > wanted else rows
 
 
 def salt(ways: Column, spread_by: Sequence[str]) -> Column:
@@ -48,28 +39,30 @@ def salt(ways: Column, spread_by: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Key values, as JSON, with the number of pieces into which each should be split."""
+    """Values of the columns `keys`, as JSON, with the number of pieces to split each into."""
 
     keys: tuple[str, ...]
-    pieces: dict[str, int]
+    pieces: dict[str, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], sample: DataFrame | None = None
+    ) -> "HotKeys":
         """The keys, null included, that alone hold more than an average shuffle partition.
 
         There are fewer of them than shuffle partitions, whatever the size of the data. Input that
-        is small enough to broadcast has none, and no job is run for it.
+        is small enough to broadcast has none, and no job is run for it. Give a `sample` of the
+        rows where one can be had more cheaply than by computing them all.
         """
-        size = input_bytes(rows)
-        if size is not None and size <= _broadcast_threshold(rows):
-            return cls(tuple(keys), {})
-        partitions = _shuffle_partitions(rows)
-        sample = planning_sample(rows).select(F.to_json(F.struct(*keys)).alias("key"))
-        counts = sample.rollup("key").count().orderBy(F.desc("count"), "key")
-        largest = dict(counts.limit(partitions + 1).collect())
+        if is_small(rows):
+            return cls(tuple(keys))
+        partitions = shuffle_partitions(rows)
+        sample = planning_sample(rows) if sample is None else sample
+        counts = sample.select(F.to_json(F.struct(*keys)).alias("key")).rollup("key").count()
+        largest = dict(counts.orderBy(F.desc("count"), "key").limit(partitions + 1).collect())
         sampled = largest.pop(None, 0)
         pieces = {
             key: math.ceil(count / sampled * partitions * _PIECES_PER_PARTITION)
@@ -90,11 +83,3 @@ class HotKeys:
         same_key = [F.col(key).eqNullSafe(F.col("_hot_key")[key]) for key in self.keys]
         marked = rows.join(F.broadcast(hot), same_key, "left")
         return marked.withColumn(name, F.coalesce(name, F.lit(1))).drop("_hot_key")
-
-
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()

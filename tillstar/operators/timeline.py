@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.literals import literal_array
+from tillstar.operators.sizes import is_small
 from tillstar.operators.skew import HotKeys, planning_sample, salt
+from tillstar.storage.scratch import materialize
 
 SLICE = "_slice"
 
@@ -33,15 +35,21 @@ class Timeline:
     cuts: tuple[int, ...]
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], at: Column) -> "Timeline":
-        """Choose the slices from a sample of `rows`, each of which lies at the `instant` `at`."""
-        hot = HotKeys.find(rows, keys)
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], at: Column, sample: DataFrame | None = None
+    ) -> "Timeline":
+        """Choose the slices from a `sample` of `rows`, each of which lies at the `instant` `at`."""
+        if is_small(rows):
+            return cls(HotKeys(tuple(keys)), ())
+        sample = planning_sample(rows) if sample is None else sample
+        moments = materialize(sample.select(*keys, at.alias("_at")), "sample")
+        hot = HotKeys.find(rows, keys, moments)
         if not hot:
             return cls(hot, ())
         slices = sum(hot.pieces.values())
         shares = literal_array([index / slices for index in range(1, slices)], "double")
-        sample = hot.with_pieces(planning_sample(rows), "_pieces").where("_pieces > 1")
-        cuts = sample.agg(F.percentile_approx(at, shares, 10 * slices)).first()[0]
+        crowded = hot.with_pieces(moments, "_pieces").where("_pieces > 1")
+        cuts = crowded.agg(F.percentile_approx("_at", shares, 10 * slices)).first()[0]
         return cls(hot, tuple(sorted(cuts or ())))
 
     @property

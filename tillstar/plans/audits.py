@@ -162,5 +162,5 @@ def _outcome_per_deal_name(deals: DataFrame, customers: DataFrame) -> DataFrame:
         .when(F.isnull("is_current"), "not_current")
         .otherwise("resolved")
     )
-    checked = balanced_join(names, current, "customer_id", "left", [DEAL_KEY])
+    checked = balanced_join(names, current, "customer_id", "left", [DEAL_KEY], unique="right")
     return checked.select(DEAL_KEY, outcome.alias("outcome"))

@@ -86,7 +86,7 @@ def duplicate_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
     accounts = one_account_per_id(open_layers(spark, folder).silver("account"), "phone", "website")
     components = connected_components(_shared_contacts(accounts))
     sizes = components.groupBy("component").agg((F.count("*") + 1).alias("cluster_size"))
-    members = balanced_join(components, sizes, "component", "inner", ["id"])
+    members = balanced_join(components, sizes, "component", "inner", ["id"], unique="right")
     lowest = sizes.withColumn("id", F.col("component"))
     return accounts.join(members.unionByName(lowest), "id", "left").selectExpr(
         "id AS customer_id",
@@ -113,5 +113,5 @@ def _shared_contacts(accounts: DataFrame) -> DataFrame:
         F.min("id").alias("lowest"), F.count("*").alias("holders")
     )
     shared = holders.where("holders > 1")
-    linked = balanced_join(contacts, shared, ["kind", "contact"], "inner", ["id"])
+    linked = balanced_join(contacts, shared, ["kind", "contact"], "inner", ["id"], unique="right")
     return linked.selectExpr("id AS a", "lowest AS b")

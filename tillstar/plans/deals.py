@@ -40,7 +40,7 @@ def deal_realisation(spark: SparkSession, folder: str) -> DataFrame:
     )
     won = with_deal_key(layers.silver("opportunity").where("is_won AND NOT is_deleted"), "name")
     amount, realised = F.col("amount"), or_zero("realised_revenue")
-    return balanced_join(won, booked, DEAL_KEY, "left", ["id"]).select(
+    return balanced_join(won, booked, DEAL_KEY, "left", ["id"], unique="right").select(
         F.col("id").alias("opportunity_id"),
         "account_id",
         amount,

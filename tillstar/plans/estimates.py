@@ -1,13 +1,13 @@
 """Approximate figures for questions whose exact answer would need a shuffle of all sales."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_label, quarter_label
-from tillstar.functions.money import AMOUNT
+from tillstar.functions.money import in_rupees
 from tillstar.operators.joins import balanced_join
 from tillstar.operators.sketches import approx_quantiles, frequent_items
-from tillstar.plans.layers import open_layers
+from tillstar.plans.layers import open_layers, sales_fact
 
 # 2^14 HyperLogLog registers take at most 16 KB and give a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -20,14 +20,15 @@ def approx_sale_value_percentiles(spark: SparkSession, folder: str) -> DataFrame
     """The median and upper percentiles of the net sale value per category, with exact extremes."""
     layers = open_layers(spark, folder)
     paise = (F.col("net_sales_amount") * 100).cast("bigint").alias("paise")
-    values = layers.gold("fact_sales").select("product_id", paise)
+    fact = sales_fact(layers)
+    values = fact.table().select("product_id", paise)
     categories = layers.gold("dim_product").select("product_id", "category")
-    sales = balanced_join(values, categories, "product_id", "left", ["paise"])
+    sales = balanced_join(values, categories, "product_id", "left", ["paise"], sample=fact.sample())
     amounts = {"min_value": "min", "max_value": "max", **{name: name for name in _QUANTILES}}
     return approx_quantiles(sales, "category", "paise", _QUANTILES).select(
         "category",
         F.col("count").alias("sale_count"),
-        *(_in_rupees(F.col(source)).alias(name) for name, source in amounts.items()),
+        *(in_rupees(F.col(source)).alias(name) for name, source in amounts.items()),
     )
 
 
@@ -60,7 +61,3 @@ def unique_counts_by_period(sketches: DataFrame) -> DataFrame:
     )
     grouped = sketches.withColumn("period", F.explode(periods)).groupBy("period", "sales_channel")
     return grouped.agg(F.sum("transaction_count").alias("transaction_count"), *estimates)
-
-
-def _in_rupees(paise: Column) -> Column:
-    return (paise.cast("decimal(12,0)") / 100).cast(AMOUNT)

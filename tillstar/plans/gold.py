@@ -10,13 +10,17 @@ from tillstar.functions.dates import date_key, month_key
 from tillstar.functions.text import match_key
 from tillstar.operators.calendar import MONTH_KEY
 from tillstar.operators.joins import balanced_join
-from tillstar.operators.ranking import greatest_per_key
 from tillstar.operators.quality import drop_failing
+from tillstar.operators.ranking import greatest_per_key
+from tillstar.operators.skew import planning_sample
 from tillstar.operators.versions import current_versions
 from tillstar.plans.silver import SALE_COLUMNS, TRANSACTIONS, clean_transactions
 
 DEAL_KEY = "deal_key"
 
+# What tells the sales of one deal name apart when they are split among tasks.
+_SPREAD_BY = ("net_sales_amount",)
+
 _FACT_KEYS = ("transaction_id", "product_id", "store_id", "customer_id", "date_key")
 FACT_COLUMNS = (*_FACT_KEYS, *(name for name in SALE_COLUMNS if name not in _FACT_KEYS))
 
@@ -79,7 +83,8 @@ def sales(transactions: DataFrame, deals: DataFrame) -> DataFrame:
 
     A sale appears once per matching deal, and once without a customer if none matches.
     """
-    return _with_customers(transactions, deal_links(deals))
+    keyed = with_deal_key(transactions)
+    return as_fact(balanced_join(keyed, deal_links(deals), DEAL_KEY, "left", _SPREAD_BY))
 
 
 def latest_sales(bronze: DataFrame, deals: DataFrame) -> DataFrame:
@@ -92,7 +97,15 @@ def latest_sales(bronze: DataFrame, deals: DataFrame) -> DataFrame:
     others = [name for name in SALE_COLUMNS if name != "transaction_id"]
     greatest = F.max(F.struct(loaded, *others)).alias("copy")
     latest = copies.groupBy("transaction_id").agg(greatest).select("transaction_id", "copy.*")
-    return _with_customers(latest, first_deal_links(deals), keys_from=copies)
+    keyed, links = with_deal_key(latest), first_deal_links(deals)
+    sample = with_deal_key(planning_sample(copies))
+    linked = balanced_join(keyed, links, DEAL_KEY, "left", _SPREAD_BY, unique="right", sample=sample)
+    return as_fact(linked)
+
+
+def as_fact(linked: DataFrame) -> DataFrame:
+    """Sales that have been given their `customer_id`, in the columns of the fact."""
+    return linked.withColumn("date_key", date_key("transaction_date")).select(*FACT_COLUMNS)
 
 
 def with_month(sales: DataFrame) -> DataFrame:
@@ -124,15 +137,6 @@ def one_account_per_id(accounts: DataFrame, *columns: str) -> DataFrame:
     return greatest_per_key(current, ["id"], ["start_at"]).drop("start_at")
 
 
-def _with_customers(
-    transactions: DataFrame, links: DataFrame, keys_from: DataFrame | None = None
-) -> DataFrame:
-    sample = None if keys_from is None else with_deal_key(keys_from)
-    keyed = with_deal_key(transactions)
-    linked = balanced_join(keyed, links, DEAL_KEY, "left", ["net_sales_amount"], sample)
-    return linked.withColumn("date_key", date_key("transaction_date")).select(*FACT_COLUMNS)
-
-
 DIM_CUSTOMER = GoldTable(
     "dim_customer",
     "Customers as the CRM describes them now",

@@ -45,8 +45,8 @@ def stock_cover(
     sold = recent.groupBy(*place).agg(F.sum("quantity").alias(units_sold))
     stock = F.col("stock_quantity").cast("bigint")
     on_hand = F.when(stock < 0, 0).otherwise(stock)
-    positions = balanced_join(layers.gold("fact_inventory"), sold, place, "left", ["inventory_id"])
-    return positions.select(
+    positions = layers.gold("fact_inventory")
+    return balanced_join(positions, sold, place, "left", ["inventory_id"], unique="right").select(
         "inventory_id",
         *place,
         "stock_quantity",

@@ -11,8 +11,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.calendar import build_calendar
+from tillstar.operators.facts import Fact
 from tillstar.periods import REPORTING_YEAR, Period
-from tillstar.plans.gold import DIM_CALENDAR, GOLD_TABLES
+from tillstar.plans.computed_sales import ComputedSales
+from tillstar.plans.gold import DIM_CALENDAR, FACT_SALES, GOLD_TABLES
 from tillstar.plans.silver import SILVER_TABLES
 from tillstar.sources.extracts import exported
 from tillstar.storage.lakehouse import Lakehouse
@@ -52,3 +54,10 @@ def open_layers(spark: SparkSession, folder: str) -> Layers:
     if Lakehouse.exists(spark, folder):
         return Lakehouse(spark, folder)
     return ComputedLayers(spark, folder)
+
+
+def sales_fact(layers: Layers) -> Fact:
+    """The sales fact of `layers`, in the form that does no more work than a report needs."""
+    if isinstance(layers, ComputedLayers):
+        return ComputedSales(*map(layers.silver, FACT_SALES.inputs))
+    return Fact(layers.gold(FACT_SALES.name))

@@ -82,7 +82,7 @@ def respell(products: DataFrame, spellings: DataFrame) -> DataFrame:
     # One name has no more entries than words, however many products bear it.
     entries = F.map_from_entries(F.collect_set(F.struct("word", "spelling")))
     listed = (
-        balanced_join(name_words, spellings, "word", "inner", ["product_name"])
+        balanced_join(name_words, spellings, "word", "inner", ["product_name"], unique="right")
         .groupBy("product_name")
         .agg(entries.alias("spellings"))
     )
@@ -91,7 +91,8 @@ def respell(products: DataFrame, spellings: DataFrame) -> DataFrame:
         return F.coalesce(F.try_element_at("spellings", F.lower(word)), word)
 
     words = F.split("product_name", " ")
-    return balanced_join(products, listed, "product_name", "left", products.columns).select(
+    named = balanced_join(products, listed, "product_name", "left", products.columns, unique="right")
+    return named.select(
         *products.columns,
         F.array_join(F.transform(words, preferred), " ").alias("display_name"),
         F.size(F.filter(words, lambda word: preferred(word) != word)).alias("words_changed"),

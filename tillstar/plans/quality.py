@@ -36,7 +36,7 @@ def quality_report_crm(spark: SparkSession, folder: str) -> DataFrame:
 def rule_breaking_sales(bronze: DataFrame) -> DataFrame:
     """The sales that fail any rule, as they were received, with the rules that they fail."""
     received = bronze.drop("_rescued_data", "_ingestion_timestamp")
-    cleaned = clean_transactions(received, keep=[F.struct("*").alias("received")])
+    cleaned = clean_transactions(received.withColumn("received", F.struct("*")), keep=["received"])
     return violations(cleaned, TRANSACTIONS.rules).select("received.*", "failed_rules", "action")
 
 

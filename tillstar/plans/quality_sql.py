@@ -79,3 +79,4 @@ def _report(*tables: str) -> str:
 QUALITY_REPORT_TRANSACTIONS_SQL = _report("transactions")
 QUALITY_REPORT_DATABASE_SQL = _report("product_catalog", "inventory")
 QUALITY_REPORT_CRM_SQL = _report("account", "opportunity")
+ALL_RULE_COUNTS_SQL = _report(*CLEANED)

@@ -5,9 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.metrics import Filters
 from tillstar.periods import RUN_DATE, Period
 from tillstar.plans.sales_model import ALL_MEASURES, REVENUE_AND_COUNT, sales_view
 
+_PREMIUM_ON_WEEKENDS = {"Product Segment": ["PREMIUM"], "Is Weekend": [True]}
+
 
 def revenue_by_month_and_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and sales per calendar month and current product category."""
@@ -41,6 +44,16 @@ def metric_query_by_synonym(
     return sales_view(spark, folder).query(measures, by)
 
 
+def metric_query_filtered(
+    spark: SparkSession,
+    folder: str,
+    where: Filters = _PREMIUM_ON_WEEKENDS,
+    by: Sequence[str] = ("State",),
+) -> DataFrame:
+    """Every measure over the sales whose dimensions have the values in `where`."""
+    return sales_view(spark, folder).query(ALL_MEASURES, by, where)
+
+
 def metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Every measure by category, subcategory and brand, with subtotals and a grand total."""
     levels = ("category", "subcategory", "brand")

@@ -84,6 +84,12 @@ SELECT month_name, sales_channel, customer_type,
 FROM fact_sales {CALENDAR} {CUSTOMER} GROUP BY ALL
 """)
 
+METRIC_QUERY_FILTERED_SQL = over_layers(f"""
+SELECT state, {measures()}
+FROM fact_sales {CALENDAR} {PRODUCT} {CUSTOMER}
+WHERE product_segment = 'PREMIUM' AND is_weekend GROUP BY ALL
+""")
+
 METRIC_ROLLUP_SQL = over_layers(f"""
 SELECT CAST(3 - grouping(category) - grouping(subcategory) - grouping(brand) AS INTEGER) AS depth,
        category, subcategory, brand, {measures()}

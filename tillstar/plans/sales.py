@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import TOTAL
-from tillstar.operators.calendar import fill_days
+from tillstar.operators.calendar import calendar_around, fill_days
 from tillstar.operators.joins import join_dimensions
 from tillstar.operators.metrics import MetricView
 from tillstar.operators.versions import as_of_join
 from tillstar.periods import REPORTING_YEAR, Period
 from tillstar.plans.gold import DEAL_KEY, first_deal_links, with_deal_key
-from tillstar.plans.layers import open_layers
+from tillstar.plans.layers import open_layers, sales_fact
 from tillstar.plans.sales_model import sales_view
 
 _CUSTOMER_DETAIL = ("customer_name", "city", "state")
@@ -35,7 +35,8 @@ def sales_detail(spark: SparkSession, folder: str) -> DataFrame:
         (layers.gold("dim_product").select("product_id", *_PRODUCT_DETAIL), "product_id"),
     ]
     days = layers.gold("dim_calendar").select("date_key", *_CALENDAR_DETAIL)
-    joined = join_dimensions(layers.gold("fact_sales"), dimensions, ["transaction_id"])
+    fact = sales_fact(layers)
+    joined = join_dimensions(fact.table(), dimensions, ["transaction_id"], sample=fact.sample())
     # The calendar has one row per day. It comes last so that its columns are never shuffled.
     return joined.join(F.broadcast(days), "date_key", "left").select(
         "transaction_id", *_CUSTOMER_DETAIL, *_PRODUCT_DETAIL, *_CALENDAR_DETAIL, *_SALE_DETAIL
@@ -44,23 +45,22 @@ def sales_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_detail_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
     """Any few flattened sales, each with the size of the whole fact, to check a load by eye."""
-    fact_rows = open_layers(spark, folder).gold("fact_sales").groupBy().count().scalar()
+    fact_rows = sales_view(spark, folder).query(["Transaction Count"]).scalar()
     return sales_detail(spark, folder).limit(rows).withColumn("fact_rows", fact_rows)
 
 
 def sales_as_of_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale with the list price, segment, customer type and state that held when it was made."""
     layers = open_layers(spark, folder)
-    time = "transaction_timestamp"
-    sales = layers.gold("fact_sales").select(
-        "transaction_id", time, "product_id", "customer_id", "net_sales_amount"
-    )
+    fact, time = sales_fact(layers), "transaction_timestamp"
+    sample = fact.sample()
+    sales = fact.table().select("transaction_id", time, "product_id", "customer_id", "net_sales_amount")
     products = layers.silver("product_catalog").withColumnRenamed("unit_price", "list_price")
     accounts = layers.silver("account").withColumnsRenamed(
         {"id": "customer_id", "billing_state": "state"}
     )
-    priced = as_of_join(sales, products, "product_id", time, ["list_price", "product_segment"])
-    return as_of_join(priced, accounts, "customer_id", time, ["customer_type", "state"], sales)
+    priced = as_of_join(sales, products, "product_id", time, ["list_price", "product_segment"], sample)
+    return as_of_join(priced, accounts, "customer_id", time, ["customer_type", "state"], sample)
 
 
 def direct_customer_mapping(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,8 @@ def direct_customer_mapping(spark: SparkSession, folder: str) -> DataFrame:
     by_deal = first_deal_links(layers.silver("opportunity").where("account_id IS NOT NULL"))
     copied = ("transaction_id", "transaction_date", "net_sales_amount")
     sales = with_deal_key(layers.silver("transactions")).select(*copied, DEAL_KEY)
-    joined = join_dimensions(sales, [(by_deal, DEAL_KEY), (direct, "transaction_id")], copied)
+    links = [(by_deal, DEAL_KEY), (direct, "transaction_id")]
+    joined = join_dimensions(sales, links, copied, unique="right")
     resolved_by = (
         F.when(F.isnotnull("linked_customer"), "direct")
         .when(F.isnotnull("customer_id"), "deal")
@@ -90,6 +91,11 @@ def direct_customer_mapping(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select(*copied, customer.alias("customer_id"), resolved_by.alias("resolved_by"))
 
 
+def sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """A calendar of every year that has a sale, which leaves no dated sale without its day."""
+    return calendar_around(open_layers(spark, folder).silver("transactions"), "transaction_date")
+
+
 def revenue_trend(spark: SparkSession, folder: str, period: Period = REPORTING_YEAR) -> DataFrame:
     """Each category's revenue on every day of `period`, with 7-day, month and year running sums."""
     daily = daily_category_revenue(sales_view(spark, folder), period)

@@ -16,7 +16,7 @@ from tillstar.operators.metric_model import (
     MetricModel,
 )
 from tillstar.operators.metrics import MetricView
-from tillstar.plans.layers import open_layers
+from tillstar.plans.layers import open_layers, sales_fact
 
 
 def _dimension(name: str, source: str, *synonyms: str, **display: str) -> Dimension:
@@ -116,4 +116,5 @@ REVENUE_AND_COUNT = ("Total Revenue", "Transaction Count")
 
 def sales_view(spark: SparkSession, folder: str) -> MetricView:
     """The sales model over the gold tables of a lakehouse or export folder."""
-    return MetricView.over(SALES_MODEL, open_layers(spark, folder).gold)
+    layers = open_layers(spark, folder)
+    return MetricView(SALES_MODEL, sales_fact(layers), layers.gold)

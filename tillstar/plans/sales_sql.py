@@ -1,6 +1,6 @@
 """The row-level sales queries and the revenue trend in plain SQL."""
 
-from tillstar.plans.gold_sql import SAME_DEAL_NAME, over_layers
+from tillstar.plans.gold_sql import CALENDAR_COLUMNS, SAME_DEAL_NAME, over_layers
 from tillstar.plans.requests_sql import CALENDAR, CUSTOMER, PRODUCT
 
 SALES_DETAIL_SQL = over_layers(f"""
@@ -45,6 +45,12 @@ FROM (
 )
 """)
 
+SALES_CALENDAR_SQL = over_layers(f"""
+SELECT {CALENDAR_COLUMNS}
+FROM (SELECT DISTINCT year(transaction_date) AS y FROM silver_transactions),
+     generate_series(make_date(y, 1, 1), make_date(y, 12, 31), INTERVAL 1 DAY) days(d)
+""")
+
 DAILY_CATEGORY_REVENUE_SQL = over_layers(f"""
 WITH sold AS (
     SELECT category, transaction_date, sum(net_sales_amount) AS revenue

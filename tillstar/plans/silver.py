@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.classes import deal_size, inventory_status, product_segment
 from tillstar.functions.dates import sale_date, sale_time
-from tillstar.functions.money import gross_amount, net_amount, to_price
+from tillstar.functions.money import price_in_paise, sale_amounts, to_price
 from tillstar.functions.text import blank_to_null, match_key, snake_case, title_case
 from tillstar.operators.quality import DROP, WARN, Rule, drop_failing, one_of
 from tillstar.operators.versions import with_validity
@@ -66,23 +66,25 @@ def stamped(rows: DataFrame, at: datetime | None = None, column: str = "processe
     return rows.withColumn(column, F.lit(at) if at else F.current_timestamp())
 
 
-def clean_transactions(bronze: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+def clean_transactions(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Sales with exact money, gross and net amounts, and their time parsed.
 
-    Amounts come from the prices after rounding. `keep` adds further values of the bronze row.
+    Amounts come from the prices after rounding. `keep` names further columns of `bronze`.
     """
-    quantity, written_time = F.col("quantity"), F.col("transaction_timestamp")
-    price, discount = to_price(F.col("selling_price")), to_price(F.col("discount_amount"))
+    written_time = F.col("transaction_timestamp")
+    parsed = bronze.withColumns(
+        {
+            "selling_price": price_in_paise(F.col("selling_price")),
+            "discount_amount": price_in_paise(F.col("discount_amount")),
+            "transaction_date": sale_date(written_time),
+        }
+    )
     derived = {
-        "selling_price": price,
-        "discount_amount": discount,
-        "gross_amount": gross_amount(quantity, price),
-        "net_sales_amount": net_amount(quantity, price, discount),
-        "transaction_timestamp": sale_time(written_time),
-        "transaction_date": sale_date(written_time),
+        **sale_amounts(F.col("quantity"), F.col("selling_price"), F.col("discount_amount")),
+        "transaction_timestamp": sale_time(written_time, F.col("transaction_date")),
     }
     columns = (derived[name].alias(name) if name in derived else name for name in SALE_COLUMNS)
-    return bronze.select(*columns, *keep)
+    return parsed.select(*columns, *keep)
 
 
 def clean_products(bronze: DataFrame) -> DataFrame:

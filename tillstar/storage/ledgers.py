@@ -13,7 +13,7 @@ from tillstar.operators.changes import (
     Merged,
     open_ledger,
 )
-from tillstar.operators.skew import input_bytes
+from tillstar.operators.sizes import input_bytes
 from tillstar.storage import catalog
 from tillstar.storage.tables import LOAD, Table
 
@@ -42,7 +42,7 @@ class LedgerTable:
         if self.ledger.exists():
             return
         buckets = self._buckets_for(rows)
-        stored = _grouped(open_ledger(rows).withColumn(BUCKET, _bucket(keys, buckets)))
+        stored = _grouped(open_ledger(rows), keys, buckets)
         self.ledger.replace(stored, comment, [BUCKET], {_BUCKET_COUNT: buckets})
         self.register()
 
@@ -65,9 +65,9 @@ class LedgerTable:
 
         merged = how(self.ledger.scan(state, touched).drop(LOAD, BUCKET), changes, feed)
         if has_grown:
-            rows = _grouped(merged.ledger.withColumn(BUCKET, bucket))
+            rows = _grouped(merged.ledger, feed.keys, buckets)
         else:
-            rewritten = _grouped(merged.rewritten.withColumn(BUCKET, bucket))
+            rewritten = _grouped(merged.rewritten, feed.keys, buckets)
             rows = merged.untouched.withColumn(BUCKET, bucket).unionByName(rewritten)
         saved = {**(position or {}), _BUCKET_COUNT: buckets}
         self.ledger.append(rows, state.comment, [BUCKET], saved, instead_of=touched)
@@ -93,6 +93,7 @@ def _bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def _grouped(rows: DataFrame) -> DataFrame:
+def _grouped(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     """Bring each bucket's rows together for writing. Spark splits a bucket that is too large."""
-    return rows.hint("rebalance", BUCKET)
+    placed = rows.withColumn(BUCKET, _bucket(keys, buckets))
+    return placed.hint("rebalance", BUCKET) if buckets > 1 else placed

@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.money import total
 from tillstar.operators.calendar import MONTH_KEY
-from tillstar.operators.joins import same_values
+from tillstar.operators.joins import narrowed, same_values
 from tillstar.operators.quality import rule_report
-from tillstar.operators.skew import fits_broadcast
 from tillstar.plans.gold import FACT_SALES, with_month
 from tillstar.plans.layers import open_layers
 from tillstar.plans.silver import SALE_COLUMNS, TRANSACTIONS, stamped
@@ -88,10 +87,7 @@ def start_unique_sales(bronze: DataFrame, unique: Table, every: str | None = Non
         state = unique.state()
         if not state or not state.partitions:
             return different
-        seen = _on_days_of(unique.scan(state), arrived)
-        ids = arrived.select("transaction_id")
-        if fits_broadcast(ids):
-            seen = seen.join(ids, "transaction_id", "left_semi")
+        seen = narrowed(_on_days_of(unique.scan(state), arrived), arrived, ["transaction_id"])
         return different.join(seen, same_values(different, seen, SALE_COLUMNS), "left_anti")
 
     comment = "Each different cleaned sale once"
