@@ -59,4 +59,6 @@ def deliver(folder: Path, name: str, rows: Rows) -> None:
     """Add `rows` of the table or feed `name` to `folder` as one more file."""
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(rows, COLUMNS[name]), folder / f"delivery-{number:03}.parquet")
+    # Spark overlooks hidden files, so a running stream never sees one half written.
+    pq.write_table(arrow_table(rows, COLUMNS[name]), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"delivery-{number:03}.parquet")

@@ -1,7 +1,8 @@
 """The daily run: load bronze, then rebuild silver, gold and the dashboard."""
 
+import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 
@@ -24,7 +25,10 @@ from tillstar.plans.gold import FACT_SALES
 from tillstar.plans.silver import SILVER_TABLES, TRANSACTIONS
 from tillstar.sources.database import DatabaseTable
 from tillstar.sources.extracts import Extract
-from tillstar.storage.lakehouse import Lakehouse
+from tillstar.sources.schemas import LOOKUP_TABLES
+from tillstar.storage.lakehouse import BRONZE, Lakehouse
+
+log = logging.getLogger(__name__)
 
 _BEGINNING = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -35,17 +39,21 @@ class Sources:
 
     `till_files` is the folder in which CSV files land. `feeds` gives each of the four change feeds
     by name, as files or as a database table. `opening_tables` is an export folder whose bronze
-    tables the first run starts from; without it they start empty.
+    tables the first run starts from; without it they start empty. `lookups` gives those of the
+    optional lookup tables that reports should have; each run replaces them.
     """
 
     till_files: str
     feeds: Mapping[str, Extract | DatabaseTable]
     opening_tables: str | None = None
+    lookups: Mapping[str, Extract] = field(default_factory=dict)
 
     def __post_init__(self):
         expected = {table.feed_name for table in FED_TABLES.values()}
         if set(self.feeds) != expected:
             raise ValueError(f"The feeds must be {sorted(expected)}, not {sorted(self.feeds)}")
+        if not set(self.lookups) <= set(LOOKUP_TABLES):
+            raise ValueError(f"The lookups must be among {sorted(LOOKUP_TABLES)}")
 
 
 def run_daily(
@@ -60,7 +68,9 @@ def run_daily(
     tables as they were. The run can then simply be started again. With `incremental`, the two
     sales tables are updated instead of rebuilt; the rows are the same.
     """
+    log.info("Loading bronze into %s", lakehouse.root)
     load_bronze(lakehouse, sources)
+    log.info("%s silver and gold", "Updating" if incremental else "Rebuilding")
     if incremental:
         refresh_silver(lakehouse, SILVER_TABLES.keys() - {TRANSACTIONS.name})
         append_silver_sales(lakehouse)
@@ -69,22 +79,29 @@ def run_daily(
     else:
         refresh_silver(lakehouse)
         refresh_gold(lakehouse, calendar=calendar)
+    log.info("Publishing the model and refreshing the dashboard")
     publish_model(lakehouse)
     refresh_dashboard(lakehouse)
 
 
 def load_bronze(lakehouse: Lakehouse, sources: Sources) -> None:
-    """Load all five bronze tables side by side."""
+    """Load all bronze tables side by side."""
     if sources.opening_tables:
         import_bronze(lakehouse, sources.opening_tables)
     feeds = (
         partial(_load_feed, lakehouse, table, sources.feeds[table.feed_name])
         for table in FED_TABLES.values()
     )
-    run_together(lakehouse.spark, [partial(load_till_files, lakehouse, sources.till_files), *feeds])
+    lookups = (partial(_load_lookup, lakehouse, *named) for named in sources.lookups.items())
+    till_files = partial(load_till_files, lakehouse, sources.till_files)
+    run_together(lakehouse.spark, [till_files, *feeds, *lookups])
 
 
 def _load_feed(lakehouse: Lakehouse, target: FedTable, feed: Extract | DatabaseTable) -> None:
     if isinstance(feed, DatabaseTable):
         feed = extract_database(lakehouse, feed, target.feed_name, _BEGINNING)
     load_changes(lakehouse, target, feed)
+
+
+def _load_lookup(lakehouse: Lakehouse, name: str, extract: Extract) -> None:
+    lakehouse.table(BRONZE, name).replace(extract.read(lakehouse.spark), f"The lookup table {name}")

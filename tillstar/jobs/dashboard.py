@@ -18,7 +18,7 @@ def refresh_dashboard(lakehouse: Lakehouse) -> None:
 
     The fact is read once per group of tiles, and only the few columns that the group needs.
     """
-    pinned = {name: lakehouse.table(GOLD, name).scan() for name in SALES_MODEL.tables}
+    pinned = {name: lakehouse.snapshot(GOLD, name) for name in SALES_MODEL.tables}
     view = MetricView.over(SALES_MODEL, pinned.__getitem__)
     summaries = run_together(
         lakehouse.spark, [partial(_summary_for, view, tiles) for tiles in TILE_GROUPS]

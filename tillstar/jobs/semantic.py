@@ -47,7 +47,7 @@ def publish_metric_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _flattened(model: MetricModel) -> str:
-    columns = {d.output: f"{d.join or 'fact'}.{d.column}" for d in (*model.dimensions, *model.details)}
+    columns = {d.output: f"{d.join or 'fact'}.{d.column}" for d in model.groupable}
     columns.update({m.column: f"fact.{m.column}" for m in model.measures if m.column})
     selected = ", ".join(f"{source} AS {name}" for name, source in columns.items())
     joined = " ".join(

@@ -1,5 +1,6 @@
 """The bronze-to-silver job: rebuild the cleaned tables and record what their rules found."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from functools import partial, reduce
@@ -14,6 +15,8 @@ from tillstar.plans.quality import rule_breaking_sales
 from tillstar.plans.silver import SILVER_TABLES, SilverTable, stamped
 from tillstar.storage.lakehouse import BRONZE, SILVER, Lakehouse
 
+log = logging.getLogger(__name__)
+
 RULE_COUNTS = "rule_counts"
 QUARANTINE = "transaction_quarantine"
 
@@ -34,6 +37,9 @@ def refresh_silver(
 
 def record_rule_counts(lakehouse: Lakehouse, counts: Mapping[str, QualityCounts]) -> None:
     """Store what the latest write of each table in `counts` found; other tables keep their rows."""
+    for name, found in counts.items():
+        summary = (found.rows_read, found.rows_dropped, found.rows_warned)
+        log.info("Silver %s: %d rows read, %d dropped, %d kept with a warning", name, *summary)
     lines = [line for name, found in counts.items() for line in found.report_rows(name)]
     rows = literal_rows(lakehouse.spark, lines, REPORT_COLUMNS)
     table = lakehouse.table(SILVER, RULE_COUNTS)

@@ -53,6 +53,7 @@ def with_segments(habits: DataFrame, segments: int) -> DataFrame:
     located = customers.withColumn("point", array_to_vector(F.array(*logarithms)))
     scaler = StandardScaler(withMean=True, inputCol="point", outputCol="features")
     points = scaler.fit(located).transform(located)
-    search = KMeans(k=segments, maxIter=_MOST_ITERATIONS, tol=_TOLERANCE, seed=_SEED)
+    # The default block solver fails where there are fewer different points than segments.
+    search = KMeans(k=segments, maxIter=_MOST_ITERATIONS, tol=_TOLERANCE, seed=_SEED, solver="row")
     assigned = search.fit(points).transform(points)
     return assigned.select(*habits.columns, F.col("prediction").alias("segment"))

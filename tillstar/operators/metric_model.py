@@ -91,7 +91,7 @@ class MetricModel:
 
     def __post_init__(self):
         owners = {}
-        for field in (*self.dimensions, *self.details, *self.measures):
+        for field in (*self.groupable, *self.measures):
             for term in field.terms:
                 if owners.setdefault(term, field) is not field:
                     raise ValueError(f"{term!r} names both {owners[term].name} and {field.name}")
@@ -100,16 +100,20 @@ class MetricModel:
     def tables(self) -> list[str]:
         return [self.fact, *(join.table for join in self.joins)]
 
+    @property
+    def groupable(self) -> tuple[Dimension, ...]:
+        return (*self.dimensions, *self.details)
+
     def dimension(self, term: str) -> Dimension:
         """The dimension whose whole name, display name or synonym is `term`, in any case."""
-        return _find(term, (*self.dimensions, *self.details), "dimension")
+        return _find(term, self.groupable, "dimension")
 
     def measure(self, term: str) -> Measure:
         """The measure whose whole name, display name or synonym is `term`, in any case."""
         return _find(term, self.measures, "measure")
 
     def field(self, term: str) -> Field:
-        return _find(term, (*self.dimensions, *self.details, *self.measures), "field")
+        return _find(term, (*self.groupable, *self.measures), "field")
 
     def joins_for(self, dimensions: Iterable[Dimension]) -> list[Join]:
         """The joins that supply `dimensions`."""

@@ -55,15 +55,14 @@ class MetricView:
     ) -> DataFrame:
         """One row of `measures` per occurring combination of the dimensions `by`.
 
-        `where` maps dimensions to the values that they may have; None stands for null.
+        `where` maps dimensions to the values that they may have, which can be given as text. None
+        stands for null.
         """
         wanted, groups = self._measures(measures), self._dimensions(by)
         filters = [(self.model.dimension(term), values) for term, values in (where or {}).items()]
         rows = self._joined(wanted, [*groups, *(dimension for dimension, _ in filters)])
         for dimension, values in filters:
-            value = F.col(_slot(dimension))
-            allowed = value.isin([item for item in values if item is not None])
-            rows = rows.where(allowed | value.isNull() if None in values else allowed)
+            rows = rows.where(_is_one_of(rows, _slot(dimension), values))
         answer = rows.groupBy(*map(_slot, groups)).agg(*_aggregates(wanted, rows))
         return answer.toDF(*_outputs([*groups, *wanted]))
 
@@ -188,6 +187,12 @@ def _counted(measures: Sequence[Measure]) -> list[str]:
     return [measure.column for measure in measures if measure.aggregate == COUNT_DISTINCT]
 
 
+def _is_one_of(rows: DataFrame, column: str, values: Sequence[Any]) -> Column:
+    kind = rows.schema[column].dataType
+    listed = F.col(column).isin([F.lit(value).cast(kind) for value in values if value is not None])
+    return listed | F.isnull(column) if None in values else listed
+
+
 def _stacked(dimensions: Sequence[Dimension]) -> Column:
     """A row of `dimension` and `dimension_value` for each of `dimensions`."""
     pairs = ((F.lit(d.name), F.col(_slot(d)).cast("string")) for d in dimensions)

@@ -6,6 +6,7 @@ its own plan, so that nothing needs to be loaded first.
 """
 
 from dataclasses import dataclass
+from functools import cache
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tillstar.plans.computed_sales import ComputedSales
 from tillstar.plans.gold import DIM_CALENDAR, FACT_SALES, GOLD_TABLES
 from tillstar.plans.silver import SILVER_TABLES
 from tillstar.sources.extracts import exported
-from tillstar.storage.lakehouse import Lakehouse
+from tillstar.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 
 
 class Layers(Protocol):
@@ -28,6 +29,22 @@ class Layers(Protocol):
     def gold(self, name: str) -> DataFrame: ...
 
 
+class StoredLayers:
+    """The tables of a lakehouse, each as it is when first asked for, whatever is written later."""
+
+    def __init__(self, lakehouse: Lakehouse):
+        self._snapshot = cache(lakehouse.snapshot)
+
+    def bronze(self, name: str) -> DataFrame:
+        return self._snapshot(BRONZE, name)
+
+    def silver(self, name: str) -> DataFrame:
+        return self._snapshot(SILVER, name)
+
+    def gold(self, name: str) -> DataFrame:
+        return self._snapshot(GOLD, name)
+
+
 @dataclass(frozen=True)
 class ComputedLayers:
     """Silver and gold as plans over the bronze tables in an export folder."""
@@ -52,7 +69,7 @@ class ComputedLayers:
 def open_layers(spark: SparkSession, folder: str) -> Layers:
     """The tables of the lakehouse or export folder at `folder`."""
     if Lakehouse.exists(spark, folder):
-        return Lakehouse(spark, folder)
+        return StoredLayers(Lakehouse(spark, folder))
     return ComputedLayers(spark, folder)
 
 

@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 timestamps carry no min/max statistics, so filters could not skip by them.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a file of a few megabytes, such as one day's delivery, be read by more than one task.
+    "spark.sql.files.openCostInBytes": "1m",
+    # One daily run generates several hundred classes, and its layers share many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -38,8 +38,15 @@ class Extract:
         # A file stream accepts a single file only when it is given as a pattern.
         is_file_name = name.endswith(f".{self.format}")
         pattern = f"{folder}{slash}{{{name}}}" if is_file_name else self.path
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return spark.readStream.load(pattern, self.format, self.columns, mode="FAILFAST", **limit)
+        options = {**file_stream_options(files_per_batch), "mode": "FAILFAST"}
+        return spark.readStream.load(pattern, self.format, self.columns, **options)
+
+
+def file_stream_options(files_per_batch: int | None = None) -> dict[str, str | int]:
+    """The options of a file stream that misses no file, and takes `files_per_batch` at a time."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    # By default Spark would skip a file that lands with a modification time over a week old.
+    return {"maxFileAge": "36500d", **limit}
 
 
 def exported(folder: str, name: str) -> Extract:

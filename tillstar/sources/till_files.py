@@ -10,6 +10,7 @@ rows before looking into them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.sources.extracts import file_stream_options
 from tillstar.sources.schemas import TILL_FILE
 
 _COLUMNS = f"{TILL_FILE}, _rescued_data string"
@@ -32,9 +33,8 @@ def stream_till_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The bronze rows of each file once, as files land in `folder`."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    # By default Spark would skip a file that lands with a modification time over a week old.
-    reader = spark.readStream.schema(_COLUMNS).options(**_OPTIONS, **limit, maxFileAge="36500d")
+    reader = spark.readStream.schema(_COLUMNS).options(**_OPTIONS)
+    reader = reader.options(**file_stream_options(files_per_batch))
     return _with_lineage(reader.csv(folder))
 
 

@@ -79,13 +79,14 @@ class Lakehouse:
         catalog.register_table(self.spark, self.qualified(layer, name), columns, location, comment)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """The current rows of a table of any kind."""
-        table, merged = self.table(layer, name), self.ledger_table(layer, name)
-        if table.exists():
-            return table.read()
-        if merged.ledger.exists():
-            return merged.read()
-        return self.spark.table(table.name)
+        """The current rows of a table of any kind, read by name through the catalog."""
+        stored = self._stored(layer, name)
+        return stored.read() if stored else self.spark.table(self.qualified(layer, name))
+
+    def snapshot(self, layer: str, name: str) -> DataFrame:
+        """The current rows of a table of any kind, for a reader that must leave the catalog alone."""
+        stored = self._stored(layer, name)
+        return stored.snapshot() if stored else self.spark.table(self.qualified(layer, name))
 
     def bronze(self, name: str) -> DataFrame:
         return self.read(BRONZE, name)
@@ -112,6 +113,12 @@ class Lakehouse:
             if self.table(layer, name).exists():
                 self.read(layer, name.removesuffix(_LEDGER_SUFFIX))
 
+    def _stored(self, layer: str, name: str) -> Table | LedgerTable | None:
+        table, merged = self.table(layer, name), self.ledger_table(layer, name)
+        if table.exists():
+            return table
+        return merged if merged.ledger.exists() else None
+
     def _folders(self) -> list[tuple[str, str]]:
         layers = (BRONZE, SILVER, GOLD, DASHBOARD)
         return [(layer, name) for layer in layers for name in (self.root / layer).children()]

@@ -12,6 +12,7 @@ from tillstar.operators.changes import (
     ChangeFeed,
     Merged,
     open_ledger,
+    visible_rows,
 )
 from tillstar.operators.sizes import input_bytes
 from tillstar.storage import catalog
@@ -78,6 +79,10 @@ class LedgerTable:
         self.register()
         return self.ledger.spark.table(self.name)
 
+    def snapshot(self) -> DataFrame:
+        """The current rows, read from their files and unaffected by any later merge."""
+        return visible_rows(self.ledger.snapshot()).drop(BUCKET)
+
     def register(self) -> None:
         """Enter the ledger and its view in the catalog."""
         state = self.ledger.register()

@@ -92,10 +92,14 @@ class Table:
                 self._measured = state
             return self.spark.table(self.name).drop(LOAD)
 
+    def snapshot(self) -> DataFrame:
+        """The current rows, read from their files and unaffected by any later write."""
+        return self.scan().drop(LOAD)
+
     def scan(
         self, state: TableState | None = None, partitions: Sequence[Partition] | None = None
     ) -> DataFrame:
-        """The rows of one state with their load numbers, unaffected by any later write."""
+        """The rows of one state, or of some of its partitions, with their load numbers."""
         state = state or self._current_state()
         chosen = state.partitions if partitions is None else partitions
         reader = self.spark.read.schema(f"{state.columns}, {LOAD} INT")
@@ -119,7 +123,13 @@ class Table:
         load = max(self._loads(), default=0) + 1
         staged, written = self._stage(rows, load, partition_by)
         state = TableState(
-            load, _columns(rows.schema), comment, list(partition_by), written, load, dict(position or {})
+            load=load,
+            columns=_columns(rows.schema),
+            comment=comment,
+            partition_by=list(partition_by),
+            partitions=written,
+            last_rewrite=load,
+            position=dict(position or {}),
         )
         self._publish(staged, state)
 
@@ -149,6 +159,15 @@ class Table:
         )
         self._publish(staged, state)
 
+    def compact(self) -> None:
+        """Rewrite the rows of many small loads as one. How far the sources were read is kept.
+
+        A file stream over this table's folder would take the rewritten rows for new ones.
+        """
+        state = self._current_state()
+        rows = self.scan(state).drop(LOAD).hint("rebalance", *state.partition_by)
+        self.replace(rows, state.comment, state.partition_by, state.position)
+
     def register(self) -> TableState:
         """Bring the catalog's entry in line with the files, as a new session needs."""
         state = self._current_state()
