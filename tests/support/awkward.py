@@ -31,6 +31,7 @@ _UNREADABLE_TIMES = [
     "",
     None,
 ]
+_RESCUED_LINES = ["a,made-up,line", 'T,"Deal, A",P,S,two,"1,299.00",,t,m,c', "T,D,P,S,1,2,n/a,t,m,c,more"]
 _SALE_DAYS = [-9497, -1, 0, 1, 30, 31, 58, 89, 90, 180, 303, 304, 310, 318, 333, 334, 364, 365]
 
 
@@ -108,7 +109,7 @@ class _Maker:
             "transaction_timestamp": self.pick([written] * 40 + _UNREADABLE_TIMES),
             "payment_mode": self.pick(["UPI", "upi", "Card", "Cash ", "Net Banking", None]),
             "sales_channel": self.pick(["Store", "Store", "Online", "ONLINE", "", None]),
-            "_rescued_data": self.pick([None] * 9 + ["a,made-up,line"]),
+            "_rescued_data": self.pick([None] * 7 + _RESCUED_LINES),
             "_ingestion_timestamp": moment(day + self.pick([1.1, 1.1, 1.99, 2, 40])),
             "_source_file": self.pick(["/in/a.csv", "/in/A.csv", "/in/b.csv"]),
         }

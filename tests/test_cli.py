@@ -5,11 +5,13 @@ from datetime import date
 import pytest
 
 from tests.support.compare import assert_matches_sql
+from tests.support.exports import deliver, moment, write_export
 from tests.support.tills import land, sale_line
 from tillstar.cli import main
 from tillstar.config import Installation
 from tillstar.plans.tiles_sql import TOP_PRODUCTS_SQL
 from tillstar.sources.schemas import CHANGE_FEEDS
+from tillstar.streaming.live import STREAMS
 
 
 def settings_for(folder):
@@ -24,18 +26,62 @@ def settings_for(folder):
     """
 
 
-def test_a_new_installation_is_loaded_and_asked(spark, tmp_path, capsys):
-    settings = tmp_path / "shop.toml"
-    settings.write_text(settings_for(tmp_path))
+@pytest.fixture(scope="module")
+def settings(spark, tmp_path_factory):
+    """The settings file of a new installation after its first daily run, which loaded two sales."""
+    folder = tmp_path_factory.mktemp("shop")
+    file = folder / "shop.toml"
+    file.write_text(settings_for(folder))
     for name in CHANGE_FEEDS:
-        (tmp_path / name).mkdir()
-    land(tmp_path / "tills", "1.csv", sale_line("1", day="02-Jan-2027"), sale_line("2"))
+        (folder / name).mkdir()
+    land(folder / "tills", "1.csv", sale_line("1", day="02-Jan-2027"), sale_line("2"))
+    main(["daily", str(file)], spark)
+    return file
 
-    main(["daily", str(settings)], spark)
-    question = ["revenue", "order count", "--by", "date", "--formatted"]
-    main(["ask", f"{tmp_path}/lakehouse", *question, "--where", "is weekend=true", "year=2027"], spark)
+
+def test_a_new_installation_can_be_asked(spark, settings, capsys):
+    root, question = f"{settings.parent}/lakehouse", ["revenue", "order count", "--by", "date"]
+    main(["ask", root, *question, "--formatted", "--where", "is weekend=true", "year=2027"], spark)
     assert "|2027-01-02|₹20.00|1|" in capsys.readouterr().out.replace(" ", "")
 
+
+def test_a_report_takes_the_dates_that_apply_to_it(spark, settings, capsys):
+    report = ["query", "metric_query_last_month", f"{settings.parent}/lakehouse"]
+    main([*report, "--run-date", "2027-02-10"], spark)
+    assert "|Store|1|20.00|" in capsys.readouterr().out.replace(" ", "")
+    with pytest.raises(SystemExit):
+        main([*report, "--between", "2027-01-01", "2027-01-31"], spark)
+    assert "takes no period" in capsys.readouterr().err
+
+
+def test_every_stream_fills_its_live_table(spark, settings, tmp_path):
+    opening = write_export(tmp_path, transactions=[{"transaction_id": "0", "product_id": "P1"}])
+    live = tmp_path / "live.toml"
+    live.write_text(f'sources.opening_tables = "{opening}"\n{settings.read_text()}')
+    change = {"change_id": 1, "is_delete": False, "product_id": "P1", "store_id": "S1"}
+    sold_out = {"inventory_id": "I1", "stock_quantity": 0, "last_stock_update": moment(1)}
+    for name, values in (("inventory_changes", sold_out), ("product_changes", {"updated_at": moment(1)})):
+        deliver(settings.parent / name, name, [{**change, **values}])
+
+    for name in STREAMS:
+        main(["stream", str(live), name], spark)
+    main(["compact", str(live), "shop_live.fact_sales"], spark)
+    expected = dict.fromkeys(["transactions", "fact_sales", "daily_revenue", "unique_transactions"], 3)
+    expected |= {"rule_counts": 6, "product_catalog": 1, "inventory_alerts": 1}
+    assert {name: spark.table(f"shop_live.{name}").count() for name in expected} == expected
+
+
+def test_a_file_with_misplaced_columns_fails_the_header_check(spark, tmp_path):
+    file = tmp_path / "shop.toml"
+    file.write_text(settings_for(tmp_path))
+    land(tmp_path / "tills", "1.csv", sale_line("1"))
+    main(["check-headers", str(file)], spark)
+    (tmp_path / "tills" / "headless.csv").write_text(sale_line("2"))
+    with pytest.raises(SystemExit, match="wrong columns"):
+        main(["check-headers", str(file)], spark)
+
+
+def test_steps_run_alone_and_leave_superseded_folders(spark, settings, capsys):
     main(["run", str(settings), "quarantine", "latest-sales", "sketches", "quarantine"], spark)
     main(["superseded", str(settings)], spark)
     assert "/silver/transaction_quarantine/load_number=1\n" in capsys.readouterr().out

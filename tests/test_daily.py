@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, records, tuples
 from tests.support.exports import deliver, exported_rows, moment, write_export
@@ -13,8 +14,11 @@ from tillstar.jobs import ingest_sql
 from tillstar.jobs.daily import Sources, run_daily
 from tillstar.jobs.dashboard import stored_tiles
 from tillstar.jobs.dashboard_sql import DASHBOARD_REFRESH_SQL
-from tillstar.jobs.incremental import update_fact_sales
+from tillstar.jobs.gold import refresh_gold
+from tillstar.jobs.incremental import append_silver_sales, update_fact_sales
 from tillstar.jobs.ingest import DEALS, load_changes, load_till_files
+from tillstar.jobs.silver import UnfinishedRefreshError, refresh_silver
+from tillstar.jobs.trial import trial_lakehouse
 from tillstar.operators.calendar import MONTH_KEY
 from tillstar.plans import audits, products, requests, sales
 from tillstar.plans.gold_sql import FACT_SALES_SQL
@@ -106,6 +110,34 @@ def test_a_failure_in_silver_leaves_the_later_layers_untouched(retailer):
     assert layers == {"bronze", "silver"}
 
 
+def test_gold_waits_until_a_broken_off_silver_refresh_is_repeated(spark, awkward_export):
+    names = ["inventory", "opportunity"]
+    lakehouse = trial_lakehouse(spark, awkward_export, names)
+    with failing_write("silver/opportunity"):
+        refresh_silver(lakehouse, names)
+    with pytest.raises(UnfinishedRefreshError, match="inventory"):
+        refresh_gold(lakehouse, ["fact_inventory"])
+    assert not lakehouse.table(GOLD, "fact_inventory").exists()
+
+    refresh_silver(lakehouse, names)
+    refresh_gold(lakehouse, ["fact_inventory"])
+    assert lakehouse.table(GOLD, "fact_inventory").exists()
+
+
+def test_a_strict_run_stops_at_a_value_that_it_cannot_read(lakehouse, tmp_path):
+    land(tmp_path, "1.csv", sale_line("1"), "2,Deal A,P2,S1,,,,,,")
+    load_till_files(lakehouse, str(tmp_path))
+    append_silver_sales(lakehouse, strict=True)
+    land(tmp_path, "2.csv", sale_line("3", day="31-Feb-2026"))
+    load_till_files(lakehouse, str(tmp_path))
+    with pytest.raises(SparkRuntimeException, match="transaction_timestamp: 31-Feb-2026"):
+        append_silver_sales(lakehouse, strict=True)
+    assert lakehouse.silver("transactions").count() == 2
+
+    append_silver_sales(lakehouse)
+    assert lakehouse.silver("transactions").where("transaction_date IS NULL").count() == 2
+
+
 def test_every_table_is_named_and_commented(spark, retailer):
     for layer, count in ((SILVER, 6), (GOLD, 5), (DASHBOARD, 14)):
         tables = spark.catalog.listTables(f"{retailer.lakehouse.name}_{layer}")

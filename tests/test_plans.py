@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tillstar.jobs.gold import with_gold
-from tillstar.plans import products, requests, tiles
+from tillstar.plans import products, requests, sales, tiles
 from tillstar.plans.sales_model import SALES_MODEL
 from tillstar.queries import REPORTS
 
@@ -14,6 +14,7 @@ ITERATIVE = {
     "account_hierarchy",
     "revenue_by_account_tree",
     "duplicate_account_clusters",
+    "revenue_by_account_cluster",
     "deal_win_model",
     "customer_segments",
 }
@@ -76,6 +77,12 @@ def test_a_report_without_customers_does_not_shuffle_the_sales_by_deal(spark, sa
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["_by_sales_channel"]
 
 
+def test_the_preview_reads_the_whole_fact_only_to_count_it(spark, stored, plan_of):
+    plan = plan_of(sales.sales_detail_preview(spark, stored), "formatted")
+    (scan,) = (step for step in plan.split("\n\n") if "gold/fact_sales" in step)
+    assert columns_read(scan) == [[]]
+
+
 def test_top_lists_are_cut_short_before_they_are_shuffled(spark, stored, plan_of):
     assert "TakeOrderedAndProject" in plan_of(tiles.top_customers(spark, stored))
     assert re.search("WindowGroupLimit.*Partial", plan_of(products.top_products_per_category(spark, stored)))

@@ -22,6 +22,8 @@ from tillstar.plans import (
     customers_sql,
     deals,
     deals_sql,
+    deliveries,
+    deliveries_sql,
     inventory,
     inventory_sql,
     products,
@@ -80,6 +82,7 @@ SQL = {
     requests.revenue_by_month_and_category: requests_sql.REVENUE_BY_MONTH_AND_CATEGORY_SQL,
     requests.metrics_by_dimension: requests_sql.METRICS_BY_DIMENSION_SQL,
     requests.metric_query_last_month: requests_sql.METRIC_QUERY_LAST_MONTH_SQL,
+    requests.metric_month_over_month: requests_sql.METRIC_MONTH_OVER_MONTH_SQL,
     requests.metric_query_by_synonym: requests_sql.METRIC_QUERY_BY_SYNONYM_SQL,
     requests.metric_query_filtered: requests_sql.METRIC_QUERY_FILTERED_SQL,
     requests.metric_rollup: requests_sql.METRIC_ROLLUP_SQL,
@@ -101,9 +104,11 @@ SQL = {
     customers.account_hierarchy: customers_sql.ACCOUNT_HIERARCHY_SQL,
     customers.revenue_by_account_tree: customers_sql.REVENUE_BY_ACCOUNT_TREE_SQL,
     customers.duplicate_account_clusters: customers_sql.DUPLICATE_ACCOUNT_CLUSTERS_SQL,
+    customers.revenue_by_account_cluster: customers_sql.REVENUE_BY_ACCOUNT_CLUSTER_SQL,
     quality.quality_report_transactions: quality_sql.QUALITY_REPORT_TRANSACTIONS_SQL,
     quality.quality_report_database: quality_sql.QUALITY_REPORT_DATABASE_SQL,
     quality.quality_report_crm: quality_sql.QUALITY_REPORT_CRM_SQL,
+    deliveries.rescued_line_audit: deliveries_sql.RESCUED_LINE_AUDIT_SQL,
     audits.source_file_audit: audits_sql.SOURCE_FILE_AUDIT_SQL,
     audits.layer_reconciliation: audits_sql.LAYER_RECONCILIATION_SQL,
     audits.fact_grain_audit: audits_sql.FACT_GRAIN_AUDIT_SQL,

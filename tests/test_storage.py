@@ -1,9 +1,10 @@
 """Stored tables: a write happens in full or not at all, and other sessions can read it."""
 
-from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, tuples
@@ -14,6 +15,7 @@ from tillstar.operators.changes import ChangeFeed, upsert
 from tillstar.storage.lakehouse import BRONZE, GOLD, Lakehouse
 from tillstar.storage.ledgers import BUCKET
 from tillstar.storage.scratch import scratch_folder
+from tillstar.storage.tables import ConcurrentWriteError
 
 STATE = "key int, changed_at timestamp"
 FEED = ChangeFeed(("key",), "changed_at")
@@ -27,6 +29,10 @@ def values_of(rows):
     return sorted(value for (value,) in tuples(rows.select("n")))
 
 
+def superseded(table):
+    return [folder.removeprefix(f"{table.location}/") for folder in table.superseded_folders()]
+
+
 @pytest.fixture
 def table(lakehouse):
     return lakehouse.table(GOLD, "numbers")
@@ -39,7 +45,7 @@ def test_a_replaced_table_has_its_name_comment_and_new_rows(spark, table):
     assert values_of(spark.table(table.name)) == [3]
     assert spark.catalog.getTable(table.name).description == "The owner's second"
     assert values_of(before) == [1, 2]
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["load_number=1"]
+    assert superseded(table) == ["load_number=1"]
 
 
 def test_a_failed_write_changes_neither_rows_nor_position(spark, table):
@@ -51,6 +57,36 @@ def test_a_failed_write_changes_neither_rows_nor_position(spark, table):
         table.append(numbers(spark, 3), "Numbers", position={"source": 2})
     assert (values_of(table.read()), table.position("source")) == ([1], 1)
 
+    table.append(numbers(spark, 3), "Numbers", position={"source": 2})
+    assert (values_of(table.read()), table.position("source")) == ([1, 3], 2)
+    assert superseded(table)[-1] == f"load_number={table.state().load - 1}"
+
+
+def test_a_write_that_another_overtakes_is_refused(spark, lakehouse, table):
+    rival = Lakehouse(spark, str(lakehouse.root)).table(GOLD, "numbers")
+    write = DataFrameWriter.parquet
+
+    def write_and_be_overtaken(writer, path):
+        write(writer, path)
+        with patch.object(DataFrameWriter, "parquet", write):
+            rival.append(numbers(spark, 2), "Numbers")
+
+    with patch.object(DataFrameWriter, "parquet", write_and_be_overtaken):
+        with pytest.raises(ConcurrentWriteError):
+            table.append(numbers(spark, 1), "Numbers")
+    assert values_of(table.read()) == [2]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_a_later_job_keeps_the_catalog_entry(spark, lakehouse, table, partition_by):
+    table.replace(numbers(spark, 1, 2), "First", partition_by)
+    spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ('steward' = 'sales')")
+    later = Lakehouse(spark, str(lakehouse.root)).table(GOLD, "numbers")
+    later.replace(numbers(spark, 3), "Second", partition_by)
+    assert values_of(spark.table(table.name)) == [3]
+    assert spark.catalog.getTable(table.name).description == "Second"
+    assert ("steward", "sales") in tuples(spark.sql(f"SHOW TBLPROPERTIES {table.name}"))
+
 
 def test_an_append_can_take_the_place_of_partitions(spark, table):
     table.replace(numbers(spark, 1, 2, 3), "Numbers", ["part"])
@@ -61,6 +97,7 @@ def test_an_append_can_take_the_place_of_partitions(spark, table):
     table.append(numbers(spark, 5), "Numbers", ["part"], instead_of=odd)
     assert values_of(table.read()) == values_of(table.snapshot()) == [2, 4, 5]
     assert table.state().added_after(2) is None
+    assert superseded(table) == ["load_number=1/part=1"]
 
 
 def test_compacting_keeps_rows_and_position(spark, table):

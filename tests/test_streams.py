@@ -61,7 +61,7 @@ def test_silver_sales_and_their_rule_counts(lakehouse, awkward_export, stream_ro
 def test_fact_sales(spark, lakehouse, awkward_export, stream_roughly):
     table = lakehouse.table(GOLD, "fact")
     deals = open_layers(spark, awkward_export).silver("opportunity")
-    stream_roughly("transactions", lambda rows: sales.start_fact_sales(rows, deals, table), table)
+    stream_roughly("transactions", lambda rows: sales.start_fact_sales(rows, lambda: deals, table), table)
     assert_matches_sql(table.read().drop(MONTH_KEY), awkward_export, FACT_SALES_SQL)
 
 

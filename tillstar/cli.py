@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -17,23 +17,29 @@ from tillstar.jobs.semantic import publish_model
 from tillstar.jobs.silver import refresh_quarantine, refresh_silver
 from tillstar.operators.metric_model import UnknownTermError
 from tillstar.periods import Period
+from tillstar.plans.deliveries import header_audit
 from tillstar.plans.sales_model import SALES_MODEL, sales_view
 from tillstar.queries import QUERIES, REPORTS, TRIALS
 from tillstar.session import build_session
+from tillstar.streaming.live import STREAMS
 
-# Each step that can be run alone, as a function of the lakehouse and its installation.
+# The steps that can be run alone. Each takes the lakehouse, and these settings of its installation.
 STEPS = {
-    "bronze": lambda lakehouse, setup: load_bronze(lakehouse, setup.sources),
-    "silver": lambda lakehouse, setup: refresh_silver(lakehouse),
-    "gold": lambda lakehouse, setup: refresh_gold(lakehouse, calendar=setup.calendar),
-    "model": lambda lakehouse, setup: publish_model(lakehouse),
-    "dashboard": lambda lakehouse, setup: refresh_dashboard(lakehouse),
-    "quarantine": lambda lakehouse, setup: refresh_quarantine(lakehouse),
-    "latest-sales": lambda lakehouse, setup: refresh_latest_sales(lakehouse),
-    "sketches": lambda lakehouse, setup: refresh_daily_sketches(lakehouse),
+    "bronze": (load_bronze, ["sources"]),
+    "silver": (refresh_silver, ["strict"]),
+    "gold": (refresh_gold, ["calendar"]),
+    "model": (publish_model, []),
+    "dashboard": (refresh_dashboard, []),
+    "quarantine": (refresh_quarantine, []),
+    "latest-sales": (refresh_latest_sales, []),
+    "sketches": (refresh_daily_sketches, []),
 }
 
 
+class UsageError(Exception):
+    """The arguments are well-formed, but ask for something that cannot be done."""
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A failure is raised, so a scheduler sees a non-zero exit status."""
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
@@ -45,19 +51,39 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     try:
         options.command(spark or build_session(), options)
-    except UnknownTermError as error:
+    except (UnknownTermError, UsageError) as error:
         parser.error(str(error))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     setup = options.settings
-    run_daily(setup.lakehouse(spark), setup.sources, setup.calendar, options.incremental)
+    run_daily(setup.lakehouse(spark), setup.sources, setup.calendar, options.incremental, setup.strict)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     lakehouse = options.settings.lakehouse(spark)
-    for step in options.steps:
-        STEPS[step](lakehouse, options.settings)
+    for step, settings in map(STEPS.get, options.steps):
+        step(lakehouse, **{name: getattr(options.settings, name) for name in settings})
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    setup = options.settings
+    STREAMS[options.name](setup.lakehouse(spark), setup.sources, options.every).awaitTermination()
+
+
+def _check_headers(spark: SparkSession, options: argparse.Namespace) -> None:
+    wrong = header_audit(spark, options.settings.sources.till_files).where("NOT binds_correctly")
+    if not wrong.isEmpty():
+        wrong.show(truncate=False)
+        raise SystemExit("Some till files would be loaded into the wrong columns")
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    stored = {table.name: table for table in options.settings.lakehouse(spark).stored_tables()}
+    if not set(options.tables) <= set(stored):
+        raise UsageError(f"The stored tables are: {', '.join(stored)}")
+    for name in options.tables:
+        stored[name].compact()
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -67,16 +93,21 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(QUERIES[options.name](spark, options.folder), options)
+    query = QUERIES[options.name]
+    offered = {"run_date": options.run_date, "period": _period(options)}
+    given = {name: value for name, value in offered.items() if value}
+    for name in given.keys() - inspect.signature(query).parameters.keys():
+        raise UsageError(f"{options.name} takes no {name.replace('_', ' ')}")
+    _deliver(query(spark, options.folder, **given), options)
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
-    view = sales_view(spark, options.folder)
-    if options.between:
-        view = view.during(Period(*options.between))
+    view, period = sales_view(spark, options.folder), _period(options)
+    if period:
+        view = view.during(period)
     filters = {}
     for term, value in options.where:
-        filters.setdefault(term, []).append(value)
+        filters.setdefault(SALES_MODEL.dimension(term).name, []).append(value)
     answer = view.query(options.measures, options.by, filters)
     groups = answer.columns[: len({SALES_MODEL.dimension(term) for term in options.by})]
     answer = answer.orderBy(*groups) if groups else answer
@@ -84,16 +115,22 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _list() -> None:
-    for title, queries in (("Reports", REPORTS), ("Trial runs of jobs", TRIALS)):
-        print(f"{title}:")
-        for name, query in queries.items():
-            print(f"  {name}: {inspect.getdoc(query).splitlines()[0]}")
+    _describe("Steps", {name: step for name, (step, _) in STEPS.items()})
+    _describe("Streams", STREAMS)
+    _describe("Reports", REPORTS)
+    _describe("Trial runs of jobs", TRIALS)
     for title, fields in (("Measures", SALES_MODEL.measures), ("Dimensions", SALES_MODEL.groupable)):
         print(f"{title}:")
         for field in fields:
             print(f"  {', '.join((field.name, *field.synonyms))}")
 
 
+def _describe(title: str, functions: Mapping[str, Callable]) -> None:
+    print(f"{title}:")
+    for name, function in functions.items():
+        print(f"  {name}: {inspect.getdoc(function).splitlines()[0]}")
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -101,6 +138,13 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
         rows.show(options.rows, truncate=False)
 
 
+def _period(options: argparse.Namespace) -> Period | None:
+    try:
+        return Period(*options.between) if options.between else None
+    except ValueError as error:
+        raise UsageError(str(error)) from error
+
+
 def _installation(path: str) -> Installation:
     try:
         return Installation.from_toml(Path(path).read_text())
@@ -119,31 +163,38 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, function, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, function: Callable, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(command=function)
         return added
 
     daily = command("daily", _daily, "load what is pending and bring every layer up to date")
     run = command("run", _run, "run single steps, in the order given")
+    stream = command("stream", _stream, "keep a live table current as files land")
+    headers = command("check-headers", _check_headers, "fail if a till file has misplaced columns")
+    compact = command("compact", _compact, "rewrite tables that have many small loads")
     superseded = command("superseded", _superseded, "list the folders that no table needs any more")
-    for job in (daily, run, superseded):
+    for job in (daily, run, stream, headers, compact, superseded):
         job.add_argument("settings", type=_installation, help="the installation's TOML file")
     daily.add_argument("--incremental", action="store_true", help="update sales, don't rebuild them")
     run.add_argument("steps", nargs="+", choices=STEPS, metavar="step", help=", ".join(STEPS))
+    stream.add_argument("name", choices=STREAMS, metavar="name", help=", ".join(STREAMS))
+    stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    compact.add_argument("tables", nargs="+", metavar="table", help="such as retail_live.fact_sales")
 
     query = command("query", _query, "run a report, or a trial run of a job")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command list")
     ask = command("ask", _ask, "ask the sales model for measures by dimensions")
     for request in (query, ask):
         request.add_argument("folder", help="a lakehouse, or an export folder of bronze tables")
+        request.add_argument("--between", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
         request.add_argument("--output", help="write all rows as Parquet to this new folder")
         request.add_argument("--rows", type=int, default=50, help="or show this many (default 50)")
+    query.add_argument("--run-date", type=date.fromisoformat, help="the day to look back from")
     ask.add_argument("measures", nargs="+", metavar="measure")
     ask.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
     ask.add_argument("--where", nargs="+", default=[], type=_condition, metavar="DIMENSION=VALUE")
-    ask.add_argument("--between", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     ask.add_argument("--formatted", action="store_true", help="as text, in the model's formats")
 
-    command("list", _list, "list the reports, measures and dimensions")
+    command("list", _list, "describe the steps, streams, reports, measures and dimensions")
     return parser

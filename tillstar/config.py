@@ -18,12 +18,16 @@ from tillstar.storage.lakehouse import Lakehouse
 
 @dataclass(frozen=True)
 class Installation:
-    """Where the tables are stored, where their data comes from, and which days are reported on."""
+    """Where the tables are stored, where their data comes from, and which days are reported on.
+
+    With `strict`, a price or sale time that cannot be read fails the silver job.
+    """
 
     root: str
     sources: Sources
     name: str = "retail"
     calendar: Period = REPORTING_YEAR
+    strict: bool = False
 
     @classmethod
     def from_toml(cls, text: str) -> "Installation":

@@ -61,23 +61,25 @@ def run_daily(
     sources: Sources,
     calendar: Period = REPORTING_YEAR,
     incremental: bool = False,
+    strict: bool = False,
 ) -> None:
     """Load whatever is pending and bring every layer up to date.
 
     A layer starts only when the one before has succeeded in full, so a failure leaves all later
     tables as they were. The run can then simply be started again. With `incremental`, the two
-    sales tables are updated instead of rebuilt; the rows are the same.
+    sales tables are updated instead of rebuilt; the rows are the same. With `strict`, a price or
+    sale time that cannot be read stops the run in silver.
     """
     log.info("Loading bronze into %s", lakehouse.root)
     load_bronze(lakehouse, sources)
     log.info("%s silver and gold", "Updating" if incremental else "Rebuilding")
     if incremental:
-        refresh_silver(lakehouse, SILVER_TABLES.keys() - {TRANSACTIONS.name})
-        append_silver_sales(lakehouse)
+        refresh_silver(lakehouse, SILVER_TABLES.keys() - {TRANSACTIONS.name}, strict=strict)
+        append_silver_sales(lakehouse, strict)
         refresh_gold(lakehouse, GOLD_KEYS.keys() - {FACT_SALES.name}, calendar)
         merge_fact_sales(lakehouse)
     else:
-        refresh_silver(lakehouse)
+        refresh_silver(lakehouse, strict=strict)
         refresh_gold(lakehouse, calendar=calendar)
     log.info("Publishing the model and refreshing the dashboard")
     publish_model(lakehouse)

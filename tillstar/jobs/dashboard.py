@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.concurrency import run_together
-from tillstar.jobs.gold import with_gold
+from tillstar.jobs.gold import with_star
 from tillstar.operators.metrics import MetricView
 from tillstar.plans.sales_model import SALES_MODEL
 from tillstar.plans.tiles import TILE_GROUPS, TILES, Tile
@@ -39,7 +39,7 @@ def stored_tiles(lakehouse: Lakehouse) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star schema, store all fourteen tiles, and list their rows."""
-    lakehouse = with_gold(spark, folder, SALES_MODEL.tables)
+    lakehouse = with_star(spark, folder)
     refresh_dashboard(lakehouse)
     return stored_tiles(lakehouse)
 

@@ -7,12 +7,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.concurrency import run_together
-from tillstar.jobs.silver import with_silver
+from tillstar.jobs.silver import require_finished_silver, with_silver
 from tillstar.operators.calendar import MONTH_KEY, build_calendar, during
 from tillstar.periods import REPORTING_YEAR, Period
 from tillstar.plans.estimates import daily_sketches, unique_counts_by_period
 from tillstar.plans.gold import DIM_CALENDAR, GOLD_TABLES, GoldTable, latest_sales, with_month
 from tillstar.plans.layers import Layers, open_layers
+from tillstar.plans.sales_model import SALES_MODEL
 from tillstar.plans.silver import stamped
 from tillstar.storage.lakehouse import GOLD, SILVER, Lakehouse
 
@@ -27,13 +28,19 @@ def refresh_gold(
     names: Collection[str] = GOLD_KEYS,
     calendar: Period = REPORTING_YEAR,
     at: datetime | None = None,
+    source: Layers | None = None,
 ) -> None:
-    """Replace the gold tables `names`. Sales are stored by month, so reports can skip the others."""
+    """Replace the gold tables `names`, from the lakehouse's silver tables or those of `source`.
+
+    Nothing is written while a refresh of silver is unfinished. Sales are stored by month, so that
+    reports can skip the others.
+    """
+    require_finished_silver(lakehouse)
     at = at or datetime.now(timezone.utc)
     tasks = [
         partial(_rebuild_calendar, lakehouse, calendar)
         if name == DIM_CALENDAR
-        else partial(_rebuild, lakehouse, GOLD_TABLES[name], at)
+        else partial(_rebuild, lakehouse, source or lakehouse, GOLD_TABLES[name], at)
         for name in names
     ]
     run_together(lakehouse.spark, tasks)
@@ -106,16 +113,23 @@ def approx_unique_counts(
 
 
 def with_gold(spark: SparkSession, folder: str, names: Collection[str]) -> Lakehouse:
-    """A scratch lakehouse with the gold tables `names`, built from an export folder."""
+    """A scratch lakehouse with the gold tables `names` and their silver, from an export folder."""
     built = [table for name, table in GOLD_TABLES.items() if name in names]
     lakehouse = with_silver(spark, folder, {name for table in built for name in table.inputs})
     refresh_gold(lakehouse, names)
     return lakehouse
 
 
-def _rebuild(lakehouse: Lakehouse, table: GoldTable, at: datetime) -> None:
+def with_star(spark: SparkSession, folder: str) -> Lakehouse:
+    """A scratch lakehouse with only the sales model's gold tables, for jobs that read no silver."""
+    lakehouse = Lakehouse.scratch(spark)
+    refresh_gold(lakehouse, SALES_MODEL.tables, source=open_layers(spark, folder))
+    return lakehouse
+
+
+def _rebuild(lakehouse: Lakehouse, source: Layers, table: GoldTable, at: datetime) -> None:
     position = lakehouse.loads(SILVER, table.inputs)
-    rows, partition_by = table.build(*map(lakehouse.silver, table.inputs)), []
+    rows, partition_by = table.build(*map(source.silver, table.inputs)), []
     if table.is_stamped:
         rows = stamped(rows, at, "gold_processed_at")
     if table.is_stored_by_month:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_key
 from tillstar.jobs.gold import refresh_gold
-from tillstar.jobs.silver import record_rule_counts, refresh_silver
+from tillstar.jobs.silver import record_rule_counts, refresh_silver, require_finished_silver
 from tillstar.operators.calendar import MONTH_KEY
 from tillstar.operators.joins import balanced_join
 from tillstar.operators.quality import QualityGate
@@ -38,16 +38,16 @@ def update_fact_sales(lakehouse: Lakehouse) -> None:
     merge_fact_sales(lakehouse)
 
 
-def append_silver_sales(lakehouse: Lakehouse) -> None:
+def append_silver_sales(lakehouse: Lakehouse, strict: bool = False) -> None:
     """Clean, check and append only the bronze sales that were loaded since silver was written."""
     bronze, silver = lakehouse.table(BRONZE, _SALES), lakehouse.table(SILVER, _SALES)
     loaded = bronze.state()
     new = loaded.added_after(silver.position(_SALES)) if loaded else None
     if new is None:
-        refresh_silver(lakehouse, [_SALES])
+        refresh_silver(lakehouse, [_SALES], strict=strict)
     elif new:
         gate = QualityGate(TRANSACTIONS.rules)
-        rows = gate.admit(stamped(TRANSACTIONS.clean(bronze.scan(loaded, new))))
+        rows = gate.admit(stamped(TRANSACTIONS.cleaned(bronze.scan(loaded, new), strict)))
         silver.append(rows, TRANSACTIONS.comment, position={_SALES: loaded.load})
         record_rule_counts(lakehouse, {_SALES: gate.counts()})
 
@@ -58,6 +58,7 @@ def merge_fact_sales(lakehouse: Lakehouse) -> None:
     The fact then has the rows that a rebuild would give. Only partitions that hold a sale of an
     added, removed, renamed or moved deal are rewritten.
     """
+    require_finished_silver(lakehouse)
     fact = lakehouse.table(GOLD, FACT_SALES.name)
     sales, deals = lakehouse.table(SILVER, _SALES), lakehouse.table(SILVER, _DEALS)
     sales_now, deals_now = sales.register(), deals.register()

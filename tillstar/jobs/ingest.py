@@ -4,6 +4,7 @@ Each load takes what its source has gained since the last one and then stops. Pr
 with the rows, so a load can be repeated, or restarted after a failure, at any time.
 """
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -24,6 +25,8 @@ from tillstar.storage.ledgers import LedgerTable, MergeFunction
 from tillstar.storage.tables import LOAD
 from tillstar.streaming.batches import append_stream, merge_stream
 
+log = logging.getLogger(__name__)
+
 CURSOR = "cursor"
 
 _SALES_COMMENT = "Till sales as they were received, with the file and time of their load"
@@ -39,11 +42,13 @@ class FedTable:
     feed: ChangeFeed
     merge: MergeFunction
 
-    def open(self, lakehouse: Lakehouse, opening_rows: DataFrame | None = None) -> LedgerTable:
+    def open(
+        self, lakehouse: Lakehouse, opening_rows: DataFrame | None = None, layer: str = BRONZE
+    ) -> LedgerTable:
         """The stored table. If there is none yet, it starts with `opening_rows` or empty."""
         if opening_rows is None:
             opening_rows = no_rows(lakehouse.spark, BRONZE_TABLES[self.name])
-        table = lakehouse.ledger_table(BRONZE, self.name)
+        table = lakehouse.ledger_table(layer, self.name)
         table.create(opening_rows, self.feed.keys, self.comment)
         return table
 
@@ -103,12 +108,14 @@ def load_till_files(lakehouse: Lakehouse, folder: str) -> DataFrame:
     before = table.state()
     append_stream(stream_till_files(lakehouse.spark, folder), table, _SALES_COMMENT).awaitTermination()
     rows = table.scan()
+    table_rows = rows.count()
+    log.info("Bronze transactions: %d rows after loading %s", table_rows, folder)
     added = rows.where(F.col(LOAD) > (before.load if before else 0)).agg(
         F.count_distinct("_source_file").alias("files_added"),
         F.count("*").alias("rows_added"),
         F.count("_rescued_data").alias("rescued_added"),
     )
-    return added.withColumn("table_rows", rows.groupBy().count().scalar())
+    return added.withColumn("table_rows", F.lit(table_rows).cast("bigint"))
 
 
 def load_changes(lakehouse: Lakehouse, target: FedTable, feed: Extract) -> None:

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.jobs.gold import with_gold
+from tillstar.jobs.gold import with_star
 from tillstar.operators.metric_model import MetricModel
 from tillstar.operators.metrics import MetricView
 from tillstar.plans.sales_model import ALL_MEASURES, SALES_MODEL
@@ -29,19 +29,20 @@ def publish_model(
     view = lakehouse.qualified(SEMANTIC, name)
     comment = "The star schema with its measures, dimensions, synonyms and formats"
     properties = {_MODEL_PROPERTY: bound.to_json()}
+    lakehouse.create_schema(SEMANTIC)
     catalog.publish_view(lakehouse.spark, view, _flattened(bound), comment, properties)
     return view
 
 
 def open_model(spark: SparkSession, view: str) -> MetricView:
     """The model that was published as `view`, bound to the tables that it names."""
-    model = MetricModel.from_json(catalog.view_property(spark, view, _MODEL_PROPERTY))
+    model = MetricModel.from_json(catalog.properties(spark, view)[_MODEL_PROPERTY])
     return MetricView.over(model, spark.table)
 
 
 def publish_metric_view(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the model, and ask it for every measure by quarter, price segment and customer type."""
-    view = publish_model(with_gold(spark, folder, SALES_MODEL.tables))
+    view = publish_model(with_star(spark, folder))
     by = ["Quarter", "Product Segment", "Customer Type"]
     return open_model(spark, view).query(ALL_MEASURES, by)
 

@@ -1,6 +1,7 @@
 """The bronze-to-silver job: rebuild the cleaned tables and record what their rules found."""
 
 import logging
+import uuid
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from functools import partial, reduce
@@ -20,33 +21,66 @@ log = logging.getLogger(__name__)
 RULE_COUNTS = "rule_counts"
 QUARANTINE = "transaction_quarantine"
 
+# Each table notes the refresh that wrote it. The rule counts, written last, note it once more.
+_REFRESH = "refresh"
+
+
+class UnfinishedRefreshError(RuntimeError):
+    """A refresh of silver replaced some of its tables and then stopped, or is still running."""
+
 
 def refresh_silver(
-    lakehouse: Lakehouse, names: Iterable[str] = SILVER_TABLES, at: datetime | None = None
+    lakehouse: Lakehouse,
+    names: Iterable[str] = SILVER_TABLES,
+    at: datetime | None = None,
+    strict: bool = False,
 ) -> dict[str, QualityCounts]:
     """Replace the silver tables `names`, and their rows in the table of rule counts.
 
-    Each bronze table is read once; its rules are counted while it is written.
+    Each bronze table is read once; its rules are counted while it is written. A price or sale time
+    that cannot be read becomes null, or with `strict` fails the refresh.
     """
-    at = at or datetime.now(timezone.utc)
-    tasks = {name: partial(_rebuild, lakehouse, SILVER_TABLES[name], at) for name in names}
+    at, refresh = at or datetime.now(timezone.utc), uuid.uuid4().hex
+    tasks = {
+        name: partial(_rebuild, lakehouse, SILVER_TABLES[name], at, refresh, strict) for name in names
+    }
     counts = dict(zip(tasks, run_together(lakehouse.spark, tasks.values())))
-    record_rule_counts(lakehouse, counts)
+    record_rule_counts(lakehouse, counts, refresh)
     return counts
 
 
-def record_rule_counts(lakehouse: Lakehouse, counts: Mapping[str, QualityCounts]) -> None:
-    """Store what the latest write of each table in `counts` found; other tables keep their rows."""
+def require_finished_silver(lakehouse: Lakehouse) -> None:
+    """Fail unless every silver table comes from a refresh that ran to its end."""
+    recorded = lakehouse.table(SILVER, RULE_COUNTS).state()
+    finished = recorded.position if recorded else {}
+    ahead = [
+        name
+        for name in SILVER_TABLES
+        if lakehouse.table(SILVER, name).position(_REFRESH) != finished.get(name)
+    ]
+    if ahead:
+        raise UnfinishedRefreshError(f"The refresh that wrote {ahead} has not finished; run silver again")
+
+
+def record_rule_counts(
+    lakehouse: Lakehouse, counts: Mapping[str, QualityCounts], refresh: str | None = None
+) -> None:
+    """Store what the latest write of each table in `counts` found; other tables keep their rows.
+
+    This marks `refresh` as finished for those tables.
+    """
     for name, found in counts.items():
         summary = (found.rows_read, found.rows_dropped, found.rows_warned)
         log.info("Silver %s: %d rows read, %d dropped, %d kept with a warning", name, *summary)
     lines = [line for name, found in counts.items() for line in found.report_rows(name)]
     rows = literal_rows(lakehouse.spark, lines, REPORT_COLUMNS)
     table = lakehouse.table(SILVER, RULE_COUNTS)
-    if table.exists():
-        earlier = table.read()
-        rows = rows.union(earlier.where(~earlier["table_name"].isin(*counts))).coalesce(1)
-    table.replace(rows, "Passed and failed rows per rule in the latest write of each silver table")
+    before, finished = table.state(), dict.fromkeys(counts, refresh) if refresh else {}
+    if before:
+        earlier, finished = table.snapshot(), before.position | finished
+        rows = rows.union(earlier.where(~earlier["table_name"].isin(*counts)))
+    comment = "Passed and failed rows per rule in the latest write of each silver table"
+    table.replace(rows, comment, position=finished)
 
 
 def refresh_quarantine(lakehouse: Lakehouse) -> None:
@@ -115,9 +149,11 @@ def with_silver(spark: SparkSession, folder: str, names: Iterable[str]) -> Lakeh
     return lakehouse
 
 
-def _rebuild(lakehouse: Lakehouse, table: SilverTable, at: datetime) -> QualityCounts:
-    position = lakehouse.loads(BRONZE, [table.name])
-    rows = stamped(table.clean(lakehouse.bronze(table.name)), at)
+def _rebuild(
+    lakehouse: Lakehouse, table: SilverTable, at: datetime, refresh: str, strict: bool
+) -> QualityCounts:
+    position = {**lakehouse.loads(BRONZE, [table.name]), _REFRESH: refresh}
+    rows = stamped(table.cleaned(lakehouse.bronze(table.name), strict), at)
     if table.cluster_by:
         # Ranges, unlike hashes, give each file few values and still split the largest category.
         rows = rows.repartitionByRange(*table.cluster_by).sortWithinPartitions(*table.cluster_by)

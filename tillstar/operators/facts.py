@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.calendar import during
 from tillstar.operators.skew import planning_sample
 from tillstar.periods import Period
+from tillstar.storage.scratch import materialize
 
 # How many fact rows a row stands for: 1 in the fact itself, more in a summary of it.
 WEIGHT = "_fact_rows"
@@ -31,6 +32,14 @@ class Fact:
         """A small sample of `table`, from which to tell the hot keys."""
         return planning_sample(self.rows)
 
+    def head(self, count: int) -> DataFrame:
+        """Any `count` rows of `table`, and the same ones however often they are read."""
+        return materialize(self.rows.limit(count), "head")
+
+    def for_rereading(self, columns: Sequence[str]) -> "Fact":
+        """The same fact, with at least `columns`, in a form that is cheap to read many times."""
+        return self
+
     def during(self, day: str, period: Period) -> "Fact":
         """Only the rows whose date `day` lies in `period`."""
         return replace(self, rows=during(self.rows, day, period))

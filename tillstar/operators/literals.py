@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def quoted(text: str) -> str:
+def quoted(text: object) -> str:
     """`text` as a SQL string literal."""
     escaped = str(text).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.formats import FORMATS
-from tillstar.functions.money import average, or_zero, total
+from tillstar.functions.money import average, or_zero, ratio, total
 from tillstar.operators.facts import WEIGHT, Fact, summarise
 from tillstar.operators.joins import balanced_join, join_dimensions
 from tillstar.operators.metric_model import (
@@ -66,6 +66,25 @@ class MetricView:
         answer = rows.groupBy(*map(_slot, groups)).agg(*_aggregates(wanted, rows))
         return answer.toDF(*_outputs([*groups, *wanted]))
 
+    def compare(
+        self, measures: Sequence[str], by: Sequence[str], period: Period, baseline: Period
+    ) -> DataFrame:
+        """Each measure in `period`, its value `_before` in `baseline`, and the relative `_change`.
+
+        A group that has no rows in one of the two has nulls there.
+        """
+        keys, names = _outputs(self._dimensions(by)), _outputs(self._measures(measures))
+        earlier = {name: f"{name}_before" for name in names}
+        parts = [
+            self.during(period).query(measures, by),
+            self.during(baseline).query(measures, by).withColumnsRenamed(earlier),
+        ]
+        columns = []
+        for name, before in earlier.items():
+            change = ratio(F.col(name) - F.col(before), F.abs(before))
+            columns += [name, before, change.alias(f"{name}_change")]
+        return _side_by_side(parts, keys, [*names, *earlier.values()]).select(*keys, *columns)
+
     def rollup(self, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
         """`measures` for every leading part of `by`; `depth` says how many dimensions a row has."""
         wanted, groups = self._measures(measures), self._dimensions(by)
@@ -76,7 +95,7 @@ class MetricView:
             .toDF(*_outputs(groups), "depth", *_outputs(part))
             for part, rows in self._passes(wanted, groups)
         ]
-        return _side_by_side(parts, ["depth", *_outputs(groups)], wanted)
+        return _side_by_side(parts, ["depth", *_outputs(groups)], _outputs(wanted))
 
     def by_each_dimension(self, measures: Sequence[str]) -> DataFrame:
         """`measures` for each `dimension` of the model and each `dimension_value`, as text.
@@ -85,6 +104,8 @@ class MetricView:
         those of the fact and the fixed-size tables, which cannot repeat a row.
         """
         wanted, keys = self._measures(measures), ["dimension", "dimension_value"]
+        columns = [*self._grain(wanted, self.model.dimensions), *_summed(wanted)]
+        view = replace(self, fact=self.fact.for_rereading(columns))
         growing = {join.name for join in self.model.joins if not join.fixed_size}
         families = {}
         for dimension in self.model.dimensions:
@@ -93,9 +114,9 @@ class MetricView:
         parts = [
             rows.select("*", _stacked(family)).groupBy(*keys).agg(*_aggregates(part, rows))
             for family in families.values()
-            for part, rows in self._passes(wanted, family)
+            for part, rows in view._passes(wanted, family)
         ]
-        return _side_by_side(parts, keys, wanted)
+        return _side_by_side(parts, keys, _outputs(wanted))
 
     def summarised(self, measures: Sequence[str], by: Sequence[str]) -> "MetricView":
         """A view over a written summary of the fact that answers any request for these fields."""
@@ -200,14 +221,12 @@ def _stacked(dimensions: Sequence[Dimension]) -> Column:
     return F.stack(F.lit(len(dimensions)), *values).alias("dimension", "dimension_value")
 
 
-def _side_by_side(
-    parts: Sequence[DataFrame], keys: Sequence[str], measures: Sequence[Measure]
-) -> DataFrame:
-    """One row per group from `parts` that each have some of its measures."""
+def _side_by_side(parts: Sequence[DataFrame], keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per group from `parts` that each have some of its `values`."""
     if len(parts) == 1:
-        return parts[0].select(*keys, *_outputs(measures))
+        return parts[0].select(*keys, *values)
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in _outputs(measures)))
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in values))
 
 
 def _aggregates(measures: Sequence[Measure], rows: DataFrame) -> list[Column]:

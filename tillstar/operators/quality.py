@@ -4,7 +4,7 @@ A rule is a SQL predicate. A row for which it is null fails it. Every rule is co
 rows, before any are dropped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -119,6 +119,20 @@ def violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return failing.withColumns({"failed_rules": names, "action": action})
 
 
+def require_convertible(
+    rows: DataFrame, conversions: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
+    """`rows`, but reading them fails at a value that its column's conversion would turn into null."""
+
+    def checked(name: str) -> Column:
+        value = F.col(name)
+        is_lost = value.isNotNull() & conversions[name](value).isNull()
+        complaint = F.concat(F.lit(f"Cannot read {name}: "), value.cast("string"))
+        return F.when(is_lost, F.raise_error(complaint)).otherwise(value)
+
+    return rows.withColumns({name: checked(name) for name in conversions})
+
+
 def _passes_all(rules: Sequence[Rule], *actions: str) -> str:
     return " AND ".join(f"({rule.predicate})" for rule in rules if rule.action in actions) or "true"
 

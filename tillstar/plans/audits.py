@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_label, utc_date
 from tillstar.functions.money import total, total_or_zero
+from tillstar.operators.facts import WEIGHT, Fact
 from tillstar.operators.joins import balanced_join
 from tillstar.operators.quality import is_dropped
 from tillstar.operators.versions import history_flaws
 from tillstar.plans.gold import DEAL_KEY, deal_links, with_deal_key
-from tillstar.plans.layers import open_layers
+from tillstar.plans.layers import open_layers, sales_fact
 from tillstar.plans.sales_model import SALES_MODEL
 from tillstar.plans.silver import TRANSACTIONS, clean_transactions
 
@@ -46,9 +47,9 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     bronze = clean_transactions(layers.bronze("transactions"))
     bronze_part = F.when(is_dropped(TRANSACTIONS.rules), "dropped").otherwise("kept")
     parts = (
-        _by_month(bronze, bronze_part)
-        .union(_by_month(layers.silver("transactions"), F.lit("silver")))
-        .union(_by_month(layers.gold("fact_sales"), F.lit("gold")))
+        _by_day(Fact(bronze), bronze_part)
+        .union(_by_day(Fact(layers.silver("transactions")), F.lit("silver")))
+        .union(_by_day(sales_fact(layers), F.lit("gold")))
     )
     signs = {
         "bronze": "CASE WHEN part IN ('kept', 'dropped') THEN 1 END",
@@ -61,7 +62,7 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     for name, sign in signs.items():
         columns.append(F.expr(f"coalesce(sum({sign} * sales), 0)").alias(f"{name}_rows"))
         columns.append(total_or_zero(F.expr(f"{sign} * revenue")).alias(f"{name}_revenue"))
-    return parts.groupBy("sale_month").agg(*columns)
+    return parts.groupBy(month_label("transaction_date").alias("sale_month")).agg(*columns)
 
 
 def fact_grain_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,10 +143,10 @@ def history_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, flaws)
 
 
-def _by_month(sales: DataFrame, part: Column) -> DataFrame:
-    month = month_label("transaction_date").alias("sale_month")
-    return sales.groupBy(month, part.alias("part")).agg(
-        F.count("*").alias("sales"), total("net_sales_amount").alias("revenue")
+def _by_day(sales: Fact, part: Column) -> DataFrame:
+    rows = sales.weighted(["transaction_date"], ["net_sales_amount"])
+    return rows.groupBy("transaction_date", part.alias("part")).agg(
+        F.sum(WEIGHT).alias("sales"), total("net_sales_amount").alias("revenue")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_key
 from tillstar.operators.facts import WEIGHT, Fact, summarise
-from tillstar.operators.joins import balanced_join
+from tillstar.operators.joins import balanced_join, narrowed
 from tillstar.operators.sizes import fits_broadcast
 from tillstar.operators.skew import planning_sample
 from tillstar.plans.gold import DEAL_KEY, as_fact, deal_links, sales, with_deal_key
@@ -32,6 +32,14 @@ class ComputedSales(Fact):
         sampled = with_deal_key(planning_sample(self.rows))
         return as_fact(sampled.join(deal_links(self.deals), DEAL_KEY, "left"))
 
+    def head(self, count: int) -> DataFrame:
+        few = super().head(count)
+        deals = narrowed(with_deal_key(self.deals, "name"), with_deal_key(few), [DEAL_KEY])
+        return Fact(sales(few, deals)).head(count)
+
+    def for_rereading(self, columns: Sequence[str]) -> Fact:
+        return Fact(materialize(self.table().select(*columns), "sales"))
+
     def weighted(self, grain: Sequence[str], sums: Sequence[str]) -> DataFrame:
         links = deal_links(self.deals)
         if not fits_broadcast(links):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_label
-from tillstar.functions.money import or_zero, ratio, total
+from tillstar.functions.money import or_zero, ratio, total, total_or_zero
 from tillstar.functions.text import blank_to_null, digits
 from tillstar.operators.calendar import during
 from tillstar.operators.graphs import connected_components, find_roots, subtree_totals
@@ -95,6 +95,18 @@ def duplicate_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def revenue_by_account_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per firm, counting the accounts of a firm that was entered several times as one."""
+    sold = sales_view(spark, folder).query(REVENUE_AND_COUNT, ["Customer Id"])
+    accounts = duplicate_account_clusters(spark, folder).join(sold, "customer_id", "left")
+    return accounts.groupBy("cluster_id").agg(
+        F.count("*").alias("accounts"),
+        F.count("transaction_count").alias("buying_accounts"),
+        total_or_zero("total_revenue").alias("total_revenue"),
+        or_zero(F.sum("transaction_count")).alias("transaction_count"),
+    )
+
+
 def _account_tree(layers: Layers) -> DataFrame:
     return one_account_per_id(layers.silver("account"), "parent_id").toDF("id", "parent")
 

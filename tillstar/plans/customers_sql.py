@@ -49,7 +49,7 @@ SELECT head AS customer_id, count(DISTINCT member) AS tree_accounts,
 FROM trees LEFT JOIN fact_sales f ON f.customer_id = member GROUP BY head
 """)
 
-DUPLICATE_ACCOUNT_CLUSTERS_SQL = over_layers(f"""
+_CLUSTERS = f"""
 WITH RECURSIVE {_ACCOUNTS}, contacts AS (
     SELECT id, 'phone' AS kind, regexp_replace(phone, '[^0-9]', '', 'g') AS contact
     FROM accounts WHERE length(contact) >= 7
@@ -63,4 +63,13 @@ WITH RECURSIVE {_ACCOUNTS}, contacts AS (
 )
 SELECT origin AS customer_id, min(id) AS cluster_id, count(*) AS cluster_size
 FROM reachable GROUP BY origin
+"""
+
+DUPLICATE_ACCOUNT_CLUSTERS_SQL = over_layers(_CLUSTERS)
+
+REVENUE_BY_ACCOUNT_CLUSTER_SQL = over_layers(f"""
+SELECT cluster_id, cluster_size AS accounts, count(DISTINCT f.customer_id) AS buying_accounts,
+       {summed_or_zero("net_sales_amount")} AS total_revenue,
+       count(transaction_id) AS transaction_count
+FROM ({_CLUSTERS}) c LEFT JOIN fact_sales f ON f.customer_id = c.customer_id GROUP BY 1, 2
 """)

@@ -34,6 +34,19 @@ def metric_query_last_month(
     return sales_view(spark, folder).during(Period.month_before(run_date)).query(ALL_MEASURES, by)
 
 
+def metric_month_over_month(
+    spark: SparkSession,
+    folder: str,
+    run_date: date = RUN_DATE,
+    measures: Sequence[str] = (*REVENUE_AND_COUNT, "Average Transaction Value"),
+    by: Sequence[str] = ("Product Category",),
+) -> DataFrame:
+    """Measures for the month before `run_date` against those for the month before that."""
+    last_month = Period.month_before(run_date)
+    baseline = Period.month_before(last_month.first)
+    return sales_view(spark, folder).compare(measures, by, last_month, baseline)
+
+
 def metric_query_by_synonym(
     spark: SparkSession,
     folder: str,

@@ -77,6 +77,28 @@ FROM fact_sales {CUSTOMER}
 WHERE strftime(transaction_date, '%Y-%m') = '2026-11' GROUP BY ALL
 """)
 
+_COMPARED = ("total_revenue", "transaction_count", "average_transaction_value")
+
+
+def _by_category(month: str) -> str:
+    return f"""
+        SELECT category, {measures(*_COMPARED)} FROM fact_sales {PRODUCT}
+        WHERE strftime(transaction_date, '%Y-%m') = '{month}' GROUP BY ALL
+    """
+
+
+def _against_before(name: str) -> str:
+    change = f"(n.{name} - b.{name}) / nullif(abs(b.{name}), 0)"
+    return f"n.{name}, b.{name} AS {name}_before, {change} AS {name}_change"
+
+
+METRIC_MONTH_OVER_MONTH_SQL = over_layers(f"""
+SELECT coalesce(n.category, b.category) AS product_category,
+       {", ".join(map(_against_before, _COMPARED))}
+FROM ({_by_category("2026-11")}) n
+FULL JOIN ({_by_category("2026-10")}) b ON n.category IS NOT DISTINCT FROM b.category
+""")
+
 METRIC_QUERY_BY_SYNONYM_SQL = over_layers(f"""
 SELECT month_name, sales_channel, customer_type,
        {measures("total_revenue", "average_transaction_value", "total_quantity_sold")},

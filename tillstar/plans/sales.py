@@ -1,11 +1,14 @@
 """Sales row by row, joined to what else is known about them, and sales as daily series."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import TOTAL
 from tillstar.operators.calendar import calendar_around, fill_days
-from tillstar.operators.joins import join_dimensions
+from tillstar.operators.facts import Fact
+from tillstar.operators.joins import join_dimensions, narrowed
 from tillstar.operators.metrics import MetricView
 from tillstar.operators.versions import as_of_join
 from tillstar.periods import REPORTING_YEAR, Period
@@ -30,23 +33,18 @@ _SALE_DETAIL = (
 def sales_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The star schema flattened: each sale with its current customer, product and calendar day."""
     layers = open_layers(spark, folder)
-    dimensions = [
-        (layers.gold("dim_customer").select("customer_id", *_CUSTOMER_DETAIL), "customer_id"),
-        (layers.gold("dim_product").select("product_id", *_PRODUCT_DETAIL), "product_id"),
-    ]
-    days = layers.gold("dim_calendar").select("date_key", *_CALENDAR_DETAIL)
-    fact = sales_fact(layers)
-    joined = join_dimensions(fact.table(), dimensions, ["transaction_id"], sample=fact.sample())
-    # The calendar has one row per day. It comes last so that its columns are never shuffled.
-    return joined.join(F.broadcast(days), "date_key", "left").select(
-        "transaction_id", *_CUSTOMER_DETAIL, *_PRODUCT_DETAIL, *_CALENDAR_DETAIL, *_SALE_DETAIL
-    )
+    return _flattened(sales_fact(layers), lambda table, key: layers.gold(table))
 
 
 def sales_detail_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
-    """Any few flattened sales, each with the size of the whole fact, to check a load by eye."""
-    fact_rows = sales_view(spark, folder).query(["Transaction Count"]).scalar()
-    return sales_detail(spark, folder).limit(rows).withColumn("fact_rows", fact_rows)
+    """Any few flattened sales, each with the size of the whole fact, to check a load by eye.
+
+    The sales are picked first and only their keys are looked up, so no whole table is shuffled.
+    """
+    view = sales_view(spark, folder)
+    few = view.fact.head(rows)
+    detail = _flattened(Fact(few), lambda table, key: narrowed(view.read_table(table), few, [key]))
+    return detail.limit(rows).withColumn("fact_rows", view.query(["Transaction Count"]).scalar())
 
 
 def sales_as_of_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,3 +110,18 @@ def daily_category_revenue(view: MetricView, period: Period) -> DataFrame:
     sold = view.during(period).query(["revenue", "transactions"], ["category", "date"])
     series = sold.toDF("category", "full_date", "revenue", "sales").where("full_date IS NOT NULL")
     return fill_days(series, ["category"], "full_date", ["revenue", "sales"], period)
+
+
+def _flattened(fact: Fact, dimension: Callable[[str, str], DataFrame]) -> DataFrame:
+    """Join `fact` to the rows that `dimension` gives for the name and key of each dimension."""
+    growing = (
+        ("dim_customer", "customer_id", _CUSTOMER_DETAIL),
+        ("dim_product", "product_id", _PRODUCT_DETAIL),
+    )
+    lookups = [(dimension(table, key).select(key, *columns), key) for table, key, columns in growing]
+    joined = join_dimensions(fact.table(), lookups, ["transaction_id"], sample=fact.sample())
+    # The calendar has one row per day. It comes last so that its columns are never shuffled.
+    days = dimension("dim_calendar", "date_key").select("date_key", *_CALENDAR_DETAIL)
+    return joined.join(F.broadcast(days), "date_key", "left").select(
+        "transaction_id", *_CUSTOMER_DETAIL, *_PRODUCT_DETAIL, *_CALENDAR_DETAIL, *_SALE_DETAIL
+    )

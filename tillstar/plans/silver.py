@@ -4,7 +4,7 @@ Cleaning is row by row and needs no shuffle. Rules see the cleaned values.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from tillstar.functions.classes import deal_size, inventory_status, product_segm
 from tillstar.functions.dates import sale_date, sale_time
 from tillstar.functions.money import price_in_paise, sale_amounts, to_price
 from tillstar.functions.text import blank_to_null, match_key, snake_case, title_case
-from tillstar.operators.quality import DROP, WARN, Rule, drop_failing, one_of
+from tillstar.operators.quality import DROP, WARN, Rule, drop_failing, one_of, require_convertible
 from tillstar.operators.versions import with_validity
 
 # The payment modes that the tills accept, and the stages of the CRM's sales process.
@@ -48,13 +48,21 @@ SALE_COLUMNS = (
 
 @dataclass(frozen=True)
 class SilverTable:
-    """A cleaned copy of the bronze table of the same `name`, stored in `cluster_by` order."""
+    """A cleaned copy of the bronze table of the same `name`, stored in `cluster_by` order.
+
+    `conversions` are the steps of `clean` that turn a bronze value that they cannot read into null.
+    """
 
     name: str
     comment: str
     clean: Callable[[DataFrame], DataFrame]
     rules: tuple[Rule, ...]
     cluster_by: tuple[str, ...] = ()
+    conversions: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
+
+    def cleaned(self, bronze: DataFrame, strict: bool = False) -> DataFrame:
+        """All rows after `clean`. With `strict`, a value that cannot be read fails the job."""
+        return self.clean(require_convertible(bronze, self.conversions) if strict else bronze)
 
     def rows(self, bronze: DataFrame) -> DataFrame:
         """The cleaned rows that pass the drop rules, not yet stamped."""
@@ -146,6 +154,11 @@ TRANSACTIONS = SilverTable(
         Rule("valid_discount_amount", "discount_amount >= 0", WARN),
         Rule("valid_payment_mode", one_of("payment_mode", PAYMENT_MODES), WARN),
     ),
+    conversions={
+        "selling_price": to_price,
+        "discount_amount": to_price,
+        "transaction_timestamp": sale_date,
+    },
 )
 
 PRODUCT_CATALOG = SilverTable(
@@ -161,6 +174,7 @@ PRODUCT_CATALOG = SilverTable(
         Rule("valid_supplier", "supplier_name IS NOT NULL", WARN),
     ),
     cluster_by=("category", "product_segment", "product_id", "start_at"),
+    conversions={"unit_price": to_price},
 )
 
 ACCOUNT = SilverTable(

@@ -14,6 +14,7 @@ from tillstar.plans import (
     audits,
     customers,
     deals,
+    deliveries,
     estimates,
     inventory,
     products,
@@ -50,6 +51,7 @@ REPORTS = _by_name(
     requests.revenue_by_month_and_category,
     requests.metrics_by_dimension,
     requests.metric_query_last_month,
+    requests.metric_month_over_month,
     requests.metric_query_by_synonym,
     requests.metric_query_filtered,
     requests.metric_rollup,
@@ -72,9 +74,11 @@ REPORTS = _by_name(
     customers.account_hierarchy,
     customers.revenue_by_account_tree,
     customers.duplicate_account_clusters,
+    customers.revenue_by_account_cluster,
     quality.quality_report_transactions,
     quality.quality_report_database,
     quality.quality_report_crm,
+    deliveries.rescued_line_audit,
     audits.source_file_audit,
     audits.layer_reconciliation,
     audits.fact_grain_audit,

@@ -7,21 +7,22 @@ Spark parses only the columns that a query uses and so notices misfits only in t
 rows before looking into them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.sources.extracts import file_stream_options
 from tillstar.sources.schemas import TILL_FILE
 
+FIELDS = tuple(column.split()[0] for column in TILL_FILE.split(","))
+
 _COLUMNS = f"{TILL_FILE}, _rescued_data string"
 
-_OPTIONS = {
-    "header": True,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_rescued_data",
-    # Within a quoted field a quote is written twice, and a backslash means nothing special.
-    "escape": '"',
-}
+# Within a quoted field a quote is written twice, and a backslash means nothing special.
+_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+_OPTIONS = {**_DIALECT, "header": True, "columnNameOfCorruptRecord": "_rescued_data"}
+
+# The CSV reader skips the lines that have nothing but spaces and control characters.
+_NOT_BLANK = r"[^\x00-\x20]"
 
 
 def read_till_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +39,27 @@ def stream_till_files(
     return _with_lineage(reader.csv(folder))
 
 
+def read_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per `_source_file` in `folder`: its `header` line and the number of `sale_lines` after it."""
+    # A large file is read in blocks, within each of which the ids rise.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(folder).where(F.col("value").rlike(_NOT_BLANK))
+    placed = lines.withColumns({"_source_file": F.col("_metadata.file_path"), "place": place})
+    return placed.groupBy("_source_file").agg(
+        F.min_by("value", "place").alias("header"), (F.count("*") - 1).alias("sale_lines")
+    )
+
+
+def fields_as_text(line: Column) -> Column:
+    """A struct of the declared fields of `line`, each as it was written."""
+    return F.from_csv(line, ", ".join(f"{name} string" for name in FIELDS), _DIALECT)
+
+
+def field_count(line: Column) -> Column:
+    """How many fields `line` has. A comma between quotes separates nothing."""
+    return F.regexp_count(F.regexp_replace(line, '"[^"]*"', ""), F.lit(",")) + 1
+
+
 def _with_lineage(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {

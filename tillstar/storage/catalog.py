@@ -1,10 +1,23 @@
-"""Entries in Spark's catalog, so that stored data can be queried by name."""
+"""Entries in Spark's catalog, so that stored data can be queried by name.
 
-from collections.abc import Mapping, Sequence
+Tables are external, so nothing here touches a data file.
+"""
+
+import hashlib
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
 from tillstar.operators.literals import quoted
+from tillstar.storage.filesystem import Location
+
+_LAYOUT_PROPERTY = "tillstar.layout"
+
+
+def create_schema(spark: SparkSession, name: str, folder: Location) -> None:
+    """Create the schema of the tables in `folder` if it is missing."""
+    # A folder of its own: whoever drops a schema deletes all that lies in its location.
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {quoted(folder / '_schema')}")
 
 
 def register_table(
@@ -15,31 +28,37 @@ def register_table(
     comment: str,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Make `schema.table` an external Parquet table over `location`, in place of any earlier one."""
-    _create_schema_of(spark, name)
+    """Make `schema.table` a Parquet table over `location`.
+
+    An entry with the same layout is pointed there, so it keeps its grants and is never missing.
+    """
+    # Partitions would not follow their table to another location.
+    shape = f"{columns} {list(partition_by)} {location if partition_by else ''}"
+    layout = hashlib.sha256(shape.encode()).hexdigest()
     if spark.catalog.tableExists(name):
+        if properties(spark, name).get(_LAYOUT_PROPERTY) == layout:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
+            spark.sql(f"COMMENT ON TABLE {name} IS {quoted(comment)}")
+            return
         # Dropping a managed table would delete its files.
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; choose another name")
         spark.sql(f"DROP TABLE {name}")
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} "
-        f"COMMENT {quoted(comment)} LOCATION {quoted(location)}"
+        f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} COMMENT {quoted(comment)} "
+        f"LOCATION {quoted(location)} {_properties_clause({_LAYOUT_PROPERTY: layout})}"
     )
 
 
-def change_partitions(
-    spark: SparkSession,
-    name: str,
-    added: Sequence[Mapping[str, int]],
-    dropped: Sequence[Mapping[str, int]] = (),
-) -> None:
-    """Add partitions to an external table and take others out of it. No file is touched."""
+def set_partitions(spark: SparkSession, name: str, folders: Collection[str]) -> None:
+    """Make `folders`, each like `a=1/b=2`, the only partitions of a table."""
 
-    def clause(values: Mapping[str, int]) -> str:
-        return f"PARTITION ({', '.join(f'{column} = {value}' for column, value in values.items())})"
+    def clause(folder: str) -> str:
+        return f"PARTITION ({folder.replace('/', ', ')})"
 
+    listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    dropped, added = sorted(listed - set(folders)), sorted(set(folders) - listed)
     if dropped:
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(clause, dropped))}")
     if added:
@@ -51,22 +70,18 @@ def publish_view(
     name: str,
     query: str,
     comment: str,
-    properties: Mapping[str, str] | None = None,
+    view_properties: Mapping[str, str] | None = None,
 ) -> None:
-    """Create or replace the view `schema.view`, and its schema if that is missing."""
-    _create_schema_of(spark, name)
-    pairs = ", ".join(f"{quoted(key)} = {quoted(text)}" for key, text in (properties or {}).items())
-    settings = f"TBLPROPERTIES ({pairs})" if pairs else ""
+    """Create or replace the view `schema.view`."""
+    settings = _properties_clause(view_properties) if view_properties else ""
     spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {quoted(comment)} {settings} AS {query}")
 
 
-def view_property(spark: SparkSession, name: str, key: str) -> str:
-    """The value that `publish_view` stored under `key`."""
-    row = spark.sql(f"SHOW TBLPROPERTIES {name}").where(f"key = {quoted(key)}").first()
-    if row is None:
-        raise KeyError(f"{name} has no property {key}")
-    return row["value"]
+def properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties of a table or view."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
 
-def _create_schema_of(spark: SparkSession, name: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
+def _properties_clause(values: Mapping[str, str]) -> str:
+    pairs = ", ".join(f"{quoted(key)} = {quoted(text)}" for key, text in values.items())
+    return f"TBLPROPERTIES ({pairs})"

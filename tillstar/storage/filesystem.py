@@ -1,73 +1,80 @@
 """Folders and small files on whichever Hadoop file system a path belongs to."""
 
+import uuid
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
 class Location:
     """A path on shared storage. It offers no way to delete or overwrite anything."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, beside: "Location | None" = None):
+        """`beside` is a location on the same file system, whose connection is then reused."""
         self._spark = spark
         self._text = str(path).rstrip("/")
+        self._beside = beside
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, child: str) -> "Location":
-        return Location(self._spark, f"{self._text}/{child}")
+        return Location(self._spark, f"{self._text}/{child}", self)
 
     @property
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    @property
+    def parent(self) -> "Location":
+        return Location(self._spark, self._text.rpartition("/")[0] or ".", self)
+
     def absolute(self) -> "Location":
         """The same place with its scheme and full path spelled out."""
-        files, path = self._resolve()
-        return Location(self._spark, files.makeQualified(path).toString())
+        return Location(self._spark, self._files.makeQualified(self._path).toString(), self)
 
     def exists(self) -> bool:
-        files, path = self._resolve()
-        return files.exists(path)
+        return self._files.exists(self._path)
 
     def children(self) -> list[str]:
         """The names of the files and folders directly inside; none if the folder is missing."""
-        files, path = self._resolve()
-        if not files.exists(path):
+        if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in files.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
     def make_folder(self) -> None:
-        files, path = self._resolve()
-        files.mkdirs(path)
+        self._files.mkdirs(self._path)
 
     def read_text(self) -> str:
-        files, path = self._resolve()
-        stream = files.open(path)
+        stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a file; fails if there is one already."""
-        files, path = self._resolve()
-        stream = files.create(path, False)
+        """Create a file that appears whole or not at all; fails if there is one already."""
+        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        draft.rename(self)
 
     def rename(self, target: "Location") -> None:
-        """Give this file or folder a name that is still free."""
-        files, path = self._resolve()
+        """Give this file a name that is still free."""
         if target.exists():
             raise FileExistsError(str(target))
-        if not files.rename(path, target._resolve()[1]):
+        if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}")
-        # If a folder took the name since the check, Hadoop has moved this one inside it.
-        if (target / self.name).exists():
-            raise FileExistsError(str(target))
 
-    def _resolve(self):
-        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
-        return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _path(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _files(self):
+        if self._beside:
+            return self._beside._files
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())

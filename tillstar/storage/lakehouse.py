@@ -18,6 +18,7 @@ SILVER = "silver"
 GOLD = "gold"
 SEMANTIC = "semantic"
 DASHBOARD = "dashboard"
+LIVE = "live"
 
 _SETTINGS_FILE = "_lakehouse.json"
 _LEDGER_SUFFIX = "_ledger"
@@ -44,9 +45,7 @@ class Lakehouse:
             raise ValueError(f"{name!r} cannot begin a schema name")
         if not cls.exists(spark, root):
             settings = {"name": name, "bucket_bytes": bucket_bytes}
-            staged = Location(spark, root) / f"_staged-{uuid.uuid4().hex}"
-            staged.write_text(json.dumps(settings))
-            staged.rename(Location(spark, root) / _SETTINGS_FILE)
+            (Location(spark, root) / _SETTINGS_FILE).write_text(json.dumps(settings))
         return cls(spark, root)
 
     @classmethod
@@ -62,9 +61,13 @@ class Lakehouse:
         """The name under which Spark's catalog knows a table or view."""
         return f"{self.name}_{layer}.{name}"
 
+    def create_schema(self, layer: str) -> None:
+        """Enter the layer's schema in the catalog if it is missing."""
+        catalog.create_schema(self.spark, f"{self.name}_{layer}", self.root / layer)
+
     def table(self, layer: str, name: str) -> Table:
         """A table to replace or append to."""
-        table = Table(self.spark, self.qualified(layer, name), str(self.root / layer / name))
+        table = Table(self.spark, self.qualified(layer, name), self.root / layer / name)
         return self._tables.setdefault(table.name, table)
 
     def ledger_table(self, layer: str, name: str) -> LedgerTable:
@@ -74,8 +77,9 @@ class Lakehouse:
 
     def mount(self, layer: str, name: str, path: str, columns: str) -> None:
         """Let Parquet data that lies elsewhere serve as a table, without copying it."""
-        location = Location(self.spark, path).absolute()
+        location = str(Location(self.spark, path).absolute())
         comment = "Parquet data that is kept outside the lakehouse"
+        self.create_schema(layer)
         catalog.register_table(self.spark, self.qualified(layer, name), columns, location, comment)
 
     def read(self, layer: str, name: str) -> DataFrame:
@@ -120,5 +124,9 @@ class Lakehouse:
         return merged if merged.ledger.exists() else None
 
     def _folders(self) -> list[tuple[str, str]]:
-        layers = (BRONZE, SILVER, GOLD, DASHBOARD)
-        return [(layer, name) for layer in layers for name in (self.root / layer).children()]
+        return [
+            (layer, name)
+            for layer in (BRONZE, SILVER, GOLD, DASHBOARD, LIVE)
+            for name in (self.root / layer).children()
+            if not name.startswith("_")
+        ]

@@ -1,15 +1,14 @@
 """Named Parquet tables that a failed write leaves as they were.
 
 Spark cannot overwrite a Parquet table that it is reading, and an overwrite that stops halfway
-leaves neither the old rows nor the new. So every write goes to a hidden folder, which is renamed
-to `load_number=N` once it is complete. A small JSON file inside says which partitions now make up
-the table and how far its sources have been read, so rows and progress are saved in one step.
+leaves neither the old rows nor the new. So every write goes to a new folder `load_number=N`, and
+the catalog's entry is pointed at it afterwards. A small JSON file, written last, marks the folder
+as complete and notes how far the sources were read, so rows and progress are saved in one step.
 
-A table has one writer at a time, and the file system must rename folders atomically.
+No folder is ever renamed, which object stores cannot do atomically. A table has one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from threading import RLock
@@ -28,6 +27,10 @@ _STATE_FILE = "_state.json"
 Partition = dict[str, int]
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job completed a write to the table while this one was writing."""
+
+
 @dataclass(frozen=True)
 class TableState:
     """A table as one load left it."""
@@ -55,27 +58,29 @@ class TableState:
 
 
 class Table:
-    """The table `name` in Spark's catalog, with its files under `location`.
+    """The table `name`, as `schema.table`, in Spark's catalog, with its files under `location`.
 
     Partition columns must hold integers that are never null.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str, location: Location):
         self.spark = spark
         self.name = name
-        self.location = Location(spark, location)
+        self.location = location
         self._registered: TableState | None = None
         self._measured: TableState | None = None
         self._catalog_lock = RLock()
 
     def state(self, load: int | None = None) -> TableState | None:
-        """The current state, or the one after an earlier `load`; None if there is none."""
-        load = load or max(self._loads(), default=0)
-        file = self._folder({LOAD: load}) / _STATE_FILE
-        return TableState(**json.loads(file.read_text())) if load and file.exists() else None
+        """The state after the last complete load, or after `load`; None if there is none."""
+        for candidate in [load] if load else reversed(self._loads()):
+            file = self._folder({LOAD: candidate}) / _STATE_FILE
+            if file.exists():
+                return TableState(**json.loads(file.read_text()))
+        return None
 
     def exists(self) -> bool:
-        return bool(self._loads())
+        return self.state() is not None
 
     def position(self, source: str) -> Any:
         """How far `source` has been read into this table; None if not at all."""
@@ -109,8 +114,9 @@ class Table:
     def create(self, schema: StructType, comment: str, partition_by: Sequence[str] = ()) -> None:
         """Start the table without rows, unless it exists already."""
         if not self.exists():
-            state = TableState(1, _columns(schema), comment, list(partition_by), [], 1, {})
-            self._publish(self._staging_folder(), state)
+            load = self._next_load()
+            state = TableState(load, _columns(schema), comment, list(partition_by), [], load, {})
+            self._complete(state, after=None)
 
     def replace(
         self,
@@ -120,8 +126,8 @@ class Table:
         position: Mapping[str, Any] | None = None,
     ) -> None:
         """Make `rows` the whole table, and `position` all that it knows of its sources."""
-        load = max(self._loads(), default=0) + 1
-        staged, written = self._stage(rows, load, partition_by)
+        before = self.state()
+        load, written = self._write(rows, partition_by)
         state = TableState(
             load=load,
             columns=_columns(rows.schema),
@@ -131,7 +137,7 @@ class Table:
             last_rewrite=load,
             position=dict(position or {}),
         )
-        self._publish(staged, state)
+        self._complete(state, after=before)
 
     def append(
         self,
@@ -142,22 +148,21 @@ class Table:
         instead_of: Sequence[Partition] = (),
     ) -> None:
         """Add `rows`, creating the table if need be, and drop the partitions in `instead_of`."""
-        layout = (_columns(rows.schema), list(partition_by))
-        before = self.state() or TableState(0, layout[0], comment, layout[1], [], 0, {})
-        if layout != (before.columns, before.partition_by):
+        columns, stored = _columns(rows.schema), self.state()
+        before = stored or TableState(0, columns, comment, list(partition_by), [], 0, {})
+        if (columns, list(partition_by)) != (before.columns, before.partition_by):
             raise ValueError(f"The rows do not have the columns and partitioning of {self.name}")
-        load = before.load + 1
-        staged, written = self._stage(rows, load, partition_by)
+        load, written = self._write(rows, partition_by)
         state = TableState(
             load=load,
-            columns=before.columns,
+            columns=columns,
             comment=comment,
             partition_by=before.partition_by,
             partitions=_without(before.partitions, instead_of) + written,
             last_rewrite=load if instead_of else before.last_rewrite,
             position={**before.position, **(position or {})},
         )
-        self._publish(staged, state)
+        self._complete(state, after=stored)
 
     def compact(self) -> None:
         """Rewrite the rows of many small loads as one. How far the sources were read is kept.
@@ -179,11 +184,13 @@ class Table:
         return str(self.location / "_checkpoints" / stream)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of loads that no longer hold a current row. Retention may remove them."""
+        """The folders of replaced rows and of failed writes. Retention may remove them."""
         state = self._current_state()
         live = {partition[LOAD] for partition in state.partitions}
-        unused = [load for load in self._loads() if load < state.load and load not in live]
-        return [str(self._folder({LOAD: load})) for load in unused]
+        unused = [{LOAD: load} for load in self._loads() if load < state.load and load not in live]
+        for load in sorted(live):
+            unused += _without(self._partitions_of(load, state.partition_by), state.partitions)
+        return [str(self._folder(partition)) for partition in unused]
 
     def _current_state(self) -> TableState:
         state = self.state()
@@ -192,38 +199,42 @@ class Table:
         return state
 
     def _loads(self) -> list[int]:
+        """The numbers of all loads that were begun, complete or not."""
         return sorted(partition[LOAD] for partition in _find_partitions(self.location, [LOAD]))
 
+    def _next_load(self) -> int:
+        return max(self._loads(), default=0) + 1
+
     def _folder(self, partition: Partition) -> Location:
-        return self.location / "/".join(f"{name}={value}" for name, value in partition.items())
+        return self.location / _relative_path(partition)
 
-    def _staging_folder(self) -> Location:
-        return self.location / f"_staged-{uuid.uuid4().hex}"
+    def _partitions_of(self, load: int, partition_by: Sequence[str]) -> list[Partition]:
+        found = _find_partitions(self._folder({LOAD: load}), partition_by)
+        return [{LOAD: load, **partition} for partition in found]
 
-    def _stage(
-        self, rows: DataFrame, load: int, partition_by: Sequence[str]
-    ) -> tuple[Location, list[Partition]]:
-        staged = self._staging_folder()
-        rows.write.partitionBy(*partition_by).parquet(str(staged))
-        return staged, [{LOAD: load, **found} for found in _find_partitions(staged, partition_by)]
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> tuple[int, list[Partition]]:
+        load = self._next_load()
+        rows.write.partitionBy(*partition_by).parquet(str(self._folder({LOAD: load})))
+        return load, self._partitions_of(load, partition_by)
 
-    def _publish(self, staged: Location, state: TableState) -> None:
-        (staged / _STATE_FILE).write_text(json.dumps(asdict(state)))
-        staged.rename(self._folder({LOAD: state.load}))
+    def _complete(self, state: TableState, after: TableState | None) -> None:
+        if self.state() != after:
+            raise ConcurrentWriteError(f"Another job has written to {self.name}; run this one again")
+        (self._folder({LOAD: state.load}) / _STATE_FILE).write_text(json.dumps(asdict(state)))
         self._register(state)
 
     def _register(self, state: TableState) -> None:
         with self._catalog_lock:
             known = self._registered
-            if known and self._definition(known) == self._definition(state):
-                listed = known.partitions
-            else:
+            if known == state:
+                return
+            if not known:
+                catalog.create_schema(self.spark, self.name.rpartition(".")[0], self.location.parent)
+            if not known or self._definition(known) != self._definition(state):
                 catalog.register_table(self.spark, self.name, *self._definition(state))
-                listed = []
             if not state.is_one_folder:
-                added = _without(state.partitions, listed)
-                dropped = _without(listed, state.partitions)
-                catalog.change_partitions(self.spark, self.name, added, dropped)
+                folders = [_relative_path(partition) for partition in state.partitions]
+                catalog.set_partitions(self.spark, self.name, folders)
             self._registered = state
 
     def _definition(self, state: TableState) -> tuple[str, str, str, list[str]]:
@@ -237,6 +248,10 @@ def _columns(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
 
+def _relative_path(partition: Partition) -> str:
+    return "/".join(f"{name}={value}" for name, value in partition.items())
+
+
 def _find_partitions(folder: Location, columns: Sequence[str]) -> list[Partition]:
     if not columns:
         return [{}]

@@ -5,6 +5,8 @@ from that table's saved progress. The functions of `(spark, folder)` drain an ex
 through one of them into a scratch lakehouse and return what was stored.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,15 +40,16 @@ def start_silver_sales(
 
 
 def start_fact_sales(
-    bronze: DataFrame, deals: DataFrame, fact: Table, every: str | None = None
+    bronze: DataFrame, read_deals: Callable[[], DataFrame], fact: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Append each batch's valid sales to `fact`, with their customers from the silver `deals`.
+    """Append each batch's valid sales to `fact`, with their customers from the silver deals.
 
-    The join is planned anew for each batch, so that it can split the batch's hot deal names.
+    The deals are read and the join is planned anew for each batch, so that a long-running stream
+    follows their changes and can split the batch's hot deal names.
     """
 
     def to_fact(batch: DataFrame) -> DataFrame:
-        return with_month(FACT_SALES.build(TRANSACTIONS.rows(batch), deals))
+        return with_month(FACT_SALES.build(TRANSACTIONS.rows(batch), read_deals()))
 
     return batches.append_stream(bronze, fact, FACT_SALES.comment, to_fact, [MONTH_KEY], every)
 
@@ -106,7 +109,7 @@ def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact, built by matching bronze rows to the deals as they arrive."""
     fact = Lakehouse.scratch(spark).table(GOLD, FACT_SALES.name)
     deals = open_layers(spark, folder).silver("opportunity")
-    start_fact_sales(_bronze_stream(spark, folder), deals, fact).awaitTermination()
+    start_fact_sales(_bronze_stream(spark, folder), lambda: deals, fact).awaitTermination()
     return fact.read().drop(MONTH_KEY)
 
 
