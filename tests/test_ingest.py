@@ -88,6 +88,14 @@ def test_json_extracts_are_merged_even_if_they_land_with_an_old_date(lakehouse,
     assert tuples(lakehouse.bronze("opportunity").select("Id", "Name")) == [("D1", "Renamed")]
 
 
+def test_a_missing_source_is_not_taken_for_an_empty_one(lakehouse, tmp_path):
+    feed = Extract(str(tmp_path / "mistyped.parquet"), CHANGE_FEEDS[DEALS.feed_name])
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        load_changes(lakehouse, DEALS, feed)
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        lakehouse.mount(BRONZE, DEALS.feed_name, feed.path, feed.columns)
+
+
 def test_an_extract_that_does_not_fit_fails_the_load(lakehouse, tmp_path):
     # A made-up corrupt record.
     (tmp_path / "1.json").write_text('{"change_id": 1, "Id": "D1", "Amount": "much"}')

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from tillstar.operators.joins import balanced_join, narrowed
 from tillstar.operators.sizes import fits_broadcast, input_bytes, is_small
-from tillstar.operators.skew import HotKeys, planning_sample
+from tillstar.operators.skew import HotKeys, gathered, planning_sample
 
 
 def keyed(spark, name, count, key):
@@ -55,6 +55,29 @@ def test_no_task_gets_the_whole_of_a_hot_key(unmerged, hot_side):
     assert largest_share(balanced_join(left, right, "key", "left", [left.columns[1]])) < 0.3
 
 
+@pytest.mark.parametrize(
+    "threshold, trust_size, strategy",
+    [("8k", True, "ShuffledHashJoin"), ("1k", True, "SortMergeJoin"), ("1m", False, "SortMergeJoin")],
+)
+def test_the_right_side_is_hashed_only_if_it_is_known_to_fit(spark, capsys, threshold, trust_size, strategy):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    left = keyed(session, "a", 900, "if(id % 2 = 0, 0, id)")
+    right = keyed(session, "b", 900, "if(id % 3 = 1, 1, id)")
+    joined = balanced_join(left, right, "key", "left", ["a"], trust_size=trust_size)
+    joined.explain()
+    assert strategy in capsys.readouterr().out
+    assert_same_rows(joined, left.join(right, "key", "left"))
+
+
+def test_gathering_by_key_leaves_hot_keys_spread_out(unmerged):
+    rows = keyed(unmerged, "a", 900, "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 100 END")
+    ordinary, hot = gathered(rows, "key")
+    assert_same_rows(ordinary, rows.where("key >= 0"))
+    assert_same_rows(hot, rows.where("key = -1 OR key IS NULL"))
+    assert largest_share(hot) < 0.3
+
+
 def test_an_outer_join_is_refused(spark):
     rows = keyed(spark, "a", 1, "id")
     with pytest.raises(ValueError, match="full"):
@@ -73,7 +96,8 @@ def test_sizes_are_judged_by_the_broadcast_threshold(spark, threshold, fits):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     rows = session.range(1000)
     assert input_bytes(rows) == 8000
-    assert fits_broadcast(rows) == is_small(rows) == fits
+    assert fits_broadcast(rows) == is_small(session.range(100)) == fits
+    assert not is_small(rows)
 
 
 def test_a_planning_sample_does_not_grow_with_its_input(spark):

@@ -83,6 +83,13 @@ def test_the_preview_reads_the_whole_fact_only_to_count_it(spark, stored, plan_o
     assert columns_read(scan) == [[]]
 
 
+@pytest.mark.parametrize("report", [requests.metric_rollup, requests.metrics_by_dimension])
+def test_distinct_counts_shuffle_each_sale_once_for_all_groupings(spark, stored, plan_of, report):
+    plan = plan_of(report(spark, stored))
+    branch = plan[: plan.index("REPARTITION_BY_COL")].rpartition("partial_count(distinct")[2]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", branch) == ["customer_id"]
+
+
 def test_top_lists_are_cut_short_before_they_are_shuffled(spark, stored, plan_of):
     assert "TakeOrderedAndProject" in plan_of(tiles.top_customers(spark, stored))
     assert re.search("WindowGroupLimit.*Partial", plan_of(products.top_products_per_category(spark, stored)))

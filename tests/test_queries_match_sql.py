@@ -1,5 +1,7 @@
 """Every query whose rows can be stated in SQL returns exactly those rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_matches_sql
@@ -136,26 +138,41 @@ DATED = [
     audits.layer_reconciliation,
 ]
 
+# Each situation with the fixtures that give its session and its folder, and its queries.
+SITUATIONS = {
+    "sample_data": ("spark", "sample_export", SQL),
+    "awkward_rows_without_broadcasts": ("shuffling", "awkward_export", SQL),
+    "empty_tables": ("spark", "empty_export", SQL),
+    "another_time_zone": ("elsewhere", "awkward_export", DATED),
+}
 
-def for_each(queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
-
+CASES = [
+    pytest.param(situation, query, id=f"{situation}-{query.__name__}")
+    for situation, (_, _, queries) in SITUATIONS.items()
+    for query in queries
+]
 
-@for_each(SQL)
-def test_on_sample_data(spark, sample_export, query):
-    assert_matches_sql(query(spark, sample_export), sample_export, SQL[query])
+# One small query leaves most cores idle.
+_AT_ONCE = 6
 
 
-@for_each(SQL)
-def test_on_awkward_rows_without_broadcasts(shuffling, awkward_export, query):
-    assert_matches_sql(query(shuffling, awkward_export), awkward_export, SQL[query])
+def compare(query, session, folder):
+    assert_matches_sql(query(session, folder), folder, SQL[query])
 
 
-@for_each(SQL)
-def test_on_empty_tables(spark, empty_export, query):
-    assert_matches_sql(query(spark, empty_export), empty_export, SQL[query])
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """The comparison of each selected case, all started together, by situation and query."""
+    pool, started = ThreadPoolExecutor(_AT_ONCE), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            situation, query = (test.callspec.params[name] for name in ("situation", "query"))
+            session, folder = map(request.getfixturevalue, SITUATIONS[situation][:2])
+            started[situation, query] = pool.submit(compare, query, session, folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@for_each(DATED)
-def test_in_another_time_zone(elsewhere, awkward_export, query):
-    assert_matches_sql(query(elsewhere, awkward_export), awkward_export, SQL[query])
+@pytest.mark.parametrize("situation, query", CASES)
+def test_the_query_returns_the_rows_of_its_sql(comparisons, situation, query):
+    comparisons[situation, query].result()

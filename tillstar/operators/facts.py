@@ -28,8 +28,8 @@ class Fact:
         """Every row with every column."""
         return self.rows
 
-    def sample(self) -> DataFrame:
-        """A small sample of `table`, from which to tell the hot keys."""
+    def sample(self, columns: Sequence[str]) -> DataFrame:
+        """A small sample of `table` with at least `columns`, from which to tell the hot keys."""
         return planning_sample(self.rows)
 
     def head(self, count: int) -> DataFrame:

@@ -6,8 +6,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sizes import fits_broadcast
-from tillstar.operators.skew import HotKeys, planning_sample, salt
+from tillstar.operators.sizes import fits_broadcast, fits_hash_tables
+from tillstar.operators.skew import HotKeys, Sampler, planning_sample, salt
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
@@ -21,29 +21,33 @@ def balanced_join(
     spread_by: Sequence[str] = (),
     *,
     unique: Literal["left", "right"] | None = None,
-    sample: DataFrame | None = None,
+    sampler: Sampler | None = None,
+    trust_size: bool = True,
 ) -> DataFrame:
     """The rows of `left.join(right, on, how)`, with no task receiving the whole of a hot key.
 
     A right side within Spark's broadcast threshold is left for Spark to broadcast. Otherwise both
     sides are sampled; the rows of a hot key are dealt into pieces, and the other side's rows of
-    that key are copied to each piece. All other keys are shuffled as usual.
+    that key are copied to each piece. All other keys are shuffled as usual. Where each task can
+    hold its share of the right side, that is hashed, which spares sorting the left side.
 
     `spread_by` names left columns that vary within a key, which makes the pieces more even.
     `unique` names a side with one or a few rows per key, which need not be computed for a sample.
-    `sample` is a sample of the left keys, for when that is cheaper to get than `left` itself.
+    `sampler` gives a sample of the left keys, for when that is cheaper to get than `left` itself.
+    Turn `trust_size` off for a right side that Spark underestimates, as it does after an explode.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"Unsupported join type {how!r}; use one of {_JOIN_TYPES}")
     keys = [on] if isinstance(on, str) else list(on)
     if how in _FILTERING_JOINS:
         right, unique = right.select(*keys).distinct(), "right"
-    if fits_broadcast(right):
+    if trust_size and fits_broadcast(right):
         return left.join(right, keys, how)
+    is_hashed = trust_size and fits_hash_tables(right)
 
     for key in keys:
         right = right.where(F.col(key).isNotNull())
-    hot_left = None if unique == "left" else HotKeys.find(left, keys, sample)
+    hot_left = None if unique == "left" else HotKeys.find(left, keys, sampler)
     hot_right = None if unique == "right" else HotKeys.find(right, keys)
 
     pieces = []
@@ -53,6 +57,8 @@ def balanced_join(
     if hot_right:
         right, left = _deal(right, left, hot_right, "_right", right.columns)
         pieces.append("_right_piece")
+    if is_hashed or not trust_size:
+        right = right.hint("shuffle_hash" if is_hashed else "merge")
     joined = left.join(right.drop("_left_pieces"), keys + pieces, how)
     if hot_right and how == "left":
         # A key that is hot on the right has matches, so a copy that met an empty piece is surplus.
@@ -66,13 +72,13 @@ def join_dimensions(
     spread_by: Sequence[str] = (),
     *,
     unique: Literal["right"] | None = None,
-    sample: DataFrame | None = None,
+    sampler: Sampler | None = None,
 ) -> DataFrame:
     """Left-join `fact` to each (table, key). Several matches repeat a row; none gives nulls."""
-    sample = planning_sample(fact) if sample is None else sample
+    joined, sampler = fact, sampler or (lambda columns: planning_sample(fact))
     for dimension, key in dimensions:
-        fact = balanced_join(fact, dimension, key, "left", spread_by, unique=unique, sample=sample)
-    return fact
+        joined = balanced_join(joined, dimension, key, "left", spread_by, unique=unique, sampler=sampler)
+    return joined
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

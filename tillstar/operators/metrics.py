@@ -5,7 +5,7 @@ none gives nulls. Averages and distinct counts are taken from each group's own r
 results of smaller groups.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Any
@@ -27,6 +27,7 @@ from tillstar.operators.metric_model import (
     Measure,
     MetricModel,
 )
+from tillstar.operators.skew import gathered
 from tillstar.periods import Period
 from tillstar.storage.scratch import materialize
 
@@ -88,14 +89,7 @@ class MetricView:
     def rollup(self, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
         """`measures` for every leading part of `by`; `depth` says how many dimensions a row has."""
         wanted, groups = self._measures(measures), self._dimensions(by)
-        depth = len(groups) - F.bit_count(F.grouping_id())
-        parts = [
-            rows.rollup(*map(_slot, groups))
-            .agg(depth, *_aggregates(part, rows))
-            .toDF(*_outputs(groups), "depth", *_outputs(part))
-            for part, rows in self._passes(wanted, groups)
-        ]
-        return _side_by_side(parts, ["depth", *_outputs(groups)], _outputs(wanted))
+        return self._in_many_groupings(wanted, [groups], _levels, ["depth", *_outputs(groups)])
 
     def by_each_dimension(self, measures: Sequence[str]) -> DataFrame:
         """`measures` for each `dimension` of the model and each `dimension_value`, as text.
@@ -104,19 +98,12 @@ class MetricView:
         those of the fact and the fixed-size tables, which cannot repeat a row.
         """
         wanted, keys = self._measures(measures), ["dimension", "dimension_value"]
-        columns = [*self._grain(wanted, self.model.dimensions), *_summed(wanted)]
-        view = replace(self, fact=self.fact.for_rereading(columns))
-        growing = {join.name for join in self.model.joins if not join.fixed_size}
         families = {}
         for dimension in self.model.dimensions:
-            family = dimension.join if dimension.join in growing else None
-            families.setdefault(family, []).append(dimension)
-        parts = [
-            rows.select("*", _stacked(family)).groupBy(*keys).agg(*_aggregates(part, rows))
-            for family in families.values()
-            for part, rows in view._passes(wanted, family)
-        ]
-        return _side_by_side(parts, keys, _outputs(wanted))
+            families.setdefault(tuple(self._growing_joins([dimension])), []).append(dimension)
+        columns = [*self._grain(wanted, self.model.dimensions), *_summed(wanted)]
+        view = replace(self, fact=self.fact.for_rereading(columns))
+        return view._in_many_groupings(wanted, list(families.values()), _each_alone, keys)
 
     def summarised(self, measures: Sequence[str], by: Sequence[str]) -> "MetricView":
         """A view over a written summary of the fact that answers any request for these fields."""
@@ -147,48 +134,82 @@ class MetricView:
 
     def _joined(self, measures: Sequence[Measure], dimensions: Sequence[Dimension]) -> DataFrame:
         """Weighted fact rows with a column for each of `dimensions`."""
+        growing = self._growing_joins(dimensions)
+        keys = {join.key for join in self.model.joins if not join.fixed_size}
+        ids = keys.intersection(self._grain(measures, dimensions)).union(_counted(measures))
+        if len(growing) != 1 or len(ids) > 1:
+            # With two ids in its grain a summary would be about as large as the fact.
+            return self._with_fixed(self._with_growing(measures, dimensions), dimensions)
+        # Summing up per id first leaves a few rows for each, so none is hot in the fact.
+        (join,) = growing
+        rows = self._with_fixed(self._fact_rows(measures, dimensions), dimensions)
+        others = [_slot(dimension) for dimension in dimensions if dimension.join != join.name]
+        summary = summarise(rows, [join.key, *others], _summed(measures))
+        return balanced_join(summary, self._lookup(join, dimensions), join.key, unique="left")
+
+    def _fact_rows(self, measures: Sequence[Measure], dimensions: Sequence[Dimension]) -> DataFrame:
+        """Weighted fact rows with those of `dimensions` that the fact has itself."""
         rows = self.fact.weighted(self._grain(measures, dimensions), _summed(measures))
-        rows = rows.withColumns({_slot(d): F.col(d.column) for d in dimensions if not d.join})
+        return rows.withColumns({_slot(d): F.col(d.column) for d in dimensions if not d.join})
+
+    def _with_growing(self, measures: Sequence[Measure], dimensions: Sequence[Dimension]) -> DataFrame:
+        """`_fact_rows`, with those of `dimensions` that tables of growing size supply."""
+        lookups = [(self._lookup(join, dimensions), join.key) for join in self._growing_joins(dimensions)]
+        spread_by = [*self._grain(measures, dimensions), *_summed(measures)]
+        rows = self._fact_rows(measures, dimensions)
+        return join_dimensions(rows, lookups, spread_by, sampler=self.fact.sample)
+
+    def _with_fixed(self, rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+        """`rows`, with those of `dimensions` that tables of fixed size supply."""
         for join in self.model.joins_for(dimensions):
             if join.fixed_size:
                 rows = rows.join(F.broadcast(self._lookup(join, dimensions)), join.key, "left")
-
-        growing = self._growing_joins(dimensions)
-        if not growing:
-            return rows
-        lookups = [(self._lookup(join, dimensions), join.key) for join in growing]
-        ids = sorted({*(join.key for join in growing), *_counted(measures)})
-        if len(ids) > 1 or len(growing) > 1:
-            # With two ids in its grain a summary would be about as large as the fact.
-            return join_dimensions(rows, lookups, ids, sample=self.fact.sample())
-        # Summing up per id first leaves a few rows for each, so none is hot in the fact.
-        others = [_slot(d) for d in dimensions if d.join != growing[0].name]
-        summary = summarise(rows, [*ids, *others], _summed(measures))
-        return balanced_join(summary, *lookups[0], unique="left")
+        return rows
 
     def _lookup(self, join: Join, dimensions: Sequence[Dimension]) -> DataFrame:
         supplied = {_slot(d): d.column for d in dimensions if d.join == join.name}
         columns = (f"`{column}` AS `{slot}`" for slot, column in supplied.items())
         return self.read_table(join.table).selectExpr(f"`{join.key}`", *columns)
 
-    def _passes(
-        self, measures: Sequence[Measure], dimensions: Sequence[Dimension]
-    ) -> Iterator[tuple[list[Measure], DataFrame]]:
-        """`measures` in parts, each with the fewest rows that many groupings can be taken from.
+    def _in_many_groupings(
+        self,
+        measures: Sequence[Measure],
+        families: Sequence[Sequence[Dimension]],
+        groups_of: Callable[[Sequence[Dimension]], Column],
+        keys: Sequence[str],
+    ) -> DataFrame:
+        """`measures` by `keys`, of which `groups_of` a family generates several for each row.
 
-        Spark copies a row for every grouping, and again for every distinct count. So sums come
-        from a small summary, and a distinct count that it cannot give gets rows of its own. These
-        are brought together by id, so that most copies collapse before they are shuffled.
+        Spark would copy a fact row for every grouping, and again for every distinct count. So sums
+        come from a small summary per family. A distinct count that the summary cannot give takes
+        rows of its own, gathered by id, so that their copies collapse without being shuffled.
         """
-        keys, slots = [j.key for j in self._growing_joins(dimensions)], list(map(_slot, dimensions))
-        apart = [m for m in measures if m.aggregate == COUNT_DISTINCT and m.column not in keys]
-        together = [measure for measure in measures if measure not in apart]
-        if together:
-            rows = self._joined(together, dimensions)
-            yield together, rows if keys else summarise(rows, slots, _summed(together))
-        for measure in apart:
-            rows = self._joined([measure], dimensions).select(*slots, measure.column)
-            yield [measure], rows.distinct().hint("rebalance", measure.column)
+        passes, apart = [], {}
+        for family in families:
+            join_keys = [join.key for join in self._growing_joins(family)]
+            together = []
+            for measure in measures:
+                if measure.aggregate == COUNT_DISTINCT and measure.column not in join_keys:
+                    # Families can share these rows, as a repeated row changes no distinct count.
+                    apart.setdefault(measure, []).extend(family)
+                else:
+                    together.append(measure)
+            if together:
+                rows = self._joined(together, family)
+                if not join_keys:
+                    rows = summarise(rows, list(map(_slot, family)), _summed(together))
+                passes.append((together, family, rows))
+        for measure, dimensions in apart.items():
+            rows = self._with_growing([measure], dimensions)
+            for part in gathered(rows, measure.column, self.fact.sample):
+                passes.append(([measure], dimensions, self._with_fixed(part, dimensions)))
+        parts = [
+            rows.select("*", groups_of(dimensions).alias(*(f"_in_{key}" for key in keys)))
+            .groupBy(*(F.col(f"_in_{key}").alias(key) for key in keys))
+            .agg(*_aggregates(some, rows))
+            for some, dimensions, rows in passes
+        ]
+        return _side_by_side(parts, keys, _outputs(measures))
 
 
 def _slot(dimension: Dimension) -> str:
@@ -214,19 +235,29 @@ def _is_one_of(rows: DataFrame, column: str, values: Sequence[Any]) -> Column:
     return listed | F.isnull(column) if None in values else listed
 
 
-def _stacked(dimensions: Sequence[Dimension]) -> Column:
-    """A row of `dimension` and `dimension_value` for each of `dimensions`."""
-    pairs = ((F.lit(d.name), F.col(_slot(d)).cast("string")) for d in dimensions)
-    values = [value for pair in pairs for value in pair]
-    return F.stack(F.lit(len(dimensions)), *values).alias("dimension", "dimension_value")
+def _each_alone(dimensions: Sequence[Dimension]) -> Column:
+    """A row for each of `dimensions`, with its name and its value as text."""
+    return _rows_of([[F.lit(d.name), F.col(_slot(d)).cast("string")] for d in dimensions])
+
+
+def _levels(dimensions: Sequence[Dimension]) -> Column:
+    """A row for each leading part of `dimensions`, with its length and nulls for the rest."""
+    values, nulls = [F.col(_slot(d)) for d in dimensions], [F.lit(None)] * len(dimensions)
+    depths = range(len(dimensions) + 1)
+    return _rows_of([[F.lit(depth), *values[:depth], *nulls[depth:]] for depth in depths])
+
+
+def _rows_of(rows: Sequence[Sequence[Column]]) -> Column:
+    return F.stack(F.lit(len(rows)), *(value for row in rows for value in row))
 
 
 def _side_by_side(parts: Sequence[DataFrame], keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per group from `parts` that each have some of its `values`."""
+    """One row per group from `parts` that each have some of its `values`, or a share of a count."""
     if len(parts) == 1:
         return parts[0].select(*keys, *values)
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in values))
+    types = dict(stacked.dtypes)
+    return stacked.groupBy(*keys).agg(*(F.sum(name).cast(types[name]).alias(name) for name in values))
 
 
 def _aggregates(measures: Sequence[Measure], rows: DataFrame) -> list[Column]:

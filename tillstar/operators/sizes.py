@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 # Spark reports a source that it cannot measure as exabytes.
 _UNKNOWN_BYTES = 1 << 56
 
+# Shares of the broadcast threshold, which is what the session trusts a whole executor to hold.
+_SMALL_SHARE = 1 / 10
+_HASH_TABLE_SHARE = 1 / 4
+
 
 def input_bytes(rows: DataFrame) -> int | None:
     """The size of the files and tables that `rows` come from; None if Spark cannot tell."""
@@ -16,15 +20,20 @@ def input_bytes(rows: DataFrame) -> int | None:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all the input of `rows` together is within the session's broadcast threshold."""
+    """Whether all the input of `rows` together is too little to hold up even a single task."""
     size = input_bytes(rows)
-    return size is not None and size <= _broadcast_threshold(rows)
+    return size is not None and size <= _broadcast_threshold(rows) * _SMALL_SHARE
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark would broadcast `rows` in a join, going by its estimate of their size."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _broadcast_threshold(rows)
+    return _estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def fits_hash_tables(rows: DataFrame) -> bool:
+    """Whether each task can keep its share of `rows` in memory after an even shuffle."""
+    per_task = _estimated_bytes(rows) // shuffle_partitions(rows)
+    return per_task <= _broadcast_threshold(rows) * _HASH_TABLE_SHARE
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -34,6 +43,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     written = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", written.lower()).groups()

@@ -4,8 +4,9 @@ What is found here decides only how work is divided. A key that is missed, or ta
 error, costs time and never changes a result.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,10 @@ _FEWEST_SAMPLE_BYTES = 2 << 20
 _FEWEST_HOT_ROWS = 50
 _PIECES_PER_PARTITION = 4
 
+# Gives a sample of some rows that has at least the named columns, more cheaply than by computing
+# all the rows. It is called only where the rows are large enough to need one.
+Sampler = Callable[[Sequence[str]], DataFrame]
+
 
 def planning_sample(rows: DataFrame) -> DataFrame:
     """A sample of `rows` whose size follows the number of shuffle partitions, not their own."""
@@ -48,19 +53,16 @@ class HotKeys:
         return bool(self.pieces)
 
     @classmethod
-    def find(
-        cls, rows: DataFrame, keys: Sequence[str], sample: DataFrame | None = None
-    ) -> "HotKeys":
+    def find(cls, rows: DataFrame, keys: Sequence[str], sampler: Sampler | None = None) -> "HotKeys":
         """The keys, null included, that alone hold more than an average shuffle partition.
 
-        There are fewer of them than shuffle partitions, whatever the size of the data. Input that
-        is small enough to broadcast has none, and no job is run for it. Give a `sample` of the
-        rows where one can be had more cheaply than by computing them all.
+        There are fewer of them than shuffle partitions, whatever the size of the data. Very small
+        input has none, and no job is run for it.
         """
         if is_small(rows):
             return cls(tuple(keys))
         partitions = shuffle_partitions(rows)
-        sample = planning_sample(rows) if sample is None else sample
+        sample = sampler(keys) if sampler else planning_sample(rows)
         counts = sample.select(F.to_json(F.struct(*keys)).alias("key")).rollup("key").count()
         largest = dict(counts.orderBy(F.desc("count"), "key").limit(partitions + 1).collect())
         sampled = largest.pop(None, 0)
@@ -83,3 +85,16 @@ class HotKeys:
         same_key = [F.col(key).eqNullSafe(F.col("_hot_key")[key]) for key in self.keys]
         marked = rows.join(F.broadcast(hot), same_key, "left")
         return marked.withColumn(name, F.coalesce(name, F.lit(1))).drop("_hot_key")
+
+
+def gathered(rows: DataFrame, key: str, sampler: Sampler | None = None) -> list[DataFrame]:
+    """`rows` in parts that share no value of the text or integer column `key`.
+
+    The first part is partitioned by `key`, so any grouping that includes it needs no further
+    shuffle. Hot values, if there are any, form a second part and stay spread over the tasks.
+    """
+    hot = [json.loads(text).get(key) for text in HotKeys.find(rows, [key], sampler).pieces]
+    if not hot:
+        return [rows.repartition(key)]
+    is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
+    return [rows.where(~is_hot).repartition(key), rows.where(is_hot)]

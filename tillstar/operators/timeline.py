@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.literals import literal_array
 from tillstar.operators.sizes import is_small
-from tillstar.operators.skew import HotKeys, planning_sample, salt
+from tillstar.operators.skew import HotKeys, Sampler, planning_sample, salt
 from tillstar.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -36,14 +36,14 @@ class Timeline:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, keys: Sequence[str], at: Column, sample: DataFrame | None = None
+        cls, rows: DataFrame, keys: Sequence[str], at: Column, sampler: Sampler | None = None
     ) -> "Timeline":
-        """Choose the slices from a `sample` of `rows`, each of which lies at the `instant` `at`."""
+        """Choose the slices from a sample of `rows`, each of which lies at the `instant` `at`."""
         if is_small(rows):
             return cls(HotKeys(tuple(keys)), ())
-        sample = planning_sample(rows) if sample is None else sample
+        sample = sampler(rows.columns) if sampler else planning_sample(rows)
         moments = materialize(sample.select(*keys, at.alias("_at")), "sample")
-        hot = HotKeys.find(rows, keys, moments)
+        hot = HotKeys.find(rows, keys, lambda columns: moments)
         if not hot:
             return cls(hot, ())
         slices = sum(hot.pieces.values())

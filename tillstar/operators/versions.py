@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.changes import END, START
 from tillstar.operators.joins import balanced_join
-from tillstar.operators.skew import planning_sample
+from tillstar.operators.skew import Sampler, planning_sample
 from tillstar.operators.timeline import FOREVER, SLICE, Timeline, instant
 
 
@@ -52,7 +52,7 @@ def as_of_join(
     key: str,
     time: str,
     values: Sequence[str],
-    sample: DataFrame | None = None,
+    sampler: Sampler | None = None,
 ) -> DataFrame:
     """Add to each row the `values` of its key's version that was valid at the row's `time`.
 
@@ -60,8 +60,8 @@ def as_of_join(
     version the values are null. No row is lost or repeated.
 
     Rows and versions are sorted together, and each version is carried forward to the rows after
-    it, so the work does not grow with rows times versions. `sample` is a sample of the rows' keys
-    and times, for when that is cheaper to get than `rows` themselves.
+    it, so the work does not grow with rows times versions. `sampler` gives a sample of the rows'
+    keys and times, for when that is cheaper to get than `rows` themselves.
     """
     versions = history.select(
         key,
@@ -76,10 +76,14 @@ def as_of_join(
         outlasting.withColumn("_outlasting", span), allowMissingColumns=True
     )
 
-    sample = planning_sample(rows) if sample is None else sample
-    moments = sample.select(key, instant(time)).union(planning_sample(versions).select(key, at))
-    everything = rows.select(key).union(versions.select(key))
-    timeline = Timeline.plan(everything, [key], at, moments.toDF(key, "_from"))
+    def moments(of_versions: DataFrame, of_rows: DataFrame) -> DataFrame:
+        return of_versions.select(key, at).union(of_rows.select(key, instant(time)))
+
+    def sampled_moments(columns: Sequence[str]) -> DataFrame:
+        sample = sampler([key, time]) if sampler else planning_sample(rows)
+        return moments(planning_sample(versions), sample)
+
+    timeline = Timeline.plan(moments(versions, rows), [key], at, sampled_moments)
     points = timeline.place_points(rows.withColumn("_from", instant(time)), at, rows.columns)
     merged = points.withColumn("_is_row", F.lit(True)).unionByName(
         timeline.place_intervals(spans, at, until).drop("_until", "_version"),
@@ -135,8 +139,7 @@ def _best_over_time(versions: DataFrame, timeline: Timeline) -> DataFrame:
         .withColumn("_level", levels)
         .withColumn("_block", F.expr("shiftright(_from, _level)"))
     )
-    # Spark's size estimate overlooks the explode, so it must not pick a broadcast by it.
-    found = balanced_join(lookups, blocks.hint("merge"), block, "left", ["_from"], unique="right")
+    found = balanced_join(lookups, blocks, block, "left", ["_from"], unique="right", trust_size=False)
     bounds = found.groupBy(*keys, "_from").agg(F.max("_version").alias("_version"))
     spans = timeline.with_next(bounds, "_until", at, at).where("_version IS NOT NULL")
     return spans.withColumn("_until", F.coalesce("_until", F.lit(FOREVER)))

@@ -15,7 +15,7 @@ from tillstar.operators.facts import WEIGHT, Fact, summarise
 from tillstar.operators.joins import balanced_join, narrowed
 from tillstar.operators.sizes import fits_broadcast
 from tillstar.operators.skew import planning_sample
-from tillstar.plans.gold import DEAL_KEY, as_fact, deal_links, sales, with_deal_key
+from tillstar.plans.gold import DEAL_KEY, deal_links, sales, with_deal_key
 from tillstar.storage.scratch import materialize
 
 
@@ -28,14 +28,17 @@ class ComputedSales(Fact):
     def table(self) -> DataFrame:
         return sales(self.rows, self.deals)
 
-    def sample(self) -> DataFrame:
-        sampled = with_deal_key(planning_sample(self.rows))
-        return as_fact(sampled.join(deal_links(self.deals), DEAL_KEY, "left"))
+    def sample(self, columns: Sequence[str]) -> DataFrame:
+        sampled = planning_sample(self.rows)
+        if "customer_id" not in columns:
+            return sampled
+        own = sorted({"transaction_id", "opportunity_name", *columns} - {"customer_id"})
+        few = materialize(sampled.select(*own), "sample")
+        return balanced_join(with_deal_key(few), deal_links(self._deals_of(few)), DEAL_KEY, "left", own)
 
     def head(self, count: int) -> DataFrame:
         few = super().head(count)
-        deals = narrowed(with_deal_key(self.deals, "name"), with_deal_key(few), [DEAL_KEY])
-        return Fact(sales(few, deals)).head(count)
+        return Fact(sales(few, self._deals_of(few))).head(count)
 
     def for_rereading(self, columns: Sequence[str]) -> Fact:
         return Fact(materialize(self.table().select(*columns), "sales"))
@@ -49,6 +52,10 @@ class ComputedSales(Fact):
                 return self._summed_per_deal_name(links, sums)
         return super().weighted(grain, sums)
 
+    def _deals_of(self, few_sales: DataFrame) -> DataFrame:
+        """At least the deals that `few_sales` name, so that the others need not be shuffled."""
+        return narrowed(with_deal_key(self.deals, "name"), with_deal_key(few_sales), [DEAL_KEY])
+
     def _weighted_by_deal_count(self, links: DataFrame, sums: Sequence[str]) -> DataFrame:
         """Without customers, all that matters is which few names are shared, and by how many deals."""
         counted = links.groupBy(DEAL_KEY).agg(F.count("*").alias(WEIGHT))

@@ -23,7 +23,7 @@ def approx_sale_value_percentiles(spark: SparkSession, folder: str) -> DataFrame
     fact = sales_fact(layers)
     values = fact.table().select("product_id", paise)
     categories = layers.gold("dim_product").select("product_id", "category")
-    sales = balanced_join(values, categories, "product_id", "left", ["paise"], sample=fact.sample())
+    sales = balanced_join(values, categories, "product_id", "left", ["paise"], sampler=fact.sample)
     amounts = {"min_value": "min", "max_value": "max", **{name: name for name in _QUANTILES}}
     return approx_quantiles(sales, "category", "paise", _QUANTILES).select(
         "category",

@@ -97,9 +97,15 @@ def latest_sales(bronze: DataFrame, deals: DataFrame) -> DataFrame:
     others = [name for name in SALE_COLUMNS if name != "transaction_id"]
     greatest = F.max(F.struct(loaded, *others)).alias("copy")
     latest = copies.groupBy("transaction_id").agg(greatest).select("transaction_id", "copy.*")
-    keyed, links = with_deal_key(latest), first_deal_links(deals)
-    sample = with_deal_key(planning_sample(copies))
-    linked = balanced_join(keyed, links, DEAL_KEY, "left", _SPREAD_BY, unique="right", sample=sample)
+    linked = balanced_join(
+        with_deal_key(latest),
+        first_deal_links(deals),
+        DEAL_KEY,
+        "left",
+        _SPREAD_BY,
+        unique="right",
+        sampler=lambda columns: with_deal_key(planning_sample(copies)),
+    )
     return as_fact(linked)
 
 

@@ -17,7 +17,8 @@ def inventory_status_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and category: positions by status, and the stock on hand at list price."""
     layers = open_layers(spark, folder)
     products = layers.gold("dim_product").select("product_id", "category", "unit_price")
-    stock = balanced_join(layers.gold("fact_inventory"), products, "product_id", "left", ["store_id"])
+    positions = layers.gold("fact_inventory")
+    stock = balanced_join(positions, products, "product_id", "left", ["store_id", "stock_quantity"])
     on_hand = F.greatest("stock_quantity", F.lit(0))
     by_status = (
         F.count_if(F.col("inventory_status") == status).alias(status.lower())

@@ -51,14 +51,14 @@ def sales_as_of_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale with the list price, segment, customer type and state that held when it was made."""
     layers = open_layers(spark, folder)
     fact, time = sales_fact(layers), "transaction_timestamp"
-    sample = fact.sample()
     sales = fact.table().select("transaction_id", time, "product_id", "customer_id", "net_sales_amount")
     products = layers.silver("product_catalog").withColumnRenamed("unit_price", "list_price")
     accounts = layers.silver("account").withColumnsRenamed(
         {"id": "customer_id", "billing_state": "state"}
     )
-    priced = as_of_join(sales, products, "product_id", time, ["list_price", "product_segment"], sample)
-    return as_of_join(priced, accounts, "customer_id", time, ["customer_type", "state"], sample)
+    pricing = ["list_price", "product_segment"]
+    priced = as_of_join(sales, products, "product_id", time, pricing, fact.sample)
+    return as_of_join(priced, accounts, "customer_id", time, ["customer_type", "state"], fact.sample)
 
 
 def direct_customer_mapping(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +119,7 @@ def _flattened(fact: Fact, dimension: Callable[[str, str], DataFrame]) -> DataFr
         ("dim_product", "product_id", _PRODUCT_DETAIL),
     )
     lookups = [(dimension(table, key).select(key, *columns), key) for table, key, columns in growing]
-    joined = join_dimensions(fact.table(), lookups, ["transaction_id"], sample=fact.sample())
+    joined = join_dimensions(fact.table(), lookups, ["transaction_id"], sampler=fact.sample)
     # The calendar has one row per day. It comes last so that its columns are never shuffled.
     days = dimension("dim_calendar", "date_key").select("date_key", *_CALENDAR_DETAIL)
     return joined.join(F.broadcast(days), "date_key", "left").select(

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join partition even where the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a join's smaller side instead of sorting both, where no partition of it proves larger.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default INT96 timestamps carry no min/max statistics, so filters could not skip by them.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a file of a few megabytes, such as one day's delivery, be read by more than one task.

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.sources.schemas import COLUMNS
+from tillstar.storage.filesystem import Location
 
 # The bronze tables whose file in an export folder has another name than the table.
 _EXPORT_NAMES = {
@@ -34,12 +35,12 @@ class Extract:
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The rows of each file once, as files appear."""
-        folder, slash, name = self.path.rstrip("/").rpartition("/")
-        # A file stream accepts a single file only when it is given as a pattern.
-        is_file_name = name.endswith(f".{self.format}")
-        pattern = f"{folder}{slash}{{{name}}}" if is_file_name else self.path
+        source = Location(spark, self.path).required()
+        if source.name.endswith(f".{self.format}"):
+            # A file stream accepts a single file only when it is given as a pattern.
+            source = source.parent / f"{{{source.name}}}"
         options = {**file_stream_options(files_per_batch), "mode": "FAILFAST"}
-        return spark.readStream.load(pattern, self.format, self.columns, **options)
+        return spark.readStream.load(str(source), self.format, self.columns, **options)
 
 
 def file_stream_options(files_per_batch: int | None = None) -> dict[str, str | int]:

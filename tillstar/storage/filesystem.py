@@ -36,6 +36,12 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def required(self) -> "Location":
+        """This location, which must exist. Spark reads some missing sources as empty ones."""
+        if not self.exists():
+            raise FileNotFoundError(self._text)
+        return self
+
     def children(self) -> list[str]:
         """The names of the files and folders directly inside; none if the folder is missing."""
         if not self.exists():

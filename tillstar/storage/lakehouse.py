@@ -77,7 +77,7 @@ class Lakehouse:
 
     def mount(self, layer: str, name: str, path: str, columns: str) -> None:
         """Let Parquet data that lies elsewhere serve as a table, without copying it."""
-        location = str(Location(self.spark, path).absolute())
+        location = str(Location(self.spark, path).required().absolute())
         comment = "Parquet data that is kept outside the lakehouse"
         self.create_schema(layer)
         catalog.register_table(self.spark, self.qualified(layer, name), columns, location, comment)
