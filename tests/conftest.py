@@ -27,12 +27,14 @@ _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePar
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # As on a cluster, a task that fails is tried again.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.system.home={scratch}",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.local.dir": str(scratch / "shuffles"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -16,7 +16,7 @@ from tillstar.jobs.gold import refresh_daily_sketches, refresh_gold, refresh_lat
 from tillstar.jobs.semantic import publish_model
 from tillstar.jobs.silver import refresh_quarantine, refresh_silver
 from tillstar.operators.metric_model import UnknownTermError
-from tillstar.periods import Period
+from tillstar.periods import RUN_DATE, Period
 from tillstar.plans.deliveries import header_audit
 from tillstar.plans.sales_model import SALES_MODEL, sales_view
 from tillstar.queries import QUERIES, REPORTS, TRIALS
@@ -190,7 +190,9 @@ def _parser() -> argparse.ArgumentParser:
         request.add_argument("--between", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
         request.add_argument("--output", help="write all rows as Parquet to this new folder")
         request.add_argument("--rows", type=int, default=50, help="or show this many (default 50)")
-    query.add_argument("--run-date", type=date.fromisoformat, help="the day to look back from")
+    query.add_argument(
+        "--run-date", type=date.fromisoformat, help=f"the day to look back from (default {RUN_DATE})"
+    )
     ask.add_argument("measures", nargs="+", metavar="measure")
     ask.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
     ask.add_argument("--where", nargs="+", default=[], type=_condition, metavar="DIMENSION=VALUE")

@@ -1,7 +1,7 @@
 """The sales fact for reports that run straight from bronze, with no stored gold table to read.
 
-Matching every sale to its deals shuffles all sales once the deals are too many to broadcast. Most
-aggregates can do without that.
+Matching every sale to its deals either broadcasts all deals or shuffles all sales. Most aggregates
+can do without both.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import date_key
 from tillstar.operators.facts import WEIGHT, Fact, summarise
 from tillstar.operators.joins import balanced_join, narrowed
-from tillstar.operators.sizes import fits_broadcast
+from tillstar.operators.sizes import is_small
 from tillstar.operators.skew import planning_sample
 from tillstar.plans.gold import DEAL_KEY, deal_links, sales, with_deal_key
 from tillstar.storage.scratch import materialize
@@ -45,7 +45,7 @@ class ComputedSales(Fact):
 
     def weighted(self, grain: Sequence[str], sums: Sequence[str]) -> DataFrame:
         links = deal_links(self.deals)
-        if not fits_broadcast(links):
+        if not is_small(links):
             if "customer_id" not in grain:
                 return self._weighted_by_deal_count(links, sums)
             if set(grain) == {"customer_id"}:

@@ -16,6 +16,9 @@ _EXPORT_NAMES = {
     "inventory": "bronze_inventory",
 }
 
+# A backlog is worked off in batches of this size, so that a restart repeats no more than that.
+_BYTES_PER_BATCH = 1 << 40
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -45,9 +48,11 @@ class Extract:
 
 def file_stream_options(files_per_batch: int | None = None) -> dict[str, str | int]:
     """The options of a file stream that misses no file, and takes `files_per_batch` at a time."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # By default Spark would skip a file that lands with a modification time over a week old.
-    return {"maxFileAge": "36500d", **limit}
+    options = {"maxFileAge": "36500d"}
+    if files_per_batch:
+        return {**options, "maxFilesPerTrigger": files_per_batch}
+    return {**options, "maxBytesPerTrigger": _BYTES_PER_BATCH}
 
 
 def exported(folder: str, name: str) -> Extract:

@@ -9,6 +9,7 @@ No folder is ever renamed, which object stores cannot do atomically. A table has
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from threading import RLock
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from tillstar.storage import catalog
 from tillstar.storage.filesystem import Location
 
+log = logging.getLogger(__name__)
+
 LOAD = "load_number"
 
 _STATE_FILE = "_state.json"
@@ -221,6 +224,7 @@ class Table:
         if self.state() != after:
             raise ConcurrentWriteError(f"Another job has written to {self.name}; run this one again")
         (self._folder({LOAD: state.load}) / _STATE_FILE).write_text(json.dumps(asdict(state)))
+        log.info("Completed load %d of %s", state.load, self.name)
         self._register(state)
 
     def _register(self, state: TableState) -> None:
