@@ -7,11 +7,11 @@ import pytest
 
 from tests.support.compare import assert_same_rows, records, tuples
 from tests.support.exports import write_export
-from tillstar.jobs.gold import with_gold
+from tillstar.jobs.gold import with_gold, with_star
 from tillstar.jobs.semantic import open_model, publish_model
-from tillstar.operators.metric_model import Dimension, Measure, MetricModel, UnknownTermError
+from tillstar.operators.metric_model import Derived, Dimension, Measure, MetricModel, UnknownTermError
 from tillstar.plans.sales import sales_detail, sales_detail_preview
-from tillstar.plans.sales_model import ALL_MEASURES, SALES_MODEL, sales_view
+from tillstar.plans.sales_model import ALL_MEASURES, RETURNS_MODEL, SALES_MODEL, sales_view
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +102,19 @@ def test_publishing_again_replaces_the_model(spark, awkward_export):
         published.query(["revenue"])
 
 
+def test_derived_columns_serve_stored_and_computed_tables_and_plain_sql(spark, awkward_export):
+    model = replace(
+        RETURNS_MODEL,
+        derived=(*RETURNS_MODEL.derived, Derived("is_anonymous", "CUSTOMER_ID IS NULL")),
+        details=(Dimension(name="Is Anonymous", column="is_anonymous"),),
+    )
+    view, by = publish_model(with_star(spark, awkward_export), model), ["is_anonymous", "is_return"]
+    expected = tuples(sales_view(spark, awkward_export, model).query(["returns"], by))
+    assert len(expected) == 6
+    assert_same_rows(open_model(spark, view).query(["returns"], by), expected)
+    assert_same_rows(spark.table(view).select(*by).distinct(), [row[:2] for row in expected])
+
+
 @pytest.mark.parametrize("session", ["spark", "shuffling"])
 def test_the_preview_has_twenty_real_rows_and_the_size_of_the_fact(request, awkward_export, session):
     spark = request.getfixturevalue(session)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tillstar.jobs.gold import with_gold
+from tillstar.jobs.gold import with_gold, with_star
 from tillstar.plans import products, requests, sales, tiles
 from tillstar.plans.sales_model import SALES_MODEL
 from tillstar.queries import REPORTS
@@ -90,6 +90,16 @@ def test_distinct_counts_shuffle_each_sale_once_for_all_groupings(spark, stored,
     assert re.findall(r"Exchange hashpartitioning\((\w+)", branch) == ["customer_id"]
 
 
+def test_with_many_tasks_a_day_is_still_stored_in_one_file(spark, awkward_export):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "300")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    fact = with_star(session, awkward_export).gold("fact_sales")
+    files = fact.selectExpr("transaction_date", "input_file_name() AS file").distinct().collect()
+    assert len(files) == len({row.transaction_date for row in files})
+
+
 def test_top_lists_are_cut_short_before_they_are_shuffled(spark, stored, plan_of):
     assert "TakeOrderedAndProject" in plan_of(tiles.top_customers(spark, stored))
     assert re.search("WindowGroupLimit.*Partial", plan_of(products.top_products_per_category(spark, stored)))

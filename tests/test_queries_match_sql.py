@@ -87,6 +87,7 @@ SQL = {
     requests.metric_month_over_month: requests_sql.METRIC_MONTH_OVER_MONTH_SQL,
     requests.metric_query_by_synonym: requests_sql.METRIC_QUERY_BY_SYNONYM_SQL,
     requests.metric_query_filtered: requests_sql.METRIC_QUERY_FILTERED_SQL,
+    requests.metric_returns: requests_sql.METRIC_RETURNS_SQL,
     requests.metric_rollup: requests_sql.METRIC_ROLLUP_SQL,
     requests.format_metrics: requests_sql.FORMAT_METRICS_SQL,
     sales.sales_detail: sales_sql.SALES_DETAIL_SQL,

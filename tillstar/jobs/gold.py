@@ -11,7 +11,7 @@ from tillstar.jobs.silver import require_finished_silver, with_silver
 from tillstar.operators.calendar import MONTH_KEY, build_calendar, during
 from tillstar.periods import REPORTING_YEAR, Period
 from tillstar.plans.estimates import daily_sketches, unique_counts_by_period
-from tillstar.plans.gold import DIM_CALENDAR, GOLD_TABLES, GoldTable, latest_sales, with_month
+from tillstar.plans.gold import DIM_CALENDAR, GOLD_TABLES, GoldTable, laid_out, latest_sales
 from tillstar.plans.layers import Layers, open_layers
 from tillstar.plans.sales_model import SALES_MODEL
 from tillstar.plans.silver import stamped
@@ -51,7 +51,7 @@ def refresh_latest_sales(lakehouse: Lakehouse, source: Layers | None = None) ->
     source = source or lakehouse
     rows = latest_sales(source.bronze("transactions"), source.silver("opportunity"))
     comment = "The latest copy of each sale, with a single customer"
-    lakehouse.table(GOLD, LATEST_SALES).replace(with_month(rows), comment, [MONTH_KEY])
+    lakehouse.table(GOLD, LATEST_SALES).replace(laid_out(rows), comment, [MONTH_KEY])
 
 
 def refresh_daily_sketches(lakehouse: Lakehouse, source: Layers | None = None) -> None:
@@ -133,7 +133,7 @@ def _rebuild(lakehouse: Lakehouse, source: Layers, table: GoldTable, at: datetim
     if table.is_stamped:
         rows = stamped(rows, at, "gold_processed_at")
     if table.is_stored_by_month:
-        rows, partition_by = with_month(rows), [MONTH_KEY]
+        rows, partition_by = laid_out(rows), [MONTH_KEY]
     lakehouse.table(GOLD, table.name).replace(rows, table.comment, partition_by, position)
 
 

@@ -19,6 +19,7 @@ from tillstar.plans.gold import (
     FACT_COLUMNS,
     FACT_SALES,
     deal_links,
+    laid_out,
     with_deal_key,
     with_month,
 )
@@ -82,7 +83,7 @@ def merge_fact_sales(lakehouse: Lakehouse) -> None:
     again = _named(earlier.where(month_key("transaction_date").isin(months)), changed, "left_semi")
     to_match = again.select(*SALE_COLUMNS).union(sales.scan(sales_now, new).select(*SALE_COLUMNS))
     kept = _named(fact.scan(partitions=touched), changed, "left_anti").select(*FACT_COLUMNS)
-    rows = with_month(kept.union(FACT_SALES.build(to_match, current_deals)))
+    rows = with_month(kept).union(laid_out(FACT_SALES.build(to_match, current_deals)))
     position = {_SALES: sales_now.load, _DEALS: deals_now.load}
     fact.append(rows, FACT_SALES.comment, [MONTH_KEY], position, instead_of=touched)
 

@@ -55,4 +55,5 @@ def _flattened(model: MetricModel) -> str:
         f"LEFT JOIN {join.table} AS {join.name} ON fact.{join.key} = {join.name}.{join.key}"
         for join in model.joins
     )
-    return f"SELECT {selected} FROM {model.fact} AS fact {joined}"
+    derived = "".join(f", {column.expression} AS {column.name}" for column in model.derived)
+    return f"SELECT {selected} FROM (SELECT *{derived} FROM {model.fact}) AS fact {joined}"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.calendar import during
+from tillstar.operators.metric_model import Derived
 from tillstar.operators.skew import planning_sample
 from tillstar.periods import Period
 from tillstar.storage.scratch import materialize
@@ -40,6 +41,11 @@ class Fact:
         """The same fact, with at least `columns`, in a form that is cheap to read many times."""
         return self
 
+    def extended(self, derived: Sequence[Derived]) -> "Fact":
+        """The same fact with the `derived` columns."""
+        added = {column.name: F.expr(column.expression) for column in derived}
+        return replace(self, rows=self.rows.withColumns(added))
+
     def during(self, day: str, period: Period) -> "Fact":
         """Only the rows whose date `day` lies in `period`."""
         return replace(self, rows=during(self.rows, day, period))

@@ -28,6 +28,14 @@ class Join:
     fixed_size: bool = False
 
 
+@dataclass(frozen=True)
+class Derived:
+    """A column `name` that is added to the fact, given as a SQL `expression` over its columns."""
+
+    name: str
+    expression: str
+
+
 @dataclass(frozen=True, kw_only=True)
 class Field:
     """What dimensions and measures share: the words that name them and a display format."""
@@ -79,7 +87,8 @@ class MetricModel:
     """A star schema and its vocabulary.
 
     `details` can be grouped by like dimensions, but serve only to identify or order the rows of a
-    report, so they are not part of a breakdown by every dimension.
+    report, so they are not part of a breakdown by every dimension. Dimensions and measures can use
+    the `derived` columns like the fact's own.
     """
 
     fact: str
@@ -88,6 +97,7 @@ class MetricModel:
     dimensions: tuple[Dimension, ...]
     measures: tuple[Measure, ...]
     details: tuple[Dimension, ...] = ()
+    derived: tuple[Derived, ...] = ()
 
     def __post_init__(self):
         owners = {}
@@ -129,7 +139,13 @@ class MetricModel:
             return {key: tuple(v) if isinstance(v, list) else v for key, v in entry.items()}
 
         stored = json.loads(text, object_hook=with_tuples)
-        kinds = {"joins": Join, "dimensions": Dimension, "measures": Measure, "details": Dimension}
+        kinds = {
+            "joins": Join,
+            "dimensions": Dimension,
+            "measures": Measure,
+            "details": Dimension,
+            "derived": Derived,
+        }
         parts = {key: tuple(kind(**entry) for entry in stored[key]) for key, kind in kinds.items()}
         return cls(**{**stored, **parts})
 

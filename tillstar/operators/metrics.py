@@ -45,7 +45,7 @@ class MetricView:
     @classmethod
     def over(cls, model: MetricModel, read_table: Callable[[str], DataFrame]) -> "MetricView":
         """Bind `model` to the tables that `read_table` gives for the names in it."""
-        return cls(model, Fact(read_table(model.fact)), read_table)
+        return cls(model, Fact(read_table(model.fact)).extended(model.derived), read_table)
 
     def during(self, period: Period) -> "MetricView":
         """The same view of only the fact rows dated in `period`."""

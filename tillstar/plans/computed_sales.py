@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import date_key
 from tillstar.operators.facts import WEIGHT, Fact, summarise
 from tillstar.operators.joins import balanced_join, narrowed
+from tillstar.operators.metric_model import Derived
 from tillstar.operators.sizes import is_small
 from tillstar.operators.skew import planning_sample
 from tillstar.plans.gold import DEAL_KEY, deal_links, sales, with_deal_key
+from tillstar.plans.silver import SALE_COLUMNS
 from tillstar.storage.scratch import materialize
 
+_ADDED_IN_GOLD = ("customer_id", "date_key")
+
 
 @dataclass(frozen=True)
 class ComputedSales(Fact):
@@ -26,7 +30,13 @@ class ComputedSales(Fact):
     deals: DataFrame
 
     def table(self) -> DataFrame:
-        return sales(self.rows, self.deals)
+        derived = [name for name in self.rows.columns if name not in SALE_COLUMNS]
+        return sales(self.rows, self.deals, keep=derived)
+
+    def extended(self, derived: Sequence[Derived]) -> Fact:
+        if any(name in column.expression.lower() for column in derived for name in _ADDED_IN_GOLD):
+            return Fact(self.table()).extended(derived)
+        return super().extended(derived)
 
     def sample(self, columns: Sequence[str]) -> DataFrame:
         sampled = planning_sample(self.rows)
@@ -38,7 +48,7 @@ class ComputedSales(Fact):
 
     def head(self, count: int) -> DataFrame:
         few = super().head(count)
-        return Fact(sales(few, self._deals_of(few))).head(count)
+        return Fact(ComputedSales(few, self._deals_of(few)).table()).head(count)
 
     def for_rereading(self, columns: Sequence[str]) -> Fact:
         return Fact(materialize(self.table().select(*columns), "sales"))

@@ -1,6 +1,6 @@
 """The gold layer: a star schema of sales, with stock as a second fact."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from tillstar.operators.calendar import MONTH_KEY
 from tillstar.operators.joins import balanced_join
 from tillstar.operators.quality import drop_failing
 from tillstar.operators.ranking import greatest_per_key
+from tillstar.operators.sizes import shuffle_partitions
 from tillstar.operators.skew import planning_sample
 from tillstar.operators.versions import current_versions
 from tillstar.plans.silver import SALE_COLUMNS, TRANSACTIONS, clean_transactions
@@ -21,6 +22,9 @@ DEAL_KEY = "deal_key"
 # What tells the sales of one deal name apart when they are split among tasks.
 _SPREAD_BY = ("net_sales_amount",)
 
+# Up to this many tasks may each write a file into every month.
+_FEW_WRITERS = 256
+
 _FACT_KEYS = ("transaction_id", "product_id", "store_id", "customer_id", "date_key")
 FACT_COLUMNS = (*_FACT_KEYS, *(name for name in SALE_COLUMNS if name not in _FACT_KEYS))
 
@@ -78,13 +82,14 @@ def stock(inventory: DataFrame) -> DataFrame:
     return inventory.drop("processed_at")
 
 
-def sales(transactions: DataFrame, deals: DataFrame) -> DataFrame:
+def sales(transactions: DataFrame, deals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each sale with the account of every deal that bears its deal name, and its calendar key.
 
-    A sale appears once per matching deal, and once without a customer if none matches.
+    A sale appears once per matching deal, and once without a customer if none matches. `keep` names
+    further columns of `transactions`.
     """
     keyed = with_deal_key(transactions)
-    return as_fact(balanced_join(keyed, deal_links(deals), DEAL_KEY, "left", _SPREAD_BY))
+    return as_fact(balanced_join(keyed, deal_links(deals), DEAL_KEY, "left", _SPREAD_BY), keep)
 
 
 def latest_sales(bronze: DataFrame, deals: DataFrame) -> DataFrame:
@@ -109,9 +114,9 @@ def latest_sales(bronze: DataFrame, deals: DataFrame) -> DataFrame:
     return as_fact(linked)
 
 
-def as_fact(linked: DataFrame) -> DataFrame:
+def as_fact(linked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Sales that have been given their `customer_id`, in the columns of the fact."""
-    return linked.withColumn("date_key", date_key("transaction_date")).select(*FACT_COLUMNS)
+    return linked.withColumn("date_key", date_key("transaction_date")).select(*FACT_COLUMNS, *keep)
 
 
 def with_month(sales: DataFrame) -> DataFrame:
@@ -119,6 +124,17 @@ def with_month(sales: DataFrame) -> DataFrame:
     return sales.withColumn(MONTH_KEY, month_key("transaction_date"))
 
 
+def laid_out(sales: DataFrame) -> DataFrame:
+    """Sales that are ready to be stored by month.
+
+    After a shuffle every task holds some sales of every month, so a large cluster would write
+    millions of small files. There each day's sales are first brought together into files of full size.
+    """
+    dated = with_month(sales)
+    is_large = shuffle_partitions(sales) > _FEW_WRITERS
+    return dated.hint("rebalance", "transaction_date") if is_large else dated
+
+
 def with_deal_key(rows: DataFrame, name: str = "opportunity_name") -> DataFrame:
     """Add the form of the deal name by which sales and deals are matched."""
     return rows.withColumn(DEAL_KEY, match_key(name))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.metrics import Filters
 from tillstar.periods import RUN_DATE, Period
-from tillstar.plans.sales_model import ALL_MEASURES, REVENUE_AND_COUNT, sales_view
+from tillstar.plans.sales_model import ALL_MEASURES, RETURNS_MODEL, REVENUE_AND_COUNT, sales_view
 
 _PREMIUM_ON_WEEKENDS = {"Product Segment": ["PREMIUM"], "Is Weekend": [True]}
 
@@ -67,6 +67,14 @@ def metric_query_filtered(
     return sales_view(spark, folder).query(ALL_MEASURES, by, where)
 
 
+def metric_returns(
+    spark: SparkSession, folder: str, by: Sequence[str] = ("Product Category", "Sales Channel")
+) -> DataFrame:
+    """Net revenue and units, beside the refunds and returned units that they are net of."""
+    measures = ["revenue", "refunds", "units sold", "returns"]
+    return sales_view(spark, folder, RETURNS_MODEL).query(measures, by)
+
+
 def metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Every measure by category, subcategory and brand, with subtotals and a grand total."""
     levels = ("category", "subcategory", "brand")

@@ -112,6 +112,14 @@ FROM fact_sales {CALENDAR} {PRODUCT} {CUSTOMER}
 WHERE product_segment = 'PREMIUM' AND is_weekend GROUP BY ALL
 """)
 
+METRIC_RETURNS_SQL = over_layers(f"""
+SELECT category AS product_category, sales_channel, {measures("total_revenue")},
+       -{summed("CASE WHEN quantity < 0 THEN net_sales_amount ELSE 0 END")} AS total_refunds,
+       {measures("total_quantity_sold")},
+       CAST(-sum(least(quantity, 0)) AS BIGINT) AS total_units_returned
+FROM fact_sales {PRODUCT} GROUP BY ALL
+""")
+
 METRIC_ROLLUP_SQL = over_layers(f"""
 SELECT CAST(3 - grouping(category) - grouping(subcategory) - grouping(brand) AS INTEGER) AS depth,
        category, subcategory, brand, {measures()}

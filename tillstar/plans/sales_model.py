@@ -3,6 +3,8 @@
 Names, display names and synonyms are the vocabulary in which analysts ask for the fields.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from tillstar.operators.metric_model import (
@@ -10,6 +12,7 @@ from tillstar.operators.metric_model import (
     COUNT,
     COUNT_DISTINCT,
     SUM,
+    Derived,
     Dimension,
     Join,
     Measure,
@@ -110,11 +113,27 @@ SALES_MODEL = MetricModel(
     ),
 )
 
+# The sales model, extended by the rule that a sale with a negative quantity is a return.
+RETURNS_MODEL = replace(
+    SALES_MODEL,
+    derived=(
+        Derived("is_return", "quantity < 0"),
+        Derived("returned_units", "if(quantity < 0, -bigint(quantity), 0)"),
+        Derived("refunded_amount", "if(quantity < 0, -net_sales_amount, 0)"),
+    ),
+    dimensions=(*SALES_MODEL.dimensions, _dimension("Is Return", "is_return")),
+    measures=(
+        *SALES_MODEL.measures,
+        _count("Total Units Returned", SUM, "returned_units", "returns"),
+        _money("Total Refunds", SUM, "refunded_amount", "refunds"),
+    ),
+)
+
 ALL_MEASURES = tuple(measure.name for measure in SALES_MODEL.measures)
 REVENUE_AND_COUNT = ("Total Revenue", "Transaction Count")
 
 
-def sales_view(spark: SparkSession, folder: str) -> MetricView:
-    """The sales model over the gold tables of a lakehouse or export folder."""
+def sales_view(spark: SparkSession, folder: str, model: MetricModel = SALES_MODEL) -> MetricView:
+    """The sales model, or one that extends it, over the gold tables of a lakehouse or export folder."""
     layers = open_layers(spark, folder)
-    return MetricView(SALES_MODEL, sales_fact(layers), layers.gold)
+    return MetricView(model, sales_fact(layers).extended(model.derived), layers.gold)

@@ -54,6 +54,7 @@ REPORTS = _by_name(
     requests.metric_month_over_month,
     requests.metric_query_by_synonym,
     requests.metric_query_filtered,
+    requests.metric_returns,
     requests.metric_rollup,
     requests.format_metrics,
     sales.sales_detail,

@@ -15,7 +15,7 @@ from tillstar.functions.money import total
 from tillstar.operators.calendar import MONTH_KEY
 from tillstar.operators.joins import narrowed, same_values
 from tillstar.operators.quality import rule_report
-from tillstar.plans.gold import FACT_SALES, with_month
+from tillstar.plans.gold import FACT_SALES, laid_out, with_month
 from tillstar.plans.layers import open_layers
 from tillstar.plans.silver import SALE_COLUMNS, TRANSACTIONS, stamped
 from tillstar.sources.extracts import exported
@@ -49,7 +49,7 @@ def start_fact_sales(
     """
 
     def to_fact(batch: DataFrame) -> DataFrame:
-        return with_month(FACT_SALES.build(TRANSACTIONS.rows(batch), read_deals()))
+        return laid_out(FACT_SALES.build(TRANSACTIONS.rows(batch), read_deals()))
 
     return batches.append_stream(bronze, fact, FACT_SALES.comment, to_fact, [MONTH_KEY], every)
 
@@ -88,10 +88,10 @@ def start_unique_sales(bronze: DataFrame, unique: Table, every: str | None = Non
         arrived = with_month(TRANSACTIONS.rows(batch))
         different = arrived.distinct()
         state = unique.state()
-        if not state or not state.partitions:
-            return different
-        seen = narrowed(_on_days_of(unique.scan(state), arrived), arrived, ["transaction_id"])
-        return different.join(seen, same_values(different, seen, SALE_COLUMNS), "left_anti")
+        if state and state.partitions:
+            seen = narrowed(_on_days_of(unique.scan(state), arrived), arrived, ["transaction_id"])
+            different = different.join(seen, same_values(different, seen, SALE_COLUMNS), "left_anti")
+        return laid_out(different)
 
     comment = "Each different cleaned sale once"
     return batches.append_stream(bronze, unique, comment, first_copies, [MONTH_KEY], every)
