@@ -1,5 +1,6 @@
 """Merging change feeds, whatever the order and batches in which the changes come."""
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -75,6 +76,21 @@ def test_an_upsert_respects_stored_rows_that_are_later_or_have_no_change(spark):
     assert_same_rows(merged(spark, upsert, STATE, stored, [changes]), expected)
 
 
+@pytest.mark.parametrize(
+    "how, columns", [(upsert, STATE), (merge_history, HISTORY)], ids=["upsert", "history"]
+)
+def test_a_small_batch_does_not_shuffle_the_rows_that_it_leaves_alone(spark, capsys, how, columns):
+    session = spark.newSession()
+    # Too low for the stored rows, but not for the batch.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    stored = frame(session, columns, [version(str(key), "old", key / 10_000) for key in range(5000)])
+    batch = materialize(frame(session, CHANGES, [change(1, "7", "new", 5)]), "batch")
+    untouched = how(materialize(open_ledger(stored), "ledger"), batch, FEED).untouched
+    untouched.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out.partition("LeftAnti")[0]
+    assert untouched.count() == 4999
+
+
 def test_an_older_change_does_not_revive_a_deleted_key(spark):
     batches = [[change(2, "a", GONE, 5)], [change(1, "a", "x", 4)]]
     assert_same_rows(merged(spark, upsert, STATE, [("a", "old", moment(0))], batches), [])

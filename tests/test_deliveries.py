@@ -15,7 +15,7 @@ def test_headers_are_compared_with_the_declared_columns(spark, tmp_path):
     prices = "selling_price,discount_amount"
     headers = {
         "plain": HEADER,
-        "dressed": "﻿\n  \n" + ", ".join(f'"{name.upper()}"' for name in HEADER.split(",")),
+        "dressed": "\ufeff\n  \n" + ", ".join(f'"{name.upper()}"' for name in HEADER.split(",")),
         "longer": f"{HEADER},coupon",
         "swapped": HEADER.replace(prices, "discount_amount,selling_price"),
         "renamed": HEADER.replace("store_id", "shop"),

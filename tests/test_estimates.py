@@ -49,7 +49,8 @@ def test_sale_value_percentiles(spark, folder):
     assert Counter(row["category"] for row in found) == Counter(expected.keys())
     for row in found:
         values = expected[row["category"]]
-        assert (row["sale_count"], row["min_value"], row["max_value"]) == (len(values), values[0], values[-1])
+        assert row["sale_count"] == len(values)
+        assert (row["min_value"], row["max_value"]) == (values[0], values[-1])
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             first, last = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
             slack = 0.002 * len(values) + 1
@@ -78,9 +79,8 @@ def test_frequent_products(spark, folder):
 
 def test_sketches_hold_their_errors_when_they_cannot_keep_every_value(spark):
     size = 2_000_000
-    rows = spark.range(size, numPartitions=16).selectExpr(
-        "'all' AS kind", "id", "CAST(CASE WHEN id % 500 < 3 THEN -1 - id % 500 ELSE id END AS string) AS item"
-    )
+    item = "CAST(CASE WHEN id % 500 < 3 THEN -1 - id % 500 ELSE id END AS string) AS item"
+    rows = spark.range(size, numPartitions=16).selectExpr("'all' AS kind", "id", item)
     (median,) = records(approx_quantiles(rows, "kind", "id", {"p50": 0.5}))
     assert abs(median["p50"] - size / 2) <= 0.002 * size
 

@@ -59,7 +59,7 @@ def test_no_task_gets_the_whole_of_a_hot_key(unmerged, hot_side):
     "threshold, trust_size, strategy",
     [("8k", True, "ShuffledHashJoin"), ("1k", True, "SortMergeJoin"), ("1m", False, "SortMergeJoin")],
 )
-def test_the_right_side_is_hashed_only_if_it_is_known_to_fit(spark, capsys, threshold, trust_size, strategy):
+def test_a_side_is_hashed_only_if_it_is_known_to_fit(spark, capsys, threshold, trust_size, strategy):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     left = keyed(session, "a", 900, "if(id % 2 = 0, 0, id)")

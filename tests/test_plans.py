@@ -102,4 +102,5 @@ def test_with_many_tasks_a_day_is_still_stored_in_one_file(spark, awkward_export
 
 def test_top_lists_are_cut_short_before_they_are_shuffled(spark, stored, plan_of):
     assert "TakeOrderedAndProject" in plan_of(tiles.top_customers(spark, stored))
-    assert re.search("WindowGroupLimit.*Partial", plan_of(products.top_products_per_category(spark, stored)))
+    per_category = plan_of(products.top_products_per_category(spark, stored))
+    assert re.search("WindowGroupLimit.*Partial", per_category)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import balanced_join, narrowed
 from tillstar.operators.ranking import greatest_per_key
 from tillstar.operators.timeline import Timeline, instant
+from tillstar.storage.scratch import materialize
 
 START = "__START_AT"
 END = "__END_AT"
@@ -74,7 +75,8 @@ def upsert(ledger: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Merged:
     stored = narrowed(ledger.select(*feed.keys, *order), entries, feed.keys)
     rivals = entries.unionByName(stored.withColumn("_stays", F.lit(True)), allowMissingColumns=True)
     latest = greatest_per_key(rivals, feed.keys, [*order, "_stays"])
-    winners = latest.where("_stays IS NULL").select(*ledger.columns)
+    # Once written, few winners are seen to be few, and the stored rows need not be shuffled.
+    winners = materialize(latest.where("_stays IS NULL").select(*ledger.columns), "winners")
     untouched = balanced_join(ledger, winners, feed.keys, "left_anti", [feed.changed_at])
     return Merged(untouched.select(*ledger.columns), winners)
 

@@ -43,7 +43,7 @@ def balanced_join(
         right, unique = right.select(*keys).distinct(), "right"
     if trust_size and fits_broadcast(right):
         return left.join(right, keys, how)
-    is_hashed = trust_size and fits_hash_tables(right)
+    is_hashed = trust_size and unique != "left" and fits_hash_tables(right)
 
     for key in keys:
         right = right.where(F.col(key).isNotNull())

@@ -31,7 +31,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def fits_hash_tables(rows: DataFrame) -> bool:
-    """Whether each task can keep its share of `rows` in memory after an even shuffle."""
+    """Whether each task can keep its share of `rows` in memory after an even shuffle.
+
+    Spark may merge small shares afterwards, but only up to its advisory partition size.
+    """
     per_task = _estimated_bytes(rows) // shuffle_partitions(rows)
     return per_task <= _broadcast_threshold(rows) * _HASH_TABLE_SHARE
 

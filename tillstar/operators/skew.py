@@ -17,7 +17,7 @@ from tillstar.operators.sizes import input_bytes, is_small, shuffle_partitions
 
 # Enough input for several hundred sampled rows per shuffle partition.
 _SAMPLE_BYTES_PER_PARTITION = 64 << 10
-_FEWEST_SAMPLE_BYTES = 2 << 20
+_FEWEST_SAMPLE_BYTES = 512 << 10
 
 _FEWEST_HOT_ROWS = 50
 _PIECES_PER_PARTITION = 4
@@ -64,12 +64,13 @@ class HotKeys:
         partitions = shuffle_partitions(rows)
         sample = sampler(keys) if sampler else planning_sample(rows)
         counts = sample.select(F.to_json(F.struct(*keys)).alias("key")).rollup("key").count()
-        largest = dict(counts.orderBy(F.desc("count"), "key").limit(partitions + 1).collect())
+        frequent = counts.where(F.col("count") >= _FEWEST_HOT_ROWS)
+        largest = dict(frequent.orderBy(F.desc("count"), "key").limit(partitions + 1).collect())
         sampled = largest.pop(None, 0)
         pieces = {
             key: math.ceil(count / sampled * partitions * _PIECES_PER_PARTITION)
             for key, count in largest.items()
-            if count >= _FEWEST_HOT_ROWS and count * partitions > sampled
+            if count * partitions > sampled
         }
         return cls(tuple(keys), pieces)
 
