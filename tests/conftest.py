@@ -23,6 +23,9 @@ settings.load_profile("spark")
 # Thousands of short jobs on little data end before the JVM's optimising compiler pays off.
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# No result may depend on the time zone of the machine.
+_ABROAD = "-Duser.timezone=Asia/Kolkata"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -32,7 +35,7 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{_QUICK_JVM} {_ABROAD} -Dderby.system.home={scratch}",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.local.dir": str(scratch / "shuffles"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -17,6 +17,7 @@ from tillstar.jobs.ingest import (
     DEALS,
     STOCK,
     extract_database,
+    import_bronze,
     load_changes,
     load_till_files,
 )
@@ -88,6 +89,13 @@ def test_json_extracts_are_merged_even_if_they_land_with_an_old_date(lakehouse,
     assert tuples(lakehouse.bronze("opportunity").select("Id", "Name")) == [("D1", "Renamed")]
 
 
+def test_opening_tables_are_not_needed_once_they_are_imported(lakehouse, awkward_export, tmp_path):
+    names = ["transactions", DEALS.name]
+    import_bronze(lakehouse, awkward_export, names)
+    import_bronze(lakehouse, str(tmp_path / "retired"), names)
+    assert [table.state().load for table in lakehouse.stored_tables()] == [1, 1]
+
+
 def test_a_missing_source_is_not_taken_for_an_empty_one(lakehouse, tmp_path):
     feed = Extract(str(tmp_path / "mistyped.parquet"), CHANGE_FEEDS[DEALS.feed_name])
     with pytest.raises(FileNotFoundError, match="mistyped"):
@@ -113,13 +121,13 @@ def test_a_database_is_read_from_its_cursor_on(request, session):
     source = DatabaseTable(url, "stock", "last_stock_update", connections=3)
 
     def insert(*changes):
-        rows = ", ".join(f"({n}L, '{key}', TIMESTAMP_NTZ '{time}')" for n, key, time in changes)
+        rows = ", ".join(f"({n}L, '{key}', '{time}')" for n, key, time in changes)
         spark.sql(
             "SELECT change_id, false AS is_delete, inventory_id, ' दु ' AS product_id, "
             "'' AS store_id, 1 AS stock_quantity, 2 AS reorder_level, "
             "CAST(NULL AS string) AS warehouse_location, last_stock_update "
             f"FROM VALUES {rows} AS t(change_id, inventory_id, last_stock_update)"
-        ).write.jdbc(url, source.table, "append")
+        ).write.jdbc(url, source.table, "append", {"createTableColumnTypes": "last_stock_update TIMESTAMP"})
 
     def extract():
         feed = extract_database(lakehouse, source, STOCK.feed_name, moment(1))

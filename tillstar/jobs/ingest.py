@@ -93,10 +93,11 @@ def import_bronze(lakehouse: Lakehouse, folder: str, names: Iterable[str] = BRON
         rows = exported(folder, name).read(lakehouse.spark)
         if name in FED_TABLES:
             FED_TABLES[name].open(lakehouse, rows)
-        elif not lakehouse.table(BRONZE, name).exists():
+        else:
             lakehouse.table(BRONZE, name).append(rows, f"The exported table {name}")
 
-    run_together(lakehouse.spark, [partial(copy, name) for name in names])
+    missing = [name for name in names if not lakehouse.has(BRONZE, name)]
+    run_together(lakehouse.spark, [partial(copy, name) for name in missing])
 
 
 def load_till_files(lakehouse: Lakehouse, folder: str) -> DataFrame:

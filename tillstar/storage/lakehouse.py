@@ -82,6 +82,10 @@ class Lakehouse:
         self.create_schema(layer)
         catalog.register_table(self.spark, self.qualified(layer, name), columns, location, comment)
 
+    def has(self, layer: str, name: str) -> bool:
+        """Whether a table of any kind has been written under this name."""
+        return self._stored(layer, name) is not None
+
     def read(self, layer: str, name: str) -> DataFrame:
         """The current rows of a table of any kind, read by name through the catalog."""
         stored = self._stored(layer, name)
