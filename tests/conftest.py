@@ -37,7 +37,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{_QUICK_JVM} {_ABROAD} -Dderby.system.home={scratch}",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
-            "spark.local.dir": str(scratch / "shuffles"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

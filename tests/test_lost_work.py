@@ -1,12 +1,14 @@
 """Results stay the same when tasks are repeated, as they are after an executor is lost."""
 
-from pathlib import Path
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import balanced_join
 from tillstar.operators.quality import DROP, WARN, QualityGate, Rule
+from tillstar.session import build_session
 from tillstar.storage.lakehouse import SILVER
 
 
@@ -27,22 +29,35 @@ def test_a_task_that_fails_halfway_is_neither_stored_nor_counted_twice(spark, la
     assert sorted(row.n for row in table.read().collect()) == list(range(0, 2000, 2))
 
 
-def test_hot_keys_are_dealt_the_same_way_when_lost_shuffle_files_are_made_again(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    sales = session.range(3000, numPartitions=4).selectExpr("if(id % 2 = 0, 0, id % 50) AS key", "id")
-    names = session.range(50, numPartitions=1).selectExpr("id AS key", "-id AS name")
-    joined = balanced_join(sales, names, "key", "left", ["id"]).withColumn("task", F.spark_partition_id())
+def join_before_and_after_losing_a_shuffle_file(folder):
+    """The rows and tasks of a skewed join both times, and whether a shuffle file was made again."""
+    settings = {
+        "spark.local.dir": str(folder),
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
 
     def shuffle_files():
-        return set(Path(spark.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*.data"))
-
-    earlier = shuffle_files()
-    rows = sorted(joined.collect())
-    lost = max(shuffle_files() - earlier, key=lambda file: file.stat().st_size)
-    lost.unlink()
-    remaining = shuffle_files()
-
-    assert sorted(joined.collect()) == rows
-    assert shuffle_files() - remaining
+        return set(folder.glob("blockmgr-*/*/shuffle_*.data"))
+
+    with build_session("local[2]", settings) as spark:
+        sales = spark.range(3000, numPartitions=4).selectExpr("if(id % 2 = 0, 0, id % 50) AS key", "id")
+        names = spark.range(50, numPartitions=1).selectExpr("id AS key", "-id AS name")
+        joined = balanced_join(sales, names, "key", "left", ["id"]).select("*", F.spark_partition_id())
+        earlier = shuffle_files()
+        before = sorted(map(tuple, joined.collect()))
+        max(shuffle_files() - earlier, key=lambda file: file.stat().st_size).unlink()
+        remaining = shuffle_files()
+        after = sorted(map(tuple, joined.collect()))
+        return before, after, bool(shuffle_files() - remaining)
+
+
+def test_hot_keys_are_dealt_the_same_way_when_lost_shuffle_files_are_made_again(tmp_path):
+    # Spark writes off an executor that has lost a file, so other tests must not share this one.
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        outcome = process.submit(join_before_and_after_losing_a_shuffle_file, tmp_path)
+        before, after, was_made_again = outcome.result()
+    assert was_made_again
+    assert len(before) == 3000 and after == before
