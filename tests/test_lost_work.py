@@ -1,5 +1,6 @@
 """Results stay the same when tasks are repeated, as they are after an executor is lost."""
 
+import os
 from concurrent.futures import ProcessPoolExecutor
 from multiprocessing import get_context
 
@@ -31,8 +32,8 @@ def test_a_task_that_fails_halfway_is_neither_stored_nor_counted_twice(spark, la
 
 def join_before_and_after_losing_a_shuffle_file(folder):
     """The rows and tasks of a skewed join both times, and whether a shuffle file was made again."""
+    os.environ["SPARK_LOCAL_DIRS"] = str(folder)
     settings = {
-        "spark.local.dir": str(folder),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
