@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -19,10 +24,52 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts their lineage in a way that survives the loss of executors, and tells the planner
     their true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _round_trip(rows, scratch_folder(rows.sparkSession, purpose), "snappy")
+
+
+class Workspace:
+    """The intermediate tables of one `with` block, in a new folder that is removed at its end.
+
+    Whatever must outlive the block has to be written elsewhere, for instance by `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` and read them back. The shuffle files behind them are released at once."""
+        with _releasing_shuffles(rows.sparkSession):
+            return _round_trip(rows, f"{self._folder}/{uuid.uuid4().hex}", "zstd")
+
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """As `store`, with the number of rows."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, F.count("*").alias("rows")))
+        return stored, observation.get["rows"]
+
+
+def _round_trip(rows: DataFrame, folder: str, compression: str) -> DataFrame:
+    rows.write.parquet(folder, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Without this, shuffle files stay until the JVM happens to collect their plan."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -32,5 +79,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="tillstar-")
