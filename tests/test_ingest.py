@@ -21,9 +21,11 @@ from tillstar.jobs.ingest import (
     load_changes,
     load_till_files,
 )
+from tillstar.plans.deliveries import rescued_line_audit
 from tillstar.sources.database import DatabaseTable
 from tillstar.sources.extracts import Extract
 from tillstar.sources.schemas import CHANGE_FEEDS
+from tillstar.sources.till_files import read_till_files
 from tillstar.storage.lakehouse import BRONZE, Lakehouse
 
 
@@ -52,6 +54,18 @@ def test_misfit_lines_stay_with_their_raw_text(lakehouse, tmp_path):
     )
 
 
+def test_a_line_of_very_many_fields_is_rescued_by_the_stream_and_the_batch_read(spark, lakehouse, tmp_path):
+    # Made-up lines: one corrupt on purpose, and one that is sound despite its commas.
+    wide, quoted = sale_line("1") + "," * 100_000, sale_line("2", '"' + "," * 100_000 + '"')
+    land(tmp_path, "wide.csv", wide, quoted)
+    (tmp_path / "wide header.csv").write_text("," * 100_000 + f"\n{sale_line('3')}")
+    assert load(lakehouse, tmp_path) == (2, 3, 1, 3)
+    for rows in (lakehouse.bronze("transactions"), read_till_files(spark, str(tmp_path))):
+        found = rows.selectExpr("transaction_id", "length(opportunity_name)", "sales_channel", "_rescued_data")
+        assert_same_rows(found, [("1", 6, "Store", wide), ("2", 100_000, "Store", None), ("3", 6, "Store", None)])
+    assert tuples(rescued_line_audit(spark, str(lakehouse.root)))[0][2:] == (100_010, None, None, None)
+
+
 def test_each_file_is_loaded_once_however_old_it_is(lakehouse, tmp_path):
     assert load(lakehouse, tmp_path) == (0, 0, 0, 0)
     land(tmp_path, "a.csv", sale_line("1"), sale_line("1"))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tillstar.models import deal_win, forecast, industry, segments
-from tillstar.periods import REPORTING_YEAR
+from tillstar.periods import REPORTING_YEAR, Period
 from tillstar.plans.gold_sql import over_layers
 from tillstar.plans.layers import open_layers
-from tillstar.plans.sales import daily_category_revenue
+from tillstar.plans.sales import daily_category_revenue, revenue_trend
 from tillstar.plans.sales_model import sales_view
 from tillstar.plans.sales_sql import DAILY_CATEGORY_REVENUE_SQL
 
@@ -93,6 +93,29 @@ def test_every_other_described_customer_gets_an_industry_whatever_the_case(reque
     assert_same_rows(industry.predict_industries(shouted, industry.TRAINING_CUTOFF), predicted)
 
 
+def test_any_number_of_industries_can_be_told_apart(shuffling):
+    customers = shuffling.range(1801).selectExpr(
+        "string(id) AS customer_id",
+        "concat('Industry ', id % 600) AS industry",
+        "if(id = 1800, 'unheard of', concat('makers of item', id % 600)) AS description",
+        "timestamp(if(id < 1200, '2020-01-01', '2026-01-01')) AS created_date",
+    )
+    predicted = industry.predict_industries(customers, industry.TRAINING_CUTOFF)
+    assert predicted.where("predicted_industry = industry").count() == 601
+
+
+def test_trend_and_forecast_reach_beyond_the_reporting_calendar(spark, sample_export):
+    new_year = Period(date(2025, 12, 26), date(2026, 1, 5))
+    daily = revenue_trend(spark, sample_export, new_year).groupBy("full_date").sum("revenue")
+    sql = """
+        SELECT transaction_date, sum(net_sales_amount) FROM fact_sales LEFT JOIN dim_product USING (product_id)
+        WHERE transaction_date BETWEEN '2025-12-26' AND '2026-01-05' GROUP BY 1
+    """
+    assert_same_rows(daily, [tuple(row.values()) for row in run_sql(sample_export, over_layers(sql)).to_pylist()])
+    year_end = forecast.revenue_forecast(spark, sample_export, Period(date(2025, 12, 30), date(2025, 12, 31)))
+    assert not year_end.where("actual_revenue > 0 AND forecast_revenue IS NOT NULL").isEmpty()
+
+
 def test_the_forecast_beats_the_mean_day(spark, large_export):
     days = forecast.revenue_forecast(spark, large_export).toPandas()
     actual = days.actual_revenue.astype(float)

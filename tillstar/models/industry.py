@@ -1,24 +1,24 @@
-"""A customer's industry from the words of its CRM description, by multinomial naive Bayes."""
+"""A customer's industry from the words of its CRM description, by multinomial naive Bayes.
+
+The model is a table of word counts per industry, so neither of them is limited in number.
+"""
 
 from datetime import datetime, timezone
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import blank_to_null
+from tillstar.operators.joins import balanced_join
 from tillstar.plans.layers import open_layers
+from tillstar.storage.scratch import materialize
 
 TRAINING_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
-# The model has one weight per industry and hashed word, and is sent to every task. These two
-# limits keep it within 128 MB.
-_HASHED_WORDS = 1 << 15
-_MOST_INDUSTRIES = 500
+_SMOOTHING = 0.5
 
-# Light, because most hashed words never occur and would otherwise outweigh a small industry's own.
-_SMOOTHING = 0.02
+# Logarithms are summed as integers, which gives the same result in any order.
+_FIXED_POINT = 1_000_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -31,30 +31,53 @@ def industry_from_description(
 
 
 def predict_industries(customers: DataFrame, cutoff: datetime) -> DataFrame:
-    """The `predicted_industry` of each described customer that is no training row."""
+    """The `predicted_industry` of each described customer that is no training row.
+
+    It is the likeliest of the industries that share a word with the description, else the most
+    frequent one. Of industries that tie, the first in order wins.
+    """
     # Going through upper case makes forms such as ß and SS alike.
-    words = F.regexp_extract_all(F.lower(F.upper("description")), F.lit(_WORD), 0)
-    described = customers.where(blank_to_null("description").isNotNull()).withColumn("words", words)
+    text = F.lower(F.upper("description"))
+    described = customers.where(blank_to_null("description").isNotNull()).withColumns(
+        {"words": F.regexp_extract_all(text, F.lit(_WORD), 0), "text_id": F.md5(text)}
+    )
     is_training = (F.isnotnull("industry") & (F.col("created_date") < cutoff)).eqNullSafe(True)
-    predicted = _with_prediction(described.where(is_training), described.where(~is_training))
-    return predicted.select("customer_id", "industry", "predicted_industry")
-
-
-def _with_prediction(training: DataFrame, others: DataFrame) -> DataFrame:
-    industries = _industries(training)
-    if len(industries) < 2:
-        only = industries[0] if industries else None
-        return others.withColumn("predicted_industry", F.lit(only).cast("string"))
-
-    counter = HashingTF(numFeatures=_HASHED_WORDS, inputCol="words", outputCol="features")
-    numbered = StringIndexerModel.from_labels(industries, "industry", "label").transform(training)
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(counter.transform(numbered))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_industry", labels=industries)
-    return namer.transform(model.transform(counter.transform(others)))
-
-
-def _industries(training: DataFrame) -> list[str]:
-    found = training.select("industry").distinct().limit(_MOST_INDUSTRIES + 1).collect()
-    if len(found) > _MOST_INDUSTRIES:
-        raise ValueError(f"Industry has over {_MOST_INDUSTRIES} values, so it is no list of classes")
-    return sorted(row["industry"] for row in found)
+    training, others = described.where(is_training), described.where(~is_training)
+
+    sizes = training.groupBy("industry").agg(F.count("*").alias("rows"), F.sum(F.size("words")).alias("length"))
+    industries = materialize(sizes, "industries")
+    counts = training.select("industry", F.explode("words").alias("word")).groupBy("industry", "word").count()
+    likeliest = _likeliest(others.select("text_id", "words").distinct(), materialize(counts, "words"), industries)
+    most_frequent = industries.agg(_best(F.col("rows"))).scalar()
+    predicted = balanced_join(others.drop("words"), likeliest, "text_id", "left", ["customer_id"], unique="right")
+    return predicted.select("customer_id", "industry", F.coalesce("best", most_frequent).alias("predicted_industry"))
+
+
+def _likeliest(texts: DataFrame, counts: DataFrame, industries: DataFrame) -> DataFrame:
+    """The `best` industry per `text_id`.
+
+    Each known word is first charged as if an industry had never had it, and a join gives back the
+    difference where it has. A row without an industry counts the known words.
+    """
+    vocabulary = counts.select("word").distinct()
+    credits = counts.select("word", "industry", _log(1 + F.col("count") / _SMOOTHING).alias("credit"))
+    weights = credits.union(vocabulary.select("word", F.lit(None), F.lit(1)))
+    uses = texts.select("text_id", F.explode("words").alias("word")).groupBy("text_id", "word").count()
+    credited = (
+        balanced_join(uses, weights, "word", "inner", ["text_id"], unique="right")
+        .groupBy("text_id", "industry")
+        .agg(F.sum(F.col("count") * F.col("credit")).alias("credit"))
+        .withColumn("known", F.max(F.when(F.isnull("industry"), F.col("credit"))).over(Window.partitionBy("text_id")))
+    )
+    unseen = _SMOOTHING / (F.col("length") + _SMOOTHING * vocabulary.count())
+    score = _log(F.col("rows")) + F.col("known") * _log(unseen) + F.col("credit")
+    candidates = balanced_join(credited, industries, "industry", "inner", ["text_id"], unique="right")
+    return candidates.groupBy("text_id").agg(_best(score))
+
+
+def _best(score: Column) -> Column:
+    return F.min_by("industry", F.struct(-score, "industry")).alias("best")
+
+
+def _log(value: Column) -> Column:
+    return F.round(F.log(value) * _FIXED_POINT).cast("bigint")

@@ -19,7 +19,8 @@ class UnknownTermError(LookupError):
 class Join:
     """A table that is left-joined to the fact on a column that both call `key`.
 
-    A `fixed_size` table has one row per key and does not grow with the data, so it is broadcast.
+    A `fixed_size` table has one row per key and does not grow with the data. It is broadcast
+    unless it proves large.
     """
 
     name: str
@@ -66,16 +67,20 @@ class Dimension(Field):
 
 @dataclass(frozen=True, kw_only=True)
 class Measure(Field):
-    """An `aggregate` over a `column` of the fact.
+    """An `aggregate` over a `column` of the fact, or else any aggregate `expression` in SQL.
 
     AVERAGE_PER_ROW divides a sum of money by all rows, also those in which the amount is null.
+    The named aggregates can be answered from summaries; an expression always sees the fact's rows.
     """
 
-    aggregate: str
+    aggregate: str | None = None
     column: str | None = None
+    expression: str | None = None
 
     def __post_init__(self):
-        if self.aggregate not in (COUNT, SUM, AVERAGE_PER_ROW, COUNT_DISTINCT):
+        if bool(self.aggregate) == bool(self.expression):
+            raise ValueError(f"{self.name} needs either an aggregate or an expression")
+        if self.aggregate not in (None, COUNT, SUM, AVERAGE_PER_ROW, COUNT_DISTINCT):
             raise ValueError(f"{self.name} has the unknown aggregate {self.aggregate!r}")
 
 

@@ -107,8 +107,8 @@ def revenue_trend(spark: SparkSession, folder: str, period: Period = REPORTING_Y
 
 def daily_category_revenue(view: MetricView, period: Period) -> DataFrame:
     """`revenue` and `sales` per `category` and `full_date`, with zeros on days without sales."""
-    sold = view.during(period).query(["revenue", "transactions"], ["category", "date"])
-    series = sold.toDF("category", "full_date", "revenue", "sales").where("full_date IS NOT NULL")
+    sold = view.during(period).query(["revenue", "transactions"], ["category", "sale day"])
+    series = sold.toDF("category", "full_date", "revenue", "sales")
     return fill_days(series, ["category"], "full_date", ["revenue", "sales"], period)
 
 

@@ -110,6 +110,9 @@ SALES_MODEL = MetricModel(
         _dimension("Product Name", "product.product_name"),
         _dimension("Customer Id", "customer_id"),
         _dimension("Store Id", "store_id", "store"),
+        _dimension("Sale Day", "transaction_date", format="year_month_day"),
+        _dimension("Sale Quantity", "quantity", format="whole_number"),
+        _dimension("Selling Price", "selling_price", "price", format="rupees"),
     ),
 )
 
@@ -129,6 +132,17 @@ RETURNS_MODEL = replace(
     ),
 )
 
+# The sales model, extended by measures that do not add up.
+PRICING_MODEL = replace(
+    SALES_MODEL,
+    measures=(
+        *SALES_MODEL.measures,
+        Measure(name="Discount Rate", expression="try_divide(double(sum(discount_amount)), double(sum(gross_amount)))"),
+        Measure(name="Smallest Sale", expression="min(net_sales_amount)", format="rupees"),
+        Measure(name="Largest Sale", expression="max(net_sales_amount)", format="rupees"),
+    ),
+)
+
 ALL_MEASURES = tuple(measure.name for measure in SALES_MODEL.measures)
 REVENUE_AND_COUNT = ("Total Revenue", "Transaction Count")
 

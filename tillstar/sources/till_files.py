@@ -2,9 +2,6 @@
 
 Fields bind by position, after a header line. A line with too many or too few fields, or with an
 unreadable number, keeps the fields that can be read and has its raw text in `_rescued_data`.
-
-Spark parses only the columns that a query uses and so notices misfits only in those. Store the
-rows before looking into them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +16,12 @@ _COLUMNS = f"{TILL_FILE}, _rescued_data string"
 
 # Within a quoted field a quote is written twice, and a backslash means nothing special.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
-_OPTIONS = {**_DIALECT, "header": True, "columnNameOfCorruptRecord": "_rescued_data"}
+
+# Spark's parser fails on a line of very many fields. So the reader, given a separator that no text
+# has, only drops headers and blank lines, and the parser sees no more than the declared fields
+# and the comma after them.
+_WHOLE_LINES = {"header": True, "sep": "\x1f\x00\x1e\x00", "quote": ""}
+_DECLARED_FIELDS = f'^(?:(?:"[^"]*+")*+[^,]*+,?+){{{len(FIELDS)}}}'
 
 # The CSV reader skips the lines that have nothing but spaces and control characters.
 _NOT_BLANK = r"[^\x00-\x20]"
@@ -27,16 +29,16 @@ _NOT_BLANK = r"[^\x00-\x20]"
 
 def read_till_files(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze rows of all files that are in `folder` now."""
-    return _with_lineage(spark.read.schema(_COLUMNS).options(**_OPTIONS).csv(folder))
+    return _parsed(spark.read.schema("line string").options(**_WHOLE_LINES).csv(folder))
 
 
 def stream_till_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The bronze rows of each file once, as files land in `folder`."""
-    reader = spark.readStream.schema(_COLUMNS).options(**_OPTIONS)
+    reader = spark.readStream.schema("line string").options(**_WHOLE_LINES)
     reader = reader.options(**file_stream_options(files_per_batch))
-    return _with_lineage(reader.csv(folder))
+    return _parsed(reader.csv(folder))
 
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +54,7 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def fields_as_text(line: Column) -> Column:
     """A struct of the declared fields of `line`, each as it was written."""
-    return F.from_csv(line, ", ".join(f"{name} string" for name in FIELDS), _DIALECT)
+    return F.from_csv(_declared_part(line), ", ".join(f"{name} string" for name in FIELDS), _DIALECT)
 
 
 def field_count(line: Column) -> Column:
@@ -60,10 +62,15 @@ def field_count(line: Column) -> Column:
     return F.regexp_count(F.regexp_replace(line, '"[^"]*"', ""), F.lit(",")) + 1
 
 
-def _with_lineage(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {
-            "_ingestion_timestamp": F.current_timestamp(),
-            "_source_file": F.col("_metadata.file_path"),
-        }
+def _declared_part(line: Column) -> Column:
+    return F.regexp_extract(line, _DECLARED_FIELDS, 0)
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    line, options = F.col("line"), {**_DIALECT, "columnNameOfCorruptRecord": "_rescued_data"}
+    return lines.withColumn("sale", F.from_csv(_declared_part(line), _COLUMNS, options)).select(
+        *(f"sale.{name}" for name in FIELDS),
+        F.when(F.isnotnull("sale._rescued_data"), line).alias("_rescued_data"),
+        F.current_timestamp().alias("_ingestion_timestamp"),
+        F.col("_metadata.file_path").alias("_source_file"),
     )
