@@ -11,17 +11,18 @@ from tests.support.exports import deliver, exported_rows, moment, write_export
 from tests.support.failures import failing_write
 from tests.support.tills import land, sale_line
 from tillstar.jobs import ingest_sql
-from tillstar.jobs.daily import Sources, run_daily
-from tillstar.jobs.dashboard import stored_tiles
+from tillstar.jobs.daily import Sources, run_daily, update_fact_sales
+from tillstar.jobs.dashboard import refresh_dashboard, stored_tiles
 from tillstar.jobs.dashboard_sql import DASHBOARD_REFRESH_SQL
-from tillstar.jobs.gold import refresh_gold
-from tillstar.jobs.incremental import append_silver_sales, update_fact_sales
-from tillstar.jobs.ingest import DEALS, load_changes, load_till_files
-from tillstar.jobs.silver import UnfinishedRefreshError, refresh_silver
+from tillstar.jobs.gold import refresh_gold, with_gold
+from tillstar.jobs.ingest import DEALS, import_bronze, load_changes, load_till_files
+from tillstar.jobs.silver import RULE_COUNTS, UnfinishedRefreshError, refresh_silver
 from tillstar.jobs.trial import trial_lakehouse
 from tillstar.operators.calendar import MONTH_KEY
 from tillstar.plans import audits, products, requests, sales
 from tillstar.plans.gold_sql import FACT_SALES_SQL
+from tillstar.plans.quality_sql import ALL_RULE_COUNTS_SQL
+from tillstar.plans.sales_model import SALES_MODEL
 from tillstar.sources.extracts import Extract, exported
 from tillstar.sources.schemas import BRONZE_TABLES, CHANGE_FEEDS, LOOKUP_TABLES
 from tillstar.storage.lakehouse import DASHBOARD, GOLD, SILVER, Lakehouse
@@ -31,7 +32,7 @@ from tillstar.storage.lakehouse import DASHBOARD, GOLD, SILVER, Lakehouse
 def retailer(spark, awkward_export, tmp_path_factory):
     """A lakehouse after three days, with half of each feed delivered on the first and the second.
 
-    The second day's run fails in silver and is started again incrementally. The third has no input.
+    The second day's run is incremental, and fails in silver and then in gold. The third has no input.
     """
     inbox = tmp_path_factory.mktemp("inbox")
     sources = Sources(
@@ -58,7 +59,10 @@ def retailer(spark, awkward_export, tmp_path_factory):
     with failing_write("silver/account"):
         run_daily(Lakehouse(spark, root), sources, incremental=True)
     after_failure = loads()
+    with failing_write("gold/fact_sales_ledger"):
+        run_daily(Lakehouse(spark, root), sources, incremental=True)
     run_daily(Lakehouse(spark, root), sources, incremental=True)
+    counts_of_second_day = Lakehouse(spark, root).snapshot(SILVER, RULE_COUNTS)
     tiles_of_second_day = tuples(stored_tiles(Lakehouse(spark, root)))
     fact_of_second_day = tuples(Lakehouse(spark, root).gold("fact_sales"))
     run_daily(Lakehouse(spark, root), sources)
@@ -71,6 +75,7 @@ def retailer(spark, awkward_export, tmp_path_factory):
         bronze_export=loaded,
         written_despite_failure={n for n in after_failure if after_failure[n] != before_failure[n]},
         tiles_of_second_day=tiles_of_second_day,
+        counts_of_second_day=counts_of_second_day,
         fact_of_second_day=fact_of_second_day,
     )
 
@@ -103,6 +108,7 @@ def test_gold_and_the_dashboard_follow_from_bronze(retailer):
 def test_an_incremental_run_gives_what_a_rebuild_gives(retailer):
     assert_same_rows(retailer.lakehouse.gold("fact_sales"), retailer.fact_of_second_day)
     assert_same_rows(stored_tiles(retailer.lakehouse), retailer.tiles_of_second_day)
+    assert_matches_sql(retailer.counts_of_second_day, retailer.bronze_export, ALL_RULE_COUNTS_SQL)
 
 
 def test_a_failure_in_silver_leaves_the_later_layers_untouched(retailer):
@@ -124,7 +130,23 @@ def test_gold_waits_until_a_broken_off_silver_refresh_is_repeated(spark, awkward
     assert lakehouse.table(GOLD, "fact_inventory").exists()
 
 
+def test_the_dashboard_waits_until_a_broken_off_gold_refresh_is_repeated(spark, awkward_export):
+    lakehouse = with_gold(spark, awkward_export, SALES_MODEL.tables)
+    with failing_write("gold/dim_product"):
+        refresh_gold(lakehouse, SALES_MODEL.tables)
+    with pytest.raises(UnfinishedRefreshError, match="dim_product"):
+        refresh_dashboard(lakehouse)
+    assert not lakehouse.has(DASHBOARD, "kpi_summary")
+
+    refresh_gold(lakehouse, ["dim_product"])
+    refresh_dashboard(lakehouse)
+    assert lakehouse.has(DASHBOARD, "kpi_summary")
+
+
 def test_a_strict_run_stops_at_a_value_that_it_cannot_read(lakehouse, tmp_path):
+    def append_silver_sales(lakehouse, strict=False):
+        refresh_silver(lakehouse, ["transactions"], strict=strict, incremental=True)
+
     land(tmp_path, "1.csv", sale_line("1"), "2,Deal A,P2,S1,,,,,,")
     load_till_files(lakehouse, str(tmp_path))
     append_silver_sales(lakehouse, strict=True)
@@ -139,7 +161,7 @@ def test_a_strict_run_stops_at_a_value_that_it_cannot_read(lakehouse, tmp_path):
 
 
 def test_every_table_is_named_and_commented(spark, retailer):
-    for layer, count in ((SILVER, 6), (GOLD, 5), (DASHBOARD, 14)):
+    for layer, count in ((SILVER, 6), (GOLD, 6), (DASHBOARD, 14)):
         tables = spark.catalog.listTables(f"{retailer.lakehouse.name}_{layer}")
         assert len([table for table in tables if table.description and not table.isTemporary]) == count
 
@@ -167,8 +189,8 @@ def test_reports_agree_between_stored_and_computed_tables(spark, retailer, repor
     assert_same_rows(stored, report(spark, retailer.bronze_export))
 
 
-def test_a_merge_corrects_sales_whose_deals_change_and_leaves_other_months(lakehouse, tmp_path):
-    tills, fact = tmp_path / "tills", lakehouse.table(GOLD, "fact_sales")
+def test_a_merge_corrects_sales_whose_deals_change_and_writes_no_other(lakehouse, tmp_path):
+    tills, fact = tmp_path / "tills", lakehouse.ledger_table(GOLD, "fact_sales")
     feed = Extract(str(tmp_path / "deals"), CHANGE_FEEDS[DEALS.feed_name])
 
     def update(day, *deals):
@@ -183,17 +205,37 @@ def test_a_merge_corrects_sales_whose_deals_change_and_leaves_other_months(lakeh
     december = (sale_line(name, name) for name in ("moved", "renamed", "shared"))
     land(tills, "1.csv", sale_line("steady", "steady", "01-Jan-2026"), *december)
     update(1, *((name, name, "A") for name in ("steady", "moved", "renamed", "shared")))
-    (january,) = (p for p in fact.state().partitions if p[MONTH_KEY] == 202601)
 
     land(tills, "2.csv", sale_line("new", "other"))
     found = update(2, ("moved", "moved", "B"), ("renamed", "other", "A"), ("second", " SHARED", "A"))
     expected = [("steady", "A"), ("moved", "B"), ("renamed", None), ("new", "A"), *[("shared", "A")] * 2]
     assert_same_rows(found, expected)
-    assert january in fact.state().partitions
+    assert last_written(fact).where("transaction_id = 'steady'").isEmpty()
 
     update_fact_sales(lakehouse)
     assert len(records(fact.read())) == len(expected)
 
+    land(tills, "3.csv", sale_line("late", "moved"))
+    found = update(3, ("renamed", "renamed", "C"), ("second", None, "A"))
+    expected = [("steady", "A"), ("moved", "B"), ("late", "B"), ("renamed", "C"), ("new", None), ("shared", "A")]
+    assert_same_rows(found, expected)
+    fact.compact()
+    assert_same_rows(fact.read().select("transaction_id", "customer_id"), expected)
+
+
+def test_a_month_of_deal_changes_rewrites_little_of_the_fact(lakehouse, sample_export):
+    fact = lakehouse.ledger_table(GOLD, "fact_sales")
+    import_bronze(lakehouse, sample_export, ["transactions", DEALS.name])
+    update_fact_sales(lakehouse)
+    before = fact.snapshot()
+    load_changes(lakehouse, DEALS, exported(sample_export, DEALS.feed_name))
+    update_fact_sales(lakehouse)
+    assert 0 < last_written(fact).count() <= 2 * fact.snapshot().exceptAll(before).count() < before.count() / 4
+
+
+def last_written(table):
+    return table.ledger.scan(loads=[table.ledger.state().load])
+
 
 def test_sources_must_name_every_feed():
     with pytest.raises(ValueError, match="account_changes"):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from tillstar.operators.joins import balanced_join, narrowed
 from tillstar.operators.sizes import fits_broadcast, input_bytes, is_small
-from tillstar.operators.skew import HotKeys, gathered, planning_sample
+from tillstar.operators.skew import HotKeys, count_distinct_in_groups, planning_sample
 
 
 def keyed(spark, name, count, key):
@@ -70,12 +70,16 @@ def test_a_side_is_hashed_only_if_it_is_known_to_fit(spark, capsys, threshold, t
     assert_same_rows(joined, left.join(right, "key", "left"))
 
 
-def test_gathering_by_key_leaves_hot_keys_spread_out(unmerged):
-    rows = keyed(unmerged, "a", 900, "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 100 END")
-    ordinary, hot = gathered(rows, "key")
-    assert_same_rows(ordinary, rows.where("key >= 0"))
-    assert_same_rows(hot, rows.where("key = -1 OR key IS NULL"))
-    assert largest_share(hot) < 0.3
+def test_counting_distinct_keys_leaves_hot_keys_spread_out(unmerged):
+    rows, shares = keyed(unmerged, "a", 900, "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 100 END"), []
+
+    def grouped(gathered):
+        shares.append(largest_share(gathered))
+        return gathered.selectExpr("*", "explode(array(a % 3, 10 + a % 7)) AS group")
+
+    found = count_distinct_in_groups(rows, "key", grouped, ["group"])
+    assert shares[0] < 0.3
+    assert_same_rows(found, grouped(rows).groupBy("group").agg(F.count_distinct("key").alias("count")))
 
 
 def test_an_outer_join_is_refused(spark):

@@ -7,11 +7,13 @@ import pytest
 
 from tests.support.compare import assert_same_rows, records, tuples
 from tests.support.exports import write_export
-from tillstar.jobs.gold import with_gold, with_star
+from tillstar.jobs.gold import refresh_gold, with_gold, with_star
 from tillstar.jobs.semantic import open_model, publish_model
+from tillstar.operators.conditions import Above, Below, Between, Not
 from tillstar.operators.metric_model import Derived, Dimension, Measure, MetricModel, UnknownTermError
+from tillstar.plans.layers import open_layers
 from tillstar.plans.sales import sales_detail, sales_detail_preview
-from tillstar.plans.sales_model import ALL_MEASURES, RETURNS_MODEL, SALES_MODEL, sales_view
+from tillstar.plans.sales_model import ALL_MEASURES, PRICING_MODEL, RETURNS_MODEL, SALES_MODEL, sales_view
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +24,7 @@ def three_sales(spark, tmp_path_factory):
         {**sale, "quantity": 2, "selling_price": 10.0, "sales_channel": None},
         {**sale, "quantity": -1, "selling_price": 10.0, "discount_amount": 1.0, "product_id": "p"},
     ]
-    return sales_view(spark, write_export(tmp_path_factory.mktemp("three"), transactions=sales))
+    return sales_view(spark, write_export(tmp_path_factory.mktemp("three"), transactions=sales), PRICING_MODEL)
 
 
 def test_the_model_has_its_joins_dimensions_and_measures():
@@ -77,6 +79,57 @@ def test_filters_on_dimensions(three_sales, values, count):
     assert tuples(three_sales.query(["count"], where={"channel": values})) == [(count,)]
 
 
+@pytest.mark.parametrize(
+    "where, count",
+    [
+        ({"price": Between(10, "19.99")}, 2),
+        ({"price": Between(10, 20), "sale quantity": Above(2)}, 1),
+        ({"sale quantity": Below(2.5)}, 2),
+        ({"channel": Not(["Online"])}, 2),
+        ({"channel": Not([None])}, 2),
+        ({"customer type": Not(["Prospect"])}, 0),
+        ({"customer type": [None], "year": [None]}, 3),
+        ({"customer id": Not(Above("A"))}, 0),
+    ],
+)
+def test_range_and_negated_filters_fail_on_null(three_sales, where, count):
+    assert tuples(three_sales.query(["count"], where=where)) == [(count,)]
+
+
+def test_a_filter_that_allows_null_does_not_take_a_failing_match_for_none(spark, awkward_export):
+    view = sales_view(spark, awkward_export)
+    expected = view.query(["count"], ["segment"]).where("product_segment IS NULL OR product_segment = 'BUDGET'")
+    assert_same_rows(view.query(["count"], ["segment"], {"segment": ["BUDGET", None]}), expected)
+
+
+def test_subtotals_of_expressions_come_from_the_rows(three_sales):
+    found = three_sales.rollup(["discount rate", "smallest sale", "largest sale", "product count"], ["channel"])
+    extremes = Decimal("-11.00"), Decimal("55.00")
+    assert_same_rows(
+        found, [(0, None, 6 / 70, *extremes, 2), (1, "Store", 6 / 50, *extremes, 2), (1, None, None, None, None, 1)]
+    )
+    with pytest.raises(ValueError, match="own rows"):
+        three_sales.summarised(["discount rate"], [])
+
+
+def test_a_summed_column_can_also_be_grouped_by(shuffling, awkward_export):
+    view = sales_view(shuffling, awkward_export)
+    expected = view.fact.table().groupBy("quantity").sum("quantity")
+    assert_same_rows(view.query(["units sold"], ["sale quantity"]), tuples(expected))
+
+
+def test_plain_sql_gets_the_model_s_revenue_also_after_a_refresh(spark, awkward_export, empty_export):
+    lakehouse = with_star(spark, empty_export)
+    view = publish_model(lakehouse)
+    refresh_gold(lakehouse, SALES_MODEL.tables, source=open_layers(spark, awkward_export))
+    expected = tuples(sales_view(spark, awkward_export).query(["revenue", "count"]))
+    assert tuples(spark.sql(f"SELECT sum(net_sales_amount), count(*) FROM {view}")) == expected
+
+    schema = view.rpartition(".")[0]
+    offered = {*spark.table(f"{schema}.product_sales").columns, *spark.table(f"{schema}.customer_sales").columns}
+    assert {"full_date", *(dimension.output for dimension in SALES_MODEL.dimensions)} <= offered
+
+
 def test_a_field_asked_for_twice_comes_once(three_sales):
     answer = three_sales.query(["revenue", "sales"], ["channel", "Sales Channel"])
     assert answer.columns == ["sales_channel", "total_revenue"]
@@ -91,9 +144,7 @@ def test_a_summary_answers_like_the_fact(spark, awkward_export):
 def test_publishing_again_replaces_the_model(spark, awkward_export):
     lakehouse = with_gold(spark, awkward_export, SALES_MODEL.tables)
     view = publish_model(lakehouse)
-    assert spark.table(view).count() == sales_detail(spark, awkward_export).count()
-
-    takings = Measure(name="Takings", aggregate="sum", column="gross_amount")
+    takings = Measure(name="Hourly Takings", synonyms=("takings", "it's ${x}"), aggregate="sum", column="gross_amount")
     assert publish_model(lakehouse, replace(SALES_MODEL, measures=(takings,))) == view
     published = open_model(spark.newSession(), view)
     expected = tuples(sales_view(spark, awkward_export).query(["gross sales"], ["brand"]))

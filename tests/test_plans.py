@@ -1,12 +1,15 @@
 """The physical plans have the shapes that let them scale."""
 
 import re
+from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tillstar.jobs.gold import with_gold, with_star
 from tillstar.plans import products, requests, sales, tiles
-from tillstar.plans.sales_model import SALES_MODEL
+from tillstar.plans.sales_model import SALES_MODEL, sales_view
 from tillstar.queries import REPORTS
 
 # These do their work in jobs of their own, and return little more than a scan of the outcome.
@@ -84,15 +87,54 @@ def test_the_preview_reads_the_whole_fact_only_to_count_it(spark, stored, plan_o
 
 
 @pytest.mark.parametrize("report", [requests.metric_rollup, requests.metrics_by_dimension])
-def test_distinct_counts_shuffle_each_sale_once_for_all_groupings(spark, stored, plan_of, report):
-    plan = plan_of(report(spark, stored))
-    branch = plan[: plan.index("REPARTITION_BY_COL")].rpartition("partial_count(distinct")[2]
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", branch) == ["customer_id"]
+@pytest.mark.parametrize("session", ["spark", "shuffling"])
+def test_distinct_counts_shuffle_each_sale_once_for_all_groupings(request, session, stored, plan_of, report):
+    plan = plan_of(report(request.getfixturevalue(session), stored))
+    assert "Expand" not in plan
+    assert re.search(r"Generate stack(.*\n){1,4}.*Exchange hashpartitioning\(customer_id.*REPARTITION_BY_COL", plan)
+    assert not re.search(r"Exchange hashpartitioning\((customer|product)_id#\d+, .*_in_", plan)
 
 
-def test_with_many_tasks_a_day_is_still_stored_in_one_file(spark, awkward_export):
+@pytest.mark.parametrize(
+    "report", [sales.sales_detail, sales.sales_as_of_history, requests.metric_rollup, requests.metrics_by_dimension]
+)
+def test_the_sales_are_scanned_once_for_a_sample_and_once_for_the_result(shuffling, sample_export, plan_of, report):
+    plans = []
+
+    def recording(action, rows_of):
+        def run(self, *arguments, **options):
+            plans.append(plan_of(rows_of(self), "formatted"))
+            return action(self, *arguments, **options)
+
+        return run
+
+    frames = type(shuffling.range(0))
+    with (
+        patch.object(frames, "collect", recording(frames.collect, lambda rows: rows)),
+        patch.object(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df)),
+    ):
+        report(shuffling, sample_export).collect()
+    assert "".join(plans).count("bronze_transactions.parquet") == 2
+
+
+def test_filters_are_applied_before_the_shuffles_of_their_joins(shuffling, stored, plan_of):
+    request = requests.metric_query_filtered(shuffling, stored)
+    assert re.search(r"PushedFilters: .*EqualTo\(product_segment,PREMIUM\)", plan_of(request, "formatted"))
+    plan = plan_of(request)
+    assert re.search(r"Join \[product_id.*Inner", plan)
+    assert "Exchange" not in plan[plan.index("LeftSemi") :].partition("FileScan")[0]
+
+
+def test_a_table_of_fixed_size_is_not_broadcast_if_it_proves_large(spark, stored, plan_of):
+    view = sales_view(spark, stored)
+    days = spark.range(10_000_000).selectExpr("int(id) AS date_key", "id AS year")
+    assert "BroadcastExchange" not in plan_of(replace(view, read_table=lambda name: days).query(["count"], ["year"]))
+
+
+@pytest.mark.parametrize("tasks", ["8", "300"])
+def test_a_day_is_stored_in_one_file(spark, awkward_export, tasks):
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "300")
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     fact = with_star(session, awkward_export).gold("fact_sales")

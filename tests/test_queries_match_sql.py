@@ -16,6 +16,8 @@ from tillstar.jobs import (
     semantic_sql,
     silver,
     silver_sql,
+    snapshots,
+    snapshots_sql,
 )
 from tillstar.plans import (
     audits,
@@ -66,6 +68,8 @@ SQL = {
     gold.fact_inventory: star_sql.FACT_INVENTORY_SQL,
     gold.fact_sales_one_per_transaction: star_sql.FACT_SALES_ONE_PER_TRANSACTION_SQL,
     semantic.publish_metric_view: semantic_sql.PUBLISH_METRIC_VIEW_SQL,
+    semantic.publish_sql_views: semantic_sql.PUBLISH_SQL_VIEWS_SQL,
+    snapshots.inventory_daily_snapshot: snapshots_sql.INVENTORY_DAILY_SNAPSHOT_SQL,
     dashboard.dashboard_refresh: dashboard_sql.DASHBOARD_REFRESH_SQL,
     tiles.kpi_summary: tiles_sql.KPI_SUMMARY_SQL,
     tiles.revenue_by_month: tiles_sql.REVENUE_BY_MONTH_SQL,
@@ -89,6 +93,7 @@ SQL = {
     requests.metric_query_filtered: requests_sql.METRIC_QUERY_FILTERED_SQL,
     requests.metric_returns: requests_sql.METRIC_RETURNS_SQL,
     requests.metric_rollup: requests_sql.METRIC_ROLLUP_SQL,
+    requests.metric_custom_measures: requests_sql.METRIC_CUSTOM_MEASURES_SQL,
     requests.format_metrics: requests_sql.FORMAT_METRICS_SQL,
     sales.sales_detail: sales_sql.SALES_DETAIL_SQL,
     sales.sales_as_of_history: sales_sql.SALES_AS_OF_HISTORY_SQL,
@@ -130,6 +135,7 @@ SQL = {
 DATED = [
     ingest.ingest_product_history,
     gold.fact_sales,
+    snapshots.inventory_daily_snapshot,
     requests.format_metrics,
     requests.metric_query_last_month,
     sales.sales_calendar,

@@ -1,21 +1,21 @@
 """Stored tables: a write happens in full or not at all, and other sessions can read it."""
 
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.exports import frame, moment
 from tests.support.failures import failing_write
 from tillstar.concurrency import run_together
-from tillstar.operators.changes import ChangeFeed, upsert
+from tillstar.operators.changes import ChangeFeed, merge_history, open_ledger, upsert, visible_rows
+from tillstar.storage import ledgers
+from tillstar.storage.filesystem import Location
 from tillstar.storage.lakehouse import BRONZE, GOLD, Lakehouse
-from tillstar.storage.ledgers import BUCKET
-from tillstar.storage.scratch import scratch_folder
-from tillstar.storage.tables import ConcurrentWriteError
+from tillstar.storage.scratch import Workspace, scratch_folder
 
 STATE = "key int, changed_at timestamp"
 FEED = ChangeFeed(("key",), "changed_at")
@@ -62,19 +62,23 @@ def test_a_failed_write_changes_neither_rows_nor_position(spark, table):
     assert superseded(table)[-1] == f"load_number={table.state().load - 1}"
 
 
-def test_a_write_that_another_overtakes_is_refused(spark, lakehouse, table):
-    rival = Lakehouse(spark, str(lakehouse.root)).table(GOLD, "numbers")
-    write = DataFrameWriter.parquet
+def test_a_table_sees_what_a_later_job_has_written(spark, lakehouse, table):
+    table.append(numbers(spark, 1), "Numbers")
+    Lakehouse(spark, str(lakehouse.root)).table(GOLD, "numbers").append(numbers(spark, 2), "Numbers")
+    table.append(numbers(spark, 3), "Numbers")
+    assert values_of(table.read()) == values_of(table.snapshot()) == [1, 2, 3]
+
 
-    def write_and_be_overtaken(writer, path):
-        write(writer, path)
-        with patch.object(DataFrameWriter, "parquet", write):
-            rival.append(numbers(spark, 2), "Numbers")
+def test_the_work_of_a_write_does_not_grow_with_earlier_loads(spark, table):
+    def paths_visited_by_an_append():
+        with patch.object(Location, "__truediv__", autospec=True, side_effect=Location.__truediv__) as visits:
+            table.append(numbers(spark, 1), "Numbers", ["part"])
+        return visits.call_count
 
-    with patch.object(DataFrameWriter, "parquet", write_and_be_overtaken):
-        with pytest.raises(ConcurrentWriteError):
-            table.append(numbers(spark, 1), "Numbers")
-    assert values_of(table.read()) == [2]
+    visited = [paths_visited_by_an_append() for _ in range(9)]
+    assert len(set(visited[2:])) == 1
+    markers = Path(str(table.location).removeprefix("file:")).glob("*/_state.json")
+    assert len({marker.stat().st_size for marker in markers}) == 1
 
 
 @pytest.mark.parametrize("partition_by", [[], ["part"]])
@@ -88,16 +92,14 @@ def test_a_later_job_keeps_the_catalog_entry(spark, lakehouse, table, partition_
     assert ("steward", "sales") in tuples(spark.sql(f"SHOW TBLPROPERTIES {table.name}"))
 
 
-def test_an_append_can_take_the_place_of_partitions(spark, table):
+def test_appended_loads_can_be_told_until_the_table_is_replaced(spark, table):
     table.replace(numbers(spark, 1, 2, 3), "Numbers", ["part"])
     table.append(numbers(spark, 4), "Numbers", ["part"])
-    assert values_of(table.scan(partitions=table.state().added_after(1))) == [4]
+    assert values_of(table.scan(loads=table.state().added_after(1))) == [4]
 
-    odd = [partition for partition in table.state().partitions if partition["part"] == 1]
-    table.append(numbers(spark, 5), "Numbers", ["part"], instead_of=odd)
-    assert values_of(table.read()) == values_of(table.snapshot()) == [2, 4, 5]
+    table.replace(numbers(spark, 5), "Numbers", ["part"])
+    assert values_of(table.read()) == values_of(table.snapshot()) == [5]
     assert table.state().added_after(2) is None
-    assert superseded(table) == ["load_number=1/part=1"]
 
 
 def test_compacting_keeps_rows_and_position(spark, table):
@@ -132,28 +134,46 @@ def test_a_session_without_the_catalog_entries_can_restore_them(spark, lakehouse
     assert values_of(spark.table(table.name)) == [1, 2]
 
 
-def test_a_merge_rewrites_only_the_buckets_that_change(spark):
-    lakehouse = Lakehouse.create(spark, scratch_folder(spark, "lakehouse"), "bucketed", 4096)
-    table = lakehouse.ledger_table(BRONZE, "states")
-    table.create(frame(spark, STATE, []), FEED.keys, "States")
-
-    def merge(keys, day):
-        changes = [(key, key, moment(day + key / 1000)) for key in keys]
-        table.merge(frame(spark, f"change_id bigint, {STATE}", changes), FEED, upsert)
-
-    # The first merge fills the table, and the second finds it grown and divides it.
-    merge(range(600), 1)
-    merge([0], 1)
-    before = table.ledger.state().partitions
-    merge([7], 2)
-    after = table.ledger.state().partitions
-    assert len({partition[BUCKET] for partition in after}) == len(after) > 2
-    assert sum(partition not in before for partition in after) == 1
-    expected = [(key, moment((2 if key == 7 else 1) + key / 1000)) for key in range(600)]
+@pytest.mark.parametrize("how", [upsert, merge_history])
+def test_a_merge_writes_in_proportion_to_its_batch(shuffling, how):
+    def states(step, days):
+        time = f"timestamp_seconds({days} * 86400)"
+        return shuffling.range(0, 10_000, step).selectExpr("int(id) AS key", f"{time} AS changed_at", f"{days} AS value")
+
+    opening = states(1, 0)
+    if how is merge_history:
+        opening = opening.selectExpr("*", "changed_at AS __START_AT", "timestamp(NULL) AS __END_AT")
+    table = Lakehouse.scratch(shuffling).ledger_table(BRONZE, "states")
+    table.create(opening, FEED.keys, "States")
+    batches = [states(100, day).withColumn("change_id", F.lit(day)) for day in (2, 1)]
+    for batch in batches:
+        table.merge(batch, FEED, how)
+        assert table.ledger.scan(loads=[table.ledger.state().load]).count() <= 300
+    expected = visible_rows(how(open_ledger(opening), batches[0].union(batches[1]), FEED).ledger)
     assert_same_rows(table.read(), expected)
     assert_same_rows(table.snapshot(), expected)
 
 
+def test_corrections_are_folded_in_once_there_are_many(spark, lakehouse):
+    table = lakehouse.ledger_table(BRONZE, "states")
+    table.create(frame(spark, STATE, [(None, moment(0)), (9, moment(0))]), FEED.keys, "States")
+    with patch.object(ledgers, "_MOST_LOADS", 3):
+        for day in (1, 2, 5, 3):
+            table.merge(frame(spark, f"change_id bigint, {STATE}", [(day, 7, moment(day))]), FEED, upsert, {"day": day})
+    assert_same_rows(spark.table(table.name), [(None, moment(0)), (9, moment(0)), (7, moment(5))])
+    assert (table.ledger.snapshot().count(), table.ledger.position("day")) == (3, 3)
+
+
+def test_a_workspace_removes_its_own_tables_and_restores_the_session(spark):
+    settings = dict(spark.conf.getAll)
+    with Workspace(spark, "any", release_shuffles=True) as work:
+        stored, count = work.store_counted(spark.range(9).repartition(2))
+        files = [Path(file.removeprefix("file:")) for file in stored.inputFiles()]
+        assert count == stored.count() == 9
+    assert files and not any(file.exists() for file in files)
+    assert spark.conf.getAll == settings
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
 

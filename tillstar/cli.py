@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
@@ -15,10 +16,11 @@ from tillstar.jobs.dashboard import refresh_dashboard
 from tillstar.jobs.gold import refresh_daily_sketches, refresh_gold, refresh_latest_sales
 from tillstar.jobs.semantic import publish_model
 from tillstar.jobs.silver import refresh_quarantine, refresh_silver
+from tillstar.operators.conditions import Above, Below, Not
 from tillstar.operators.metric_model import UnknownTermError
 from tillstar.periods import RUN_DATE, Period
 from tillstar.plans.deliveries import header_audit
-from tillstar.plans.sales_model import SALES_MODEL, sales_view
+from tillstar.plans.sales_model import PRICING_MODEL, SALES_MODEL, sales_view
 from tillstar.queries import QUERIES, REPORTS, TRIALS
 from tillstar.session import build_session
 from tillstar.streaming.live import STREAMS
@@ -35,6 +37,14 @@ STEPS = {
     "sketches": (refresh_daily_sketches, []),
 }
 
+_COMPARISONS = {
+    "!=": lambda value: Not([value]),
+    ">": Above,
+    "<": Below,
+    ">=": lambda value: Not(Below(value)),
+    "<=": lambda value: Not(Above(value)),
+}
+
 
 class UsageError(Exception):
     """The arguments are well-formed, but ask for something that cannot be done."""
@@ -79,7 +89,7 @@ def _check_headers(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    stored = {table.name: table for table in options.settings.lakehouse(spark).stored_tables()}
+    stored = options.settings.lakehouse(spark).named_tables()
     if not set(options.tables) <= set(stored):
         raise UsageError(f"The stored tables are: {', '.join(stored)}")
     for name in options.tables:
@@ -102,13 +112,16 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
-    view, period = sales_view(spark, options.folder), _period(options)
+    view, period = sales_view(spark, options.folder, PRICING_MODEL), _period(options)
     if period:
         view = view.during(period)
-    filters = {}
-    for term, value in options.where:
-        filters.setdefault(SALES_MODEL.dimension(term).name, []).append(value)
-    answer = view.query(options.measures, options.by, filters)
+    allowed = {}
+    for term, operator, value in options.where:
+        if operator == "=":
+            allowed.setdefault(SALES_MODEL.dimension(term).name, []).append(value)
+        else:
+            view = view.where({term: _COMPARISONS[operator](value)})
+    answer = view.query(options.measures, options.by, allowed)
     groups = answer.columns[: len({SALES_MODEL.dimension(term) for term in options.by})]
     answer = answer.orderBy(*groups) if groups else answer
     _deliver(view.formatted(answer) if options.formatted else answer, options)
@@ -119,7 +132,7 @@ def _list() -> None:
     _describe("Streams", STREAMS)
     _describe("Reports", REPORTS)
     _describe("Trial runs of jobs", TRIALS)
-    for title, fields in (("Measures", SALES_MODEL.measures), ("Dimensions", SALES_MODEL.groupable)):
+    for title, fields in (("Measures", PRICING_MODEL.measures), ("Dimensions", SALES_MODEL.groupable)):
         print(f"{title}:")
         for field in fields:
             print(f"  {', '.join((field.name, *field.synonyms))}")
@@ -152,11 +165,11 @@ def _installation(path: str) -> Installation:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def _condition(text: str) -> tuple[str, str]:
-    term, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"{text!r} is not of the form DIMENSION=VALUE")
-    return term, value
+def _condition(text: str) -> tuple[str, str, str]:
+    parts = re.fullmatch("(.+?)(!=|<=|>=|[=<>])(.*)", text)
+    if not parts:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a dimension, one of = != < <= > >= and a value")
+    return parts.groups()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -195,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     ask.add_argument("measures", nargs="+", metavar="measure")
     ask.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
-    ask.add_argument("--where", nargs="+", default=[], type=_condition, metavar="DIMENSION=VALUE")
+    ask.add_argument("--where", nargs="+", default=[], type=_condition, help="such as channel=Online or 'price>100'")
     ask.add_argument("--formatted", action="store_true", help="as text, in the model's formats")
 
     command("list", _list, "describe the steps, streams, reports, measures and dimensions")

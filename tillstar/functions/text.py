@@ -18,7 +18,13 @@ def title_case(text: Column | str) -> Column:
 
 def match_key(text: Column | str) -> Column:
     """The form in which ids and names are compared when case and outer spaces don't matter."""
-    return F.upper(F.trim(text))
+    # Left to `upper`, an i would get a dot in a Turkish locale.
+    return F.upper(F.replace(F.trim(text), F.lit("i"), F.lit("I")))
+
+
+def match_key_sql(column: str) -> str:
+    """`match_key` for the text of a view."""
+    return f"upper(replace(trim({column}), 'i', 'I'))"
 
 
 def digits(text: Column | str) -> Column:

@@ -8,8 +8,7 @@ from functools import partial
 
 from tillstar.concurrency import run_together
 from tillstar.jobs.dashboard import refresh_dashboard
-from tillstar.jobs.gold import GOLD_KEYS, refresh_gold
-from tillstar.jobs.incremental import append_silver_sales, merge_fact_sales
+from tillstar.jobs.gold import refresh_gold
 from tillstar.jobs.ingest import (
     FED_TABLES,
     FedTable,
@@ -22,7 +21,6 @@ from tillstar.jobs.semantic import publish_model
 from tillstar.jobs.silver import refresh_silver
 from tillstar.periods import REPORTING_YEAR, Period
 from tillstar.plans.gold import FACT_SALES
-from tillstar.plans.silver import SILVER_TABLES, TRANSACTIONS
 from tillstar.sources.database import DatabaseTable
 from tillstar.sources.extracts import Extract
 from tillstar.sources.schemas import LOOKUP_TABLES
@@ -73,19 +71,19 @@ def run_daily(
     log.info("Loading bronze into %s", lakehouse.root)
     load_bronze(lakehouse, sources)
     log.info("%s silver and gold", "Updating" if incremental else "Rebuilding")
-    if incremental:
-        refresh_silver(lakehouse, SILVER_TABLES.keys() - {TRANSACTIONS.name}, strict=strict)
-        append_silver_sales(lakehouse, strict)
-        refresh_gold(lakehouse, GOLD_KEYS.keys() - {FACT_SALES.name}, calendar)
-        merge_fact_sales(lakehouse)
-    else:
-        refresh_silver(lakehouse, strict=strict)
-        refresh_gold(lakehouse, calendar=calendar)
+    refresh_silver(lakehouse, strict=strict, incremental=incremental)
+    refresh_gold(lakehouse, calendar=calendar, incremental=incremental)
     log.info("Publishing the model and refreshing the dashboard")
     publish_model(lakehouse)
     refresh_dashboard(lakehouse)
 
 
+def update_fact_sales(lakehouse: Lakehouse) -> None:
+    """Carry what bronze has gained, new sales and changed deals, through silver into the fact."""
+    refresh_silver(lakehouse, FACT_SALES.inputs, incremental=True)
+    refresh_gold(lakehouse, [FACT_SALES.name], incremental=True)
+
+
 def load_bronze(lakehouse: Lakehouse, sources: Sources) -> None:
     """Load all bronze tables side by side."""
     if sources.opening_tables:

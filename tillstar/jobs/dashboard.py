@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.concurrency import run_together
-from tillstar.jobs.gold import with_star
+from tillstar.jobs.gold import require_finished_gold, with_star
 from tillstar.operators.metrics import MetricView
 from tillstar.plans.sales_model import SALES_MODEL
 from tillstar.plans.tiles import TILE_GROUPS, TILES, Tile
@@ -17,7 +17,9 @@ def refresh_dashboard(lakehouse: Lakehouse) -> None:
     """Replace every tile's table from the gold tables as they are when the job starts.
 
     The fact is read once per group of tiles, and only the few columns that the group needs.
+    Nothing is written while a refresh of gold is unfinished.
     """
+    require_finished_gold(lakehouse)
     pinned = {name: lakehouse.snapshot(GOLD, name) for name in SALES_MODEL.tables}
     view = MetricView.over(SALES_MODEL, pinned.__getitem__)
     summaries = run_together(
@@ -32,8 +34,8 @@ def refresh_dashboard(lakehouse: Lakehouse) -> None:
 
 
 def stored_tiles(lakehouse: Lakehouse) -> DataFrame:
-    """The revenue and number of sales in each labelled row of each stored tile."""
-    labelled = (tile.labelled(lakehouse.read(DASHBOARD, tile.name)) for tile in TILES)
+    """The revenue and number of sales in each labelled row of each tile, as they are stored now."""
+    labelled = (tile.labelled(lakehouse.snapshot(DASHBOARD, tile.name)) for tile in TILES)
     return reduce(DataFrame.union, labelled)
 
 

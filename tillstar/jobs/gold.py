@@ -7,21 +7,36 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.concurrency import run_together
-from tillstar.jobs.silver import require_finished_silver, with_silver
+from tillstar.functions.text import match_key_sql
+from tillstar.jobs.silver import UnfinishedRefreshError, require_finished_silver, with_silver
 from tillstar.operators.calendar import MONTH_KEY, build_calendar, during
 from tillstar.periods import REPORTING_YEAR, Period
 from tillstar.plans.estimates import daily_sketches, unique_counts_by_period
-from tillstar.plans.gold import DIM_CALENDAR, GOLD_TABLES, GoldTable, laid_out, latest_sales
+from tillstar.plans.gold import (
+    DIM_CALENDAR,
+    FACT_SALES,
+    GOLD_TABLES,
+    GoldTable,
+    changed_deal_names,
+    laid_out,
+    latest_sales,
+    sales_named,
+    with_month,
+)
 from tillstar.plans.layers import Layers, open_layers
 from tillstar.plans.sales_model import SALES_MODEL
 from tillstar.plans.silver import stamped
 from tillstar.storage.lakehouse import GOLD, SILVER, Lakehouse
+from tillstar.storage.scratch import Workspace
 
 GOLD_KEYS = {**{name: table.key for name, table in GOLD_TABLES.items()}, DIM_CALENDAR: "date_key"}
 
 LATEST_SALES = "fact_sales_one_per_transaction"
 DAILY_SKETCHES = "daily_sales_sketches"
 
+# Each table notes the number of the refresh that wrote it, and which tables that was to write.
+_REFRESH = "refresh"
+
 
 def refresh_gold(
     lakehouse: Lakehouse,
@@ -29,21 +44,39 @@ def refresh_gold(
     calendar: Period = REPORTING_YEAR,
     at: datetime | None = None,
     source: Layers | None = None,
+    incremental: bool = False,
 ) -> None:
     """Replace the gold tables `names`, from the lakehouse's silver tables or those of `source`.
 
     Nothing is written while a refresh of silver is unfinished. Sales are stored by month, so that
-    reports can skip the others.
+    reports can skip the others. With `incremental` they are updated, to the same rows.
     """
     require_finished_silver(lakehouse)
     at = at or datetime.now(timezone.utc)
-    tasks = [
-        partial(_rebuild_calendar, lakehouse, calendar)
-        if name == DIM_CALENDAR
-        else partial(_rebuild, lakehouse, source or lakehouse, GOLD_TABLES[name], at)
-        for name in names
-    ]
-    run_together(lakehouse.spark, tasks)
+    number = 1 + max((refresh["number"] for refresh in _refreshes(lakehouse).values()), default=0)
+    noted = {_REFRESH: {"number": number, "tables": list(names)}}
+
+    def write(name: str) -> None:
+        if name == DIM_CALENDAR:
+            comment = f"The days from {calendar.first} to {calendar.last}"
+            lakehouse.table(GOLD, name).replace(build_calendar(lakehouse.spark, calendar), comment, position=noted)
+        elif not (incremental and name == FACT_SALES.name and _merge_sales(lakehouse, noted)):
+            _rebuild(lakehouse, source or lakehouse, GOLD_TABLES[name], at, noted)
+
+    run_together(lakehouse.spark, [partial(write, name) for name in names])
+
+
+def require_finished_gold(lakehouse: Lakehouse) -> None:
+    """Fail if a refresh wrote one of its tables, and neither it nor a later one wrote another."""
+    refreshes = _refreshes(lakehouse)
+    behind = {
+        name
+        for refresh in refreshes.values()
+        for name in refresh["tables"]
+        if name not in refreshes or refreshes[name]["number"] < refresh["number"]
+    }
+    if behind:
+        raise UnfinishedRefreshError(f"The refresh of {sorted(behind)} has not finished; run gold again")
 
 
 def refresh_latest_sales(lakehouse: Lakehouse, source: Layers | None = None) -> None:
@@ -127,16 +160,43 @@ def with_star(spark: SparkSession, folder: str) -> Lakehouse:
     return lakehouse
 
 
-def _rebuild(lakehouse: Lakehouse, source: Layers, table: GoldTable, at: datetime) -> None:
-    position = lakehouse.loads(SILVER, table.inputs)
-    rows, partition_by = table.build(*map(source.silver, table.inputs)), []
-    if table.is_stamped:
-        rows = stamped(rows, at, "gold_processed_at")
-    if table.is_stored_by_month:
-        rows, partition_by = laid_out(rows), [MONTH_KEY]
-    lakehouse.table(GOLD, table.name).replace(rows, table.comment, partition_by, position)
+def _refreshes(lakehouse: Lakehouse) -> dict[str, dict]:
+    tables = {name: lakehouse.table(GOLD, name) for name in GOLD_KEYS}
+    tables[FACT_SALES.name] = lakehouse.ledger_table(GOLD, FACT_SALES.name).ledger
+    return {name: refresh for name, table in tables.items() if (refresh := table.position(_REFRESH))}
 
 
-def _rebuild_calendar(lakehouse: Lakehouse, period: Period) -> None:
-    comment = f"The days from {period.first} to {period.last}"
-    lakehouse.table(GOLD, DIM_CALENDAR).replace(build_calendar(lakehouse.spark, period), comment)
+def _rebuild(lakehouse: Lakehouse, source: Layers, table: GoldTable, at: datetime, noted: dict) -> None:
+    position = lakehouse.loads(SILVER, table.inputs) | noted
+    rows = table.build(*map(source.silver, table.inputs))
+    if table is FACT_SALES:
+        keys = [match_key_sql("opportunity_name")]
+        lakehouse.ledger_table(GOLD, table.name).replace(laid_out(rows), keys, table.comment, [MONTH_KEY], position)
+    else:
+        rows = stamped(rows, at, "gold_processed_at") if table.is_stamped else rows
+        lakehouse.table(GOLD, table.name).replace(rows, table.comment, position=position)
+
+
+def _merge_sales(lakehouse: Lakehouse, noted: dict) -> bool:
+    """Append the new silver sales, and the old ones whose deals have changed in place of their rows.
+
+    The fact notes the loads of silver that it was built from, in the same step as its rows, so a
+    repeat adds nothing twice. Returns False, having done nothing, if what changed cannot be told.
+    """
+    fact = lakehouse.ledger_table(GOLD, FACT_SALES.name)
+    sales, deals = (lakehouse.table(SILVER, name) for name in FACT_SALES.inputs)
+    merged_sales, merged_deals = map(fact.ledger.position, FACT_SALES.inputs)
+    sales_now, deals_now = sales.register(), deals.register()
+    new = sales_now.added_after(merged_sales)
+    if new is None or not deals.has_load(merged_deals):
+        return False
+
+    current_deals = deals.scan(deals_now)
+    position = dict(zip(FACT_SALES.inputs, (sales_now.load, deals_now.load))) | noted
+    with Workspace(lakehouse.spark, "deal-names") as work:
+        changed, count = work.store_counted(changed_deal_names(deals.scan(deals_now, [merged_deals]), current_deals))
+        earlier = [load for load in sales_now.loads if count and load <= merged_sales]
+        again = work.store(sales_named(sales.scan(sales_now, earlier), changed))
+        parts = (with_month(FACT_SALES.build(part, current_deals)) for part in (again, sales.scan(sales_now, new)))
+        fact.revise(*parts, position)
+    return True

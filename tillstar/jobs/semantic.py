@@ -1,43 +1,65 @@
 """Publishing the sales model in the catalog, so that every consumer uses the same definitions."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs.gold import with_star
-from tillstar.operators.metric_model import MetricModel
+from tillstar.operators.literals import quoted
+from tillstar.operators.metric_model import Join, MetricModel
 from tillstar.operators.metrics import MetricView
 from tillstar.plans.sales_model import ALL_MEASURES, SALES_MODEL
 from tillstar.storage import catalog
 from tillstar.storage.lakehouse import GOLD, SEMANTIC, Lakehouse
 
-_MODEL_PROPERTY = "tillstar.model"
+# The model's eight measures as an analyst writes them against its views.
+_MEASURES_IN_PLAIN_SQL = """
+    count(*) AS transaction_count,
+    sum(net_sales_amount) AS total_revenue,
+    sum(gross_amount) AS total_gross_amount,
+    sum(quantity) AS total_quantity_sold,
+    CAST(sum(discount_amount) AS decimal(22,2)) AS total_discount,
+    CAST(round(sum(net_sales_amount) / count(*), 2) AS decimal(22,2)) AS average_transaction_value,
+    count(DISTINCT customer_id) AS unique_customers,
+    count(DISTINCT product_id) AS unique_products
+"""
 
 
-def publish_model(
-    lakehouse: Lakehouse, model: MetricModel = SALES_MODEL, name: str = "sales_metrics"
-) -> str:
-    """Create or replace a view over the gold tables that carries `model`, and return its name.
+def publish_model(lakehouse: Lakehouse, model: MetricModel = SALES_MODEL, name: str = "sales") -> str:
+    """Create or replace the views of `model` over the gold tables, and return the main one's name.
 
-    In plain SQL the view has a column for each dimension and for each input of a measure.
-    `open_model` reads the declaration back, and joins only what a request needs.
+    The view `name` has one row per fact row, with the dimensions that cannot repeat it, so plain SQL
+    gets the model's totals. Each other join adds its dimensions in a view `<join>_<name>`. The one
+    row of `<name>_model` is the declaration, from which `open_model` answers requests.
     """
-    for table in model.tables:
-        lakehouse.gold(table)
+    fact_columns, *_ = [lakehouse.gold(table).columns for table in model.tables]
     joins = (replace(join, table=lakehouse.qualified(GOLD, join.table)) for join in model.joins)
     bound = replace(model, fact=lakehouse.qualified(GOLD, model.fact), joins=tuple(joins))
-    view = lakehouse.qualified(SEMANTIC, name)
-    comment = "The star schema with its measures, dimensions, synonyms and formats"
-    properties = {_MODEL_PROPERTY: bound.to_json()}
+    taken = {*fact_columns, *(column.name for column in model.derived)}
+
+    def publish(view: str, query: str, comment: str) -> str:
+        catalog.publish_view(lakehouse.spark, lakehouse.qualified(SEMANTIC, view), query, comment)
+        return lakehouse.qualified(SEMANTIC, view)
+
     lakehouse.create_schema(SEMANTIC)
-    catalog.publish_view(lakehouse.spark, view, _flattened(bound), comment, properties)
-    return view
+    added = [f"{column.expression} AS {column.name}" for column in model.derived]
+    added += [f"{d.column} AS `{d.output}`" for d in model.groupable if not d.join and d.output not in taken]
+    fact = f"(SELECT {', '.join(['*', *added])} FROM {bound.fact})"
+    fixed = [join for join in bound.joins if join.fixed_size]
+    main = publish(name, _with_dimensions(fact, fixed, bound, taken), "One row per row of the fact")
+    for join in (join for join in bound.joins if not join.fixed_size):
+        comment = f"The rows of {main}, once for each {join.name} that they match"
+        publish(f"{join.name}_{name}", _with_dimensions(main, [join], bound, taken), comment)
+    # Spark would expand a ${...} in the statement, and would redact a table property with "url" in it.
+    declaration = quoted(bound.to_json().replace("$", "\\u0024"))
+    publish(f"{name}_model", f"SELECT {declaration} AS declaration", "Measures, dimensions, synonyms and formats")
+    return main
 
 
 def open_model(spark: SparkSession, view: str) -> MetricView:
     """The model that was published as `view`, bound to the tables that it names."""
-    model = MetricModel.from_json(catalog.properties(spark, view)[_MODEL_PROPERTY])
-    return MetricView.over(model, spark.table)
+    return MetricView.over(MetricModel.from_json(spark.table(f"{view}_model").first()[0]), spark.table)
 
 
 def publish_metric_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,13 +69,22 @@ def publish_metric_view(spark: SparkSession, folder: str) -> DataFrame:
     return open_model(spark, view).query(ALL_MEASURES, by)
 
 
-def _flattened(model: MetricModel) -> str:
-    columns = {d.output: f"{d.join or 'fact'}.{d.column}" for d in model.groupable}
-    columns.update({m.column: f"fact.{m.column}" for m in model.measures if m.column})
-    selected = ", ".join(f"{source} AS {name}" for name, source in columns.items())
-    joined = " ".join(
-        f"LEFT JOIN {join.table} AS {join.name} ON fact.{join.key} = {join.name}.{join.key}"
-        for join in model.joins
+def publish_sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the model, and read every measure from each of its three views in plain SQL."""
+    lakehouse = with_star(spark, folder)
+    publish_model(lakehouse)
+    groups = {"sales": "sales_channel", "product_sales": "product_category", "customer_sales": "state"}
+    statements = (
+        f"SELECT '{view}' AS view_name, quarter, {column} AS group_value, {_MEASURES_IN_PLAIN_SQL} "
+        f"FROM {lakehouse.qualified(SEMANTIC, view)} GROUP BY quarter, {column}"
+        for view, column in groups.items()
     )
-    derived = "".join(f", {column.expression} AS {column.name}" for column in model.derived)
-    return f"SELECT {selected} FROM (SELECT *{derived} FROM {model.fact}) AS fact {joined}"
+    return spark.sql(" UNION ALL ".join(statements))
+
+
+def _with_dimensions(rows: str, joins: Sequence[Join], model: MetricModel, taken: set[str]) -> str:
+    """`rows` with the dimensions of `joins`. One whose name the fact has taken keeps its column's."""
+    supplied = (d for d in model.groupable if d.join in {join.name for join in joins})
+    columns = (f"{d.join}.{d.column} AS `{d.column if d.output in taken else d.output}`" for d in supplied)
+    joined = (f"LEFT JOIN {join.table} AS {join.name} ON fact.{join.key} = {join.name}.{join.key}" for join in joins)
+    return f"SELECT {', '.join(['fact.*', *columns])} FROM {rows} AS fact {' '.join(joined)}"

@@ -1,4 +1,4 @@
-"""The request to the published model in plain SQL."""
+"""The requests to the published model and views in plain SQL."""
 
 from tillstar.plans.gold_sql import over_layers
 from tillstar.plans.requests_sql import CALENDAR, CUSTOMER, PRODUCT, measures
@@ -7,3 +7,17 @@ PUBLISH_METRIC_VIEW_SQL = over_layers(f"""
 SELECT quarter, product_segment, customer_type, {measures()}
 FROM fact_sales {CALENDAR} {PRODUCT} {CUSTOMER} GROUP BY ALL
 """)
+
+PUBLISH_SQL_VIEWS_SQL = over_layers(
+    " UNION ALL ".join(
+        f"""
+        SELECT '{view}' AS view_name, quarter, {column} AS group_value, {measures()}
+        FROM fact_sales {CALENDAR} {join} GROUP BY quarter, {column}
+        """
+        for view, column, join in (
+            ("sales", "sales_channel", ""),
+            ("product_sales", "category", PRODUCT),
+            ("customer_sales", "state", CUSTOMER),
+        )
+    )
+)

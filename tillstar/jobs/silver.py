@@ -23,10 +23,11 @@ QUARANTINE = "transaction_quarantine"
 
 # Each table notes the refresh that wrote it. The rule counts, written last, note it once more.
 _REFRESH = "refresh"
+_COUNTS = "counts"
 
 
 class UnfinishedRefreshError(RuntimeError):
-    """A refresh of silver replaced some of its tables and then stopped, or is still running."""
+    """A refresh of a layer replaced some of its tables and then stopped, or is still running."""
 
 
 def refresh_silver(
@@ -34,18 +35,19 @@ def refresh_silver(
     names: Iterable[str] = SILVER_TABLES,
     at: datetime | None = None,
     strict: bool = False,
+    incremental: bool = False,
 ) -> dict[str, QualityCounts]:
-    """Replace the silver tables `names`, and their rows in the table of rule counts.
+    """Bring the silver tables `names` up to date, and their rows in the table of rule counts.
 
     Each bronze table is read once; its rules are counted while it is written. A price or sale time
-    that cannot be read becomes null, or with `strict` fails the refresh.
+    that cannot be read becomes null, or with `strict` fails the refresh. With `incremental`, a table
+    whose bronze has only gained rows gains just those; its counts still cover all rows.
     """
     at, refresh = at or datetime.now(timezone.utc), uuid.uuid4().hex
-    tasks = {
-        name: partial(_rebuild, lakehouse, SILVER_TABLES[name], at, refresh, strict) for name in names
-    }
+    write = partial(_write, lakehouse, at=at, refresh=refresh, strict=strict, incremental=incremental)
+    tasks = {name: partial(write, SILVER_TABLES[name]) for name in names}
     counts = dict(zip(tasks, run_together(lakehouse.spark, tasks.values())))
-    record_rule_counts(lakehouse, counts, refresh)
+    _record_rule_counts(lakehouse, counts)
     return counts
 
 
@@ -62,27 +64,6 @@ def require_finished_silver(lakehouse: Lakehouse) -> None:
         raise UnfinishedRefreshError(f"The refresh that wrote {ahead} has not finished; run silver again")
 
 
-def record_rule_counts(
-    lakehouse: Lakehouse, counts: Mapping[str, QualityCounts], refresh: str | None = None
-) -> None:
-    """Store what the latest write of each table in `counts` found; other tables keep their rows.
-
-    This marks `refresh` as finished for those tables.
-    """
-    for name, found in counts.items():
-        summary = (found.rows_read, found.rows_dropped, found.rows_warned)
-        log.info("Silver %s: %d rows read, %d dropped, %d kept with a warning", name, *summary)
-    lines = [line for name, found in counts.items() for line in found.report_rows(name)]
-    rows = literal_rows(lakehouse.spark, lines, REPORT_COLUMNS)
-    table = lakehouse.table(SILVER, RULE_COUNTS)
-    before, finished = table.state(), dict.fromkeys(counts, refresh) if refresh else {}
-    if before:
-        earlier, finished = table.snapshot(), before.position | finished
-        rows = rows.union(earlier.where(~earlier["table_name"].isin(*counts)))
-    comment = "Passed and failed rows per rule in the latest write of each silver table"
-    table.replace(rows, comment, position=finished)
-
-
 def refresh_quarantine(lakehouse: Lakehouse) -> None:
     """Replace the table of the sales that break a rule, so that they can be traced and resent."""
     rows = rule_breaking_sales(lakehouse.bronze("transactions"))
@@ -149,14 +130,41 @@ def with_silver(spark: SparkSession, folder: str, names: Iterable[str]) -> Lakeh
     return lakehouse
 
 
-def _rebuild(
-    lakehouse: Lakehouse, table: SilverTable, at: datetime, refresh: str, strict: bool
+def _write(
+    lakehouse: Lakehouse, table: SilverTable, at: datetime, refresh: str, strict: bool, incremental: bool
 ) -> QualityCounts:
-    position = {**lakehouse.loads(BRONZE, [table.name]), _REFRESH: refresh}
-    rows = stamped(table.cleaned(lakehouse.bronze(table.name), strict), at)
+    """The counts so far are saved with the rows, so that no restart can add an increment twice."""
+    bronze, silver = lakehouse.table(BRONZE, table.name), lakehouse.table(SILVER, table.name)
+    loaded = bronze.state()
+    new = loaded.added_after(silver.position(table.name)) if loaded and incremental else None
+    earlier = None if new is None else QualityCounts.restored(silver.position(_COUNTS), table.rules)
+    if earlier and not new:
+        return earlier
+
+    source = bronze.scan(loaded, new) if earlier else lakehouse.bronze(table.name)
+    rows = stamped(table.cleaned(source, strict), at)
     if table.cluster_by:
         # Ranges, unlike hashes, give each file few values and still split the largest category.
         rows = rows.repartitionByRange(*table.cluster_by).sortWithinPartitions(*table.cluster_by)
-    gate = QualityGate(table.rules)
-    lakehouse.table(SILVER, table.name).replace(gate.admit(rows), table.comment, position=position)
+    gate = QualityGate(table.rules, earlier)
+
+    def position() -> dict:
+        return {table.name: loaded and loaded.load, _REFRESH: refresh, _COUNTS: gate.counts().saved()}
+
+    (silver.append if earlier else silver.replace)(gate.admit(rows), table.comment, position=position)
     return gate.counts()
+
+
+def _record_rule_counts(lakehouse: Lakehouse, counts: Mapping[str, QualityCounts]) -> None:
+    """Store the counts of these tables, which marks their refresh as finished. Others keep their rows."""
+    for name, found in counts.items():
+        summary = (found.rows_read, found.rows_dropped, found.rows_warned)
+        log.info("Silver %s: %d rows read, %d dropped, %d kept with a warning", name, *summary)
+    lines = [line for name, found in counts.items() for line in found.report_rows(name)]
+    rows = literal_rows(lakehouse.spark, lines, REPORT_COLUMNS)
+    table = lakehouse.table(SILVER, RULE_COUNTS)
+    finished = {name: lakehouse.table(SILVER, name).position(_REFRESH) for name in counts}
+    if before := table.state():
+        earlier, finished = table.snapshot(), before.position | finished
+        rows = rows.union(earlier.where(~earlier["table_name"].isin(*counts)))
+    table.replace(rows, "Passed and failed rows per rule of each silver table", position=finished)

@@ -7,12 +7,14 @@ outcome independent of how changes are batched, ordered or repeated.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import utc_date
 from tillstar.operators.joins import balanced_join, narrowed
 from tillstar.operators.ranking import greatest_per_key
 from tillstar.operators.timeline import Timeline, instant
+from tillstar.periods import Period
 from tillstar.storage.scratch import materialize
 
 START = "__START_AT"
@@ -42,13 +44,22 @@ class ChangeFeed:
 
 @dataclass(frozen=True)
 class Merged:
-    """A ledger after a merge, in two parts so that a writer need not shuffle the first."""
+    """A merge into the ledger `before`: all rows of the keys that changed, which is all a writer needs."""
 
-    untouched: DataFrame
+    before: DataFrame
     rewritten: DataFrame
+    feed: ChangeFeed
+
+    @property
+    def untouched(self) -> DataFrame:
+        # Once written, few keys are seen to be few, and the stored rows need not be shuffled.
+        changed = materialize(self.rewritten.select(*self.feed.keys).distinct(), "changed-keys")
+        others = balanced_join(self.before, changed, self.feed.keys, "left_anti", [self.feed.changed_at])
+        return others.select(*self.before.columns)
 
     @property
     def ledger(self) -> DataFrame:
+        """The whole ledger afterwards."""
         return self.untouched.unionByName(self.rewritten)
 
 
@@ -75,10 +86,7 @@ def upsert(ledger: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Merged:
     stored = narrowed(ledger.select(*feed.keys, *order), entries, feed.keys)
     rivals = entries.unionByName(stored.withColumn("_stays", F.lit(True)), allowMissingColumns=True)
     latest = greatest_per_key(rivals, feed.keys, [*order, "_stays"])
-    # Once written, few winners are seen to be few, and the stored rows need not be shuffled.
-    winners = materialize(latest.where("_stays IS NULL").select(*ledger.columns), "winners")
-    untouched = balanced_join(ledger, winners, feed.keys, "left_anti", [feed.changed_at])
-    return Merged(untouched.select(*ledger.columns), winners)
+    return Merged(ledger, latest.where("_stays IS NULL").select(*ledger.columns), feed)
 
 
 def merge_history(ledger: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Merged:
@@ -99,8 +107,31 @@ def merge_history(ledger: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Me
     events = _with_endings(stored, timeline).unionByName(entries.select(*ledger.columns))
     events = greatest_per_key(events.drop(END), [*keys, START], [CHANGE_ID, IS_DELETION])
     versions = _derive_versions(events, _tracked_columns(ledger, feed), timeline)
-    untouched = balanced_join(ledger, changes, keys, "left_anti", [START])
-    return Merged(untouched.select(*ledger.columns), versions.select(*ledger.columns))
+    return Merged(ledger, versions.select(*ledger.columns), feed)
+
+
+def closing_states(opening: DataFrame, changes: DataFrame, feed: ChangeFeed, period: Period) -> DataFrame:
+    """The rows that `upsert` leaves at the end of some UTC day of `period`, from `first_day` to `last_day`.
+
+    Changes count on the day when they were made, whenever they arrived. They are cut down to one per
+    key and day before anything else, so a key that changes all the time is no larger than any other.
+    """
+    keys, at = list(feed.keys), feed.changed_at
+    dated = _entries(changes, feed).withColumn("first_day", F.greatest(utc_date(at), F.lit(period.first)))
+    due = dated.where(F.col("first_day") <= period.last).select(*opening.columns, *LEDGER_COLUMNS, "first_day")
+    stored = opening.groupBy(keys).agg(F.max(at).alias("_stored_at"))
+    daily = greatest_per_key(due, [*keys, "first_day"], [at, CHANGE_ID]).join(stored, keys, "left")
+    winners = daily.where(F.isnull("_stored_at") | (F.col(at) >= F.col("_stored_at")))
+
+    following = F.lead("first_day").over(Window.partitionBy(*keys).orderBy("first_day"))
+    changed = winners.withColumn("_ends", following).where(IS_VISIBLE)
+    replaced = winners.groupBy(keys).agg(F.min("first_day").alias("_ends"))
+    kept = balanced_join(opening, replaced, keys, "left", [at], unique="right")
+    last_day = F.coalesce(F.date_sub("_ends", 1), F.lit(period.last)).alias("last_day")
+    spans = changed.select(*opening.columns, "first_day", last_day).union(
+        kept.select(*opening.columns, F.lit(period.first), last_day)
+    )
+    return spans.where("first_day <= last_day")
 
 
 def _entries(changes: DataFrame, feed: ChangeFeed) -> DataFrame:

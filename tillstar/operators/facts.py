@@ -1,14 +1,15 @@
 """A fact table as aggregate requests read it."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.calendar import during
 from tillstar.operators.metric_model import Derived
-from tillstar.operators.skew import planning_sample
+from tillstar.operators.skew import SharedSample, planning_sample
 from tillstar.periods import Period
 from tillstar.storage.scratch import materialize
 
@@ -21,17 +22,21 @@ class Fact:
     """A fact that is at hand as `rows`, or as a weighted summary.
 
     A subclass for a fact that has yet to be computed can spare a request the work it doesn't need.
+    `keys` are the columns by which its rows get shuffled. One sample, taken when first needed, serves
+    for all of them.
     """
 
     rows: DataFrame
+    keys: Sequence[str] = field(default=(), kw_only=True)
 
     def table(self) -> DataFrame:
         """Every row with every column."""
         return self.rows
 
-    def sample(self, columns: Sequence[str]) -> DataFrame:
-        """A small sample of `table` with at least `columns`, from which to tell the hot keys."""
-        return planning_sample(self.rows)
+    @cached_property
+    def sample(self) -> SharedSample:
+        """Gives a small sample of `table` with at least the named columns, to tell the hot keys by."""
+        return SharedSample(self._sample_with)
 
     def head(self, count: int) -> DataFrame:
         """Any `count` rows of `table`, and the same ones however often they are read."""
@@ -50,13 +55,49 @@ class Fact:
         """Only the rows whose date `day` lies in `period`."""
         return replace(self, rows=during(self.rows, day, period))
 
+    def filtered(self, column: str, keep: Callable[[DataFrame], DataFrame]) -> "Fact":
+        """Only the rows that `keep` returns, which looks at `column` alone."""
+        return replace(self, rows=keep(self.rows))
+
     def weighted(self, grain: Sequence[str], sums: Sequence[str]) -> DataFrame:
         """Rows with a `WEIGHT` that count and sum like the fact's in any grouping by `grain`."""
         rows = self.table()
         return rows if WEIGHT in rows.columns else rows.withColumn(WEIGHT, F.lit(1))
 
+    def _sample_with(self, columns: Sequence[str]) -> DataFrame:
+        return self._sampled_keys if set(columns) <= set(self.keys) else planning_sample(self.rows)
+
+    @cached_property
+    def _sampled_keys(self) -> DataFrame:
+        return materialize(planning_sample(self.rows).select(*self.keys), "sample")
+
+
+@dataclass(frozen=True)
+class CopiedFact(Fact):
+    """A written copy of the fact `original`, whose sample holds for it too."""
+
+    original: Fact
+
+    @property
+    def sample(self) -> SharedSample:
+        return self.original.sample
+
 
 def summarise(weighted: DataFrame, grain: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """One weighted row for each combination of the columns `grain`."""
     totals = (F.sum(column).alias(column) for column in (WEIGHT, *sums))
     return weighted.groupBy(*dict.fromkeys(grain)).agg(*totals)
+
+
+def summarise_each(weighted: DataFrame, grains: Sequence[Sequence[str]], sums: Sequence[str]) -> list[DataFrame]:
+    """What `summarise` gives for each of the `grains`, written in a single pass over `weighted`."""
+    columns = list(dict.fromkeys(column for grain in grains for column in grain))
+    totals = (F.sum(column).alias(column) for column in (WEIGHT, *sums))
+
+    def number(grain: Sequence[str]) -> int:
+        return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in grain)
+
+    different = list({number(grain): list(grain) for grain in grains}.values())
+    grouped = weighted.groupingSets(different, *columns).agg(F.grouping_id().alias("_grain"), *totals)
+    stored = materialize(grouped, "summaries")
+    return [stored.where(F.col("_grain") == number(grain)).select(*grain, WEIGHT, *sums) for grain in grains]

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.formats import FORMATS
 from tillstar.functions.money import average, or_zero, ratio, total
-from tillstar.operators.facts import WEIGHT, Fact, summarise
-from tillstar.operators.joins import balanced_join, join_dimensions
+from tillstar.operators.conditions import Condition, as_condition
+from tillstar.operators.facts import WEIGHT, CopiedFact, Fact, summarise, summarise_each
+from tillstar.operators.joins import balanced_join
 from tillstar.operators.metric_model import (
     AVERAGE_PER_ROW,
     COUNT,
@@ -27,43 +28,51 @@ from tillstar.operators.metric_model import (
     Measure,
     MetricModel,
 )
-from tillstar.operators.skew import gathered
+from tillstar.operators.sizes import is_lookup_sized
+from tillstar.operators.skew import count_distinct_in_groups
 from tillstar.periods import Period
 from tillstar.storage.scratch import materialize
 
-Filters = Mapping[str, Sequence[Any]]
+Filters = Mapping[str, Condition | Sequence[Any]]
 
 
 @dataclass(frozen=True)
 class MetricView:
-    """A model bound to its data. Fields are named by any of their terms."""
+    """A model bound to its data. Fields are named by any of their terms.
+
+    `conditions` are the filters that must wait for the join that supplies their dimension.
+    """
 
     model: MetricModel
     fact: Fact
     read_table: Callable[[str], DataFrame]
+    conditions: tuple[tuple[Dimension, Condition], ...] = ()
 
     @classmethod
     def over(cls, model: MetricModel, read_table: Callable[[str], DataFrame]) -> "MetricView":
         """Bind `model` to the tables that `read_table` gives for the names in it."""
-        return cls(model, Fact(read_table(model.fact)).extended(model.derived), read_table)
+        keys = [join.key for join in model.joins if not join.fixed_size]
+        return cls(model, Fact(read_table(model.fact), keys=keys).extended(model.derived), read_table)
 
     def during(self, period: Period) -> "MetricView":
         """The same view of only the fact rows dated in `period`."""
         return replace(self, fact=self.fact.during(self.model.date_column, period))
 
-    def query(
-        self, measures: Sequence[str], by: Sequence[str] = (), where: Filters | None = None
-    ) -> DataFrame:
-        """One row of `measures` per occurring combination of the dimensions `by`.
+    def where(self, filters: Filters) -> "MetricView":
+        """The same view of only the rows whose dimensions meet a `Condition` or are in a list of values.
 
-        `where` maps dimensions to the values that they may have, which can be given as text. None
-        stands for null.
+        Each filter is applied as early as it can be: to the fact before anything is shuffled, or to
+        a dimension's table before that is joined. In a list, None stands for null.
         """
+        view = self
+        for term, given in filters.items():
+            view = view._filtered(self.model.dimension(term), as_condition(given))
+        return view
+
+    def query(self, measures: Sequence[str], by: Sequence[str] = (), where: Filters | None = None) -> DataFrame:
+        """One row of `measures` per occurring combination of the dimensions `by`, among the rows `where`."""
         wanted, groups = self._measures(measures), self._dimensions(by)
-        filters = [(self.model.dimension(term), values) for term, values in (where or {}).items()]
-        rows = self._joined(wanted, [*groups, *(dimension for dimension, _ in filters)])
-        for dimension, values in filters:
-            rows = rows.where(_is_one_of(rows, _slot(dimension), values))
+        rows = self.where(where or {})._joined(wanted, groups)
         answer = rows.groupBy(*map(_slot, groups)).agg(*_aggregates(wanted, rows))
         return answer.toDF(*_outputs([*groups, *wanted]))
 
@@ -101,14 +110,14 @@ class MetricView:
         families = {}
         for dimension in self.model.dimensions:
             families.setdefault(tuple(self._growing_joins([dimension])), []).append(dimension)
-        columns = [*self._grain(wanted, self.model.dimensions), *_summed(wanted)]
-        view = replace(self, fact=self.fact.for_rereading(columns))
-        return view._in_many_groupings(wanted, list(families.values()), _each_alone, keys)
+        return self._in_many_groupings(wanted, list(families.values()), _each_alone, keys)
 
     def summarised(self, measures: Sequence[str], by: Sequence[str]) -> "MetricView":
         """A view over a written summary of the fact that answers any request for these fields."""
         wanted = self._measures(measures)
         grain, sums = self._grain(wanted, self._dimensions(by)), _summed(wanted)
+        if not _adds_up(wanted, grain):
+            raise ValueError("These measures need the fact's own rows, so no summary can answer them")
         summary = summarise(self.fact.weighted(grain, sums), grain, sums)
         return replace(self, fact=Fact(materialize(summary, "summary")))
 
@@ -125,51 +134,84 @@ class MetricView:
 
     def _grain(self, measures: Sequence[Measure], dimensions: Sequence[Dimension]) -> list[str]:
         """The fact columns by which a request tells rows apart."""
-        keys = [join.key for join in self.model.joins_for(dimensions)]
+        keys = [join.key for join in self._joins(dimensions)]
         own = [dimension.column for dimension in dimensions if not dimension.join]
         return list(dict.fromkeys([*keys, *own, *_counted(measures)]))
 
+    def _filtered(self, dimension: Dimension, condition: Condition) -> "MetricView":
+        if not dimension.join:
+            keep = partial(condition.keep, column=dimension.column)
+            return replace(self, fact=self.fact.filtered(dimension.column, keep))
+        (join,) = self.model.joins_for([dimension])
+        if not join.fixed_size or condition.accepts_null:
+            return replace(self, conditions=(*self.conditions, (dimension, condition)))
+        passing = condition.keep(self.read_table(join.table), dimension.column).select(join.key)
+        keep = partial(_join_fixed, table=passing, key=join.key, how="left_semi")
+        return replace(self, fact=self.fact.filtered(join.key, keep))
+
+    def _joins(self, dimensions: Sequence[Dimension]) -> list[Join]:
+        return self.model.joins_for([*dimensions, *(dimension for dimension, _ in self.conditions)])
+
     def _growing_joins(self, dimensions: Sequence[Dimension]) -> list[Join]:
-        return [join for join in self.model.joins_for(dimensions) if not join.fixed_size]
+        """Those that filter come first, so that the others see fewer rows."""
+        growing = (join for join in self._joins(dimensions) if not join.fixed_size)
+        return sorted(growing, key=lambda join: not self._needs_match(join))
+
+    def _needs_match(self, join: Join) -> bool:
+        return any(d.join == join.name and not condition.accepts_null for d, condition in self.conditions)
 
     def _joined(self, measures: Sequence[Measure], dimensions: Sequence[Dimension]) -> DataFrame:
         """Weighted fact rows with a column for each of `dimensions`."""
-        growing = self._growing_joins(dimensions)
+        growing, grain = self._growing_joins(dimensions), self._grain(measures, dimensions)
         keys = {join.key for join in self.model.joins if not join.fixed_size}
-        ids = keys.intersection(self._grain(measures, dimensions)).union(_counted(measures))
-        if len(growing) != 1 or len(ids) > 1:
+        ids = keys.intersection(grain).union(_counted(measures))
+        if len(growing) != 1 or len(ids) > 1 or not _adds_up(measures, grain):
             # With two ids in its grain a summary would be about as large as the fact.
             return self._with_fixed(self._with_growing(measures, dimensions), dimensions)
         # Summing up per id first leaves a few rows for each, so none is hot in the fact.
         (join,) = growing
         rows = self._with_fixed(self._fact_rows(measures, dimensions), dimensions)
         others = [_slot(dimension) for dimension in dimensions if dimension.join != join.name]
-        summary = summarise(rows, [join.key, *others], _summed(measures))
-        return balanced_join(summary, self._lookup(join, dimensions), join.key, unique="left")
+        return self._join(summarise(rows, [join.key, *others], _summed(measures)), join, dimensions, unique="left")
 
     def _fact_rows(self, measures: Sequence[Measure], dimensions: Sequence[Dimension]) -> DataFrame:
         """Weighted fact rows with those of `dimensions` that the fact has itself."""
-        rows = self.fact.weighted(self._grain(measures, dimensions), _summed(measures))
+        grain = self._grain(measures, dimensions)
+        fact = self.fact if _adds_up(measures, grain) else Fact(self.fact.table())
+        rows = fact.weighted(grain, _summed(measures))
         return rows.withColumns({_slot(d): F.col(d.column) for d in dimensions if not d.join})
 
     def _with_growing(self, measures: Sequence[Measure], dimensions: Sequence[Dimension]) -> DataFrame:
         """`_fact_rows`, with those of `dimensions` that tables of growing size supply."""
-        lookups = [(self._lookup(join, dimensions), join.key) for join in self._growing_joins(dimensions)]
         spread_by = [*self._grain(measures, dimensions), *_summed(measures)]
         rows = self._fact_rows(measures, dimensions)
-        return join_dimensions(rows, lookups, spread_by, sampler=self.fact.sample)
+        for join in self._growing_joins(dimensions):
+            rows = self._join(rows, join, dimensions, spread_by=spread_by, sampler=self.fact.sample)
+        return rows
 
     def _with_fixed(self, rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
         """`rows`, with those of `dimensions` that tables of fixed size supply."""
-        for join in self.model.joins_for(dimensions):
+        for join in self._joins(dimensions):
             if join.fixed_size:
-                rows = rows.join(F.broadcast(self._lookup(join, dimensions)), join.key, "left")
+                rows = self._join(rows, join, dimensions)
         return rows
 
-    def _lookup(self, join: Join, dimensions: Sequence[Dimension]) -> DataFrame:
-        supplied = {_slot(d): d.column for d in dimensions if d.join == join.name}
+    def _join(self, rows: DataFrame, join: Join, dimensions: Sequence[Dimension], **balance) -> DataFrame:
+        """Add what `join` supplies. Only conditions that an unmatched row would meet wait until after."""
+        own = [(dimension, condition) for dimension, condition in self.conditions if dimension.join == join.name]
+
+        def passing(candidates: DataFrame) -> DataFrame:
+            for dimension, condition in own:
+                candidates = condition.keep(candidates, _slot(dimension))
+            return candidates
+
+        supplied = {_slot(d): d.column for d in (*dimensions, *dict(own)) if d.join == join.name}
         columns = (f"`{column}` AS `{slot}`" for slot, column in supplied.items())
-        return self.read_table(join.table).selectExpr(f"`{join.key}`", *columns)
+        table = self.read_table(join.table).selectExpr(f"`{join.key}`", *columns)
+        joined = _join_fixed if join.fixed_size else partial(balanced_join, **balance)
+        if self._needs_match(join):
+            return joined(rows, passing(table), join.key, "inner")
+        return passing(joined(rows, table, join.key, "left"))
 
     def _in_many_groupings(
         self,
@@ -181,36 +223,74 @@ class MetricView:
         """`measures` by `keys`, of which `groups_of` a family generates several for each row.
 
         Spark would copy a fact row for every grouping, and again for every distinct count. So sums
-        come from a small summary per family. A distinct count that the summary cannot give takes
-        rows of its own, gathered by id, so that their copies collapse without being shuffled.
+        come from a small summary per family, all made in one pass. A distinct count that the summary
+        cannot give takes one pass for all families, as a repeated row changes no such count.
         """
-        passes, apart = [], {}
+        together, apart = [], {}
         for family in families:
             join_keys = [join.key for join in self._growing_joins(family)]
-            together = []
-            for measure in measures:
-                if measure.aggregate == COUNT_DISTINCT and measure.column not in join_keys:
-                    # Families can share these rows, as a repeated row changes no distinct count.
-                    apart.setdefault(measure, []).extend(family)
-                else:
-                    together.append(measure)
-            if together:
-                rows = self._joined(together, family)
-                if not join_keys:
-                    rows = summarise(rows, list(map(_slot, family)), _summed(together))
-                passes.append((together, family, rows))
-        for measure, dimensions in apart.items():
-            rows = self._with_growing([measure], dimensions)
-            for part in gathered(rows, measure.column, self.fact.sample):
-                passes.append(([measure], dimensions, self._with_fixed(part, dimensions)))
-        parts = [
-            rows.select("*", groups_of(dimensions).alias(*(f"_in_{key}" for key in keys)))
-            .groupBy(*(F.col(f"_in_{key}").alias(key) for key in keys))
-            .agg(*_aggregates(some, rows))
-            for some, dimensions, rows in passes
-        ]
+            beyond = [m for m in measures if m.aggregate == COUNT_DISTINCT and m.column not in join_keys]
+            for measure in beyond:
+                apart.setdefault(measure, []).extend(family)
+            if len(beyond) < len(measures):
+                together.append(([measure for measure in measures if measure not in beyond], family))
+
+        view = self._for_passes(measures, families) if len(together) + len(apart) > 1 else self
+        slots = [f"_in_{key}" for key in keys]
+
+        def grouped(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+            return rows.select("*", groups_of(dimensions).alias(*slots))
+
+        def counted(measure: Measure, dimensions: Sequence[Dimension]) -> DataFrame:
+            unused = {WEIGHT, *_summed(measures)} - {measure.column}
+            return count_distinct_in_groups(
+                view._with_growing([measure], dimensions).drop(*unused),
+                measure.column,
+                lambda gathered: grouped(view._with_fixed(gathered, dimensions), dimensions),
+                slots,
+                view.fact.sample,
+            ).toDF(*keys, measure.output)
+
+        parts = [counted(measure, dimensions) for measure, dimensions in apart.items()]
+        for source, (some, family) in zip(view._summaries(together), together):
+            rows = source._joined(some, family)
+            if not self._growing_joins(family) and _adds_up(some, self._grain(some, family)):
+                rows = summarise(rows, list(map(_slot, family)), _summed(some))
+            answer = grouped(rows, family).groupBy(*slots).agg(*_aggregates(some, rows))
+            parts.append(answer.toDF(*keys, *_outputs(some)))
         return _side_by_side(parts, keys, _outputs(measures))
 
+    def _for_passes(self, measures: Sequence[Measure], families: Sequence[Sequence[Dimension]]) -> "MetricView":
+        """The same view over a fact that is cheap to read again, and over pairs of ids if those will do."""
+        grain, sums = self._grain(measures, [d for family in families for d in family]), _summed(measures)
+        if not _adds_up(measures, grain):
+            return self
+        if len(grain) > 2:
+            return replace(self, fact=self.fact.for_rereading([*grain, *sums]))
+        pairs = materialize(summarise(self.fact.weighted(grain, sums), grain, sums), "summary")
+        return replace(self, fact=CopiedFact(pairs, self.fact))
+
+    def _summaries(self, requests: Sequence[tuple[Sequence[Measure], Sequence[Dimension]]]) -> list["MetricView"]:
+        """For each request, a view that answers it. Several share one pass over the fact."""
+        grains = [self._grain(*request) for request in requests]
+        measures = [measure for some, _ in requests for measure in some]
+        columns = [column for grain in grains for column in grain]
+        if len(requests) < 2 or not _adds_up(measures, columns):
+            return [self] * len(requests)
+        summaries = summarise_each(self.fact.weighted(columns, _summed(measures)), grains, _summed(measures))
+        return [replace(self, fact=Fact(summary)) for summary in summaries]
+
+
+def _join_fixed(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    if is_lookup_sized(table):
+        return rows.join(F.broadcast(table), key, how)
+    return balanced_join(rows, table, key, how, unique="right")
+
+
+def _adds_up(measures: Sequence[Measure], grain: Sequence[str]) -> bool:
+    """Whether rows that agree in `grain` can be added up before `measures` are taken."""
+    return not any(measure.expression for measure in measures) and set(grain).isdisjoint(_summed(measures))
+
 
 def _slot(dimension: Dimension) -> str:
     """The column that holds a dimension in joined rows, where its own name may be taken."""
@@ -229,12 +309,6 @@ def _counted(measures: Sequence[Measure]) -> list[str]:
     return [measure.column for measure in measures if measure.aggregate == COUNT_DISTINCT]
 
 
-def _is_one_of(rows: DataFrame, column: str, values: Sequence[Any]) -> Column:
-    kind = rows.schema[column].dataType
-    listed = F.col(column).isin([F.lit(value).cast(kind) for value in values if value is not None])
-    return listed | F.isnull(column) if None in values else listed
-
-
 def _each_alone(dimensions: Sequence[Dimension]) -> Column:
     """A row for each of `dimensions`, with its name and its value as text."""
     return _rows_of([[F.lit(d.name), F.col(_slot(d)).cast("string")] for d in dimensions])
@@ -252,18 +326,19 @@ def _rows_of(rows: Sequence[Sequence[Column]]) -> Column:
 
 
 def _side_by_side(parts: Sequence[DataFrame], keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per group from `parts` that each have some of its `values`, or a share of a count."""
+    """One row per group from `parts` that each have some of its `values`."""
     if len(parts) == 1:
         return parts[0].select(*keys, *values)
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    types = dict(stacked.dtypes)
-    return stacked.groupBy(*keys).agg(*(F.sum(name).cast(types[name]).alias(name) for name in values))
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in values))
 
 
 def _aggregates(measures: Sequence[Measure], rows: DataFrame) -> list[Column]:
     types = dict(rows.dtypes)
 
     def aggregate(measure: Measure) -> Column:
+        if measure.expression:
+            return F.expr(measure.expression)
         if measure.aggregate == COUNT:
             return or_zero(F.sum(WEIGHT))
         if measure.aggregate == COUNT_DISTINCT:

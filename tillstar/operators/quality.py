@@ -5,7 +5,7 @@ rows, before any are dropped.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -38,6 +38,17 @@ class QualityCounts:
     rows_warned: int
     failures: dict[Rule, int]
 
+    def saved(self) -> dict:
+        """The counts in a form that JSON can hold."""
+        failures = [[astuple(rule), failed] for rule, failed in self.failures.items()]
+        return {"rows": [self.rows_read, self.rows_dropped, self.rows_warned], "failures": failures}
+
+    @classmethod
+    def restored(cls, saved: Mapping, rules: Sequence[Rule]) -> "QualityCounts | None":
+        """The counts that were `saved`; None if they were taken under other rules."""
+        failures = {Rule(*rule): failed for rule, failed in saved["failures"]}
+        return cls(*saved["rows"], failures) if list(failures) == list(rules) else None
+
     def report_rows(self, table_name: str) -> list[dict]:
         """One row per rule, with the columns of `rule_report`."""
         return [
@@ -55,8 +66,10 @@ class QualityCounts:
 class QualityGate:
     """Enforces rules on the way into a table, and counts their failures in the same pass."""
 
-    def __init__(self, rules: Sequence[Rule]):
+    def __init__(self, rules: Sequence[Rule], earlier: QualityCounts | None = None):
+        """`earlier` are the counts of the rows that the table has already."""
         self._rules = rules
+        self._earlier = earlier or QualityCounts(0, 0, 0, dict.fromkeys(rules, 0))
         self._observation = Observation()
 
     def admit(self, rows: DataFrame) -> DataFrame:
@@ -76,9 +89,13 @@ class QualityGate:
 
     def counts(self) -> QualityCounts:
         """The counts, available once the admitted rows have been written."""
-        seen = self._observation.get
-        failures = {rule: seen[_failure_column(rule)] for rule in self._rules}
-        return QualityCounts(seen["rows_read"], seen["rows_dropped"], seen["rows_warned"], failures)
+        seen, earlier = self._observation.get, self._earlier
+        return QualityCounts(
+            earlier.rows_read + seen["rows_read"],
+            earlier.rows_dropped + seen["rows_dropped"],
+            earlier.rows_warned + seen["rows_warned"],
+            {rule: earlier.failures[rule] + seen[_failure_column(rule)] for rule in self._rules},
+        )
 
 
 def one_of(column: str, values: Sequence[str]) -> str:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 # Spark reports a source that it cannot measure as exabytes.
 _UNKNOWN_BYTES = 1 << 56
 
+_LOOKUP_BYTES = 10 << 20
+
 # Shares of the broadcast threshold, which is what the session trusts a whole executor to hold.
 _SMALL_SHARE = 1 / 10
 _HASH_TABLE_SHARE = 1 / 4
@@ -30,6 +32,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _broadcast_threshold(rows)
 
 
+def is_lookup_sized(rows: DataFrame) -> bool:
+    """Whether `rows` may be broadcast by hint, even in a session that broadcasts little by itself."""
+    return _estimated_bytes(rows) <= max(_broadcast_threshold(rows), _LOOKUP_BYTES)
+
+
 def fits_hash_tables(rows: DataFrame) -> bool:
     """Whether each task can keep its share of `rows` in memory after an even shuffle.
 

@@ -61,6 +61,9 @@ class HotKeys:
         """
         if is_small(rows):
             return cls(tuple(keys))
+        known = sampler.hot_keys if isinstance(sampler, SharedSample) else {}
+        if tuple(keys) in known:
+            return known[tuple(keys)]
         partitions = shuffle_partitions(rows)
         sample = sampler(keys) if sampler else planning_sample(rows)
         counts = sample.select(F.to_json(F.struct(*keys)).alias("key")).rollup("key").count()
@@ -72,7 +75,7 @@ class HotKeys:
             for key, count in largest.items()
             if count * partitions > sampled
         }
-        return cls(tuple(keys), pieces)
+        return known.setdefault(tuple(keys), cls(tuple(keys), pieces))
 
     def with_pieces(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column `name`: the number of pieces for the row's key, 1 unless it is hot."""
@@ -88,14 +91,35 @@ class HotKeys:
         return marked.withColumn(name, F.coalesce(name, F.lit(1))).drop("_hot_key")
 
 
-def gathered(rows: DataFrame, key: str, sampler: Sampler | None = None) -> list[DataFrame]:
-    """`rows` in parts that share no value of the text or integer column `key`.
+class SharedSample:
+    """A `Sampler` that finds the hot values of each key only once, however many steps ask."""
 
-    The first part is partitioned by `key`, so any grouping that includes it needs no further
-    shuffle. Hot values, if there are any, form a second part and stay spread over the tasks.
+    def __init__(self, sampler: Sampler):
+        self._sampler = sampler
+        self.hot_keys: dict[tuple[str, ...], HotKeys] = {}
+
+    def __call__(self, columns: Sequence[str]) -> DataFrame:
+        return self._sampler(columns)
+
+
+def count_distinct_in_groups(
+    rows: DataFrame,
+    key: str,
+    grouped: Callable[[DataFrame], DataFrame],
+    groups: Sequence[str],
+    sampler: Sampler | None = None,
+) -> DataFrame:
+    """The `count` of different non-null `key`s in each of the `groups` that `grouped` copies rows into.
+
+    Rows are gathered by key before they are copied, so the copies collapse without being shuffled.
+    A hot key is dealt into pieces, and its few rows per group meet afterwards.
     """
-    hot = [json.loads(text).get(key) for text in HotKeys.find(rows, [key], sampler).pieces]
+    hot, pieces = HotKeys.find(rows, [key], sampler), F.col("_pieces")
     if not hot:
-        return [rows.repartition(key)]
-    is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
-    return [rows.where(~is_hot).repartition(key), rows.where(is_hot)]
+        return grouped(rows.repartition(key)).groupBy(*groups).agg(F.count_distinct(key).alias("count"))
+    dealt = hot.with_pieces(rows, "_pieces").withColumn("_piece", F.when(pieces > 1, salt(pieces, rows.columns)))
+    different = grouped(dealt.repartition(key, "_piece")).select(key, "_piece", *groups).distinct()
+    hot_key = F.when(F.isnotnull("_piece"), F.col(key)).alias("_hot_key")
+    counted = different.groupBy(*groups, hot_key).agg(F.count(key).alias("count"))
+    once = F.when(F.isnull("_hot_key"), F.col("count")).otherwise(1)
+    return counted.groupBy(*groups).agg(F.sum(once).alias("count"))

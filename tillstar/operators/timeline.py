@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.literals import literal_array
 from tillstar.operators.sizes import is_small
 from tillstar.operators.skew import HotKeys, Sampler, planning_sample, salt
-from tillstar.storage.scratch import materialize
+from tillstar.storage.scratch import Workspace
 
 SLICE = "_slice"
 
@@ -42,14 +42,15 @@ class Timeline:
         if is_small(rows):
             return cls(HotKeys(tuple(keys)), ())
         sample = sampler(rows.columns) if sampler else planning_sample(rows)
-        moments = materialize(sample.select(*keys, at.alias("_at")), "sample")
-        hot = HotKeys.find(rows, keys, lambda columns: moments)
-        if not hot:
-            return cls(hot, ())
-        slices = sum(hot.pieces.values())
-        shares = literal_array([index / slices for index in range(1, slices)], "double")
-        crowded = hot.with_pieces(moments, "_pieces").where("_pieces > 1")
-        cuts = crowded.agg(F.percentile_approx("_at", shares, 10 * slices)).first()[0]
+        with Workspace(rows.sparkSession, "sample") as work:
+            moments = work.store(sample.select(*keys, at.alias("_at")))
+            hot = HotKeys.find(rows, keys, lambda columns: moments)
+            if not hot:
+                return cls(hot, ())
+            slices = sum(hot.pieces.values())
+            shares = literal_array([index / slices for index in range(1, slices)], "double")
+            crowded = hot.with_pieces(moments, "_pieces").where("_pieces > 1")
+            cuts = crowded.agg(F.percentile_approx("_at", shares, 10 * slices)).first()[0]
         return cls(hot, tuple(sorted(cuts or ())))
 
     @property

@@ -4,14 +4,15 @@ Matching every sale to its deals either broadcasts all deals or shuffles all sal
 can do without both.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_key
-from tillstar.operators.facts import WEIGHT, Fact, summarise
+from tillstar.operators.facts import WEIGHT, CopiedFact, Fact, summarise
 from tillstar.operators.joins import balanced_join, narrowed
 from tillstar.operators.metric_model import Derived
 from tillstar.operators.sizes import is_small
@@ -31,27 +32,25 @@ class ComputedSales(Fact):
 
     def table(self) -> DataFrame:
         derived = [name for name in self.rows.columns if name not in SALE_COLUMNS]
-        return sales(self.rows, self.deals, keep=derived)
+        return sales(self.rows, self.deals, keep=derived, sampler=self.sample)
 
     def extended(self, derived: Sequence[Derived]) -> Fact:
         if any(name in column.expression.lower() for column in derived for name in _ADDED_IN_GOLD):
-            return Fact(self.table()).extended(derived)
+            return Fact(self.table(), keys=self.keys).extended(derived)
         return super().extended(derived)
 
-    def sample(self, columns: Sequence[str]) -> DataFrame:
-        sampled = planning_sample(self.rows)
-        if "customer_id" not in columns:
-            return sampled
-        own = sorted({"transaction_id", "opportunity_name", *columns} - {"customer_id"})
-        few = materialize(sampled.select(*own), "sample")
-        return balanced_join(with_deal_key(few), deal_links(self._deals_of(few)), DEAL_KEY, "left", own)
+    def filtered(self, column: str, keep: Callable[[DataFrame], DataFrame]) -> Fact:
+        if column == "customer_id":
+            return Fact(keep(self.table()), keys=self.keys)
+        dated = self.rows.withColumn("date_key", date_key("transaction_date"))
+        return replace(self, rows=keep(dated).drop("date_key"))
 
     def head(self, count: int) -> DataFrame:
         few = super().head(count)
         return Fact(ComputedSales(few, self._deals_of(few)).table()).head(count)
 
     def for_rereading(self, columns: Sequence[str]) -> Fact:
-        return Fact(materialize(self.table().select(*columns), "sales"))
+        return CopiedFact(materialize(self.table().select(*columns), "sales"), self)
 
     def weighted(self, grain: Sequence[str], sums: Sequence[str]) -> DataFrame:
         links = deal_links(self.deals)
@@ -62,6 +61,20 @@ class ComputedSales(Fact):
                 return self._summed_per_deal_name(links, sums)
         return super().weighted(grain, sums)
 
+    def _sample_with(self, columns: Sequence[str]) -> DataFrame:
+        own = sorted({"opportunity_name", *columns} - {"customer_id", DEAL_KEY})
+        is_shared = set(own) <= {"opportunity_name", *self.keys}
+        few = self._sampled_keys if is_shared else planning_sample(self.rows)
+        if "customer_id" not in columns:
+            return with_deal_key(few)
+        links = deal_links(self._deals_of(few))
+        return balanced_join(with_deal_key(few), links, DEAL_KEY, "left", own, unique="right", sampler=self.sample)
+
+    @cached_property
+    def _sampled_keys(self) -> DataFrame:
+        own = sorted({"opportunity_name", *self.keys} - set(_ADDED_IN_GOLD))
+        return materialize(planning_sample(self.rows).select(*own), "sample")
+
     def _deals_of(self, few_sales: DataFrame) -> DataFrame:
         """At least the deals that `few_sales` name, so that the others need not be shuffled."""
         return narrowed(with_deal_key(self.deals, "name"), with_deal_key(few_sales), [DEAL_KEY])
@@ -71,7 +84,8 @@ class ComputedSales(Fact):
         counted = links.groupBy(DEAL_KEY).agg(F.count("*").alias(WEIGHT))
         # Once written, their true size decides whether they are broadcast.
         shared = materialize(counted.where(F.col(WEIGHT) > 1), "shared-deal-names")
-        linked = balanced_join(with_deal_key(self.rows), shared, DEAL_KEY, "left", sums, unique="right")
+        keyed = with_deal_key(self.rows)
+        linked = balanced_join(keyed, shared, DEAL_KEY, "left", sums, unique="right", sampler=self.sample)
         copies = F.col(WEIGHT)
         return linked.withColumns(
             {

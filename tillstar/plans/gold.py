@@ -12,8 +12,7 @@ from tillstar.operators.calendar import MONTH_KEY
 from tillstar.operators.joins import balanced_join
 from tillstar.operators.quality import drop_failing
 from tillstar.operators.ranking import greatest_per_key
-from tillstar.operators.sizes import shuffle_partitions
-from tillstar.operators.skew import planning_sample
+from tillstar.operators.skew import Sampler, planning_sample
 from tillstar.operators.versions import current_versions
 from tillstar.plans.silver import SALE_COLUMNS, TRANSACTIONS, clean_transactions
 
@@ -22,9 +21,6 @@ DEAL_KEY = "deal_key"
 # What tells the sales of one deal name apart when they are split among tasks.
 _SPREAD_BY = ("net_sales_amount",)
 
-# Up to this many tasks may each write a file into every month.
-_FEW_WRITERS = 256
-
 _FACT_KEYS = ("transaction_id", "product_id", "store_id", "customer_id", "date_key")
 FACT_COLUMNS = (*_FACT_KEYS, *(name for name in SALE_COLUMNS if name not in _FACT_KEYS))
 
@@ -39,7 +35,6 @@ class GoldTable:
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
     is_stamped: bool = False
-    is_stored_by_month: bool = False
 
 
 def customers(accounts: DataFrame) -> DataFrame:
@@ -82,14 +77,16 @@ def stock(inventory: DataFrame) -> DataFrame:
     return inventory.drop("processed_at")
 
 
-def sales(transactions: DataFrame, deals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def sales(
+    transactions: DataFrame, deals: DataFrame, keep: Sequence[str] = (), sampler: Sampler | None = None
+) -> DataFrame:
     """Each sale with the account of every deal that bears its deal name, and its calendar key.
 
     A sale appears once per matching deal, and once without a customer if none matches. `keep` names
-    further columns of `transactions`.
+    further columns of `transactions`, and `sampler` gives a sample of their deal keys.
     """
     keyed = with_deal_key(transactions)
-    return as_fact(balanced_join(keyed, deal_links(deals), DEAL_KEY, "left", _SPREAD_BY), keep)
+    return as_fact(balanced_join(keyed, deal_links(deals), DEAL_KEY, "left", _SPREAD_BY, sampler=sampler), keep)
 
 
 def latest_sales(bronze: DataFrame, deals: DataFrame) -> DataFrame:
@@ -127,12 +124,10 @@ def with_month(sales: DataFrame) -> DataFrame:
 def laid_out(sales: DataFrame) -> DataFrame:
     """Sales that are ready to be stored by month.
 
-    After a shuffle every task holds some sales of every month, so a large cluster would write
-    millions of small files. There each day's sales are first brought together into files of full size.
+    Every task holds some sales of every month, so a large cluster would write millions of small
+    files. Each day's sales are therefore first brought together into files of full size.
     """
-    dated = with_month(sales)
-    is_large = shuffle_partitions(sales) > _FEW_WRITERS
-    return dated.hint("rebalance", "transaction_date") if is_large else dated
+    return with_month(sales).hint("rebalance", "transaction_date")
 
 
 def with_deal_key(rows: DataFrame, name: str = "opportunity_name") -> DataFrame:
@@ -146,6 +141,20 @@ def deal_links(deals: DataFrame) -> DataFrame:
     return named.selectExpr(DEAL_KEY, "account_id AS customer_id")
 
 
+def changed_deal_names(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The deal keys whose sales get other customers, or more or fewer copies, than they did."""
+    withdrawn = deal_links(before).withColumn("change", F.lit(-1))
+    links = withdrawn.union(deal_links(after).withColumn("change", F.lit(1)))
+    net = links.groupBy(DEAL_KEY, "customer_id").agg(F.sum("change").alias("change"))
+    return net.where("change != 0").select(DEAL_KEY).distinct()
+
+
+def sales_named(transactions: DataFrame, deal_names: DataFrame) -> DataFrame:
+    """The sales whose deal key is among `deal_names`."""
+    named = balanced_join(with_deal_key(transactions), deal_names, DEAL_KEY, "left_semi", _SPREAD_BY)
+    return named.select(*SALE_COLUMNS)
+
+
 def first_deal_links(deals: DataFrame) -> DataFrame:
     """One (`deal_key`, `customer_id`) per name: by lowest deal id, then lowest account, null last."""
     named = with_deal_key(deals.where("name IS NOT NULL"), "name")
@@ -181,7 +190,6 @@ FACT_SALES = GoldTable(
     "transaction_id",
     ("transactions", "opportunity"),
     sales,
-    is_stored_by_month=True,
 )
 FACT_INVENTORY = GoldTable(
     "fact_inventory",

@@ -20,6 +20,8 @@ from tillstar.plans.silver import SILVER_TABLES
 from tillstar.sources.extracts import exported
 from tillstar.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 
+_SALES_KEYS = ("product_id", "customer_id", "transaction_timestamp")
+
 
 class Layers(Protocol):
     def bronze(self, name: str) -> DataFrame: ...
@@ -76,5 +78,5 @@ def open_layers(spark: SparkSession, folder: str) -> Layers:
 def sales_fact(layers: Layers) -> Fact:
     """The sales fact of `layers`, in the form that does no more work than a report needs."""
     if isinstance(layers, ComputedLayers):
-        return ComputedSales(*map(layers.silver, FACT_SALES.inputs))
-    return Fact(layers.gold(FACT_SALES.name))
+        return ComputedSales(*map(layers.silver, FACT_SALES.inputs), keys=_SALES_KEYS)
+    return Fact(layers.gold(FACT_SALES.name), keys=_SALES_KEYS)

@@ -5,11 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.conditions import Above, Between, Not
 from tillstar.operators.metrics import Filters
 from tillstar.periods import RUN_DATE, Period
-from tillstar.plans.sales_model import ALL_MEASURES, RETURNS_MODEL, REVENUE_AND_COUNT, sales_view
+from tillstar.plans.sales_model import ALL_MEASURES, PRICING_MODEL, RETURNS_MODEL, REVENUE_AND_COUNT, sales_view
 
 _PREMIUM_ON_WEEKENDS = {"Product Segment": ["PREMIUM"], "Is Weekend": [True]}
+_REGULAR_SALES = {"Selling Price": Between(100, 50_000), "Sale Quantity": Above(0), "Customer Type": Not(["Prospect"])}
 
 
 def revenue_by_month_and_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +84,13 @@ def metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rolled.withColumnsRenamed({f"product_{level}": level for level in levels})
 
 
+def metric_custom_measures(spark: SparkSession, folder: str, where: Filters = _REGULAR_SALES) -> DataFrame:
+    """The discount rate and the smallest and largest sale by category and channel, with subtotals."""
+    measures = ["Transaction Count", "Discount Rate", "Smallest Sale", "Largest Sale"]
+    rolled = sales_view(spark, folder, PRICING_MODEL).where(where).rollup(measures, ["category", "channel"])
+    return rolled.withColumnRenamed("product_category", "category")
+
+
 def format_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every measure per day, as text in the formats that the model declares."""
     view = sales_view(spark, folder)

@@ -126,6 +126,15 @@ SELECT CAST(3 - grouping(category) - grouping(subcategory) - grouping(brand) AS
 FROM fact_sales {PRODUCT} GROUP BY ROLLUP (category, subcategory, brand) HAVING count(*) > 0
 """)
 
+METRIC_CUSTOM_MEASURES_SQL = over_layers(f"""
+SELECT CAST(2 - grouping(category) - grouping(sales_channel) AS INTEGER) AS depth, category, sales_channel,
+       count(*) AS transaction_count, sum(discount_amount) / nullif(sum(gross_amount), 0) AS discount_rate,
+       min(net_sales_amount) AS smallest_sale, max(net_sales_amount) AS largest_sale
+FROM fact_sales {PRODUCT} {CUSTOMER}
+WHERE selling_price BETWEEN 100 AND 50000 AND quantity > 0 AND customer_type <> 'Prospect'
+GROUP BY ROLLUP (category, sales_channel) HAVING count(*) > 0
+""")
+
 _DAILY_MEASURES = f"SELECT full_date, {measures()} FROM fact_sales {CALENDAR} GROUP BY ALL"
 
 

@@ -12,6 +12,14 @@ def with_tables(query: str, **tables: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM ({query})"
 
 
+def reading_instead(query: str, **tables: str) -> str:
+    """`query`, in which each of these tables has the rows of its SQL in place of its own."""
+    used = {name: sql for name, sql in tables.items() if name in query}
+    for name in used:
+        query = query.replace(name, f"other_{name}")
+    return with_tables(query, **{f"other_{name}": sql for name, sql in used.items()})
+
+
 def trimmed(text: str) -> str:
     return f"trim({text}, ' ')"
 

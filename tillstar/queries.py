@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.jobs import dashboard, gold, ingest, semantic, silver
+from tillstar.jobs import dashboard, gold, ingest, semantic, silver, snapshots
 from tillstar.models import deal_win, forecast, industry, segments
 from tillstar.plans import (
     audits,
@@ -56,6 +56,7 @@ REPORTS = _by_name(
     requests.metric_query_filtered,
     requests.metric_returns,
     requests.metric_rollup,
+    requests.metric_custom_measures,
     requests.format_metrics,
     sales.sales_detail,
     sales.sales_detail_preview,
@@ -114,7 +115,9 @@ TRIALS = _by_name(
     gold.fact_inventory,
     gold.fact_sales_one_per_transaction,
     gold.approx_unique_counts,
+    snapshots.inventory_daily_snapshot,
     semantic.publish_metric_view,
+    semantic.publish_sql_views,
     dashboard.dashboard_refresh,
     sale_streams.stream_silver_transactions,
     sale_streams.stream_fact_sales,

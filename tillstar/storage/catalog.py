@@ -4,7 +4,7 @@ Tables are external, so nothing here touches a data file.
 """
 
 import hashlib
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -36,7 +36,7 @@ def register_table(
     shape = f"{columns} {list(partition_by)} {location if partition_by else ''}"
     layout = hashlib.sha256(shape.encode()).hexdigest()
     if spark.catalog.tableExists(name):
-        if properties(spark, name).get(_LAYOUT_PROPERTY) == layout:
+        if _properties(spark, name).get(_LAYOUT_PROPERTY) == layout:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
             spark.sql(f"COMMENT ON TABLE {name} IS {quoted(comment)}")
             return
@@ -47,41 +47,32 @@ def register_table(
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} COMMENT {quoted(comment)} "
-        f"LOCATION {quoted(location)} {_properties_clause({_LAYOUT_PROPERTY: layout})}"
+        f"LOCATION {quoted(location)} TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = '{layout}')"
     )
 
 
 def set_partitions(spark: SparkSession, name: str, folders: Collection[str]) -> None:
     """Make `folders`, each like `a=1/b=2`, the only partitions of a table."""
+    listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if dropped := sorted(listed - set(folders)):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition_clause, dropped))}")
+    add_partitions(spark, name, sorted(set(folders) - listed))
 
-    def clause(folder: str) -> str:
-        return f"PARTITION ({folder.replace('/', ', ')})"
 
-    listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    dropped, added = sorted(listed - set(folders)), sorted(set(folders) - listed)
-    if dropped:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(clause, dropped))}")
-    if added:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(clause, added))}")
+def add_partitions(spark: SparkSession, name: str, folders: Collection[str]) -> None:
+    """Add `folders` to the partitions of a table."""
+    if folders:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition_clause, folders))}")
 
 
-def publish_view(
-    spark: SparkSession,
-    name: str,
-    query: str,
-    comment: str,
-    view_properties: Mapping[str, str] | None = None,
-) -> None:
+def publish_view(spark: SparkSession, name: str, query: str, comment: str) -> None:
     """Create or replace the view `schema.view`."""
-    settings = _properties_clause(view_properties) if view_properties else ""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {quoted(comment)} {settings} AS {query}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {quoted(comment)} AS {query}")
 
 
-def properties(spark: SparkSession, name: str) -> dict[str, str]:
-    """The properties of a table or view."""
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
 
-def _properties_clause(values: Mapping[str, str]) -> str:
-    pairs = ", ".join(f"{quoted(key)} = {quoted(text)}" for key, text in values.items())
-    return f"TBLPROPERTIES ({pairs})"
+def _partition_clause(folder: str) -> str:
+    return f"PARTITION ({folder.replace('/', ', ')})"

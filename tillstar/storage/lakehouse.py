@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.storage import catalog
 from tillstar.storage.filesystem import Location
-from tillstar.storage.ledgers import BUCKET_BYTES, LedgerTable
+from tillstar.storage.ledgers import LedgerTable
 from tillstar.storage.scratch import scratch_folder
 from tillstar.storage.tables import Table
 
@@ -31,21 +31,17 @@ class Lakehouse:
         """Open the lakehouse that `create` set up in the folder `root`."""
         self.spark = spark
         self.root = Location(spark, root).absolute()
-        settings = json.loads((self.root / _SETTINGS_FILE).read_text())
-        self.name = settings["name"]
-        self._bucket_bytes = settings["bucket_bytes"]
+        self.name = json.loads((self.root / _SETTINGS_FILE).read_text())["name"]
         self._tables: dict[str, Table] = {}
+        self._ledger_tables: dict[str, LedgerTable] = {}
 
     @classmethod
-    def create(
-        cls, spark: SparkSession, root: str, name: str = "retail", bucket_bytes: int = BUCKET_BYTES
-    ) -> "Lakehouse":
-        """Open the lakehouse in `root`, first setting it up with these settings if there is none."""
+    def create(cls, spark: SparkSession, root: str, name: str = "retail") -> "Lakehouse":
+        """Open the lakehouse in `root`, first setting it up under this name if there is none."""
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"{name!r} cannot begin a schema name")
         if not cls.exists(spark, root):
-            settings = {"name": name, "bucket_bytes": bucket_bytes}
-            (Location(spark, root) / _SETTINGS_FILE).write_text(json.dumps(settings))
+            (Location(spark, root) / _SETTINGS_FILE).write_text(json.dumps({"name": name}))
         return cls(spark, root)
 
     @classmethod
@@ -67,13 +63,13 @@ class Lakehouse:
 
     def table(self, layer: str, name: str) -> Table:
         """A table to replace or append to."""
-        table = Table(self.spark, self.qualified(layer, name), self.root / layer / name)
+        table = Table(self.spark, self.qualified(layer, name), self.root / layer / name, name.endswith(_LEDGER_SUFFIX))
         return self._tables.setdefault(table.name, table)
 
     def ledger_table(self, layer: str, name: str) -> LedgerTable:
-        """A table to merge changes into."""
-        ledger = self.table(layer, name + _LEDGER_SUFFIX)
-        return LedgerTable(self.qualified(layer, name), ledger, self._bucket_bytes)
+        """A table whose rows are corrected by key."""
+        table = LedgerTable(self.qualified(layer, name), self.table(layer, name + _LEDGER_SUFFIX))
+        return self._ledger_tables.setdefault(table.name, table)
 
     def mount(self, layer: str, name: str, path: str, columns: str) -> None:
         """Let Parquet data that lies elsewhere serve as a table, without copying it."""
@@ -115,11 +111,15 @@ class Lakehouse:
         tables = (self.table(layer, name) for layer, name in self._folders())
         return [table for table in tables if table.exists()]
 
+    def named_tables(self) -> dict[str, Table | LedgerTable]:
+        """Every table that has been written, under the name by which it is read."""
+        tables = (self._stored(layer, name.removesuffix(_LEDGER_SUFFIX)) for layer, name in self._folders())
+        return {table.name: table for table in tables if table}
+
     def register(self) -> None:
         """Enter every stored table in the catalog, for SQL in a session without a metastore."""
-        for layer, name in self._folders():
-            if self.table(layer, name).exists():
-                self.read(layer, name.removesuffix(_LEDGER_SUFFIX))
+        for table in self.named_tables().values():
+            table.read()
 
     def _stored(self, layer: str, name: str) -> Table | LedgerTable | None:
         table, merged = self.table(layer, name), self.ledger_table(layer, name)

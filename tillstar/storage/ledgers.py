@@ -1,77 +1,77 @@
-"""Tables that are kept current by merging changes into them."""
+"""Tables that are corrected by appending, so that a write costs as much as the correction is large."""
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.changes import (
-    IS_VISIBLE,
-    LEDGER_COLUMNS,
-    ChangeFeed,
-    Merged,
-    open_ledger,
-    visible_rows,
-)
+from tillstar.operators.changes import IS_VISIBLE, LEDGER_COLUMNS, ChangeFeed, Merged, open_ledger
 from tillstar.operators.sizes import input_bytes
 from tillstar.storage import catalog
-from tillstar.storage.tables import LOAD, Table
+from tillstar.storage.tables import LOAD, Table, TableState
 
-BUCKET = "key_bucket"
-BUCKET_BYTES = 256 << 20
+_SUPERSEDES = "_supersedes"
+_KEYS = "ledger_keys"
 
-_BUCKET_COUNT = "buckets"
+# Corrections are folded in once they outweigh the rows that they correct, which at most doubles
+# what is written in the long run, or once there are so many that listing them slows each read.
+_MOST_LOADS = 500
+_LEAST_FOLDED_BYTES = 1 << 20
 
 MergeFunction = Callable[[DataFrame, DataFrame, ChangeFeed], Merged]
 
 
 class LedgerTable:
-    """The view `name` over a stored ledger, which is partitioned by a hash of its key.
+    """The view `name` over a stored `ledger`, in which a key's revised rows hide its earlier ones."""
 
-    A merge reads and rewrites only the buckets in which a key changed. Their number doubles as the
-    table grows, so that each stays near `bucket_bytes`.
-    """
-
-    def __init__(self, name: str, ledger: Table, bucket_bytes: int = BUCKET_BYTES):
+    def __init__(self, name: str, ledger: Table):
         self.name = name
         self.ledger = ledger
-        self._bucket_bytes = bucket_bytes
+        self._published: tuple | None = None
 
-    def create(self, rows: DataFrame, keys: Sequence[str], comment: str) -> None:
-        """Start the table as a copy of `rows`, unless it exists already."""
-        if self.ledger.exists():
-            return
-        buckets = self._buckets_for(rows)
-        stored = _grouped(open_ledger(rows), keys, buckets)
-        self.ledger.replace(stored, comment, [BUCKET], {_BUCKET_COUNT: buckets})
+    def replace(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        comment: str,
+        partition_by: Sequence[str] = (),
+        position: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Make `rows` the whole table. `keys` are SQL expressions; a null key is never revised."""
+        saved = {**(position or {}), _KEYS: list(keys)}
+        self.ledger.replace(_flagged(rows, False), comment, partition_by, saved)
         self.register()
 
+    def create(self, rows: DataFrame, keys: Sequence[str], comment: str) -> None:
+        """Start a table that follows a change feed as a copy of `rows`, unless it exists already."""
+        if not self.ledger.exists():
+            self.replace(open_ledger(rows), [f"`{key}`" for key in keys], comment)
+
+    def revise(
+        self, revised: DataFrame, added: DataFrame | None = None, position: Mapping[str, Any] | None = None
+    ) -> None:
+        """Let `revised` take the place of all stored rows of its keys, and put `added` beside them."""
+        state = self.register(may_be_revised=True)
+        rows = _flagged(revised, True)
+        if added is not None:
+            rows = rows.unionByName(_flagged(added, False))
+        self.ledger.append(rows.hint("rebalance", *state.partition_by), state.comment, state.partition_by, position)
+        if self._is_due_for_folding():
+            self.compact()
+
     def merge(
-        self,
-        changes: DataFrame,
-        feed: ChangeFeed,
-        how: MergeFunction,
-        position: Mapping[str, Any] | None = None,
+        self, changes: DataFrame, feed: ChangeFeed, how: MergeFunction, position: Mapping[str, Any] | None = None
     ) -> None:
         """Apply `changes` with the merge function `how`, and save `position` in the same step."""
-        state = self.ledger.register()
-        buckets = max(state.position[_BUCKET_COUNT], self._buckets_for(self.ledger.scan(state)))
-        bucket = _bucket(feed.keys, buckets)
-        has_grown = buckets > state.position[_BUCKET_COUNT]
-        touched = state.partitions
-        if buckets > 1 and not has_grown:
-            changed = {row[0] for row in changes.select(bucket).distinct().collect()}
-            touched = [partition for partition in touched if partition[BUCKET] in changed]
-
-        merged = how(self.ledger.scan(state, touched).drop(LOAD, BUCKET), changes, feed)
-        if has_grown:
-            rows = _grouped(merged.ledger, feed.keys, buckets)
-        else:
-            rewritten = _grouped(merged.rewritten, feed.keys, buckets)
-            rows = merged.untouched.withColumn(BUCKET, bucket).unionByName(rewritten)
-        saved = {**(position or {}), _BUCKET_COUNT: buckets}
-        self.ledger.append(rows, state.comment, [BUCKET], saved, instead_of=touched)
+        entries = self._entries(self.ledger.current_state())
+        self.revise(how(entries, changes, feed).rewritten, position=position)
+
+    def compact(self) -> None:
+        """Rewrite the ledger without the rows that are hidden by later ones."""
+        state = self.ledger.current_state()
+        rows = self._entries(state).hint("rebalance", *state.partition_by)
+        self.replace(rows, state.position[_KEYS], state.comment, state.partition_by, state.position)
 
     def read(self) -> DataFrame:
         """The current rows, without the ledger's bookkeeping."""
@@ -80,25 +80,56 @@ class LedgerTable:
         return self.ledger.spark.table(self.name)
 
     def snapshot(self) -> DataFrame:
-        """The current rows, read from their files and unaffected by any later merge."""
-        return visible_rows(self.ledger.snapshot()).drop(BUCKET)
+        """The current rows, read from their files and unaffected by any later write."""
+        state = self.ledger.current_state()
+        return self.ledger.spark.sql(_visible_sql("{stored}", state), stored=self.ledger.scan(state))
 
-    def register(self) -> None:
-        """Enter the ledger and its view in the catalog."""
+    def register(self, may_be_revised: bool = False) -> TableState:
+        """Enter the ledger and its view in the catalog. Until a revision is due, the view needs no join."""
         state = self.ledger.register()
-        hidden = ", ".join((*LEDGER_COLUMNS, LOAD, BUCKET))
-        query = f"SELECT * EXCEPT ({hidden}) FROM {self.ledger.name} WHERE {IS_VISIBLE}"
-        catalog.publish_view(self.ledger.spark, self.name, query, state.comment)
+        definition = (_visible_sql(self.ledger.name, state, may_be_revised), state.comment, state.columns)
+        if definition != self._published:
+            catalog.publish_view(self.ledger.spark, self.name, *definition[:2])
+            self._published = definition
+        return state
+
+    def _entries(self, state: TableState) -> DataFrame:
+        return self.ledger.spark.sql(_entries_sql("{stored}", state), stored=self.ledger.scan(state))
 
-    def _buckets_for(self, rows: DataFrame) -> int:
-        return 1 << ((input_bytes(rows) or 0) // self._bucket_bytes).bit_length()
+    def _is_due_for_folding(self) -> bool:
+        state = self.ledger.current_state()
+        first, *later = state.loads
+        if not 1 < len(later) < _MOST_LOADS:
+            return len(later) >= _MOST_LOADS
+        base, corrections = (input_bytes(self.ledger.scan(state, loads)) for loads in ([first], later))
+        return corrections > max(base, _LEAST_FOLDED_BYTES)
 
 
-def _bucket(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+def _flagged(rows: DataFrame, supersedes: bool) -> DataFrame:
+    return rows.select(F.lit(supersedes).alias(_SUPERSEDES), "*")
+
+
+def _entries_sql(ledger: str, state: TableState, may_be_revised: bool = False) -> str:
+    """The rows that no later load has revised. The revised keys come from the later loads alone.
+
+    Rebalancing them gives the join a shuffle on both sides, in which Spark can split a hot key.
+    """
+    everything = f"SELECT * EXCEPT ({_SUPERSEDES}, {LOAD}) FROM {ledger}"
+    if state.load == state.first_load and not may_be_revised:
+        return everything
+    keys = {f"_revised_{number}": key for number, key in enumerate(state.position[_KEYS])}
+    return f"""
+        {everything} ANTI JOIN (
+            SELECT /*+ REBALANCE */ {", ".join(f"{key} AS {name}" for name, key in keys.items())},
+                   max({LOAD}) AS _revised_in
+            FROM {ledger} WHERE {LOAD} > {state.first_load} AND {_SUPERSEDES} GROUP BY ALL
+        ) ON {" AND ".join(f"{key} = {name}" for name, key in keys.items())} AND {LOAD} < _revised_in
+    """
 
 
-def _grouped(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    """Bring each bucket's rows together for writing. Spark splits a bucket that is too large."""
-    placed = rows.withColumn(BUCKET, _bucket(keys, buckets))
-    return placed.hint("rebalance", BUCKET) if buckets > 1 else placed
+def _visible_sql(ledger: str, state: TableState, may_be_revised: bool = False) -> str:
+    entries = _entries_sql(ledger, state, may_be_revised)
+    bookkeeping = [name for name in LEDGER_COLUMNS if f"`{name}`" in state.columns]
+    if not bookkeeping:
+        return entries
+    return f"SELECT * EXCEPT ({', '.join(bookkeeping)}) FROM ({entries}) WHERE {IS_VISIBLE}"

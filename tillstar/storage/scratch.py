@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,10 +31,13 @@ class Workspace:
     """The intermediate tables of one `with` block, in a new folder that is removed at its end.
 
     Whatever must outlive the block has to be written elsewhere, for instance by `materialize`.
+    With `release_shuffles`, the shuffle files behind each table go as soon as it is written. That
+    changes a setting of the session meanwhile, so it is not for jobs that run side by side.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, release_shuffles: bool = False):
         self._spark = spark
+        self._writing = _releasing_shuffles if release_shuffles else nullcontext
         self._folder = scratch_folder(spark, purpose)
 
     def __enter__(self) -> "Workspace":
@@ -45,8 +48,8 @@ class Workspace:
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` and read them back. The shuffle files behind them are released at once."""
-        with _releasing_shuffles(rows.sparkSession):
+        """Write `rows` and read them back."""
+        with self._writing(rows.sparkSession):
             return _round_trip(rows, f"{self._folder}/{uuid.uuid4().hex}", "zstd")
 
     def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
@@ -63,13 +66,15 @@ def _round_trip(rows: DataFrame, folder: str, compression: str) -> DataFrame:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Without this, shuffle files stay until the JVM happens to collect their plan."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    """Without this, shuffle files stay until the JVM happens to collect their plan. A session's own choice stands."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 def _shared_folder(spark: SparkSession) -> str:

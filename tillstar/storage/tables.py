@@ -2,16 +2,16 @@
 
 Spark cannot overwrite a Parquet table that it is reading, and an overwrite that stops halfway
 leaves neither the old rows nor the new. So every write goes to a new folder `load_number=N`, and
-the catalog's entry is pointed at it afterwards. A small JSON file, written last, marks the folder
-as complete and notes how far the sources were read, so rows and progress are saved in one step.
+the catalog's entry is pointed at it afterwards. A marker of a few lines, written last, says that the
+folder is complete and how far the sources were read, so rows and progress are saved in one step.
 
 No folder is ever renamed, which object stores cannot do atomically. A table has one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from threading import RLock
 from typing import Any
 
@@ -25,66 +25,68 @@ log = logging.getLogger(__name__)
 
 LOAD = "load_number"
 
-_STATE_FILE = "_state.json"
+_MARKER = "_state.json"
 
-Partition = dict[str, int]
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job completed a write to the table while this one was writing."""
+# How far each source has been read, in the terms of the job that reads it. A function is called
+# once the rows are written, so that it can report what was observed on the way.
+Position = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
 
 
 @dataclass(frozen=True)
 class TableState:
-    """A table as one load left it."""
+    """A table after `load`. Its rows are those of the loads from `first_load` on that were completed."""
 
+    first_load: int
     load: int
+    abandoned: list[int]
     columns: str
     comment: str
     partition_by: list[str]
-    partitions: list[Partition]
-    # The last load that took rows away; all later ones only added rows.
-    last_rewrite: int
-    # How far each source has been read, in the terms of the job that reads it.
     position: dict[str, Any]
 
     @property
-    def is_one_folder(self) -> bool:
-        """Whether a full rewrite left all rows in one folder, which needs no partition column."""
-        return self.last_rewrite == self.load and self.partitions == [{LOAD: self.load}]
+    def loads(self) -> list[int]:
+        return [self.first_load, *self.added_after(self.first_load)]
 
-    def added_after(self, load: int | None) -> list[Partition] | None:
-        """The partitions appended after `load`; None if more than appending has happened since."""
-        if load is None or load < self.last_rewrite:
+    def added_after(self, load: int | None) -> list[int] | None:
+        """The loads appended after `load`; None if the table has been replaced since."""
+        if load is None or load < self.first_load:
             return None
-        return [partition for partition in self.partitions if partition[LOAD] > load]
+        return [later for later in range(load + 1, self.load + 1) if later not in self.abandoned]
 
 
 class Table:
     """The table `name`, as `schema.table`, in Spark's catalog, with its files under `location`.
 
-    Partition columns must hold integers that are never null.
+    Partition columns must hold integers that are never null. In the catalog the load number is one of
+    them, but for a table in a single folder that is not marked `always_numbered`.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: Location):
+    def __init__(self, spark: SparkSession, name: str, location: Location, always_numbered: bool = False):
         self.spark = spark
         self.name = name
         self.location = location
+        self._always_numbered = always_numbered
+        self._last_begun: int | None = None
         self._registered: TableState | None = None
         self._measured: TableState | None = None
-        self._catalog_lock = RLock()
-
-    def state(self, load: int | None = None) -> TableState | None:
-        """The state after the last complete load, or after `load`; None if there is none."""
-        for candidate in [load] if load else reversed(self._loads()):
-            file = self._folder({LOAD: candidate}) / _STATE_FILE
-            if file.exists():
-                return TableState(**json.loads(file.read_text()))
+        self._lock = RLock()
+
+    def state(self) -> TableState | None:
+        """The state after the last complete load; None if there is none."""
+        for load in range(self._last_load_begun(), 0, -1):
+            marker = self._folder(load) / _MARKER
+            if marker.exists():
+                return TableState(**json.loads(marker.read_text()))
         return None
 
     def exists(self) -> bool:
         return self.state() is not None
 
+    def has_load(self, load: int) -> bool:
+        """Whether the folder of a complete load is still there, be it superseded or not."""
+        return (self._folder(load) / _MARKER).exists()
+
     def position(self, source: str) -> Any:
         """How far `source` has been read into this table; None if not at all."""
         state = self.state()
@@ -92,9 +94,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows, read by name through the catalog."""
-        with self._catalog_lock:
+        with self._lock:
             state = self.register()
-            if not state.is_one_folder and state != self._measured:
+            if not self._is_one_folder(state) and state != self._measured:
                 # Without statistics the planner takes a partitioned table to be endless.
                 self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")
                 self._measured = state
@@ -104,81 +106,51 @@ class Table:
         """The current rows, read from their files and unaffected by any later write."""
         return self.scan().drop(LOAD)
 
-    def scan(
-        self, state: TableState | None = None, partitions: Sequence[Partition] | None = None
-    ) -> DataFrame:
-        """The rows of one state, or of some of its partitions, with their load numbers."""
-        state = state or self._current_state()
-        chosen = state.partitions if partitions is None else partitions
+    def scan(self, state: TableState | None = None, loads: Sequence[int] | None = None) -> DataFrame:
+        """The rows of one state, or of just some `loads`, with their load numbers."""
+        state = state or self.current_state()
+        folders = [str(self._folder(load)) for load in (state.loads if loads is None else loads)]
         reader = self.spark.read.schema(f"{state.columns}, {LOAD} INT")
-        folders = [str(self._folder(partition)) for partition in chosen]
         return reader.option("basePath", str(self.location)).parquet(*folders)
 
     def create(self, schema: StructType, comment: str, partition_by: Sequence[str] = ()) -> None:
         """Start the table without rows, unless it exists already."""
         if not self.exists():
-            load = self._next_load()
-            state = TableState(load, _columns(schema), comment, list(partition_by), [], load, {})
-            self._complete(state, after=None)
+            load = self._last_load_begun() + 1
+            self._complete(TableState(load, load, [], _columns(schema), comment, list(partition_by), {}))
 
     def replace(
-        self,
-        rows: DataFrame,
-        comment: str,
-        partition_by: Sequence[str] = (),
-        position: Mapping[str, Any] | None = None,
+        self, rows: DataFrame, comment: str, partition_by: Sequence[str] = (), position: Position = None
     ) -> None:
         """Make `rows` the whole table, and `position` all that it knows of its sources."""
-        before = self.state()
-        load, written = self._write(rows, partition_by)
-        state = TableState(
-            load=load,
-            columns=_columns(rows.schema),
-            comment=comment,
-            partition_by=list(partition_by),
-            partitions=written,
-            last_rewrite=load,
-            position=dict(position or {}),
-        )
-        self._complete(state, after=before)
+        load, reached = self._write(rows, partition_by, position)
+        self._complete(TableState(load, load, [], _columns(rows.schema), comment, list(partition_by), reached))
 
     def append(
-        self,
-        rows: DataFrame,
-        comment: str,
-        partition_by: Sequence[str] = (),
-        position: Mapping[str, Any] | None = None,
-        instead_of: Sequence[Partition] = (),
+        self, rows: DataFrame, comment: str, partition_by: Sequence[str] = (), position: Position = None
     ) -> None:
-        """Add `rows`, creating the table if need be, and drop the partitions in `instead_of`."""
-        columns, stored = _columns(rows.schema), self.state()
-        before = stored or TableState(0, columns, comment, list(partition_by), [], 0, {})
-        if (columns, list(partition_by)) != (before.columns, before.partition_by):
+        """Add `rows`, creating the table if need be."""
+        before = self.state()
+        if before is None:
+            return self.replace(rows, comment, partition_by, position)
+        if (_columns(rows.schema), list(partition_by)) != (before.columns, before.partition_by):
             raise ValueError(f"The rows do not have the columns and partitioning of {self.name}")
-        load, written = self._write(rows, partition_by)
-        state = TableState(
-            load=load,
-            columns=columns,
-            comment=comment,
-            partition_by=before.partition_by,
-            partitions=_without(before.partitions, instead_of) + written,
-            last_rewrite=load if instead_of else before.last_rewrite,
-            position={**before.position, **(position or {})},
-        )
-        self._complete(state, after=stored)
+        load, reached = self._write(rows, partition_by, position)
+        abandoned, reached = [*before.abandoned, *range(before.load + 1, load)], before.position | reached
+        self._complete(replace(before, load=load, abandoned=abandoned, comment=comment, position=reached))
 
     def compact(self) -> None:
         """Rewrite the rows of many small loads as one. How far the sources were read is kept.
 
         A file stream over this table's folder would take the rewritten rows for new ones.
         """
-        state = self._current_state()
+        state = self.current_state()
         rows = self.scan(state).drop(LOAD).hint("rebalance", *state.partition_by)
         self.replace(rows, state.comment, state.partition_by, state.position)
 
     def register(self) -> TableState:
         """Bring the catalog's entry in line with the files, as a new session needs."""
-        state = self._current_state()
+        state = self.current_state()
         self._register(state)
         return state
 
@@ -187,63 +159,72 @@ class Table:
         return str(self.location / "_checkpoints" / stream)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of replaced rows and of failed writes. Retention may remove them."""
-        state = self._current_state()
-        live = {partition[LOAD] for partition in state.partitions}
-        unused = [{LOAD: load} for load in self._loads() if load < state.load and load not in live]
-        for load in sorted(live):
-            unused += _without(self._partitions_of(load, state.partition_by), state.partitions)
-        return [str(self._folder(partition)) for partition in unused]
-
-    def _current_state(self) -> TableState:
+        """The folders of replaced rows and of failed writes. Retention may remove them between jobs."""
+        state = self.current_state()
+        unused = (load for load in self._listed_loads() if load < state.first_load or load in state.abandoned)
+        return [str(self._folder(load)) for load in unused]
+
+    def current_state(self) -> TableState:
+        """As `state`, for a table that must exist."""
         state = self.state()
         if state is None:
             raise FileNotFoundError(f"{self.name} has not been written to {self.location} yet")
         return state
 
-    def _loads(self) -> list[int]:
-        """The numbers of all loads that were begun, complete or not."""
-        return sorted(partition[LOAD] for partition in _find_partitions(self.location, [LOAD]))
+    def _last_load_begun(self) -> int:
+        """Loads are numbered in a row, so after one listing it is enough to look for the next."""
+        with self._lock:
+            if not self._last_begun or not self._folder(self._last_begun).exists():
+                self._last_begun = max(self._listed_loads(), default=0)
+            while self._folder(self._last_begun + 1).exists():
+                self._last_begun += 1
+            return self._last_begun
 
-    def _next_load(self) -> int:
-        return max(self._loads(), default=0) + 1
+    def _listed_loads(self) -> list[int]:
+        return sorted(int(folder.removeprefix(f"{LOAD}=")) for folder in _partitions(self.location, [LOAD]))
 
-    def _folder(self, partition: Partition) -> Location:
-        return self.location / _relative_path(partition)
+    def _folder(self, load: int) -> Location:
+        return self.location / f"{LOAD}={load}"
 
-    def _partitions_of(self, load: int, partition_by: Sequence[str]) -> list[Partition]:
-        found = _find_partitions(self._folder({LOAD: load}), partition_by)
-        return [{LOAD: load, **partition} for partition in found]
+    def _write(self, rows: DataFrame, partition_by: Sequence[str], position: Position) -> tuple[int, dict]:
+        load = self._last_load_begun() + 1
+        rows.write.partitionBy(*partition_by).parquet(str(self._folder(load)))
+        return load, dict(position() if callable(position) else position or {})
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> tuple[int, list[Partition]]:
-        load = self._next_load()
-        rows.write.partitionBy(*partition_by).parquet(str(self._folder({LOAD: load})))
-        return load, self._partitions_of(load, partition_by)
-
-    def _complete(self, state: TableState, after: TableState | None) -> None:
-        if self.state() != after:
-            raise ConcurrentWriteError(f"Another job has written to {self.name}; run this one again")
-        (self._folder({LOAD: state.load}) / _STATE_FILE).write_text(json.dumps(asdict(state)))
+    def _complete(self, state: TableState) -> None:
+        (self._folder(state.load) / _MARKER).write_text(json.dumps(asdict(state)))
         log.info("Completed load %d of %s", state.load, self.name)
         self._register(state)
 
     def _register(self, state: TableState) -> None:
-        with self._catalog_lock:
+        with self._lock:
             known = self._registered
             if known == state:
                 return
             if not known:
                 catalog.create_schema(self.spark, self.name.rpartition(".")[0], self.location.parent)
-            if not known or self._definition(known) != self._definition(state):
+            is_defined = known and self._definition(known) == self._definition(state)
+            if not is_defined:
                 catalog.register_table(self.spark, self.name, *self._definition(state))
-            if not state.is_one_folder:
-                folders = [_relative_path(partition) for partition in state.partitions]
-                catalog.set_partitions(self.spark, self.name, folders)
+            if is_defined and (added := state.added_after(known.load)):
+                catalog.add_partitions(self.spark, self.name, self._partitions_of(added, state))
+            elif not self._is_one_folder(state):
+                catalog.set_partitions(self.spark, self.name, self._partitions_of(state.loads, state))
             self._registered = state
 
+    def _partitions_of(self, loads: Sequence[int], state: TableState) -> list[str]:
+        return [
+            f"{LOAD}={load}/{below}".rstrip("/")
+            for load in loads
+            for below in _partitions(self._folder(load), state.partition_by)
+        ]
+
+    def _is_one_folder(self, state: TableState) -> bool:
+        return state.first_load == state.load and not state.partition_by and not self._always_numbered
+
     def _definition(self, state: TableState) -> tuple[str, str, str, list[str]]:
-        if state.is_one_folder:
-            return state.columns, str(self._folder(state.partitions[0])), state.comment, []
+        if self._is_one_folder(state):
+            return state.columns, str(self._folder(state.load)), state.comment, []
         columns = f"{state.columns}, {LOAD} INT"
         return columns, str(self.location), state.comment, [LOAD, *state.partition_by]
 
@@ -252,22 +233,9 @@ def _columns(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
 
-def _relative_path(partition: Partition) -> str:
-    return "/".join(f"{name}={value}" for name, value in partition.items())
-
-
-def _find_partitions(folder: Location, columns: Sequence[str]) -> list[Partition]:
+def _partitions(folder: Location, columns: Sequence[str]) -> list[str]:
+    """The paths like `a=1/b=2` below `folder`."""
     if not columns:
-        return [{}]
-    prefix = f"{columns[0]}="
-    return [
-        {columns[0]: int(child.removeprefix(prefix)), **below}
-        for child in folder.children()
-        if child.startswith(prefix)
-        for below in _find_partitions(folder / child, columns[1:])
-    ]
-
-
-def _without(partitions: Sequence[Partition], others: Sequence[Partition]) -> list[Partition]:
-    excluded = {frozenset(partition.items()) for partition in others}
-    return [partition for partition in partitions if frozenset(partition.items()) not in excluded]
+        return [""]
+    children = (child for child in folder.children() if child.startswith(f"{columns[0]}="))
+    return [f"{child}/{below}".rstrip("/") for child in children for below in _partitions(folder / child, columns[1:])]

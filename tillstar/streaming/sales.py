@@ -87,9 +87,8 @@ def start_unique_sales(bronze: DataFrame, unique: Table, every: str | None = Non
     def first_copies(batch: DataFrame) -> DataFrame:
         arrived = with_month(TRANSACTIONS.rows(batch))
         different = arrived.distinct()
-        state = unique.state()
-        if state and state.partitions:
-            seen = narrowed(_on_days_of(unique.scan(state), arrived), arrived, ["transaction_id"])
+        if unique.position(batches.STREAM) is not None:
+            seen = narrowed(_on_days_of(unique.scan(), arrived), arrived, ["transaction_id"])
             different = different.join(seen, same_values(different, seen, SALE_COLUMNS), "left_anti")
         return laid_out(different)
 
@@ -132,8 +131,7 @@ def _bronze_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _on_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The `stored` sales of the days that occur in `batch`, by filters that reach the scan."""
+    """The `stored` sales in the months and the span of days of `batch`, by filters that reach the scan."""
     day = F.col("transaction_date")
-    month_of = dict(batch.select(day, MONTH_KEY).distinct().collect())
-    in_months = stored.where(F.col(MONTH_KEY).isin(set(month_of.values())))
-    return in_months.where(day.isin(month_of.keys() - {None}) | day.isNull())
+    months, first, last = batch.agg(F.collect_set(MONTH_KEY), F.min(day), F.max(day)).first()
+    return stored.where(F.col(MONTH_KEY).isin(months) & (day.between(first, last) | day.isNull()))
