@@ -78,7 +78,7 @@ def jaccard_join(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    with Workspace(docs.sparkSession, "jaccard") as work:
+    with Workspace(docs.sparkSession, "jaccard", release_shuffles=True) as work:
         sets = work.store(_sets(keyed_texts(docs), shingle_words, exact))
         suspects = sets.where("digest IS NOT NULL")
         originals = work.store(

@@ -40,7 +40,7 @@ def remove_common_lines(docs: DataFrame, host: str = "source", limits: LineLimit
     host like any other, a count exactly at a limit passes, and ids may be null or repeated.
     Other columns pass through, and no rows give no rows.
     """
-    with Workspace(docs.sparkSession, "lines") as work:
+    with Workspace(docs.sparkSession, "lines", release_shuffles=True) as work:
         texts = keyed_texts(docs, F.xxhash64(host).alias("host"))
         outlines = work.store(texts.select(*KEY, "host", _outline(F.col("text")).alias("lines")))
         lines = outlines.withColumn("n_words", columns.total(F.col("lines.words"))).select(

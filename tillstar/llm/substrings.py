@@ -48,7 +48,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group_leaves: in
     if window < 1 or group_leaves < 1:
         raise ValueError("window and group_leaves must be positive")
     anchor_words = max(window // 3, 1)
-    with Workspace(docs.sparkSession, "substrings") as work:
+    with Workspace(docs.sparkSession, "substrings", release_shuffles=True) as work:
         places = work.store(_shared_suffixes(keyed_texts(docs), window, anchor_words))
         distinct = places.groupBy("leaf", "before", "suffix").agg(F.min("doc").alias("first_doc"))
         leaves, count = work.store_counted(distinct)
