@@ -60,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Only the last result outlives the run."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (name, last) = STAGES
-    with Workspace(spark, "pipeline") as work:
+    with Workspace(spark, "pipeline", release_shuffles=True) as work:
         for _, stage in filters:
             docs = work.store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), name)
