@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-_ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java's named classes are ASCII only. They match far faster than a negated list of ranges.
+WORD = r"\S+"
+_ALPHANUMERIC_WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -36,7 +37,7 @@ def alphanumeric_words(text: Column) -> Column:
 
 def alphanumeric_words_of(phrase: str) -> list[str]:
     """The same for a phrase that is given as a parameter."""
-    return re.findall(_ALPHANUMERIC_WORD, phrase.encode().lower().decode())
+    return re.findall(r"[0-9a-z\x80-\U0010FFFF]+", phrase.encode().lower().decode())
 
 
 def between(items: Column, start: Column, end: Column) -> Column:
