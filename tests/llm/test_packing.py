@@ -32,10 +32,11 @@ def ids_of(vocabulary):
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request, vocabulary):
     definition = vocabulary.with_name(request.param).read_text("utf-8")
+    # One encoder serves all examples, so that what it remembers is tested too.
     return Encoder(definition), Tokenizer.from_str(definition)
 
 
-AWKWARD = [" ", "  ", "\n", "\n\n", "\t", "\xa0", "\x85", " ", "　", "\x1c", "'s", "'", "<|endoftext|>", "é", "the"]
+AWKWARD = [*" \n\t\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}'é", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
 
 
 @settings(max_examples=400)

@@ -23,9 +23,6 @@ from tillstar.storage.scratch import materialize
 
 _ID_BYTES = 4
 
-# Large portions repeat more of their words, and each distinct word of a portion is encoded once.
-_PORTION_BYTES = 16 << 20
-
 
 @dataclass(frozen=True)
 class Packing:
@@ -95,7 +92,7 @@ def _pieces(docs: DataFrame, definition: str, end_id: int, sequence_length: int)
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
         for batch in batches:
-            for rows, texts in portions(batch["text"], _PORTION_BYTES):
+            for rows, texts in portions(batch["text"]):
                 ids, offsets = encoder.encode(texts)
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _cut(batch["doc_id"][rows], ended, np.diff(offsets) + 1, sequence_length)

@@ -5,9 +5,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 _CHUNKS_PER_CALL = 256
+_MOST_REMEMBERED_BYTES = 12 << 20
 
 
 class Encoder:
@@ -22,6 +24,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the UTF-8 `texts` in a row, and the offsets at which each text's begin."""
@@ -33,9 +37,21 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        spelled = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False)).take(chunks.indices)
+        spelled = self._look_up(chunks.dictionary).take(chunks.indices)
         return spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
+    def _look_up(self, chunks: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct `chunks`. The first ones met, which include the common ones, are remembered."""
+        wanted_at = pc.index_in(self._known, chunks).fill_null(len(chunks)).to_numpy()
+        places = np.full(len(chunks) + 1, -1)
+        places[wanted_at] = np.arange(len(self._known))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_chunks(chunks.take(new).to_numpy(False))])
+        if self._known.nbytes < _MOST_REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, chunks.take(new)]), ids
+        return ids.take(places[:-1])
+
     def _encode_chunks(self, chunks: Sequence[bytes]) -> pa.LargeListArray:
         """Chunks are strung together where that is safe, and their ids told apart by their lengths."""
         data, offsets = b"".join(chunks), _offsets(chunks)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+_PORTION_BYTES = 2 << 20
 _SPACE = ord(" ")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -24,11 +25,11 @@ LOWER_CASE = _folding(string.whitespace, lower=True)
 ALPHANUMERIC = _folding("".join(chr(code) for code in range(128) if not chr(code).isalnum()), lower=True)
 
 
-def portions(texts: pa.Array, size: int = 2 << 20) -> Iterator[tuple[slice, list[bytes]]]:
-    """Runs of whole texts of about `size` bytes: their rows, and the texts in UTF-8, null as empty."""
+def portions(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
+    """Runs of whole texts of a few megabytes: their rows, and the texts in UTF-8, null as empty."""
     encoded = texts.cast(pa.large_binary()).fill_null(b"")
     ends = np.cumsum(pc.binary_length(encoded).to_numpy())
-    cuts = [*np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist(), len(encoded)]
+    cuts = [*np.flatnonzero(np.diff(ends // _PORTION_BYTES, prepend=-1)).tolist(), len(encoded)]
     for start, stop in zip(cuts, cuts[1:]):
         yield slice(start, stop), encoded[start:stop].to_pylist()
 
