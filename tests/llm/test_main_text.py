@@ -20,6 +20,15 @@ def test_density_alone_finds_the_article_among_unnamed_blocks():
     assert main_text(page) == f"Title {FIRST} Short. {SECOND}"
 
 
+@pytest.mark.parametrize("between", ["<p>", "<br><br>"])
+def test_unnamed_notices_and_comments_are_too_slight_beside_the_article(between):
+    remark = " ".join(prose(20, "remark"))
+    comments = f"<div><div><a href=x>name</a></div><p>{remark}</p><a href=y>Reply</a></div>" * 4
+    article = between.join([FIRST, SECOND, THIRD] * 2)
+    page = f"<div>{remark}</div>{LINKS}<div>{article}</div><div>{comments}</div>"
+    assert main_text(page) == article.replace(between, " ")
+
+
 def test_a_second_part_above_the_threshold_is_kept():
     page = f"{LINKS}<div><p>{FIRST}</p><p>{SECOND}</p></div><div>{LINKS}</div><div><p>{THIRD}</p></div>"
     assert main_text(page) == f"{FIRST} {SECOND} {THIRD}"

@@ -23,6 +23,10 @@ _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # On a page without links the formula would give short and long texts the same density.
 _LEAST_LINK_SHARE = 0.05
 
+# Notices and comments pass a threshold as low as the body's density. So a further part must also
+# have this share of the greatest density sum.
+_LEAST_SUM_SHARE = 0.4
+
 # A list of links within the article is a menu from this share of linked characters.
 _MENU_LINK_SHARE = 0.8
 
@@ -74,12 +78,13 @@ class _Page:
         self.counts = self._subtree_counts(self.is_set_aside)
         self.density = [composite_density(*counts, link_share) for counts in self.counts]
 
-        sums, self.best = [0.0] * len(nodes), list(range(len(nodes)))
+        self.sums, self.best = [0.0] * len(nodes), list(range(len(nodes)))
         for node, density in zip(nodes[1:], self.density[1:]):
-            sums[node.parent] += density
+            # A paragraph competes only together with its neighbours.
+            self.sums[node.parent] += 0 if nodes[node.parent].tag == "p" else density
         for index in range(len(nodes) - 1, 0, -1):
             rivals = self.best[nodes[index].parent], self.best[index]
-            self.best[nodes[index].parent] = min(rivals, key=lambda rival: (-sums[rival], rival))
+            self.best[nodes[index].parent] = min(rivals, key=lambda rival: (-self.sums[rival], rival))
 
     def content(self) -> set[int]:
         """The roots of the subtrees that make up the article."""
@@ -89,9 +94,10 @@ class _Page:
         if declared := self._declared_article(path):
             return declared
         threshold = min(self.density[index] for index in path)
+        least_sum = self.sums[path[0]] * _LEAST_SUM_SHARE
         dense, roots = {-1}, set()
         for index, node in enumerate(self.nodes):
-            if node.parent in dense and self.density[index] >= threshold:
+            if node.parent in dense and self.density[index] >= threshold and self.sums[self.best[index]] >= least_sum:
                 dense.add(index)
                 roots.add(self.best[index])
         return roots | self._headings_before(dense)

@@ -38,7 +38,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class Node:
     """A block element, or with `tag` None a run of its text. `parent` is an index into the page's nodes.
 
-    The counts are the node's own: a run has its characters and the inline tags among them.
+    The counts are the node's own: a run has its characters and inline tags, a block its line breaks.
     """
 
     tag: str | None
@@ -54,7 +54,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, the body first. Scripts, styles and hidden elements give none."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
     builder.end_run()
     return builder.nodes
@@ -96,10 +96,12 @@ class _TreeBuilder(HTMLParser):
             is_own_header = tag == "header" and (self._open_tags["article"] or self._open_tags["main"])
             self.nodes.append(Node(tag, node, marked or tag in _FURNITURE and not is_own_header))
             node = len(self.nodes) - 1
+        elif tag == "br":
+            self.end_run()
+            self.nodes[node].tags += 1
         else:
             self._run.tags += 1
             self._run.link_tags += tag == "a"
-            self._pieces.append(" " if tag == "br" else "")
         if tag not in _VOID and (hides or tag not in _FORMATTING):
             self._open.append(_OpenElement(tag, node, unread))
             self._open_tags[tag] += 1
