@@ -28,11 +28,11 @@ from tillstar.llm.words import portions
 from tillstar.operators.graphs import connected_components
 from tillstar.storage.scratch import Workspace, materialize
 
-# The slice of the first order holds this many times the shingles that a prefix needs.
-_SLICE_MARGIN = Fraction(7, 4)
+# The slice of the first order holds this share of the shingles more than a prefix needs.
+_SLICE_MARGIN = Fraction(15, 100)
 
-# What a set costs a task beyond its shingles, counted in shingles.
-_SET_OVERHEAD = 100
+# What a set costs a task beyond its shingles, counted in shingles. This bounds a task's pairs.
+_SET_OVERHEAD = 800
 
 _LINK_TYPES = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
 
@@ -86,7 +86,7 @@ def jaccard_join(
         )
         copies = suspects.selectExpr("digest", "doc AS b").join(originals, "digest").where("doc != b")
         ranked = work.store(_rarest_first(originals, exact, work))
-        members = work.store(_cells(ranked, work))
+        members = work.store(_cells(ranked, exact, work))
 
         weights = members.groupBy("cell").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
         split_cells, any_split = work.store_counted(weights.where("blocks > 1"))
@@ -108,7 +108,7 @@ def jaccard_join(
 
 def _sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Every row's `n_shingles`, and its `shingles` and their `digest` unless the first order clears it."""
-    slice_end = np.uint64(min(int((1 - threshold) * _SLICE_MARGIN * 2**64), 2**64 - 1))
+    slice_end = np.uint64(min(int((1 - threshold + _SLICE_MARGIN) * 2**64), 2**64 - 1))
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,23 +173,21 @@ def _rarest_first(sets: DataFrame, threshold: Fraction, work: Workspace) -> Data
     )
 
 
-def _cells(ranked: DataFrame, work: Workspace) -> DataFrame:
-    """The `cell`s that each set must visit, so that sets with a common prefix shingle meet in one.
+def _cells(ranked: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
+    """The `cell`s that each set must visit, so that similar sets meet in that of their first common shingle.
 
     A shingle belongs to the cell of the most typical set that has it in its prefix. Near copies
-    then meet in a cell or two, and not once for every shingle that they share.
+    then meet in a cell or two, and not once for every shingle that they share. A set stays away if
+    too few of its shingles are `left` from there on to match even the smallest other.
     """
-    entries = ranked.selectExpr(
-        "digest",
-        "doc",
-        "oddity",
-        f"size + {_SET_OVERHEAD} AS weight",
-        "explode(slice(shared, 1, int(in_prefix))) AS shingle",
-    )
-    most_typical = F.min(F.struct("oddity", "digest"))["digest"]
-    hosts = entries.groupBy("shingle").agg(F.count("*").alias("sets"), most_typical.alias("cell"))
-    meeting = entries.join(work.store(hosts.where("sets > 1").drop("sets")), "shingle")
-    return meeting.select("cell", "digest", "doc", "weight").distinct()
+    in_prefix = F.posexplode(F.slice("shared", 1, F.col("in_prefix").cast("int"))).alias("place", "shingle")
+    entries = ranked.select("digest", "doc", "oddity", "size", F.size("shared").alias("sharing"), in_prefix)
+    most_typical = F.min(F.struct("oddity", "digest"))["digest"].alias("cell")
+    hosts = entries.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("size").alias("smallest"), most_typical)
+    left = (F.col("sharing") - F.col("place")).cast("long")
+    can_match = left * threshold.denominator >= (F.col("size") + F.col("smallest") - left) * threshold.numerator
+    meeting = entries.join(work.store(hosts.where("sets > 1")), "shingle").where(can_match)
+    return meeting.select("cell", "digest", "doc", (F.col("size") + _SET_OVERHEAD).alias("weight")).distinct()
 
 
 def _blocks(members: DataFrame, split_cells: DataFrame) -> DataFrame:
