@@ -18,6 +18,11 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(*(value.alias(name) for name, value in _key().items()), "text", *more)
 
 
+def drawn(population: int, wanted: int) -> Column:
+    """Whether a row is among about `wanted` of `population`, by a hash of its id. All are if they fit."""
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(max(population, 1))) < wanted
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name with which no column of `rows` begins."""
     while any(column.lower().startswith(stem) for column in rows.columns):

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm.documents import drawn
 from tillstar.llm.quality_signals import SIGNALS, quality_signals
 
 _USUAL_PERCENTILES = (1, 25, 75, 99)
@@ -67,14 +68,15 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     return docs.withColumn("signals", quality_signals(F.col("text")))
 
 
-def fit_quality_model(measured: DataFrame, trusted: DataFrame, max_trusted: int = 50_000) -> QualityModel:
+def fit_quality_model(measured: DataFrame, trusted: DataFrame, max_trusted: int = 10_000) -> QualityModel:
     """Learn from all of `measured` as unlabelled text, and from those of its ids that are `trusted`.
 
     `trusted` has a `doc_id`; null, repeated and unknown ones are ignored. At most `max_trusted`
     trusted documents are used, chosen by a hash of the id. Without any, every text scores 0.5.
     """
     positives = measured.join(trusted.select("doc_id"), "doc_id", "left_semi")
-    sample = positives.orderBy(F.xxhash64("doc_id"), "signals").limit(max_trusted).select("signals")
+    chosen = positives.where(drawn(positives.count(), max_trusted))
+    sample = chosen.orderBy(F.xxhash64("doc_id"), "signals").limit(max_trusted).select("signals")
     signals = np.array([row.signals for row in sample.collect()])
     if not len(signals):
         return QualityModel()

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm.documents import drawn
 from tillstar.llm.toxicity_dictionaries import Comparer, train_dictionaries
 from tillstar.llm.words import portions
 from tillstar.operators.literals import literal_rows
@@ -67,9 +68,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
-    Of each class at most `max_examples` whole texts and `max_bytes` are used, chosen by a hash of
-    the id. Wider windows catch phrases but need many more examples. The threshold and the curve are
-    calibrated on examples that the dictionaries being tested have not seen.
+    Of each class about `max_examples` whole texts (together at most twice that) and at most
+    `max_bytes` are used, chosen by a hash of the id. Wider windows catch phrases but need many more
+    examples. The threshold and the curve are calibrated on examples that the dictionaries being
+    tested have not seen.
 
     Null labels and null or unknown ids are ignored, and an id with both labels is toxic. With
     examples of only one class all texts score close to it, and with none they score 0.5.
@@ -97,12 +99,10 @@ def _examples(
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("variant"), text.alias("text"))
     sized = texts.select("doc_id", "variant", F.length("text").alias("size")).join(verdicts, "doc_id")
-    firsts = (
-        sized.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "variant").limit(max_examples)
-        for kind in (True, False)
-    )
+    toxic, ordinary = sized.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    is_drawn = F.when(F.col("toxic"), drawn(toxic, max_examples)).otherwise(drawn(ordinary, max_examples))
     picked, room = {}, {True: max_bytes, False: max_bytes}
-    for row in DataFrame.union(*firsts).collect():
+    for row in sized.where(is_drawn).orderBy(F.xxhash64("doc_id"), "variant").limit(2 * max_examples).collect():
         if row.variant not in picked and row["size"] <= room[row.toxic]:
             room[row.toxic] -= row["size"]
             picked[row.variant] = row.asDict()
