@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import assert_clashing_columns_survive, prose, table, with_clashing_columns
 from tests.support.compare import assert_same_rows, records
 from tillstar.llm import queries
-from tillstar.llm.quality_model import fit_quality_model, measure_quality, minimise_risk
+from tillstar.llm.quality_model import fit_quality_model, minimise_risk
 from tillstar.llm.toxicity import fit_toxicity_model
 
 INSULTS = ("grubwit", "oaf", "fopdoodle", "clodpate", "lickspittle")
@@ -43,14 +43,26 @@ def assert_odd_rows_are_scored(spark, score):
     assert records(score(table(spark, []))) == []
 
 
-@pytest.mark.parametrize("good", [240, 510])
-def test_quality_is_learned_without_bad_examples(spark, good):
-    measured = measure_quality(table(spark, [(n, sentences(n) if n < good else junk(n)) for n in range(600)]))
+def spam(seed):
+    words, chance = sentences(seed).split(), random.Random(seed)
+    words[5::11] = chance.choices(["bets", "pill", "loan", "cash"], k=len(words[5::11]))
+    return " ".join(words)
+
+
+@pytest.mark.parametrize(("good", "unwanted"), [(240, junk), (510, junk), (450, spam)])
+def test_quality_is_learned_without_bad_examples(spark, good, unwanted):
+    docs = table(spark, [(n, sentences(n) if n < good else unwanted(n)) for n in range(600)])
     trusted = table(spark, [(None,), (0,), (10**6,), *((n,) for n in range(0, good, 3))], "doc_id long")
-    model = fit_quality_model(measured, trusted)
+    model = fit_quality_model(with_clashing_columns(docs), trusted)
     assert model.prior == pytest.approx(good / 600, abs=0.04)
-    assert sum((row["score"] >= 0.5) != (row["doc_id"] < good) for row in records(model.score(measured))) < 10
-    assert_odd_rows_are_scored(spark, lambda docs: model.score(measure_quality(docs)))
+    assert sum((row["score"] >= 0.5) != (row["doc_id"] < good) for row in records(model.corpus_scores())) < 10
+    assert_odd_rows_are_scored(spark, model.score)
+
+
+def test_what_counts_as_quality_is_up_to_the_trusted_documents(spark):
+    docs = table(spark, [(n, junk(n) if n < 120 else sentences(n)) for n in range(600)])
+    scores = fit_quality_model(docs, docs.where("doc_id < 100"), max_trusted=70).corpus_scores()
+    assert sum((row["score"] >= 0.5) != (row["doc_id"] < 120) for row in records(scores)) < 10
 
 
 def test_the_risk_on_bad_documents_is_not_driven_below_zero():
@@ -61,10 +73,9 @@ def test_the_risk_on_bad_documents_is_not_driven_below_zero():
 
 
 def test_without_trusted_documents_quality_is_undecided(spark):
-    measured = measure_quality(table(spark, ODD_ROWS[:3]))
-    model = fit_quality_model(measured, table(spark, []))
-    assert {row["score"] for row in records(model.score(measured))} == {0.5}
-    assert fit_quality_model(measure_quality(table(spark, [])), table(spark, ODD_ROWS[:3])) == model
+    docs, nothing = table(spark, ODD_ROWS[:5]), table(spark, [])
+    assert [row["score"] for row in records(fit_quality_model(docs, nothing).corpus_scores())] == [0.5] * 5
+    assert records(fit_quality_model(nothing, docs).corpus_scores()) == []
 
 
 def test_toxicity_is_learned_and_copies_do_not_make_their_words_toxic(spark):

@@ -4,8 +4,8 @@ It minimises the non-negative risk of Kiryo et al., "Positive-Unlabeled Learning
 Risk Estimator" (2017), with the share of good documents estimated as in Garg et al., "Mixture
 Proportion Estimation and PU Learning" (2021).
 
-A feature says how far one signal lies below or above what is usual for trusted text. Spark sorts
-the whole corpus into cells by which signals stand out, at most 3 ** 10 of them, and the risk is
+A feature says how far one signal lies below or above what is usual. Spark sorts the
+whole corpus into cells by which signals stand out, at most 3 ** 10 of them, and the risk is
 taken over the cells' counts and mean features. So every document counts, in a single pass.
 """
 
@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.documents import drawn
-from tillstar.llm.quality_signals import SIGNALS, quality_signals
+from tillstar.llm.quality_signals import SIGNALS, with_signals, word_weights
+from tillstar.storage.scratch import materialize
 
-_USUAL_PERCENTILES = (1, 25, 75, 99)
+_PERCENTILES = [0.01, 0.25, 0.75, 0.99]
+_FENCE_SPREADS = 3
 _LEAST_SPREAD = 0.1
 
 # The chance that the estimate of the class prior lies outside its error bounds.
@@ -32,7 +34,7 @@ _WEIGHT_DECAY = 1e-5
 
 @dataclass(frozen=True)
 class UsualRange:
-    """Where one signal lies for trusted text, and the distance from there that counts as far."""
+    """Where one signal usually lies, and the distance from there that counts as far."""
 
     low: float
     high: float
@@ -44,50 +46,55 @@ class UsualRange:
         return [F.least(F.greatest(distance / self.far, F.lit(0.0)), F.lit(1.0)) for distance in distances]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class QualityModel:
-    """A fitted classifier. `prior` is the estimated share of good documents in its corpus."""
+    """A fitted classifier, with the stored `signals` of its corpus and the estimated `prior` share of good text."""
 
+    signals: DataFrame
+    word_weights: np.ndarray
     ranges: tuple[UsualRange, ...] = ()
     weights: tuple[float, ...] = ()
     bias: float = 0.0
     prior: float = 0.5
 
-    def score(self, measured: DataFrame) -> DataFrame:
-        """Add `score`, from 0 for junk to 1, to rows that have the `signals` of `measure_quality`."""
-        terms = (weight * feature for weight, feature in zip(self.weights, _features(self.ranges)))
-        return measured.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(self.bias)))))
+    def corpus_scores(self) -> DataFrame:
+        """The `doc_id` and `score` of each row that was fitted on, without reading its text again."""
+        return self.signals.select("doc_id", self._probability().alias("score"))
 
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Add the `signals` of any documents, and their `score` from 0 for junk to 1.
 
-def measure_quality(docs: DataFrame) -> DataFrame:
-    """Add the `signals` that fitting and scoring read. Store them to read the texts only once.
+        A null text is scored as an empty one, and equal texts score the same. Ids may be null or
+        repeated, other columns pass through, and no rows give no rows.
+        """
+        return with_signals(docs, self.word_weights).withColumn("score", self._probability())
 
-    A null text is measured as an empty one, and is scored too. Each row is measured by itself, so
-    ids may be null or repeated. Other columns pass through, and no rows give no rows.
-    """
-    return docs.withColumn("signals", quality_signals(F.col("text")))
+    def _probability(self) -> Column:
+        terms = (weight * feature for weight, feature in zip(self.weights, _features(self.ranges)))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.bias))))
 
 
-def fit_quality_model(measured: DataFrame, trusted: DataFrame, max_trusted: int = 10_000) -> QualityModel:
-    """Learn from all of `measured` as unlabelled text, and from those of its ids that are `trusted`.
+def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_trusted: int = 10_000) -> QualityModel:
+    """Learn from all of `docs` as unlabelled text, and from those of them that are `trusted`.
 
     `trusted` has a `doc_id`; null, repeated and unknown ones are ignored. At most `max_trusted`
     trusted documents are used, chosen by a hash of the id. Without any, every text scores 0.5.
     """
-    positives = measured.join(trusted.select("doc_id"), "doc_id", "left_semi")
-    chosen = positives.where(drawn(positives.count(), max_trusted))
-    sample = chosen.orderBy(F.xxhash64("doc_id"), "signals").limit(max_trusted).select("signals")
-    signals = np.array([row.signals for row in sample.collect()])
-    if not len(signals):
-        return QualityModel()
-    ranges = tuple(
-        UsualRange(float(low), float(high), 2 * max(float(upper - lower), _LEAST_SPREAD))
-        for low, lower, upper, high in np.percentile(signals, _USUAL_PERCENTILES, axis=0).T
-    )
-    positive, unlabelled = _Cells.of(sample, ranges), _Cells.of(measured, ranges)
+    doc_id = F.col("doc_id").cast("long")
+    known = trusted.select(doc_id).intersect(docs.select(doc_id)).dropna()
+    chosen = known.where(drawn(known.count(), max_trusted)).orderBy(F.xxhash64("doc_id")).limit(max_trusted)
+    examples = F.broadcast(docs.sparkSession.createDataFrame(chosen.toArrow()).withColumn("is_trusted", F.lit(True)))
+    texts = docs.select("doc_id", "text").join(examples, "doc_id", "left").fillna({"is_trusted": False})
+
+    vocabulary = word_weights(texts)
+    measured = materialize(with_signals(texts, vocabulary).drop("text"), "signals")
+    ranges = _usual_ranges(measured)
+    if not ranges:
+        return QualityModel(measured, vocabulary)
+    positive, unlabelled = _Cells.of(measured.where("is_trusted"), ranges), _Cells.of(measured, ranges)
     prior = _estimate_prior(positive, unlabelled)
     bias, *weights = minimise_risk(positive.points, positive.shares, unlabelled.points, unlabelled.shares, prior)
-    return QualityModel(ranges, tuple(weights), bias, prior)
+    return QualityModel(measured, vocabulary, ranges, tuple(weights), bias, prior)
 
 
 def minimise_risk(
@@ -137,6 +144,24 @@ class _Cells:
         return np.array(list(self.counts.values())) / self.size
 
 
+def _usual_ranges(measured: DataFrame) -> tuple[UsualRange, ...]:
+    """What holds nearly all trusted text and is no outlier in the corpus; nothing without trusted text.
+
+    Signals are rounded, so that exact percentiles need to count only a few thousand values.
+    """
+    signals = [F.col("signals")[index] for index in range(len(SIGNALS))]
+    both = (value for signal in signals for value in (F.when(F.col("is_trusted"), signal), signal))
+    found = measured.agg(*(F.percentile(value, _PERCENTILES) for value in both)).first()
+    if not found[0]:
+        return ()
+    ranges = []
+    for (low, *quartiles, high), (_, lower, upper, _) in zip(found[::2], found[1::2]):
+        fence = _FENCE_SPREADS * max(upper - lower, _LEAST_SPREAD)
+        spread = max(min(quartiles[1] - quartiles[0], upper - lower), _LEAST_SPREAD)
+        ranges.append(UsualRange(max(low, lower - fence), min(high, upper + fence), 2 * spread))
+    return tuple(ranges)
+
+
 def _features(ranges: tuple[UsualRange, ...]) -> list[Column]:
     signals = (F.col("signals")[index] for index in range(len(SIGNALS)))
     return [departure for usual, signal in zip(ranges, signals) for departure in usual.departures(signal)]

@@ -1,14 +1,14 @@
-"""Measures of how a text is written that do not depend on its language or subject."""
+"""Measures of a text for the quality classifier: how it is written, and how trusted its words are."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.words import AS_WRITTEN, Words, gram_hashes, portions
+from tillstar.llm.words import LOWER_CASE, Words, gram_hashes, portions
 
 _CHARACTER_GROUPS = {
     "capitals": string.ascii_uppercase,
@@ -16,30 +16,65 @@ _CHARACTER_GROUPS = {
     "symbols": "#$%&*+<=>@[\\]^_`{|}~",
     "sentence_marks": ".!?",
 }
+_RATES = (*_CHARACTER_GROUPS, "short_words", "stutter", "repeated_phrases")
 
-SIGNALS = ("length", "word_length", *_CHARACTER_GROUPS, "short_words", "stutter", "repeated_phrases", "lines")
+SIGNALS = ("length", "word_length", *_RATES, "wording")
 
+_WORD_BINS = 1 << 18
 _SHORT_WORD_BYTES = 3
 _PHRASE_WORDS = 3
 
 # Added to each text's words when taking rates, so that one odd word in five says little.
 _DAMPING_WORDS = 10
 
+# By so many standard deviations a word's use in trusted text must differ from chance to count.
+_LEAST_DEVIATIONS = 4
 
-def quality_signals(text: Column) -> Column:
-    """An array with one number per name in `SIGNALS`, from the whole text. Null counts as empty."""
+
+def word_weights(texts: DataFrame) -> np.ndarray:
+    """Per hashed word, the log of how much likelier a `text` that `is_trusted` is to have it than any text.
+
+    Each task counts into arrays of fixed size, so neither the corpus nor its vocabulary is shuffled.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, _WORD_BINS + 1), np.int64)
+        for batch in batches:
+            for rows, portion in portions(batch["text"]):
+                words, is_trusted = Words(portion, LOWER_CASE), batch["is_trusted"][rows].to_numpy(False)
+                owners, bins = _distinct_words(words.owners(), words.hashes())
+                counts[0] += np.append(np.bincount(bins, minlength=_WORD_BINS), len(portion))
+                counts[1] += np.append(np.bincount(bins[is_trusted[owners]], minlength=_WORD_BINS), is_trusted.sum())
+        used = np.flatnonzero(counts[0])
+        yield pa.record_batch([used, *counts[:, used]], ["bin", "texts", "trusted"])
+
+    summed = texts.mapInArrow(count, "bin long, texts long, trusted long").groupBy("bin").sum("texts", "trusted")
+    bins, *totals = (column.to_numpy() for column in summed.toArrow().columns)
+    overall, trusted = np.zeros((2, _WORD_BINS + 1))
+    overall[bins], trusted[bins] = totals
+    # The last bin has counted the texts themselves.
+    share = trusted[-1] / max(overall[-1], 1)
+    expected = overall * share
+    variance = expected * (1 - share) * (1 - overall / max(overall[-1], 1))
+    is_telling = (trusted - expected) ** 2 > _LEAST_DEVIATIONS**2 * (variance + 1)
+    return np.where(is_telling, np.log((trusted + 1) / (expected + 1)), 0)[:-1]
+
+
+def with_signals(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Add `signals`, one number per name in `SIGNALS`, from the whole text. Null counts as empty."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
-        values = np.concatenate([np.empty(0), *(_signals(portion).ravel() for _, portion in portions(texts))])
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(SIGNALS), values)
+        rows = (_signals(portion, shared.value).ravel() for _, portion in portions(texts))
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(SIGNALS), np.concatenate([np.empty(0), *rows]))
 
-    return measure(text)
+    return docs.withColumn("signals", measure("text"))
 
 
-def _signals(texts: Sequence[bytes]) -> np.ndarray:
+def _signals(texts: Sequence[bytes], weights: np.ndarray) -> np.ndarray:
     """Rates go under a square root, which evens out their noise between rare and common events."""
-    words = Words(texts, AS_WRITTEN)
+    words = Words(texts, LOWER_CASE)
     owners, hashes = words.owners(), words.hashes()
     lengths = np.diff(words.offsets) - 1
 
@@ -57,9 +92,18 @@ def _signals(texts: Sequence[bytes]) -> np.ndarray:
         "short_words": per_text(lengths <= _SHORT_WORD_BYTES),
         "stutter": per_text(pairs[hashes[pairs] == hashes[pairs + 1]]),
         "repeated_phrases": [np.sum(np.diff(np.sort(phrases[at : at + count])) == 0) for at, count in spans],
-        "lines": [text.count(b"\n") for text in texts],
     }
-    signals = {name: np.sqrt(np.array(count) / (words.counts + _DAMPING_WORDS)) for name, count in counts.items()}
-    signals["length"] = np.log1p(words.counts)
-    signals["word_length"] = np.log1p(np.bincount(owners, lengths, len(texts)) / np.maximum(words.counts, 1))
-    return np.column_stack([signals[name] for name in SIGNALS])
+    users, bins = _distinct_words(owners, hashes)
+    signals = {
+        "length": np.log1p(words.counts),
+        "word_length": np.log1p(np.bincount(owners, lengths, len(texts)) / np.maximum(words.counts, 1)),
+        **{name: np.sqrt(np.array(counts[name]) / (words.counts + _DAMPING_WORDS)) for name in _RATES},
+        "wording": np.arcsinh(np.bincount(users, weights[bins], len(texts))),
+    }
+    return np.column_stack([signals[name] for name in SIGNALS]).round(3)
+
+
+def _distinct_words(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text and a bin in which it has a word, once."""
+    pairs = np.sort(owners * np.int64(_WORD_BINS) + hashes.view(np.int64) % _WORD_BINS)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], _WORD_BINS)

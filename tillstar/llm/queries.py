@@ -18,11 +18,10 @@ from tillstar.llm.licenses import scan_licenses
 from tillstar.llm.line_rules import remove_common_lines, text_statistics
 from tillstar.llm.main_text import extract_main_text
 from tillstar.llm.packing import pack_documents
-from tillstar.llm.quality_model import fit_quality_model, measure_quality
+from tillstar.llm.quality_model import fit_quality_model
 from tillstar.llm.secret_scan import PATTERNS, secret_spans
 from tillstar.llm.substrings import remove_repeated_passages
 from tillstar.llm.toxicity import ToxicityModel, fit_toxicity_model
-from tillstar.storage.scratch import materialize
 
 QUALITY_CUTOFF = 0.3
 TOXICITY_CUTOFF = 0.7
@@ -110,9 +109,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its quality as learned from the good documents of four fifths of the labels."""
     held_out = _fold(5) == 0
     trusted = read_table(spark, folder, "labels").where(~held_out & (F.col("quality") == 1))
-    signals = measure_quality(read_table(spark, folder, "documents")).select("doc_id", "signals")
-    measured = materialize(signals, "signals")
-    return _verdicts(fit_quality_model(measured, trusted).score(measured), held_out, QUALITY_CUTOFF)
+    model = fit_quality_model(read_table(spark, folder, "documents"), trusted)
+    return _verdicts(model.corpus_scores(), held_out, QUALITY_CUTOFF)
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
