@@ -1,13 +1,14 @@
 """A toxicity classifier by compression distance.
 
 Every window of a text is compressed with a dictionary of toxic text and with one of ordinary text.
-A window that the first makes shorter by a calibrated number of bytes is flagged, and a logistic
-curve turns the number and share of flagged windows into the score. Compression sees spelling, so
+Windows that the first makes shorter are flagged at two calibrated thresholds, a sure and a faint
+one, and a logistic curve turns their numbers and shares into the score. Compression sees spelling, so
 it also flags inflections and misspellings of a toxic word, and now and then an innocent look-alike.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,12 @@ _RIDGE = 0.1
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both dictionaries, the gain in bytes that flags a window, and the weights of the curve."""
+    """Both dictionaries, the gains in bytes that flag a window, and the weights of the curve."""
 
     toxic: bytes
     ordinary: bytes
     window_words: int
-    threshold: int
+    thresholds: tuple[int, ...]
     weights: tuple[float, ...]
 
     def probability(self, text: Column) -> Column:
@@ -44,7 +45,7 @@ class ToxicityModel:
             for texts in batches:
                 scores = np.empty(len(texts))
                 for rows, portion in portions(texts):
-                    windows, flagged = comparer.window_counts(portion, self.window_words, [self.threshold]).T
+                    windows, *flagged = comparer.window_counts(portion, self.window_words, self.thresholds).T
                     scores[rows] = _logistic(_evidence(windows, flagged) @ self.weights)
                 yield pa.array(scores)
 
@@ -70,7 +71,7 @@ def fit_toxicity_model(
 
     Of each class about `max_examples` whole texts (together at most twice that) and at most
     `max_bytes` are used, chosen by a hash of the id. Wider windows catch phrases but need many more
-    examples. The threshold and the curve are calibrated on examples that the dictionaries being
+    examples. The thresholds and the curve are calibrated on examples that the dictionaries being
     tested have not seen.
 
     Null labels and null or unknown ids are ignored, and an id with both labels is toxic. With
@@ -85,9 +86,13 @@ def fit_toxicity_model(
         seen = np.flatnonzero(folds != fold)
         comparer = Comparer(*train_dictionaries([texts[index] for index in seen], is_toxic[seen], window_words))
         counts[folds == fold] = comparer.window_counts(texts[fold::_FOLDS], window_words, _THRESHOLDS)
-    curves = [_fit_curve(_evidence(counts[:, 0], flagged), is_toxic) for flagged in counts[:, 1:].T]
-    (_, weights), threshold = min(zip(curves, _THRESHOLDS), key=lambda choice: choice[0][0])
-    return ToxicityModel(*train_dictionaries(texts, is_toxic, window_words), window_words, threshold, weights)
+    flagged = dict(zip(_THRESHOLDS, counts[:, 1:].T))
+    curves = {
+        pair: _fit_curve(_evidence(counts[:, 0], [flagged[threshold] for threshold in pair]), is_toxic)
+        for pair in combinations(_THRESHOLDS, 2)
+    }
+    best = min(curves, key=lambda pair: curves[pair][0])
+    return ToxicityModel(*train_dictionaries(texts, is_toxic, window_words), window_words, best, curves[best][1])
 
 
 def _examples(
@@ -112,9 +117,10 @@ def _examples(
     return [bytes(row.text) for row in chosen], np.array([row.toxic for row in chosen], bool)
 
 
-def _evidence(windows: np.ndarray, flagged: np.ndarray) -> np.ndarray:
-    """A constant, the flagged windows, and their share in half per cents, damped for short texts."""
-    return np.column_stack([np.ones(len(windows)), np.log1p(flagged), np.log1p(200 * flagged / (windows + 20))])
+def _evidence(windows: np.ndarray, flagged: Sequence[np.ndarray]) -> np.ndarray:
+    """A constant, then each count of flagged windows and its share in half per cents, damped for short texts."""
+    terms = (np.log1p(value) for count in flagged for value in (count, 200 * count / (windows + 20)))
+    return np.column_stack([np.ones(len(windows)), *terms])
 
 
 def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, tuple[float, ...]]:
