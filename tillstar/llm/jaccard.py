@@ -26,6 +26,7 @@ from tillstar.llm.documents import KEY, KEY_SCHEMA, NO_ID, attach, keyed_texts,
 from tillstar.llm.shingles import prefix_length, shingle_sets, spanning_links
 from tillstar.llm.words import portions
 from tillstar.operators.graphs import connected_components
+from tillstar.operators.joins import balanced_join
 from tillstar.storage.scratch import Workspace, materialize
 
 # The slice of the first order holds this share of the shingles more than a prefix needs.
@@ -84,14 +85,13 @@ def jaccard_join(
         originals = work.store(
             suspects.groupBy("digest").agg(F.min("doc").alias("doc"), F.first("shingles").alias("shingles"))
         )
-        copies = suspects.selectExpr("digest", "doc AS b").join(originals, "digest").where("doc != b")
         ranked = work.store(_rarest_first(originals, exact, work))
         members = work.store(_cells(ranked, exact, work))
 
         weights = members.groupBy("cell").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
         split_cells, any_split = work.store_counted(weights.where("blocks > 1"))
         found = _link(_blocks(members, split_cells), ranked, exact)
-        links = materialize(found.union(copies.selectExpr("doc AS a", "b", "1D AS similarity")), "links")
+        links = materialize(found.union(_links_of_copies(suspects, originals)), "links")
         components = connected_components(links)
         if any_split:
             crowded = _labelled(members.join(split_cells.select("cell"), "cell"), components)
@@ -150,6 +150,13 @@ def _as_lists(sets: list[np.ndarray | None]) -> pa.Array:
     return pa.array([None if found is None else found.view(np.int64) for found in sets], pa.list_(pa.int64()))
 
 
+def _links_of_copies(sets: DataFrame, originals: DataFrame) -> DataFrame:
+    """A link from the first document with each set to every other one."""
+    copies, firsts = sets.selectExpr("digest", "doc AS b"), originals.selectExpr("digest", "doc AS a")
+    joined = balanced_join(copies, firsts, "digest", "inner", ["b"], unique="right", trust_size=False)
+    return joined.where("a != b").selectExpr("a", "b", "1D AS similarity")
+
+
 def _rarest_first(sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
     """Each set's `shared` shingles by rising frequency, and the number of them `in_prefix`, if any."""
     postings = sets.selectExpr("digest", "doc", "bigint(size(shingles)) AS size", "shingles").select(
