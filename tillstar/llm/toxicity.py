@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.documents import drawn
-from tillstar.llm.toxicity_dictionaries import Comparer, train_dictionaries
+from tillstar.llm.toxicity_dictionaries import Comparer, Windows, train_dictionaries
 from tillstar.llm.words import portions
 from tillstar.operators.literals import literal_rows
 
@@ -45,7 +45,7 @@ class ToxicityModel:
             for texts in batches:
                 scores = np.empty(len(texts))
                 for rows, portion in portions(texts):
-                    windows, *flagged = comparer.window_counts(portion, self.window_words, self.thresholds).T
+                    windows, *flagged = comparer.window_counts(Windows.of(portion, self.window_words), self.thresholds)
                     scores[rows] = _logistic(_evidence(windows, flagged) @ self.weights)
                 yield pa.array(scores)
 
@@ -80,19 +80,17 @@ def fit_toxicity_model(
     if window_words < 1:
         raise ValueError("window_words must be positive")
     texts, is_toxic = _examples(docs, labels, max_examples, max_bytes)
-    counts = np.zeros((len(texts), 1 + len(_THRESHOLDS)))
-    folds = np.arange(len(texts)) % _FOLDS
+    windows, folds, counts = Windows.of(texts, window_words), np.arange(len(texts)) % _FOLDS, 0
     for fold in range(_FOLDS):
-        seen = np.flatnonzero(folds != fold)
-        comparer = Comparer(*train_dictionaries([texts[index] for index in seen], is_toxic[seen], window_words))
-        counts[folds == fold] = comparer.window_counts(texts[fold::_FOLDS], window_words, _THRESHOLDS)
-    flagged = dict(zip(_THRESHOLDS, counts[:, 1:].T))
+        comparer = Comparer(*train_dictionaries(windows.within(folds != fold), is_toxic))
+        counts += comparer.window_counts(windows.within(folds == fold), _THRESHOLDS)
+    flagged = dict(zip(_THRESHOLDS, counts[1:]))
     curves = {
-        pair: _fit_curve(_evidence(counts[:, 0], [flagged[threshold] for threshold in pair]), is_toxic)
+        pair: _fit_curve(_evidence(counts[0], [flagged[threshold] for threshold in pair]), is_toxic)
         for pair in combinations(_THRESHOLDS, 2)
     }
     best = min(curves, key=lambda pair: curves[pair][0])
-    return ToxicityModel(*train_dictionaries(texts, is_toxic, window_words), window_words, best, curves[best][1])
+    return ToxicityModel(*train_dictionaries(windows, is_toxic), window_words, best, curves[best][1])
 
 
 def _examples(
@@ -100,10 +98,10 @@ def _examples(
 ) -> tuple[Sequence[bytes], np.ndarray]:
     """Distinct labelled texts. They are picked by their sizes first, so no other text is moved."""
     known = labels.where(F.col("toxic").cast("int").isin(0, 1))
-    verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    classes = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("variant"), text.alias("text"))
-    sized = texts.select("doc_id", "variant", F.length("text").alias("size")).join(verdicts, "doc_id")
+    sized = texts.select("doc_id", "variant", F.length("text").alias("size")).join(classes, "doc_id")
     toxic, ordinary = sized.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     is_drawn = F.when(F.col("toxic"), drawn(toxic, max_examples)).otherwise(drawn(ordinary, max_examples))
     picked, room = {}, {True: max_bytes, False: max_bytes}

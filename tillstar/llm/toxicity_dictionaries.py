@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from tillstar.llm.words import ALPHANUMERIC, Words, gram_hashes
+from tillstar.llm.words import ALPHANUMERIC, Words, gram_hashes, portions
 
 # The first level that searches a dictionary of any size with a binary tree, for the longest match.
 _LEVEL = 13
@@ -28,24 +28,35 @@ _LEAST_RATE_RATIO = 8
 _CHANCE_FINDS = 8
 _COMMON_WINDOWS = 1000
 _MOST_WINDOWS = 4000
-_MOST_REMEMBERED = 500_000
+_MOST_REMEMBERED = 170_000
 
 
 class Windows(NamedTuple):
-    """All windows of some texts: each one's text and its number among the `distinct` ones."""
+    """The windows of a number of `texts`: each one's text, and its number among the `distinct` ones."""
 
+    texts: int
     owners: np.ndarray
     codes: np.ndarray
     distinct: list[bytes]
 
     @classmethod
-    def of(cls, words: Words, width: int) -> "Windows":
-        starts = words.window_starts(width)
-        symbols = words.encoded().indices.to_numpy().astype(np.uint64)
-        encoded = pa.array(gram_hashes(symbols, width)[starts]).dictionary_encode()
-        codes, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
-        examples[codes] = starts
-        return cls(words.owners()[starts], codes, words.phrases(examples, examples + width))
+    def of(cls, texts: Sequence[bytes], width: int) -> "Windows":
+        numbers, owners, codes = {}, [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+        for rows, portion in portions(pa.array(texts, pa.large_binary())):
+            words = Words(portion, ALPHANUMERIC)
+            starts, symbols = words.window_starts(width), words.encoded().indices.to_numpy().astype(np.uint64)
+            encoded = pa.array(gram_hashes(symbols, width)[starts]).dictionary_encode()
+            own_codes, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+            examples[own_codes] = starts
+            spelled = words.phrases(examples, examples + width)
+            codes.append(np.array([numbers.setdefault(one, len(numbers)) for one in spelled], np.int32)[own_codes])
+            owners.append(words.owners()[starts] + rows.start)
+        return cls(len(texts), np.concatenate(owners), np.concatenate(codes), list(numbers))
+
+    def within(self, is_chosen: np.ndarray) -> "Windows":
+        """Only those of the chosen texts, numbered as before."""
+        kept = is_chosen[self.owners]
+        return self._replace(owners=self.owners[kept], codes=self.codes[kept])
 
 
 class Comparer:
@@ -55,27 +66,29 @@ class Comparer:
         self._toxic, self._ordinary = _compressor(toxic), _compressor(ordinary)
         self._remembered: dict[bytes, int] = {}
 
-    def gains(self, windows: Sequence[bytes]) -> np.ndarray:
-        if len(self._remembered) > _MOST_REMEMBERED:
-            self._remembered.clear()
-        for window in set(windows).difference(self._remembered):
+    def gain(self, window: bytes) -> int:
+        """The first windows met, which include the common ones, are remembered."""
+        gain = self._remembered.get(window)
+        if gain is None:
             framed = _framed(window) + _TAIL
-            self._remembered[window] = len(self._ordinary.compress(framed)) - len(self._toxic.compress(framed))
-        return np.fromiter(map(self._remembered.get, windows), np.int64, len(windows))
-
-    def window_counts(self, texts: Sequence[bytes], width: int, thresholds: Sequence[int]) -> np.ndarray:
-        """A row per text: its number of windows, then of those whose gain reaches each threshold."""
-        windows = Windows.of(Words(texts, ALPHANUMERIC), width)
-        gains = self.gains(windows.distinct)[windows.codes]
-        chosen = (windows.owners, *(windows.owners[gains >= threshold] for threshold in thresholds))
-        return np.column_stack([np.bincount(owners, minlength=len(texts)) for owners in chosen])
-
-
-def train_dictionaries(texts: Sequence[bytes], is_toxic: np.ndarray, width: int) -> tuple[bytes, bytes]:
-    """The toxic and the ordinary dictionary for windows of `width` words."""
-    windows = Windows.of(Words(texts, ALPHANUMERIC), width)
-    distinct, in_toxic_text = windows.distinct, is_toxic[windows.owners]
-    in_toxic, in_ordinary = _independent_uses(windows, in_toxic_text), _independent_uses(windows, ~in_toxic_text)
+            gain = len(self._ordinary.compress(framed)) - len(self._toxic.compress(framed))
+            if len(self._remembered) < _MOST_REMEMBERED and len(window) <= _FRAME_BYTES:
+                self._remembered[window] = gain
+        return gain
+
+    def window_counts(self, windows: Windows, thresholds: Sequence[int]) -> np.ndarray:
+        """Per text, in one row its number of windows, and in one per threshold those that reach it."""
+        gains = np.zeros(len(windows.distinct), np.int32)
+        present = np.flatnonzero(np.bincount(windows.codes))
+        gains[present] = [self.gain(windows.distinct[code]) for code in present.tolist()]
+        flagged = (windows.owners[(gains >= threshold)[windows.codes]] for threshold in thresholds)
+        return np.array([np.bincount(owners, minlength=windows.texts) for owners in (windows.owners, *flagged)])
+
+
+def train_dictionaries(windows: Windows, is_toxic: np.ndarray) -> tuple[bytes, bytes]:
+    """The toxic and the ordinary dictionary, from the windows of texts of both kinds."""
+    distinct = windows.distinct
+    in_toxic, in_ordinary = _independent_uses(windows.within(is_toxic)), _independent_uses(windows.within(~is_toxic))
     telling = _over_represented(in_toxic, in_ordinary)[:_MOST_WINDOWS]
     in_ordinary[telling] = 0
     by_frequency = np.argsort(-in_ordinary, kind="stable")[: np.count_nonzero(in_ordinary > 1)]
@@ -83,24 +96,24 @@ def train_dictionaries(texts: Sequence[bytes], is_toxic: np.ndarray, width: int)
     others = [distinct[code] for code in by_frequency[_COMMON_WINDOWS:]]
 
     toxic = _train([distinct[code] for code in telling])
-    gains = Comparer(toxic, _train(common)).gains(others)
+    gains = np.fromiter(map(Comparer(toxic, _train(common)).gain, others), np.int32)
     mistaken = np.argsort(-gains, kind="stable")[: min(np.count_nonzero(gains > 1), len(telling))]
     return toxic, _train(common + [others[index] for index in mistaken])
 
 
-def _independent_uses(windows: Windows, chosen: np.ndarray) -> np.ndarray:
-    """How often each distinct window occurs among the `chosen`, without counting a copy again.
+def _independent_uses(windows: Windows) -> np.ndarray:
+    """How often each distinct window occurs, without counting a copy again.
 
     That is the least of its numbers of different texts, left neighbours and right neighbours.
     Otherwise every word of a toxic text with many near copies would look toxic.
     """
-    size, codes = max(len(windows.distinct), 1), windows.codes[chosen]
+    size, codes = max(len(windows.distinct), 1), windows.codes
 
     def different(companions: np.ndarray) -> np.ndarray:
         pairs = np.sort(companions * np.int64(size) + codes)
         return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % size, minlength=size)
 
-    companions = (windows.owners[chosen], np.roll(codes, 1), np.roll(codes, -1))
+    companions = (windows.owners, np.roll(codes, 1), np.roll(codes, -1))
     return np.min([different(companion) for companion in companions], axis=0)
 
 

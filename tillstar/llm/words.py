@@ -27,11 +27,10 @@ ALPHANUMERIC = _folding("".join(chr(code) for code in range(128) if not chr(code
 
 def portions(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     """Runs of whole texts of a few megabytes: their rows, and the texts in UTF-8, null as empty."""
-    encoded = texts.cast(pa.large_binary()).fill_null(b"")
-    ends = np.cumsum(pc.binary_length(encoded).to_numpy())
-    cuts = [*np.flatnonzero(np.diff(ends // _PORTION_BYTES, prepend=-1)).tolist(), len(encoded)]
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = [*np.flatnonzero(np.diff(ends // _PORTION_BYTES, prepend=-1)).tolist(), len(texts)]
     for start, stop in zip(cuts, cuts[1:]):
-        yield slice(start, stop), encoded[start:stop].to_pylist()
+        yield slice(start, stop), texts[start:stop].cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
 class Words:
