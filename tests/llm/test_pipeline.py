@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import assert_clashing_columns_survive, prose, table, with_clashing_columns
-from tests.support.compare import records
+from tests.support.compare import assert_same_rows, records
 from tillstar.llm import queries
+from tillstar.llm.jaccard import jaccard_join
+from tillstar.llm.line_rules import remove_common_lines
+from tillstar.llm.substrings import remove_repeated_passages
 from tillstar.storage.scratch import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -63,3 +67,24 @@ def test_every_stage_keeps_odd_rows_and_takes_an_empty_table(spark, sample_expor
 def test_plans(spark, sample_export, capsys, query, absent):
     query(spark, sample_export).explain()
     assert not re.search(absent, capsys.readouterr().out, re.DOTALL)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda docs: remove_repeated_passages(docs).drop("repeats"),
+        lambda docs: jaccard_join(docs).labelled(),
+        remove_common_lines,
+        queries.piece_report,
+    ],
+    ids=["passages", "near_duplicates", "lines", "packing"],
+)
+def test_tasks_that_fail_halfway_and_are_repeated_change_nothing(spark, sample_export, operator):
+    @F.udf("bigint")
+    def fails_at_first(doc_id):
+        if doc_id == 900 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+        return doc_id
+
+    docs = queries.read_table(spark, sample_export, "documents")
+    assert_same_rows(operator(docs.withColumn("doc_id", fails_at_first("doc_id"))), operator(docs))

@@ -110,7 +110,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _fold(5) == 0
     trusted = read_table(spark, folder, "labels").where(~held_out & (F.col("quality") == 1))
     model = fit_quality_model(read_table(spark, folder, "documents"), trusted)
-    return _verdicts(model.corpus_scores(), held_out, QUALITY_CUTOFF)
+    return _predictions(model.corpus_scores(), held_out, QUALITY_CUTOFF)
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +141,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its toxicity as learned from two thirds of the labels."""
     docs = read_table(spark, folder, "documents")
-    return _verdicts(toxicity_model(docs, folder).score(docs), _fold(3) == 1, TOXICITY_CUTOFF)
+    return _predictions(toxicity_model(docs, folder).score(docs), _fold(3) == 1, TOXICITY_CUTOFF)
 
 
 def piece_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -163,6 +163,6 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def _verdicts(scored: DataFrame, held_out: Column, cutoff: float) -> DataFrame:
+def _predictions(scored: DataFrame, held_out: Column, cutoff: float) -> DataFrame:
     predicted = (F.col("score") >= cutoff).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -57,10 +57,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group_leaves: in
         crowd = min(max(count // groups // 2, _FEWEST_CROWDING_LEAVES), group_leaves)
         placed = _with_prefix(leaves, anchor_words, crowd, work)
         grouped = placed.where("prefix IS NOT NULL").withColumn("group", F.pmod("prefix", F.lit(groups)))
-        verdicts = _search_subtrees(grouped, window).unionByName(
+        findings = _search_subtrees(grouped, window).unionByName(
             _search_by_whole_window(placed.where("prefix IS NULL"), window, work)
         )
-        repeats = materialize(_repeats_by_document(places, verdicts), "repeats")
+        repeats = materialize(_repeats_by_document(places, findings), "repeats")
 
     marked = attach(docs, repeats, lambda found: {"repeats": F.coalesce(found["repeats"], F.array())})
     cut = with_fields(marked, _without(F.col("text"), F.col("repeats")))
@@ -170,9 +170,9 @@ def _search_by_whole_window(leaves: DataFrame, window: int, work: Workspace) ->
     )
 
 
-def _repeats_by_document(places: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _repeats_by_document(places: DataFrame, findings: DataFrame) -> DataFrame:
     """Chain the leaves' ranges into maximal repeats. After its first document a leaf goes whole."""
-    ranges = places.join(verdicts, "leaf").selectExpr(
+    ranges = places.join(findings, "leaf").selectExpr(
         *KEY,
         "if(doc > first_doc, start, start + repeat_start) AS start",
         "if(doc > first_doc, stop, start + repeat_stop) AS stop",
