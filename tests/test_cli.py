@@ -45,6 +45,12 @@ def test_a_new_installation_can_be_asked(spark, settings, capsys):
     assert "|2027-01-02|₹20.00|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_question_can_compare_and_use_the_pricing_measures(spark, settings, capsys):
+    question = ["count", "largest sale", "--where", "price>=10.5", "year<2027", "channel!=Online"]
+    main(["ask", f"{settings.parent}/lakehouse", *question], spark)
+    assert "|1|20.00|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_report_takes_the_dates_that_apply_to_it(spark, settings, capsys):
     report = ["query", "metric_query_last_month", f"{settings.parent}/lakehouse"]
     main([*report, "--run-date", "2027-02-10"], spark)

@@ -14,6 +14,7 @@ from tillstar.operators.metric_model import Derived, Dimension, Measure, MetricM
 from tillstar.plans.layers import open_layers
 from tillstar.plans.sales import sales_detail, sales_detail_preview
 from tillstar.plans.sales_model import ALL_MEASURES, PRICING_MODEL, RETURNS_MODEL, SALES_MODEL, sales_view
+from tillstar.storage.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +103,15 @@ def test_a_filter_that_allows_null_does_not_take_a_failing_match_for_none(spark,
     assert_same_rows(view.query(["count"], ["segment"], {"segment": ["BUDGET", None]}), expected)
 
 
+def test_filters_hold_for_a_breakdown_by_every_dimension(shuffling, awkward_export):
+    view = sales_view(shuffling, awkward_export).where({"segment": Not(["PREMIUM"]), "quarter": [1, 4, None]})
+    profile = materialize(view.by_each_dimension(ALL_MEASURES), "profile")
+    for name in ("Product Brand", "State", "Month Name", "Sales Channel"):
+        expected = tuples(view.query(ALL_MEASURES, [name]))
+        assert expected
+        assert_same_rows(profile.where(profile.dimension == name).drop("dimension"), expected)
+
+
 def test_subtotals_of_expressions_come_from_the_rows(three_sales):
     found = three_sales.rollup(["discount rate", "smallest sale", "largest sale", "product count"], ["channel"])
     extremes = Decimal("-11.00"), Decimal("55.00")

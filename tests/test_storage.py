@@ -137,8 +137,8 @@ def test_a_session_without_the_catalog_entries_can_restore_them(spark, lakehouse
 @pytest.mark.parametrize("how", [upsert, merge_history])
 def test_a_merge_writes_in_proportion_to_its_batch(shuffling, how):
     def states(step, days):
-        time = f"timestamp_seconds({days} * 86400)"
-        return shuffling.range(0, 10_000, step).selectExpr("int(id) AS key", f"{time} AS changed_at", f"{days} AS value")
+        time = f"timestamp_seconds({days} * 86400) AS changed_at"
+        return shuffling.range(0, 10_000, step).selectExpr("int(id) AS key", time, f"{days} AS value")
 
     opening = states(1, 0)
     if how is merge_history:

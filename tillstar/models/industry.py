@@ -48,7 +48,7 @@ def predict_industries(customers: DataFrame, cutoff: datetime) -> DataFrame:
     industries = materialize(sizes, "industries")
     counts = training.select("industry", F.explode("words").alias("word")).groupBy("industry", "word").count()
     likeliest = _likeliest(others.select("text_id", "words").distinct(), materialize(counts, "words"), industries)
-    most_frequent = industries.agg(_best(F.col("rows"))).scalar()
+    most_frequent = F.lit(industries.agg(_best(F.col("rows"))).first()[0])
     predicted = balanced_join(others.drop("words"), likeliest, "text_id", "left", ["customer_id"], unique="right")
     return predicted.select("customer_id", "industry", F.coalesce("best", most_frequent).alias("predicted_industry"))
 

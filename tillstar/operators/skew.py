@@ -4,7 +4,6 @@ What is found here decides only how work is divided. A key that is missed, or ta
 error, costs time and never changes a result.
 """
 
-import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
