@@ -31,6 +31,8 @@ def portions(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     cuts = [*np.flatnonzero(np.diff(ends // _PORTION_BYTES, prepend=-1)).tolist(), len(texts)]
     for start, stop in zip(cuts, cuts[1:]):
         yield slice(start, stop), texts[start:stop].cast(pa.large_binary()).fill_null(b"").to_pylist()
+        # Workers outlive their tasks, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 class Words:
