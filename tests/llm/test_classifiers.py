@@ -12,6 +12,7 @@ from tests.support.compare import assert_same_rows, records
 from tillstar.llm import queries
 from tillstar.llm.quality_model import fit_quality_model, minimise_risk
 from tillstar.llm.toxicity import fit_toxicity_model
+from tillstar.llm.toxicity_dictionaries import Comparer, Windows, train_dictionaries
 
 INSULTS = ("grubwit", "oaf", "fopdoodle", "clodpate", "lickspittle")
 LABELS = "doc_id long, toxic int"
@@ -89,6 +90,15 @@ def test_toxicity_is_learned_and_copies_do_not_make_their_words_toxic(spark):
     assert_odd_rows_are_scored(spark, model.score)
 
 
+def test_inflections_that_are_each_seen_once_are_learned_by_their_stem():
+    inflections = sorted({f"grubw{ending}" for ending in prose(40, "endings")})
+    texts = [f"{sentences(n)} {word} {sentences(-n)}" for n, word in enumerate(inflections + ["daffodil"] * 160)]
+    windows = Windows.of([text.encode() for text in texts], 1)
+    comparer = Comparer(*train_dictionaries(windows, np.arange(len(texts)) < len(inflections)))
+    flagged = [window.decode().strip() for window in windows.distinct if comparer.gain(window) >= 5]
+    assert sorted(flagged) == inflections
+
+
 def test_wider_windows_catch_phrases_of_ordinary_words(spark):
     def text(number):
         ending = ["rot in mud", "mud in rot"][number % 2]
@@ -108,7 +118,7 @@ def test_toxicity_with_one_class_or_none(spark, labels, low, high):
 
 @pytest.mark.parametrize(
     ("query", "label", "least_recall"),
-    [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.8)],
+    [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.9)],
 )
 def test_held_out_accuracy(spark, large_export, query, label, least_recall):
     labels = queries.read_table(spark, large_export, "labels")

@@ -26,6 +26,7 @@ _TAIL = bytes(16)
 
 _LEAST_RATE_RATIO = 8
 _CHANCE_FINDS = 8
+_STEM_BYTES = range(4, 10)
 _COMMON_WINDOWS = 1000
 _MOST_WINDOWS = 4000
 _MOST_REMEMBERED = 170_000
@@ -89,7 +90,7 @@ def train_dictionaries(windows: Windows, is_toxic: np.ndarray) -> tuple[bytes, b
     """The toxic and the ordinary dictionary, from the windows of texts of both kinds."""
     distinct = windows.distinct
     in_toxic, in_ordinary = _independent_uses(windows.within(is_toxic)), _independent_uses(windows.within(~is_toxic))
-    telling = _over_represented(in_toxic, in_ordinary)[:_MOST_WINDOWS]
+    telling = _telling(distinct, in_toxic, in_ordinary)[:_MOST_WINDOWS]
     in_ordinary[telling] = 0
     by_frequency = np.argsort(-in_ordinary, kind="stable")[: np.count_nonzero(in_ordinary > 1)]
     common = [distinct[code] for code in by_frequency[:_COMMON_WINDOWS]]
@@ -117,17 +118,33 @@ def _independent_uses(windows: Windows) -> np.ndarray:
     return np.min([different(companion) for companion in companions], axis=0)
 
 
-def _over_represented(in_toxic: np.ndarray, in_ordinary: np.ndarray) -> np.ndarray:
-    """The windows whose excess in toxic text is large and, by a likelihood ratio, no chance; best first."""
+def _telling(distinct: Sequence[bytes], in_toxic: np.ndarray, in_ordinary: np.ndarray) -> np.ndarray:
+    """The windows whose excess in toxic text is large and no chance; best first.
+
+    One inflection of a toxic word may be too rare to tell from chance. So the words that begin with
+    the same stem are also judged together, and each has the best evidence of any of its stems.
+    A window of several words has no stem.
+    """
+    share = (in_toxic.sum() + 1) / (np.maximum(in_toxic + in_ordinary, 1).sum() + 2)
+    own = _excess(in_toxic, in_ordinary, share)
+    evidence = np.where(in_toxic > 1, own, 0)
+    beginnings = np.array([one[: _STEM_BYTES[-1]] if one.count(b" ") == 1 else b"" for one in distinct] or [b""])
+    for length in _STEM_BYTES:
+        _, stems = np.unique(beginnings.astype(f"S{length}"), return_inverse=True)
+        pooled = np.bincount(stems, in_toxic), np.bincount(stems, in_ordinary)
+        evidence = np.maximum(evidence, np.where(pooled[0] > 1, _excess(*pooled, share), 0)[stems])
+    telling = np.flatnonzero((own > 0) & (evidence > max(np.log(len(own) / _CHANCE_FINDS), 0)))
+    return telling[np.lexsort((-evidence[telling], -own[telling]))]
+
+
+def _excess(in_toxic: np.ndarray, in_ordinary: np.ndarray, share: float) -> np.ndarray:
+    """The log-likelihood ratio against toxic text having only its `share` of the uses; 0 for a slight excess."""
     both = np.maximum(in_toxic + in_ordinary, 1)
-    share = (in_toxic.sum() + 1) / (both.sum() + 2)
     evidence = sum(
         counts * np.log(np.maximum(counts, 1) / (both * expected))
         for counts, expected in ((in_toxic, share), (in_ordinary, 1 - share))
     )
-    is_large = in_toxic * (1 - share) >= _LEAST_RATE_RATIO * in_ordinary * share
-    telling = np.flatnonzero(is_large & (in_toxic > 1) & (evidence >= np.log(len(both) / _CHANCE_FINDS)))
-    return telling[np.argsort(-evidence[telling], kind="stable")]
+    return np.where(in_toxic * (1 - share) >= _LEAST_RATE_RATIO * in_ordinary * share, evidence, 0)
 
 
 def _train(windows: Sequence[bytes]) -> bytes:
