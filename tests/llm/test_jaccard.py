@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -39,6 +40,16 @@ def assert_matches_brute_force(spark, rows, width, threshold, **options):
     return similar
 
 
+def assert_links_are_counted(spark, rows, width, threshold, **options):
+    sets = {row: shingles(row[1], width) for row in rows if row[0] is not None}
+    counts = Counter()
+    for a, b in combinations([row for row in sets if sets[row]], 2):
+        if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(str(threshold)):
+            counts.update((a, b))
+    similar = jaccard_join(table(spark, rows), width, threshold, count_links=True, **options)
+    assert_same_rows(similar.labelled().select("doc_id", "n_links"), [(row[0], counts[row]) for row in rows])
+
+
 def families(count):
     """Edited copies of a few texts and of each other, on both sides of the usual thresholds."""
     chance, texts = random.Random(2), [prose(length, length) for length in (12, 40, 110, 200)]
@@ -64,6 +75,16 @@ def test_sets_without_rare_shingles(spark):
     assert_matches_brute_force(spark, rows, 1, 0.85)
 
 
+def test_links_are_counted_across_the_blocks_of_a_cell_and_for_odd_rows(shuffling):
+    odd = [(-1, None), (-2, ""), (-3, ""), (None, "twice"), (-4, "twice"), (-4, "twice"), (-5, "TWICE"), (-5, "other")]
+    assert_links_are_counted(shuffling, families(300) + odd, 3, 0.9, block_shingles=6000)
+
+
+def test_a_pair_that_meets_in_several_cells_counts_once(spark):
+    rows = [(doc_id, " ".join(prose(doc_id % 30, doc_id, 16))) for doc_id in range(300)]
+    assert_links_are_counted(spark, rows, 1, 0.6)
+
+
 def test_a_large_group_of_near_copies_needs_about_one_link_each(spark):
     words = prose(200, "base")
     rows = [(number, " ".join([*words, f"ending{number}"])) for number in range(1500)]
@@ -89,8 +110,9 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert_clashing_columns_survive(records(kept))
 
 
-def test_no_rows(spark):
-    assert records(jaccard_join(table(spark, [])).labelled()) == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_rows(spark, count_links):
+    assert records(jaccard_join(table(spark, []), count_links=count_links).labelled()) == []
 
 
 def test_the_query_matches_its_sql(spark, sample_export):

@@ -9,7 +9,7 @@ that filter for several orders before they verify a pair. The orders here are:
 2. Rarest first, by exact frequency. These prefixes decide which sets meet in a task.
 3. Two permutations of the hashes, applied there to each pair.
 
-Pairs are never listed. Copies become one set, and tasks return only the links that connect.
+Pairs are never listed. Copies become one set, and tasks return only the links that connect, or counts.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.documents import KEY, KEY_SCHEMA, NO_ID, attach, keyed_texts, unused_name
-from tillstar.llm.shingles import prefix_length, shingle_sets, spanning_links
+from tillstar.llm.shingles import Tile, prefix_length, shingle_sets
 from tillstar.llm.words import portions
 from tillstar.operators.graphs import connected_components
 from tillstar.operators.joins import balanced_join
@@ -51,8 +51,8 @@ class SimilarDocuments:
     links: DataFrame
 
     def labelled(self) -> DataFrame:
-        """The documents with `n_shingles` and `component_id`, the least id reachable by links."""
-        added = ("n_shingles", "component_id")
+        """The documents with `n_shingles`, `component_id` (the least id reachable by links) and any `n_links`."""
+        added = [name for name in self.classes.columns if name not in KEY]
         return attach(self.docs, self.classes, lambda found: {name: found[name] for name in added})
 
     def deduplicated(self) -> DataFrame:
@@ -64,7 +64,11 @@ class SimilarDocuments:
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = 250_000
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_shingles: int = 250_000,
+    count_links: bool = False,
 ) -> SimilarDocuments:
     """Group the documents whose sets of shingles have a Jaccard similarity of `threshold` or more.
 
@@ -72,6 +76,10 @@ def jaccard_join(
     64-bit hash. A text with too few words is one shingle. A null or wordless text has none and is
     linked to nothing. A task holds about twice `block_shingles` shingles, or a few whole sets.
 
+    `count_links` adds `n_links`, the exact number of other documents similar to each, in which
+    repeated rows count once. Every two different near copies must then be compared, so it takes
+    quadratic time in a group of them, where the components alone take linear time.
+
     A pair exactly at the threshold is linked. Rows that share an id share a component, so repeated
     rows stay or go together. A row without an id is linked to nothing and has a null component.
     Other columns pass through, and no rows give no rows.
@@ -86,7 +94,8 @@ def jaccard_join(
             suspects.groupBy("digest").agg(F.min("doc").alias("doc"), F.first("shingles").alias("shingles"))
         )
         ranked = work.store(_rarest_first(originals, exact, work))
-        members = work.store(_cells(ranked, exact, work))
+        visits = _cells(ranked, exact, work)
+        members = work.store(visits.drop("place").distinct())
 
         weights = members.groupBy("cell").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
         split_cells, any_split = work.store_counted(weights.where("blocks > 1"))
@@ -101,7 +110,11 @@ def jaccard_join(
                 links = links.union(missed)
                 components = connected_components(components.toDF("a", "b").union(missed.select("a", "b")))
 
-        classes = _labelled(sets.select(*KEY, "n_shingles").distinct(), components)
+        distinct = sets.select(*KEY, "n_shingles", "digest").distinct()
+        if count_links:
+            copies = work.store(distinct.where("digest IS NOT NULL").groupBy("digest").count())
+            distinct = _with_link_counts(distinct, copies, _partners(visits, split_cells, ranked, copies, exact), work)
+        classes = _labelled(distinct.drop("digest"), components)
         named = classes.withColumn("component_id", F.nullif("component", F.lit(NO_ID))).drop("component")
         return SimilarDocuments(docs, materialize(named, "classes"), links)
 
@@ -185,7 +198,8 @@ def _cells(ranked: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame
 
     A shingle belongs to the cell of the most typical set that has it in its prefix. Near copies
     then meet in a cell or two, and not once for every shingle that they share. A set stays away if
-    too few of its shingles are `left` from there on to match even the smallest other.
+    too few of its shingles are `left` from there on to match even the smallest other. There is a
+    row for each `place` among a set's shared shingles that sends it to a cell.
     """
     in_prefix = F.posexplode(F.slice("shared", 1, F.col("in_prefix").cast("int"))).alias("place", "shingle")
     entries = ranked.select("digest", "doc", "oddity", "size", F.size("shared").alias("sharing"), in_prefix)
@@ -194,7 +208,7 @@ def _cells(ranked: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame
     left = (F.col("sharing") - F.col("place")).cast("long")
     can_match = left * threshold.denominator >= (F.col("size") + F.col("smallest") - left) * threshold.numerator
     meeting = entries.join(work.store(hosts.where("sets > 1")), "shingle").where(can_match)
-    return meeting.select("cell", "digest", "doc", (F.col("size") + _SET_OVERHEAD).alias("weight")).distinct()
+    return meeting.select("cell", "digest", "doc", "place", (F.col("size") + _SET_OVERHEAD).alias("weight"))
 
 
 def _blocks(members: DataFrame, split_cells: DataFrame) -> DataFrame:
@@ -245,7 +259,7 @@ def _link(tiles: DataFrame, ranked: DataFrame, threshold: Fraction) -> DataFrame
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("leads", "descending"), ("oddity", "ascending"), ("doc", "ascending")])
         shared, sizes, classes, docs = (tile[name].to_numpy() for name in ("shared", "size", "component", "doc"))
-        links = spanning_links(shared, sizes, classes, threshold)
+        links = Tile(shared, sizes, threshold).spanning_links(classes)
         rows = [{"a": docs[one], "b": docs[other], "similarity": value} for one, other, value in links]
         return pa.Table.from_pylist(rows, _LINK_TYPES)
 
@@ -253,6 +267,39 @@ def _link(tiles: DataFrame, ranked: DataFrame, threshold: Fraction) -> DataFrame
     return by_tile.applyInArrow(search, "a long, b long, similarity double")
 
 
+def _partners(
+    visits: DataFrame, split_cells: DataFrame, ranked: DataFrame, copies: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Per set and tile, a `count` of documents with another, similar set. Every two blocks of a cell make a tile."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        names = ("shared", "size", "block", "count", "places")
+        shared, sizes, blocks, weights, places = (tile[name].to_numpy() for name in names)
+        counts = Tile(shared, sizes, threshold).partner_counts(blocks, weights, places)
+        return pa.table({"digest": tile["digest"], "count": counts}).filter(counts > 0)
+
+    blocks = F.coalesce("blocks", F.lit(1))
+    return (
+        visits.groupBy("cell", "digest")
+        .agg(F.collect_list("place").alias("places"))
+        .join(split_cells, "cell", "left")
+        .join(ranked.select("digest", "size", "shared").join(copies, "digest"), "digest")
+        .withColumn("block", _block(blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("tile", F.least("block", "partner") * blocks + F.greatest("block", "partner"))
+        .groupBy("cell", "tile")
+        .applyInArrow(count, "digest binary, count long")
+    )
+
+
+def _with_link_counts(rows: DataFrame, copies: DataFrame, partners: DataFrame, work: Workspace) -> DataFrame:
+    """Add `n_links`: the other documents with the same set, and those with a similar one."""
+    totals = copies.unionByName(partners).groupBy("digest").agg((F.sum("count") - 1).alias("n_links"))
+    linked = work.store(totals.where("n_links > 0"))
+    joined = balanced_join(rows, linked, "digest", "left", KEY, unique="right", trust_size=False)
+    return joined.withColumn("n_links", F.coalesce("n_links", F.lit(0)))
+
+
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the `component` of each row's `doc`."""
     joined = rows.join(components.withColumnRenamed("id", "doc"), "doc", "left")

@@ -29,55 +29,86 @@ def prefix_length(size, threshold: Fraction):
     return size * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
 
 
-def spanning_links(
-    shared: Sequence[np.ndarray], sizes: np.ndarray, classes: np.ndarray, threshold: Fraction
-) -> Iterator[tuple[int, int, float]]:
-    """Verified pairs (i, j, similarity) that connect whatever all similar pairs would connect.
+class Tile:
+    """The sets that meet in one task. A pair is verified only if its prefixes meet under every order.
 
     `shared` holds the shingles that each set has in common with any other, rarest first. The rest
-    of its `size` comes first in every order and matches nothing. Sets with the same value in
-    `classes` are known to be connected, and are not compared again.
-
-    A pair is verified only if its prefixes meet under every order. The class of the first set never
-    searches, since whatever is similar to one of its members will find that member. So a group of
-    near copies takes linear time if the first set is one of them.
+    of its `size` comes first in every order and matches nothing.
     """
-    lengths = np.array([len(shingles) for shingles in shared])
-    vocabulary, codes = np.unique(np.concatenate(shared), return_inverse=True)
-    sets = np.split(codes, np.cumsum(lengths)[:-1])
-    kept = prefix_length(sizes, threshold) - (sizes - lengths)
-    orders = [[members[:count] for members, count in zip(sets, kept)]]
-    for multiplier in _ORDER_MULTIPLIERS:
-        rank = vocabulary.view(np.uint64) * multiplier
-        orders.append([members[np.argsort(rank[members])[:count]] for members, count in zip(sets, kept)])
-
-    marks = np.zeros(len(vocabulary), bool)
-
-    def overlaps(lists: Sequence[np.ndarray], probe: int, others: np.ndarray) -> np.ndarray:
+
+    def __init__(self, shared: Sequence[np.ndarray], sizes: np.ndarray, threshold: Fraction):
+        self._sizes, self._threshold = sizes, threshold
+        self._lengths = np.array([len(shingles) for shingles in shared])
+        vocabulary, codes = np.unique(np.concatenate(shared), return_inverse=True)
+        self._sets = np.split(codes, np.cumsum(self._lengths)[:-1])
+        kept = list(zip(self._sets, prefix_length(sizes, threshold) - (sizes - self._lengths)))
+        self._orders = [[members[:count] for members, count in kept]]
+        for multiplier in _ORDER_MULTIPLIERS:
+            rank = vocabulary.view(np.uint64) * multiplier
+            self._orders.append([members[np.argsort(rank[members])[:count]] for members, count in kept])
+        self._marks = np.zeros(len(vocabulary), bool)
+
+    def spanning_links(self, classes: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Verified pairs (i, j, similarity) that connect whatever all similar pairs would connect.
+
+        Sets with the same value in `classes` are known to be connected, and are not compared again.
+        The class of the first set never searches, since whatever is similar to one of its members will
+        find that member. So a group of near copies takes linear time if the first set is one of them.
+        """
+        classes, searched = classes.copy(), np.zeros(len(classes), bool)
+        for probe in range(len(classes)):
+            if probe and classes[probe] == classes[0]:
+                continue
+            searched[probe] = True
+            others, common = self._verified(probe, np.flatnonzero(~searched & (classes != classes[probe])))
+            reached, firsts = np.unique(classes[others], return_index=True)
+            for other, both in zip(others[firsts].tolist(), common[firsts].tolist()):
+                yield probe, other, both / int(self._sizes[probe] + self._sizes[other] - both)
+            classes[np.isin(classes, reached)] = classes[probe]
+
+    def partner_counts(self, blocks: np.ndarray, copies: np.ndarray, places: Sequence[np.ndarray]) -> np.ndarray:
+        """For each set, the sum of the `copies` of the sets similar to it.
+
+        A pair may meet in several tiles and counts in one: where its first common shingle is at one
+        of the sets' `places`, and the tile has no other `blocks` than theirs.
+        """
+        counts, is_one_block = np.zeros(len(blocks), np.int64), blocks.min() == blocks.max()
+        sides = np.arange(len(blocks)) if is_one_block else blocks
+        for probe in range(len(blocks)):
+            others, _ = self._verified(probe, np.flatnonzero(sides > sides[probe]))
+            if len(others):
+                shingles, met, starts = self._meet(self._sets, probe, others)
+                hits = np.flatnonzero(met)
+                first_common = shingles[hits[np.searchsorted(hits, starts)]]
+                others = others[np.isin(first_common, self._sets[probe][places[probe]])]
+                counts[probe] += copies[others].sum()
+                counts[others] += copies[probe]
+        return counts
+
+    def _verified(self, probe: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of `others` that are similar to `probe`, and how many shingles each shares with it."""
+        others = others[self._similar(probe, others, np.minimum(self._lengths[probe], self._lengths[others]))]
+        for prefixes in self._orders:
+            others = others[self._overlaps(prefixes, probe, others) > 0]
+        common = self._overlaps(self._sets, probe, others)
+        is_similar = self._similar(probe, others, common)
+        return others[is_similar], common[is_similar]
+
+    def _similar(self, probe: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
+        union = self._sizes[probe] + self._sizes[others] - common
+        return common * self._threshold.denominator >= union * self._threshold.numerator
+
+    def _overlaps(self, lists: Sequence[np.ndarray], probe: int, others: np.ndarray) -> np.ndarray:
         if not len(others):
             return others
+        _, met, starts = self._meet(lists, probe, others)
+        return np.add.reduceat(met, starts, dtype=np.int64)
+
+    def _meet(self, lists: Sequence[np.ndarray], probe: int, others: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The lists of `others` end to end, which of their shingles `probe` has, and where each list starts."""
         chosen = [lists[other] for other in others.tolist()]
-        marks[lists[probe]] = True
-        met = marks[np.concatenate(chosen)]
-        marks[lists[probe]] = False
-        return np.add.reduceat(met, np.cumsum([0, *map(len, chosen[:-1])]), dtype=np.int64)
-
-    def similar(probe: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
-        union = sizes[probe] + sizes[others] - common
-        return common * threshold.denominator >= union * threshold.numerator
-
-    classes, searched = classes.copy(), np.zeros(len(sets), bool)
-    for probe in range(len(sets)):
-        if probe and classes[probe] == classes[0]:
-            continue
-        searched[probe] = True
-        others = np.flatnonzero(~searched & (classes != classes[probe]))
-        others = others[similar(probe, others, np.minimum(lengths[probe], lengths[others]))]
-        for prefixes in orders:
-            others = others[overlaps(prefixes, probe, others) > 0]
-        common = overlaps(sets, probe, others)
-        verified = np.flatnonzero(similar(probe, others, common))
-        reached, firsts = np.unique(classes[others[verified]], return_index=True)
-        for other, both in zip(others[verified[firsts]].tolist(), common[verified[firsts]].tolist()):
-            yield probe, other, both / int(sizes[probe] + sizes[other] - both)
-        classes[np.isin(classes, reached)] = classes[probe]
+        shingles = np.concatenate(chosen)
+        self._marks[lists[probe]] = True
+        met = self._marks[shingles]
+        self._marks[lists[probe]] = False
+        return shingles, met, np.cumsum([0, *map(len, chosen[:-1])])
