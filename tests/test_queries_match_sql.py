@@ -70,6 +70,7 @@ SQL = {
     semantic.publish_metric_view: semantic_sql.PUBLISH_METRIC_VIEW_SQL,
     semantic.publish_sql_views: semantic_sql.PUBLISH_SQL_VIEWS_SQL,
     snapshots.inventory_daily_snapshot: snapshots_sql.INVENTORY_DAILY_SNAPSHOT_SQL,
+    snapshots.stock_out_spells: snapshots_sql.STOCK_OUT_SPELLS_SQL,
     dashboard.dashboard_refresh: dashboard_sql.DASHBOARD_REFRESH_SQL,
     tiles.kpi_summary: tiles_sql.KPI_SUMMARY_SQL,
     tiles.revenue_by_month: tiles_sql.REVENUE_BY_MONTH_SQL,

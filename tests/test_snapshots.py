@@ -4,7 +4,7 @@ from datetime import date
 
 from tests.support.compare import assert_same_rows
 from tests.support.exports import frame, moment
-from tillstar.jobs.snapshots import STOCK_SNAPSHOTS, refresh_stock_snapshots
+from tillstar.jobs.snapshots import STOCK_SNAPSHOTS, refresh_stock_snapshots, sold_out_spells
 from tillstar.periods import Period
 from tillstar.sources.schemas import COLUMNS
 
@@ -38,3 +38,13 @@ def test_a_rerun_replaces_its_own_days_even_with_nothing(lakehouse):
     stored_after(lakehouse, opening, [], 1, 3)
     assert_same_rows(stored_after(lakehouse, opening, [], 1, 3), three_days)
     assert_same_rows(stored_after(lakehouse, opening, [change(1, "a", 0, 3, is_delete=True)], 2, 3), three_days[:2])
+
+
+def test_a_sold_out_spell_ends_only_when_a_day_closes_otherwise(spark):
+    opening = [*[position("a", 0, 0)] * 2, position("b", 0, 0), position("stocked", 3, 0)]
+    changes = [change(1, "a", 9, 2.1), change(2, "a", 0, 2.9), change(3, "a", 4, 4), change(4, "a", 0, 5)]
+    changes += [change(5, "b", 0, 2, store_id="T"), change(6, "b", 0, 4, is_delete=True)]
+    tables = frame(spark, COLUMNS["inventory"], opening), frame(spark, COLUMNS["inventory_changes"], changes)
+    spells = sold_out_spells(*tables, Period(date(2026, 1, 1), date(2026, 1, 6)))
+    found = spells.selectExpr("inventory_id", "store_id", "day(first_day) AS first", "day(last_day) AS last")
+    assert_same_rows(found, [("a", "S", 1, 3), ("a", "S", 5, 6), ("b", "S", 1, 1), ("b", "T", 2, 3)])

@@ -2,14 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.classes import OUT_OF_STOCK
 from tillstar.functions.dates import month_key
+from tillstar.functions.money import or_zero
 from tillstar.jobs.ingest import STOCK
 from tillstar.operators.calendar import MONTH_KEY, build_calendar
 from tillstar.operators.changes import IS_VISIBLE, closing_states
+from tillstar.operators.joins import balanced_join
 from tillstar.periods import Period
+from tillstar.plans.inventory import units_per_store
+from tillstar.plans.layers import open_layers
 from tillstar.plans.silver import INVENTORY
 from tillstar.sources.extracts import exported
 from tillstar.storage.lakehouse import GOLD, Lakehouse
@@ -41,6 +46,47 @@ def refresh_stock_snapshots(lakehouse: Lakehouse, opening: DataFrame, changes: D
 def inventory_daily_snapshot(spark: SparkSession, folder: str, period: Period = SNAPSHOT_PERIOD) -> DataFrame:
     """Store and list the closing stock of every position on each day of `period`."""
     lakehouse = Lakehouse.scratch(spark)
-    opening, changes = (exported(folder, name).read(spark) for name in (STOCK.name, STOCK.feed_name))
-    refresh_stock_snapshots(lakehouse, opening, changes, period)
+    refresh_stock_snapshots(lakehouse, *_stock_and_changes(spark, folder), period)
     return lakehouse.gold(STOCK_SNAPSHOTS).drop(MONTH_KEY)
+
+
+def sold_out_spells(opening: DataFrame, changes: DataFrame, period: Period) -> DataFrame:
+    """Each unbroken run of days of `period` that a position ended sold out, from `first_day` to `last_day`.
+
+    Runs are joined from the spans between changes, so no row is made per day, and a position has at
+    most as many spans as the period has days. Repeated rows of a position give one run.
+    """
+    position = ["inventory_id", "product_id", "store_id"]
+    states = INVENTORY.rows(closing_states(opening, changes, STOCK.feed, period))
+    spans = states.where(F.col("inventory_status") == OUT_OF_STOCK).select(*position, "first_day", "last_day")
+    in_order = Window.partitionBy(*position).orderBy("first_day")
+    follows_gap = F.datediff("first_day", F.lag("last_day").over(in_order)) > 1
+    return (
+        spans.distinct()
+        .withColumn("spell", F.count_if(follows_gap).over(in_order))
+        .groupBy(*position, "spell")
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+        .drop("spell")
+    )
+
+
+def stock_out_spells(spark: SparkSession, folder: str, period: Period = SNAPSHOT_PERIOD, days: int = 30) -> DataFrame:
+    """Each run of sold-out days, and the units it cost at the store's rate in the `days` before `period`.
+
+    A run `is_open` if it lasts until the period's end.
+    """
+    spells = sold_out_spells(*_stock_and_changes(spark, folder), period)
+    sales, units_sold = open_layers(spark, folder).silver("transactions"), f"units_sold_{days}d"
+    sold = units_per_store(sales, Period.days_before(period.first, days), units_sold)
+    days_out = F.datediff("last_day", "first_day") + 1
+    return balanced_join(spells, sold, ["product_id", "store_id"], "left", ["inventory_id"], unique="right").select(
+        *spells.columns,
+        days_out.alias("days_out"),
+        (F.col("last_day") == period.last).alias("is_open"),
+        or_zero(units_sold).alias(units_sold),
+        (or_zero(units_sold) * days_out / days).alias("estimated_lost_units"),
+    )
+
+
+def _stock_and_changes(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [exported(folder, name).read(spark) for name in (STOCK.name, STOCK.feed_name)]

@@ -1,8 +1,8 @@
 """The daily closing stock in plain SQL: one upsert per day, of the changes made until its end."""
 
 from tillstar.jobs.ingest_sql import INVENTORY_UPSERT_SQL
-from tillstar.plans.gold_sql import FACT_INVENTORY_SQL
-from tillstar.plans.sqltext import reading_instead
+from tillstar.plans.gold_sql import FACT_INVENTORY_SQL, over_layers
+from tillstar.plans.sqltext import reading_instead, with_tables
 
 
 def _closing_stock(day: str) -> str:
@@ -12,3 +12,26 @@ def _closing_stock(day: str) -> str:
 
 
 INVENTORY_DAILY_SNAPSHOT_SQL = " UNION ALL ".join(_closing_stock(f"DATE '2026-12-{day:02}'") for day in range(1, 32))
+
+STOCK_OUT_SPELLS_SQL = with_tables(
+    """
+    SELECT inventory_id, product_id, store_id, min(snapshot_date) AS first_day, max(snapshot_date) AS last_day,
+           CAST(count(*) AS INTEGER) AS days_out, last_day = DATE '2026-12-31' AS is_open,
+           CAST(coalesce(max(units), 0) AS BIGINT) AS units_sold_30d,
+           units_sold_30d * days_out / 30 AS estimated_lost_units
+    FROM numbered LEFT JOIN sold USING (product_id, store_id) GROUP BY inventory_id, product_id, store_id, spell
+    """,
+    sold_out=f"""
+    SELECT DISTINCT inventory_id, product_id, store_id, snapshot_date
+    FROM ({INVENTORY_DAILY_SNAPSHOT_SQL}) WHERE stock_quantity = 0
+    """,
+    numbered="""
+    SELECT *, day(snapshot_date)
+              - row_number() OVER (PARTITION BY inventory_id, product_id, store_id ORDER BY snapshot_date) AS spell
+    FROM sold_out
+    """,
+    sold=over_layers("""
+    SELECT product_id, store_id, sum(quantity) AS units FROM silver_transactions
+    WHERE quantity > 0 AND transaction_date BETWEEN DATE '2026-11-01' AND DATE '2026-11-30' GROUP BY ALL
+    """),
+)

@@ -41,9 +41,7 @@ def stock_cover(
     """
     layers = open_layers(spark, folder)
     place, units_sold = ["product_id", "store_id"], f"units_sold_{days}d"
-    sales = layers.silver("transactions").where("quantity > 0")
-    recent = during(sales, "transaction_date", Period.days_before(run_date, days))
-    sold = recent.groupBy(*place).agg(F.sum("quantity").alias(units_sold))
+    sold = units_per_store(layers.silver("transactions"), Period.days_before(run_date, days), units_sold)
     stock = F.col("stock_quantity").cast("bigint")
     on_hand = F.when(stock < 0, 0).otherwise(stock)
     positions = layers.gold("fact_inventory")
@@ -55,3 +53,9 @@ def stock_cover(
         or_zero(units_sold).alias(units_sold),
         ratio(on_hand * days, F.col(units_sold)).alias("days_of_cover"),
     )
+
+
+def units_per_store(sales: DataFrame, period: Period, name: str) -> DataFrame:
+    """Per product and store, the units sold during `period`, as column `name`. Returns are left out."""
+    sold = during(sales.where("quantity > 0"), "transaction_date", period)
+    return sold.groupBy("product_id", "store_id").agg(F.sum("quantity").alias(name))

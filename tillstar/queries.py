@@ -116,6 +116,7 @@ TRIALS = _by_name(
     gold.fact_sales_one_per_transaction,
     gold.approx_unique_counts,
     snapshots.inventory_daily_snapshot,
+    snapshots.stock_out_spells,
     semantic.publish_metric_view,
     semantic.publish_sql_views,
     dashboard.dashboard_refresh,
