@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import (
     alphanumeric_words,
@@ -10,9 +11,16 @@ from tests.llm.support import (
 from tests.support.compare import assert_matches_sql, records
 from tillstar.llm import queries, queries_sql
 from tillstar.llm.decontamination import benchmark_free, find_benchmark_passages
+from tillstar.llm.window_filter import may_share_window
 
 ITEMS = "item_id long, text string"
 
+every_way = pytest.mark.parametrize(
+    "sizes",
+    [{}, {"automaton_bytes": 400}, {"automaton_bytes": 400, "filter_bytes": 8}],
+    ids=["one_automaton", "several", "overfull_filter"],
+)
+
 
 def brute_force(text, items, window):
     words, hit, item_ids = alphanumeric_words(text), set(), set()
@@ -25,15 +33,15 @@ def brute_force(text, items, window):
     return len(words), sorted(hit), sorted(map(str, item_ids - {None}))
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 400])
-def test_hits_match_brute_force_with_one_automaton_or_several(spark, automaton_bytes):
+@every_way
+def test_hits_match_brute_force_with_one_automaton_or_several(spark, sizes):
     items = [(number, " ".join(prose(3 + number, number, 4))) for number in range(14)]
     items += [(20, None), (21, "?!"), (None, "no id"), (22, "Shared."), (23, "shared"), (23, "shared")]
     rows = [(number, ", ".join(prose(number, -number, 4)).title()) for number in range(70)]
     rows += [(None, "no ID"), (80, None), (81, "unshared sharedness"), (82, "(shared)"), (82, "(shared)")]
     rows += [(83, " ".join([*prose(60_000, "long"), "shared"]))]
     docs = with_clashing_columns(table(spark, rows))
-    marked = find_benchmark_passages(docs, table(spark, items, ITEMS), window=5, automaton_bytes=automaton_bytes)
+    marked = find_benchmark_passages(docs, table(spark, items, ITEMS), window=5, **sizes)
     found = records(marked)
     assert len(found) == len(rows)
     for row in found:
@@ -49,15 +57,42 @@ def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     assert [text[span["start"] : span["end"]] for span in row["hit_spans"]] == ["WHAT is\n2+2", "née five"]
 
 
-def test_clean_rows_come_back_unchanged(spark):
+@every_way
+def test_clean_rows_come_back_unchanged(spark, sizes):
     docs = with_clashing_columns(table(spark, [(1, "the answer"), (2, "clean"), (3, None)]))
-    kept = benchmark_free(docs, table(spark, [(1, "answer")], ITEMS))
+    kept = benchmark_free(docs, table(spark, [(1, "answer"), (2, " ".join(prose(100, "item")))], ITEMS), **sizes)
     assert records(kept.orderBy("doc_id")) == records(docs.where("doc_id > 1").orderBy("doc_id"))
 
 
-def test_empty_tables(spark):
-    assert benchmark_free(table(spark, [(1, "text")]), table(spark, [], ITEMS)).count() == 1
-    assert records(find_benchmark_passages(table(spark, []), table(spark, [(1, "text")], ITEMS))) == []
+@every_way
+def test_empty_tables(spark, sizes):
+    assert benchmark_free(table(spark, [(1, "text")]), table(spark, [], ITEMS), **sizes).count() == 1
+    assert records(find_benchmark_passages(table(spark, []), table(spark, [(1, "text " * 99)], ITEMS), **sizes)) == []
+
+
+def test_the_filter_passes_every_leak_and_hardly_a_clean_text(spark):
+    items = [prose(3 + number % 40, f"item {number}") for number in range(200)]
+    leaks = [(number, " ".join([*prose(50, number), *item[-10:], "end"])) for number, item in enumerate(items)]
+    clean = [(-number, " ".join(prose(500, -number))) for number in range(1, 300)]
+    benchmark = table(spark, [*enumerate(map(" ".join, items)), (None, None)], ITEMS)
+    is_suspect = may_share_window(F.col("text"), benchmark, window=10, filter_bytes=24_000)
+    passed = {row["doc_id"] for row in records(table(spark, [*leaks, *clean, (None, None)]).where(is_suspect))}
+    assert passed >= set(range(200)) and len(passed) < 210 and None not in passed
+
+
+def test_the_corpus_is_read_twice_however_many_parts_the_benchmark_has(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = table(spark, [(number, " ".join(prose(80, number))) for number in range(100)])
+    benchmark = table(spark, [(number, " ".join(prose(30, number))) for number in range(90, 110)], ITEMS)
+    kept = benchmark_free(docs.mapInArrow(counted, docs.schema), benchmark, automaton_bytes=600)
+    assert sorted(row["doc_id"] for row in records(kept)) == list(range(90))
+    assert reads.value == 200
 
 
 def test_the_query_matches_its_sql(spark, sample_export):

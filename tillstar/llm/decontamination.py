@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import columns
 from tillstar.llm.documents import KEY, attach, keyed_texts, with_fields
+from tillstar.llm.window_filter import may_share_window
 from tillstar.llm.words import ALPHANUMERIC, Words, merged_ranges, portions
 from tillstar.storage.scratch import Workspace, materialize
 
+_LISTS = ("hit_words", "hit_spans", "item_ids")
 _SPANS = "array<struct<start: long, end: long>>"
 _SPAN_LISTS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _HIT_TYPES = pa.struct(
@@ -29,6 +31,7 @@ def find_benchmark_passages(
     fields: Sequence[str] = ("text",),
     window: int = 10,
     automaton_bytes: int = 1 << 20,
+    filter_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Mark where each text has `window` consecutive words of a benchmark item, or all of a shorter one.
 
@@ -39,6 +42,9 @@ def find_benchmark_passages(
 
     One automaton scans each text once, without a shuffle. It takes some 400 bytes of a task's
     memory per byte of benchmark, so one larger than `automaton_bytes` is scanned for in parts.
+    A Bloom filter of at most `filter_bytes` then clears most texts first: the corpus is read twice
+    for any number of parts, and only the suspects are scanned per part and shuffled. Both ways give
+    the same rows.
 
     Null and wordless texts match nothing, on either side. A window that several items have counts
     for each; an item without an id hits words but is not listed. Document ids may be null or
@@ -53,6 +59,21 @@ def find_benchmark_passages(
     if parts <= 1:
         return with_fields(docs, _hits(items, window))
 
+    is_suspect = may_share_window(F.col("text"), items, window, min(size, filter_bytes))
+    marked = _scanned_in_parts(materialize(docs.where(is_suspect), "suspects"), items, window, parts)
+    n_words = F.size(columns.alphanumeric_words(F.col("text"))).cast("long")
+    cleared = docs.where(~is_suspect).withColumns({"n_words": n_words, **dict.fromkeys(_LISTS, F.array())})
+    return marked.union(cleared)
+
+
+def benchmark_free(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The rows of `docs`, unchanged, in which `find_benchmark_passages` finds nothing."""
+    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return find_benchmark_passages(wrapped, benchmark, **options).where("size(hit_words) = 0").select("row.*")
+
+
+def _scanned_in_parts(docs: DataFrame, items: DataFrame, window: int, parts: int) -> DataFrame:
+    """Add the hits of one automaton after another, each over its share of the `items`."""
     with Workspace(docs.sparkSession, "benchmark") as work:
         part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
         passes = (
@@ -60,26 +81,19 @@ def find_benchmark_passages(
             for number in range(parts)
         )
         hits = reduce(DataFrame.union, map(work.store, passes))
-        lists = ("hit_words", "hit_spans", "item_ids")
-        gathered = (F.flatten(F.collect_set(name)).alias(name) for name in lists)
+        gathered = (F.flatten(F.collect_set(name)).alias(name) for name in _LISTS)
         findings = materialize(hits.groupBy(*KEY, "n_words").agg(*gathered), "benchmark")
 
     def results(found: Mapping[str, Column]) -> dict[str, Column]:
         return {
             "n_words": found["n_words"],
-            **{name: columns.merged_spans(found[name]["start"], found[name]["end"]) for name in lists[:2]},
+            **{name: columns.merged_spans(found[name]["start"], found[name]["end"]) for name in _LISTS[:2]},
             "item_ids": F.sort_array(F.array_distinct(found["item_ids"])),
         }
 
     return attach(docs, findings, results)
 
 
-def benchmark_free(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, unchanged, in which `find_benchmark_passages` finds nothing."""
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return find_benchmark_passages(wrapped, benchmark, **options).where("size(hit_words) = 0").select("row.*")
-
-
 def _hits(items: DataFrame, window: int) -> Column:
     rows = items.select("item_id", F.col("text").cast("binary")).distinct().collect()
     shared = items.sparkSession.sparkContext.broadcast([(item_id, bytes(text)) for item_id, text in rows])
