@@ -50,6 +50,37 @@ def attach(
     return joined.withColumns(dict(results(found))).drop(*own, *renamed.columns)
 
 
+def decisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The `doc_id`s whose texts a step did not leave alone, with its `action` and the `n_chars_lost`.
+
+    The action is `dropped` if no row with the id is left, else `changed`. Rows that share an id,
+    or have none, are judged together. Only hashes and lengths are shuffled.
+    """
+
+    def summary(docs: DataFrame, is_after: bool) -> DataFrame:
+        return docs.select(
+            "doc_id",
+            F.xxhash64("text").alias("variant"),
+            F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
+            F.lit(is_after).alias("is_after"),
+        )
+
+    return (
+        summary(before, False)
+        .union(summary(after, True))
+        .groupBy("doc_id", "variant", "n_chars")
+        .agg(F.expr("sum(if(is_after, -1, 1))").alias("rows_lost"), F.bool_or("is_after").alias("is_left"))
+        .groupBy("doc_id")
+        .agg(
+            F.expr("if(bool_or(is_left), 'changed', 'dropped')").alias("action"),
+            F.expr("sum(rows_lost * n_chars)").alias("n_chars_lost"),
+            F.expr("bool_or(rows_lost != 0)").alias("differs"),
+        )
+        .where("differs")
+        .drop("differs")
+    )
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of `struct` as a column, computing it once."""
     name = unused_name(rows, "fields")

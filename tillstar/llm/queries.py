@@ -17,7 +17,7 @@ from tillstar.llm.license_templates import BASE_PHRASES
 from tillstar.llm.licenses import scan_licenses
 from tillstar.llm.line_rules import remove_common_lines, text_statistics
 from tillstar.llm.main_text import extract_main_text
-from tillstar.llm.packing import pack_documents
+from tillstar.llm.packing import Packing, pack_documents
 from tillstar.llm.quality_model import fit_quality_model
 from tillstar.llm.secret_scan import PATTERNS, secret_spans
 from tillstar.llm.substrings import remove_repeated_passages
@@ -144,10 +144,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(toxicity_model(docs, folder).score(docs), _fold(3) == 1, TOXICITY_CUTOFF)
 
 
-def piece_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack `docs` and list each piece's place and checksum. The folder defaults to $TOKENIZER_DIR."""
+def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> Packing:
+    """`docs` in sequences of 2048 tokens. The vocabulary's folder defaults to $TOKENIZER_DIR."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], _VOCABULARY)
-    packing = pack_documents(docs, vocabulary, _END_OF_DOCUMENT, sequence_length=2048)
+    return pack_documents(docs, vocabulary, _END_OF_DOCUMENT, sequence_length=2048)
+
+
+def piece_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack `docs` and list each piece's place and checksum."""
+    packing = packed(docs, tokenizer_dir)
     summed = packing.pieces.withColumn("ids_crc32", F.crc32("ids"))
     return summed.join(packing.layout, "piece").select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
