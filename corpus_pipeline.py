@@ -4,14 +4,21 @@ Each stage takes the documents that the one before it kept and the folder of the
 Its result is stored before the next begins, so a lost executor costs only part of one stage.
 """
 
+import argparse
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.decontamination import benchmark_free
-from tillstar.llm.documents import unused_name
+from tillstar.llm.documents import decisions, unused_name
 from tillstar.llm.jaccard import jaccard_join
-from tillstar.llm.queries import TOXICITY_CUTOFF, piece_report, read_table, toxicity_model
+from tillstar.llm.queries import TOXICITY_CUTOFF, packed, piece_report, read_table, toxicity_model
 from tillstar.llm.secret_scan import redacted, secret_spans
+from tillstar.session import build_session
+from tillstar.storage.filesystem import Location
 from tillstar.storage.scratch import Workspace, materialize
 
 
@@ -58,9 +65,48 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Only the last result outlives the run."""
-    docs = read_table(spark, sf_dir, "documents")
-    *filters, (name, last) = STAGES
+    name, last = STAGES[-1]
     with Workspace(spark, "pipeline", release_shuffles=True) as work:
-        for _, stage in filters:
-            docs = work.store(stage(spark, docs, sf_dir))
+        *_, docs = _documents_by_stage(spark, sf_dir, work)
         return materialize(last(spark, docs, sf_dir), name)
+
+
+def write_training_set(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Run the stages, write three tables to the new folder `output`, and sum up what each stage did.
+
+    `documents` has those that were kept, `decisions` each one that a stage dropped or changed, and
+    `sequences` the padded token ids to train on. That is written last, so it marks a finished run.
+    """
+    target = Location(spark, output)
+    if target.exists():
+        raise FileExistsError(f"{output} exists already; name a new folder")
+    with Workspace(spark, "pipeline", release_shuffles=True) as work:
+        kept = list(_documents_by_stage(spark, folder, work))
+        steps = zip(STAGES, pairwise(kept))
+        decided = (decisions(*tables).withColumn("stage", F.lit(name)) for (name, _), tables in steps)
+        reduce(DataFrame.union, decided).write.parquet(str(target / "decisions"))
+        kept[-1].write.parquet(str(target / "documents"))
+        packed(kept[-1]).sequences().write.parquet(str(target / "sequences"))
+    by_stage = spark.read.parquet(str(target / "decisions")).groupBy("stage", "action")
+    return by_stage.agg(F.count("*").alias("n_documents"), F.sum("n_chars_lost").alias("n_chars_lost"))
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the documents, decisions and sequences")
+    options = parser.parse_args(arguments)
+    write_training_set(spark or build_session(), options.folder, options.output).show()
+
+
+def _documents_by_stage(spark: SparkSession, folder: str, work: Workspace) -> Iterator[DataFrame]:
+    """The documents that each stage receives."""
+    docs = read_table(spark, folder, "documents")
+    yield docs
+    for _, stage in STAGES[:-1]:
+        docs = work.store(stage(spark, docs, folder))
+        yield docs
+
+
+if __name__ == "__main__":
+    main()
