@@ -1,15 +1,19 @@
 """The stages together, and the shapes of the operators' plans. The credential is made up."""
 
+import os
 import re
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import assert_clashing_columns_survive, prose, table, with_clashing_columns
 from tests.support.compare import assert_same_rows, records
 from tillstar.llm import queries
+from tillstar.llm.documents import decisions
 from tillstar.llm.jaccard import jaccard_join
 from tillstar.llm.line_rules import remove_common_lines
 from tillstar.llm.substrings import remove_repeated_passages
@@ -40,6 +44,34 @@ def test_each_stage_takes_out_what_it_is_for_and_the_run_packs_the_rest(spark, s
     assert ids(corpus_pipeline.run(spark, sample_export)) == redacted
 
 
+def test_the_command_writes_the_tokens_of_the_kept_documents_and_accounts_for_the_rest(spark, sample_export, tmp_path):
+    output = tmp_path / "training"
+    corpus_pipeline.main([sample_export, str(output)], spark)
+    names = ("documents", "decisions", "sequences")
+    kept, decided, sequences = (spark.read.parquet(str(output / name)) for name in names)
+
+    dropped = [row["doc_id"] for row in records(decided.where("action = 'dropped'"))]
+    assert sorted([*dropped, *ids(kept)]) == sorted(ids(queries.read_table(spark, sample_export, "documents")))
+    changed = decided.where("action = 'changed' AND stage = 'secrets'")
+    assert ids(changed) == ids(kept.where(F.col("text").contains("[SECRET]"))) != set()
+
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    wanted = [[*tokenizer.encode(row["text"], add_special_tokens=False).ids, 1] for row in records(kept)]
+    written = [np.frombuffer(row["ids"], "<u4")[: row["n_tokens"]] for row in records(sequences)]
+    assert np.array_equal(np.sort(np.concatenate(written)), np.sort(np.concatenate(wanted)))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main([sample_export, str(output)], spark)
+
+
+def test_decisions_name_what_was_dropped_or_changed(spark):
+    alike = [(1, "same"), (2, None), (3, "twice"), (3, "twice")]
+    before = with_clashing_columns(table(spark, [*alike, (4, "longer"), (5, None), (None, "no id"), *[(6, "ab")] * 2]))
+    after = table(spark, [*alike, (4, "long"), (6, "ab")])
+    expected = [(4, "changed", 2), (5, "dropped", 0), (None, "dropped", 5), (6, "changed", 2)]
+    assert_same_rows(decisions(before, after), expected)
+    assert records(decisions(table(spark, []), table(spark, []))) == []
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_keeps_odd_rows_and_takes_an_empty_table(spark, sample_export, name, stage):
     texts = [(-1, None), (-2, ""), (None, "no id"), (-3, "twice"), (-3, "twice"), (-4, "password=made-up-value")]
