@@ -1,6 +1,6 @@
 """A fact table as aggregate requests read it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.calendar import during
+from tillstar.operators.joins import join_dimensions
 from tillstar.operators.metric_model import Derived
 from tillstar.operators.skew import SharedSample, planning_sample
 from tillstar.periods import Period
@@ -33,6 +34,11 @@ class Fact:
         """Every row with every column."""
         return self.rows
 
+    def joined(self, lookups: Mapping[str, DataFrame], spread_by: Sequence[str]) -> DataFrame:
+        """`table`, left-joined by each key of `lookups` to the table given for it."""
+        dimensions = [(table, key) for key, table in lookups.items()]
+        return join_dimensions(self.table(), dimensions, spread_by, sampler=self.sample)
+
     @cached_property
     def sample(self) -> SharedSample:
         """Gives a small sample of `table` with at least the named columns, to tell the hot keys by."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.sizes import fits_broadcast, fits_hash_tables
 from tillstar.operators.skew import HotKeys, Sampler, planning_sample, salt
+from tillstar.storage.scratch import materialize
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
@@ -81,6 +82,11 @@ def join_dimensions(
     return joined
 
 
+def measured(rows: DataFrame, purpose: str) -> DataFrame:
+    """`rows`, written out if Spark takes them for too large to broadcast, so that their true size decides."""
+    return rows if fits_broadcast(rows) else materialize(rows, purpose)
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the `rows` whose key is in `wanted`: only those if that takes no shuffle, else all."""
     listed = wanted.select(*keys)

@@ -4,7 +4,7 @@ Matching every sale to its deals either broadcasts all deals or shuffles all sal
 can do without both.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_key
 from tillstar.operators.facts import WEIGHT, CopiedFact, Fact, summarise
-from tillstar.operators.joins import balanced_join, narrowed
+from tillstar.operators.joins import balanced_join, join_dimensions, narrowed
 from tillstar.operators.metric_model import Derived
-from tillstar.operators.sizes import is_small
+from tillstar.operators.sizes import fits_broadcast, is_small
 from tillstar.operators.skew import planning_sample
 from tillstar.plans.gold import DEAL_KEY, deal_links, sales, with_deal_key
 from tillstar.plans.silver import SALE_COLUMNS
@@ -31,8 +31,13 @@ class ComputedSales(Fact):
     deals: DataFrame
 
     def table(self) -> DataFrame:
-        derived = [name for name in self.rows.columns if name not in SALE_COLUMNS]
-        return sales(self.rows, self.deals, keep=derived, sampler=self.sample)
+        return self._matched()
+
+    def joined(self, lookups: Mapping[str, DataFrame], spread_by: Sequence[str]) -> DataFrame:
+        if "customer_id" not in lookups or fits_broadcast(lookups["customer_id"]):
+            return super().joined(lookups, spread_by)
+        others = [(table, key) for key, table in lookups.items() if key != "customer_id"]
+        return join_dimensions(self._matched(lookups["customer_id"]), others, spread_by, sampler=self.sample)
 
     def extended(self, derived: Sequence[Derived]) -> Fact:
         if any(name in column.expression.lower() for column in derived for name in _ADDED_IN_GOLD):
@@ -61,6 +66,10 @@ class ComputedSales(Fact):
                 return self._summed_per_deal_name(links, sums)
         return super().weighted(grain, sums)
 
+    def _matched(self, *details: DataFrame) -> DataFrame:
+        derived = [name for name in self.rows.columns if name not in SALE_COLUMNS]
+        return sales(self.rows, self.deals, keep=derived, sampler=self.sample, details=details)
+
     def _sample_with(self, columns: Sequence[str]) -> DataFrame:
         own = sorted({"opportunity_name", *columns} - {"customer_id", DEAL_KEY})
         is_shared = set(own) <= {"opportunity_name", *self.keys}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import date_key, month_key
 from tillstar.functions.text import match_key
 from tillstar.operators.calendar import MONTH_KEY
-from tillstar.operators.joins import balanced_join
+from tillstar.operators.joins import balanced_join, measured
 from tillstar.operators.quality import drop_failing
 from tillstar.operators.ranking import greatest_per_key
 from tillstar.operators.skew import Sampler, planning_sample
@@ -78,15 +78,23 @@ def stock(inventory: DataFrame) -> DataFrame:
 
 
 def sales(
-    transactions: DataFrame, deals: DataFrame, keep: Sequence[str] = (), sampler: Sampler | None = None
+    transactions: DataFrame,
+    deals: DataFrame,
+    keep: Sequence[str] = (),
+    sampler: Sampler | None = None,
+    details: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Each sale with the account of every deal that bears its deal name, and its calendar key.
 
     A sale appears once per matching deal, and once without a customer if none matches. `keep` names
-    further columns of `transactions`, and `sampler` gives a sample of their deal keys.
+    further columns of `transactions`, and `sampler` gives a sample of their deal keys. The tables
+    `details` are left-joined by `customer_id`, by way of the deals, which are far fewer than the sales.
     """
-    keyed = with_deal_key(transactions)
-    return as_fact(balanced_join(keyed, deal_links(deals), DEAL_KEY, "left", _SPREAD_BY, sampler=sampler), keep)
+    keyed, links = with_deal_key(transactions), deal_links(deals)
+    for table in details:
+        links = measured(balanced_join(links, table, "customer_id", "left", [DEAL_KEY]), "deal-customers")
+    added = [name for name in links.columns if name not in (DEAL_KEY, "customer_id")]
+    return as_fact(balanced_join(keyed, links, DEAL_KEY, "left", _SPREAD_BY, sampler=sampler), [*keep, *added])
 
 
 def latest_sales(bronze: DataFrame, deals: DataFrame) -> DataFrame:

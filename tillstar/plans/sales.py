@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import TOTAL
 from tillstar.operators.calendar import calendar_around, fill_days
 from tillstar.operators.facts import Fact
-from tillstar.operators.joins import join_dimensions, narrowed
+from tillstar.operators.joins import join_dimensions, measured, narrowed
 from tillstar.operators.metrics import MetricView
 from tillstar.operators.versions import as_of_join
 from tillstar.periods import REPORTING_YEAR, Period
@@ -118,8 +118,8 @@ def _flattened(fact: Fact, dimension: Callable[[str, str], DataFrame]) -> DataFr
         ("dim_customer", "customer_id", _CUSTOMER_DETAIL),
         ("dim_product", "product_id", _PRODUCT_DETAIL),
     )
-    lookups = [(dimension(table, key).select(key, *columns), key) for table, key, columns in growing]
-    joined = join_dimensions(fact.table(), lookups, ["transaction_id"], sampler=fact.sample)
+    lookups = {key: measured(dimension(table, key).select(key, *columns), table) for table, key, columns in growing}
+    joined = fact.joined(lookups, ["transaction_id"])
     # The calendar has one row per day. It comes last so that its columns are never shuffled.
     days = dimension("dim_calendar", "date_key").select("date_key", *_CALENDAR_DETAIL)
     return joined.join(F.broadcast(days), "date_key", "left").select(
