@@ -1,12 +1,15 @@
 """Jobs shuffle the sales no more often than they must, even where no table can be broadcast."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.exports import moment, write_export
+from tillstar.operators import joins
 from tillstar.plans import sales, sales_sql
+from tillstar.storage.lakehouse import GOLD, Lakehouse
 
 SALES = 2000
 
@@ -55,3 +58,23 @@ def test_customer_details_take_no_shuffle_of_the_sales(shuffling, export):
     detail = sales.sales_detail(shuffling, export)
     assert large_shuffles(detail) == 2
     assert_matches_sql(detail, export, sales_sql.SALES_DETAIL_SQL)
+
+
+@pytest.fixture(scope="module")
+def corrected(shuffling):
+    table = Lakehouse.scratch(shuffling).ledger_table(GOLD, "numbers")
+    table.replace(shuffling.range(SALES).selectExpr("nullif(id, 1) AS key", "0 AS step"), ["key"], "Numbers")
+    for step in (100, 300):
+        table.revise(shuffling.range(0, SALES, step).selectExpr("id AS key", f"{step} AS step"))
+    return table
+
+
+def test_reading_a_corrected_table_does_not_shuffle_it(shuffling, corrected):
+    for rows in (corrected.read(), corrected.snapshot()):
+        assert large_shuffles(rows) == 0
+        assert_same_rows(rows, shuffling.table(corrected.name))
+
+
+def test_a_crowded_bloom_filter_changes_no_row(shuffling, corrected):
+    with patch.object(joins, "_FILTER_WORD", "pmod(_hash, 1)"):
+        assert_same_rows(corrected.snapshot(), shuffling.table(corrected.name))

@@ -13,6 +13,11 @@ from tillstar.storage.scratch import materialize
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
 
+# A Bloom filter of this many 64-bit words holds a few million keys, each as three bits of one word.
+_FILTER_WORDS = 1 << 19
+_FILTER_WORD = f"pmod(shiftright(_hash, 18), {_FILTER_WORDS})"
+_FILTER_MASK = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12))
+
 
 def balanced_join(
     left: DataFrame,
@@ -93,6 +98,22 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(listed.distinct(), list(keys), "left_semi") if fits_broadcast(listed) else rows
 
 
+def screened(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """`rows` in two parts, without a shuffle of them: those whose key may be in `wanted`, and the rest.
+
+    Only a Bloom filter of bounded size is broadcast. The more keys it holds, the more other keys get
+    into the first part, each with all its rows. `keys` must have the same types on both sides.
+    """
+
+    def placed(keyed: DataFrame) -> DataFrame:
+        hashed = keyed.withColumn("_hash", F.xxhash64(*keys))
+        return hashed.withColumns({"_word": F.expr(_FILTER_WORD), "_mask": F.expr(_FILTER_MASK)})
+
+    words = placed(wanted).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
+    probed, passes = placed(rows).join(F.broadcast(words), "_word", "left"), F.expr("(_bits & _mask) <=> _mask")
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> list[Column]:
     """A join condition on `columns` under which null equals null."""
     return [left[column].eqNullSafe(right[column]) for column in columns]

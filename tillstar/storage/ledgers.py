@@ -6,8 +6,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.changes import IS_VISIBLE, LEDGER_COLUMNS, ChangeFeed, Merged, open_ledger
-from tillstar.operators.sizes import input_bytes
+from tillstar.operators.changes import IS_VISIBLE, LEDGER_COLUMNS, ChangeFeed, Merged, open_ledger, visible_rows
+from tillstar.operators.joins import measured, screened
+from tillstar.operators.sizes import fits_broadcast, input_bytes
 from tillstar.storage import catalog
 from tillstar.storage.tables import LOAD, Table, TableState
 
@@ -76,13 +77,13 @@ class LedgerTable:
     def read(self) -> DataFrame:
         """The current rows, without the ledger's bookkeeping."""
         self.ledger.read()
-        self.register()
-        return self.ledger.spark.table(self.name)
+        state = self.register()
+        return self.ledger.spark.table(self.name) if state.load == state.first_load else self.snapshot()
 
     def snapshot(self) -> DataFrame:
         """The current rows, read from their files and unaffected by any later write."""
-        state = self.ledger.current_state()
-        return self.ledger.spark.sql(_visible_sql("{stored}", state), stored=self.ledger.scan(state))
+        entries = self._entries(self.ledger.current_state())
+        return visible_rows(entries) if IS_VISIBLE in entries.columns else entries
 
     def register(self, may_be_revised: bool = False) -> TableState:
         """Enter the ledger and its view in the catalog. Until a revision is due, the view needs no join."""
@@ -94,7 +95,21 @@ class LedgerTable:
         return state
 
     def _entries(self, state: TableState) -> DataFrame:
-        return self.ledger.spark.sql(_entries_sql("{stored}", state), stored=self.ledger.scan(state))
+        """The rows that no later load has revised. Unlike the view, this shuffles hardly any of other keys."""
+        stored = self.ledger.scan(state).drop(_SUPERSEDES)
+        if state.load == state.first_load:
+            return stored.drop(LOAD)
+        keys = {name: F.expr(key) for name, key in _named_keys(state).items()}
+        revisions = self.ledger.scan(state, state.loads[1:]).where(_SUPERSEDES).withColumns(keys)
+        revised = measured(revisions.groupBy(*keys).agg(F.max(LOAD).alias("_revised_in")), "revised-keys")
+        is_hidden = F.col(LOAD) < F.col("_revised_in")
+        if fits_broadcast(revised):
+            same_key = [key == F.col(name) for name, key in keys.items()]
+            return stored.join(F.broadcast(revised), [*same_key, is_hidden], "left_anti").drop(LOAD)
+        likely, others = screened(stored.withColumns(keys), revised, list(keys))
+        # Spark would move an anti join ahead of the screen, and shuffle every row for it.
+        kept = likely.join(revised, list(keys), "left").where(F.isnull("_revised_in") | ~is_hidden)
+        return others.unionByName(kept.drop("_revised_in")).drop(LOAD, *keys)
 
     def _is_due_for_folding(self) -> bool:
         state = self.ledger.current_state()
@@ -109,6 +124,10 @@ def _flagged(rows: DataFrame, supersedes: bool) -> DataFrame:
     return rows.select(F.lit(supersedes).alias(_SUPERSEDES), "*")
 
 
+def _named_keys(state: TableState) -> dict[str, str]:
+    return {f"_revised_{number}": key for number, key in enumerate(state.position[_KEYS])}
+
+
 def _entries_sql(ledger: str, state: TableState, may_be_revised: bool = False) -> str:
     """The rows that no later load has revised. The revised keys come from the later loads alone.
 
@@ -117,7 +136,7 @@ def _entries_sql(ledger: str, state: TableState, may_be_revised: bool = False) -
     everything = f"SELECT * EXCEPT ({_SUPERSEDES}, {LOAD}) FROM {ledger}"
     if state.load == state.first_load and not may_be_revised:
         return everything
-    keys = {f"_revised_{number}": key for number, key in enumerate(state.position[_KEYS])}
+    keys = _named_keys(state)
     return f"""
         {everything} ANTI JOIN (
             SELECT /*+ REBALANCE */ {", ".join(f"{key} AS {name}" for name, key in keys.items())},
