@@ -3,12 +3,14 @@
 from datetime import date
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.exports import moment, write_export
 from tillstar.operators import joins
-from tillstar.plans import sales, sales_sql
+from tillstar.plans import gold, sales, sales_sql
+from tillstar.plans.layers import open_layers
 from tillstar.storage.lakehouse import GOLD, Lakehouse
 
 SALES = 2000
@@ -78,3 +80,21 @@ def test_reading_a_corrected_table_does_not_shuffle_it(shuffling, corrected):
 def test_a_crowded_bloom_filter_changes_no_row(shuffling, corrected):
     with patch.object(joins, "_FILTER_WORD", "pmod(_hash, 1)"):
         assert_same_rows(corrected.snapshot(), shuffling.table(corrected.name))
+
+
+def test_only_the_sales_of_changed_deals_are_shuffled(shuffling, export):
+    sold = open_layers(shuffling, export).silver("transactions")
+    named = gold.sales_named(sold, shuffling.range(2).selectExpr(f"concat('DEAL ', id) AS {gold.DEAL_KEY}"))
+    assert large_shuffles(named) == 0
+    assert_same_rows(named, sold.where("opportunity_name IN ('deal 0', 'deal 1')"))
+
+
+@pytest.mark.parametrize("chosen, used", [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_tables_are_packed_tightly_unless_the_session_names_a_codec(spark, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    table = Lakehouse.scratch(session).table(GOLD, "numbers")
+    table.replace(session.range(9, numPartitions=1), "Numbers")
+    (file,) = table.snapshot().inputFiles()
+    assert pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0).compression == used

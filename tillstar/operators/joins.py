@@ -114,6 +114,16 @@ def screened(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[D
     return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
 
 
+def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+    """The `rows` whose key is in `wanted`. If that takes a shuffle, they are `screened` first."""
+    listed = wanted.select(*keys).distinct()
+    if fits_broadcast(listed):
+        return balanced_join(rows, wanted, keys, "left_semi", spread_by).select(*rows.columns)
+    likely, _ = screened(rows, wanted, keys)
+    # Spark would move a semi join ahead of the screen, and shuffle every row for it.
+    return balanced_join(likely, listed, keys, "inner", spread_by, unique="right").select(*rows.columns)
+
+
 def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> list[Column]:
     """A join condition on `columns` under which null equals null."""
     return [left[column].eqNullSafe(right[column]) for column in columns]

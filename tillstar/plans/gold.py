@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import date_key, month_key
 from tillstar.functions.text import match_key
 from tillstar.operators.calendar import MONTH_KEY
-from tillstar.operators.joins import balanced_join, measured
+from tillstar.operators.joins import among, balanced_join, measured
 from tillstar.operators.quality import drop_failing
 from tillstar.operators.ranking import greatest_per_key
 from tillstar.operators.skew import Sampler, planning_sample
@@ -159,7 +159,7 @@ def changed_deal_names(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def sales_named(transactions: DataFrame, deal_names: DataFrame) -> DataFrame:
     """The sales whose deal key is among `deal_names`."""
-    named = balanced_join(with_deal_key(transactions), deal_names, DEAL_KEY, "left_semi", _SPREAD_BY)
+    named = among(with_deal_key(transactions), deal_names, [DEAL_KEY], _SPREAD_BY)
     return named.select(*SALE_COLUMNS)
 
 

@@ -27,6 +27,9 @@ LOAD = "load_number"
 
 _MARKER = "_state.json"
 
+# Each layer keeps its own copy of the sales, so tables are packed tightly unless the session names a codec.
+_COMPRESSION = "zstd"
+
 # How far each source has been read, in the terms of the job that reads it. A function is called
 # once the rows are written, so that it can report what was observed on the way.
 Position = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
@@ -188,7 +191,8 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str], position: Position) -> tuple[int, dict]:
         load = self._last_load_begun() + 1
-        rows.write.partitionBy(*partition_by).parquet(str(self._folder(load)))
+        compression = self.spark.conf.get("spark.sql.parquet.compression.codec", _COMPRESSION)
+        rows.write.partitionBy(*partition_by).parquet(str(self._folder(load)), compression=compression)
         return load, dict(position() if callable(position) else position or {})
 
     def _complete(self, state: TableState) -> None:
