@@ -5,11 +5,13 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.exports import moment, write_export
+from tillstar.jobs.gold import fact_sales
 from tillstar.operators import joins
-from tillstar.plans import gold, sales, sales_sql
+from tillstar.plans import gold, gold_sql, sales, sales_sql
 from tillstar.plans.layers import open_layers
 from tillstar.storage.lakehouse import GOLD, Lakehouse
 
@@ -98,3 +100,30 @@ def test_tables_are_packed_tightly_unless_the_session_names_a_codec(spark, chose
     table.replace(session.range(9, numPartitions=1), "Numbers")
     (file,) = table.snapshot().inputFiles()
     assert pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0).compression == used
+
+
+@pytest.fixture
+def full_tasks(spark):
+    """A session in which even few sales give every core a task of full size."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256")
+    return session
+
+
+def with_written(query, session, folder):
+    """The result of `query`, and the rows that it wrote last."""
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        return query(session, folder), write.call_args.args[0]._df
+
+
+def test_a_rebuild_in_full_tasks_shuffles_the_sales_once(full_tasks, export):
+    fact, written = with_written(fact_sales, full_tasks, export)
+    assert large_shuffles(written) == 1
+    assert_matches_sql(fact, export, gold_sql.FACT_SALES_SQL)
+
+
+def test_sales_in_very_many_tasks_are_still_brought_together_by_day(full_tasks, export):
+    full_tasks.conf.set("spark.sql.shuffle.partitions", "2000")
+    sold = open_layers(full_tasks, export).silver("transactions")
+    assert large_shuffles(gold.laid_out(sold, sold)) == 1

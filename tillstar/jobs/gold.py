@@ -168,10 +168,11 @@ def _refreshes(lakehouse: Lakehouse) -> dict[str, dict]:
 
 def _rebuild(lakehouse: Lakehouse, source: Layers, table: GoldTable, at: datetime, noted: dict) -> None:
     position = lakehouse.loads(SILVER, table.inputs) | noted
-    rows = table.build(*map(source.silver, table.inputs))
+    inputs = {name: source.silver(name) for name in table.inputs}
+    rows = table.build(*inputs.values())
     if table is FACT_SALES:
-        keys = [match_key_sql("opportunity_name")]
-        lakehouse.ledger_table(GOLD, table.name).replace(laid_out(rows), keys, table.comment, [MONTH_KEY], position)
+        rows, keys = laid_out(rows, inputs["transactions"]), [match_key_sql("opportunity_name")]
+        lakehouse.ledger_table(GOLD, table.name).replace(rows, keys, table.comment, [MONTH_KEY], position)
     else:
         rows = stamped(rows, at, "gold_processed_at") if table.is_stamped else rows
         lakehouse.table(GOLD, table.name).replace(rows, table.comment, position=position)

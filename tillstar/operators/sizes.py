@@ -13,6 +13,9 @@ _LOOKUP_BYTES = 10 << 20
 _SMALL_SHARE = 1 / 10
 _HASH_TABLE_SHARE = 1 / 4
 
+# The size of rows in Parquet files, as a share of their size in a shuffle.
+_STORED_SHARE = 1 / 4
+
 
 def input_bytes(rows: DataFrame) -> int | None:
     """The size of the files and tables that `rows` come from; None if Spark cannot tell."""
@@ -46,6 +49,16 @@ def fits_hash_tables(rows: DataFrame) -> bool:
     return per_task <= _broadcast_threshold(rows) * _HASH_TABLE_SHARE
 
 
+def fills_tasks(rows: DataFrame, most: int) -> bool:
+    """Whether `rows` give every core a task of full size, yet a scan or shuffle of them has at `most` so many."""
+    size = input_bytes(rows)
+    if size is None:
+        return False
+    full = _bytes_setting(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes") * _STORED_SHARE
+    tasks = max(shuffle_partitions(rows), size // _bytes_setting(rows, "spark.sql.files.maxPartitionBytes"))
+    return size >= full * rows.sparkSession.sparkContext.defaultParallelism and tasks <= most
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of `rows` starts with."""
     settings = rows.sparkSession.conf
@@ -58,6 +71,10 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:
-    written = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return _bytes_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _bytes_setting(rows: DataFrame, name: str) -> int:
+    written = rows.sparkSession.conf.get(name)
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", written.lower()).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")

@@ -12,6 +12,7 @@ from tillstar.operators.calendar import MONTH_KEY
 from tillstar.operators.joins import among, balanced_join, measured
 from tillstar.operators.quality import drop_failing
 from tillstar.operators.ranking import greatest_per_key
+from tillstar.operators.sizes import fills_tasks
 from tillstar.operators.skew import Sampler, planning_sample
 from tillstar.operators.versions import current_versions
 from tillstar.plans.silver import SALE_COLUMNS, TRANSACTIONS, clean_transactions
@@ -21,6 +22,9 @@ DEAL_KEY = "deal_key"
 # What tells the sales of one deal name apart when they are split among tasks.
 _SPREAD_BY = ("net_sales_amount",)
 
+# The most files that a month may be stored in without first being brought together.
+_MOST_FILES_PER_MONTH = 1000
+
 _FACT_KEYS = ("transaction_id", "product_id", "store_id", "customer_id", "date_key")
 FACT_COLUMNS = (*_FACT_KEYS, *(name for name in SALE_COLUMNS if name not in _FACT_KEYS))
 
@@ -129,12 +133,15 @@ def with_month(sales: DataFrame) -> DataFrame:
     return sales.withColumn(MONTH_KEY, month_key("transaction_date"))
 
 
-def laid_out(sales: DataFrame) -> DataFrame:
+def laid_out(sales: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Sales that are ready to be stored by month.
 
     Every task holds some sales of every month, so a large cluster would write millions of small
-    files. Each day's sales are therefore first brought together into files of full size.
+    files. Each day's sales are therefore first brought together into files of full size. That
+    shuffle is spared where `source`, the table that they come from, makes for few and full tasks.
     """
+    if source is not None and fills_tasks(source, _MOST_FILES_PER_MONTH):
+        return with_month(sales)
     return with_month(sales).hint("rebalance", "transaction_date")
 
 
