@@ -10,8 +10,8 @@ from pyspark.sql import DataFrameWriter
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.exports import moment, write_export
 from tillstar.jobs.gold import fact_sales
-from tillstar.operators import joins
-from tillstar.plans import gold, gold_sql, sales, sales_sql
+from tillstar.operators import joins, skew
+from tillstar.plans import audits, audits_sql, gold, gold_sql, sales, sales_sql
 from tillstar.plans.layers import open_layers
 from tillstar.storage.lakehouse import GOLD, Lakehouse
 
@@ -127,3 +127,15 @@ def test_sales_in_very_many_tasks_are_still_brought_together_by_day(full_tasks,
     full_tasks.conf.set("spark.sql.shuffle.partitions", "2000")
     sold = open_layers(full_tasks, export).silver("transactions")
     assert large_shuffles(gold.laid_out(sold, sold)) == 1
+
+
+def test_the_grain_audit_gathers_only_the_repeated_sales(shuffling, export):
+    audit = audits.fact_grain_audit(shuffling, export)
+    assert large_shuffles(audit) == 0
+    assert_matches_sql(audit, export, audits_sql.FACT_GRAIN_AUDIT_SQL)
+
+
+def test_a_repeated_key_is_listed_once_even_if_it_is_hot(shuffling):
+    key = "CASE WHEN id % 2 = 0 THEN -1 WHEN id = 3 THEN 1 ELSE id END AS key"
+    rows = shuffling.range(900, numPartitions=4).selectExpr(key, "if(id = 5, 2, 1) AS copies")
+    assert_same_rows(skew.repeated_keys(rows, "key", "copies"), [(-1,), (1,), (5,)])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 _UNKNOWN_BYTES = 1 << 56
 
 _LOOKUP_BYTES = 10 << 20
+_TASK_INPUT_BYTES = 16 << 20
 
 # Shares of the broadcast threshold, which is what the session trusts a whole executor to hold.
 _SMALL_SHARE = 1 / 10
@@ -66,6 +67,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
+def bounded_partitions(rows: DataFrame) -> int:
+    """Enough partitions that a task's share of `rows` stays the same as their input grows."""
+    return max(shuffle_partitions(rows), (input_bytes(rows) or 0) // _TASK_INPUT_BYTES)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

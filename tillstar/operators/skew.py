@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.literals import literal_rows
-from tillstar.operators.sizes import input_bytes, is_small, shuffle_partitions
+from tillstar.operators.sizes import bounded_partitions, input_bytes, is_small, shuffle_partitions
 
 # Enough input for several hundred sampled rows per shuffle partition.
 _SAMPLE_BYTES_PER_PARTITION = 64 << 10
@@ -101,6 +101,19 @@ class SharedSample:
         return self._sampler(columns)
 
 
+def repeated_keys(rows: DataFrame, key: str, weight: str | None = None, sampler: Sampler | None = None) -> DataFrame:
+    """The values of `key` that occur more than once. The column `weight` says how often a row counts.
+
+    Where most keys occur once, counting ahead of the shuffle would only fill each task's memory. So
+    the bare keys are first dealt to tasks of bounded size, a hot key in pieces.
+    """
+    keys = rows.select(key, (F.col(weight) if weight else F.lit(1)).alias("_count"))
+    pieces, count = F.col("_pieces"), F.sum("_count").alias("_count")
+    dealt = HotKeys.find(keys, [key], sampler).with_pieces(keys, "_pieces").withColumn("_piece", salt(pieces, []))
+    counted = dealt.repartition(bounded_partitions(rows), key, "_piece").groupBy(key, "_piece", "_pieces").agg(count)
+    return counted.where("_count > 1 OR _pieces > 1").groupBy(key).agg(count).where("_count > 1").select(key)
+
+
 def count_distinct_in_groups(
     rows: DataFrame,
     key: str,

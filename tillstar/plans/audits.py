@@ -1,6 +1,6 @@
 """Audits that show where rows and revenue are lost, repeated or left without a dimension."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import month_label, utc_date
 from tillstar.functions.money import total, total_or_zero
 from tillstar.operators.facts import WEIGHT, Fact
-from tillstar.operators.joins import balanced_join
+from tillstar.operators.joins import among, balanced_join
 from tillstar.operators.quality import is_dropped
+from tillstar.operators.skew import repeated_keys
 from tillstar.operators.versions import history_flaws
 from tillstar.plans.gold import DEAL_KEY, deal_links, with_deal_key
 from tillstar.plans.layers import open_layers, sales_fact
 from tillstar.plans.sales_model import SALES_MODEL
 from tillstar.plans.silver import TRANSACTIONS, clean_transactions
+from tillstar.storage.scratch import materialize
 
 # A day's file is loaded the morning after.
 _DAYS_UNTIL_LOADED = 1
@@ -66,12 +68,16 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_grain_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The transactions that the fact counts more than once: resent, matching several deals or both."""
-    layers = open_layers(spark, folder)
-    in_fact = layers.gold("fact_sales").selectExpr(
-        "transaction_id", "customer_id", "net_sales_amount", "true AS in_fact"
-    )
-    in_silver = layers.silver("transactions").selectExpr("transaction_id", "false AS in_fact")
+    """The transactions that the fact counts more than once: resent, matching several deals or both.
+
+    Their ids are found first, so that customers and revenue are gathered for no other sale.
+    """
+    layers, key = open_layers(spark, folder), "transaction_id"
+    fact = sales_fact(layers)
+    repeated = materialize(repeated_keys(fact.weighted([key], []), key, WEIGHT, fact.sample), "repeated-sales")
+    keep = partial(among, wanted=repeated, keys=[key])
+    in_fact = fact.filtered(key, keep).table().selectExpr(key, "customer_id", "net_sales_amount", "true AS in_fact")
+    in_silver = keep(layers.silver("transactions")).selectExpr(key, "false AS in_fact")
     counted = (
         in_fact.unionByName(in_silver, allowMissingColumns=True)
         .groupBy("transaction_id")
