@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.exports import moment, write_export
-from tillstar.jobs.gold import fact_sales
+from tillstar.jobs.gold import fact_sales, fact_sales_one_per_transaction
 from tillstar.operators import joins, skew
 from tillstar.plans import audits, audits_sql, gold, gold_sql, sales, sales_sql
 from tillstar.plans.layers import open_layers
@@ -139,3 +139,9 @@ def test_a_repeated_key_is_listed_once_even_if_it_is_hot(shuffling):
     key = "CASE WHEN id % 2 = 0 THEN -1 WHEN id = 3 THEN 1 ELSE id END AS key"
     rows = shuffling.range(900, numPartitions=4).selectExpr(key, "if(id = 5, 2, 1) AS copies")
     assert_same_rows(skew.repeated_keys(rows, "key", "copies"), [(-1,), (1,), (5,)])
+
+
+def test_only_resent_sales_are_shuffled_to_find_the_latest_copy(full_tasks, export):
+    fact, written = with_written(fact_sales_one_per_transaction, full_tasks, export)
+    assert large_shuffles(written) == 1
+    assert_matches_sql(fact, export, gold_sql.FACT_SALES_ONE_PER_TRANSACTION_SQL)

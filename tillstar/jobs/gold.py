@@ -23,7 +23,7 @@ from tillstar.plans.gold import (
     sales_named,
     with_month,
 )
-from tillstar.plans.layers import Layers, open_layers
+from tillstar.plans.layers import Layers, StoredLayers, open_layers
 from tillstar.plans.sales_model import SALES_MODEL
 from tillstar.plans.silver import stamped
 from tillstar.storage.lakehouse import GOLD, SILVER, Lakehouse
@@ -81,10 +81,11 @@ def require_finished_gold(lakehouse: Lakehouse) -> None:
 
 def refresh_latest_sales(lakehouse: Lakehouse, source: Layers | None = None) -> None:
     """Replace the fact that has one row per transaction, from the lakehouse or another `source`."""
-    source = source or lakehouse
-    rows = latest_sales(source.bronze("transactions"), source.silver("opportunity"))
+    source = source or StoredLayers(lakehouse)
+    bronze = source.bronze("transactions")
+    rows = latest_sales(bronze, source.silver("opportunity"))
     comment = "The latest copy of each sale, with a single customer"
-    lakehouse.table(GOLD, LATEST_SALES).replace(laid_out(rows), comment, [MONTH_KEY])
+    lakehouse.table(GOLD, LATEST_SALES).replace(laid_out(rows, bronze), comment, [MONTH_KEY])
 
 
 def refresh_daily_sketches(lakehouse: Lakehouse, source: Layers | None = None) -> None:

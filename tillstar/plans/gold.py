@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import date_key, month_key
 from tillstar.functions.text import match_key
 from tillstar.operators.calendar import MONTH_KEY
-from tillstar.operators.joins import among, balanced_join, measured
+from tillstar.operators.joins import among, balanced_join, measured, screened
 from tillstar.operators.quality import drop_failing
 from tillstar.operators.ranking import greatest_per_key
 from tillstar.operators.sizes import fills_tasks
-from tillstar.operators.skew import Sampler, planning_sample
+from tillstar.operators.skew import Sampler, planning_sample, repeated_keys
 from tillstar.operators.versions import current_versions
 from tillstar.plans.silver import SALE_COLUMNS, TRANSACTIONS, clean_transactions
+from tillstar.storage.scratch import materialize
 
 DEAL_KEY = "deal_key"
 
@@ -105,12 +106,16 @@ def latest_sales(bronze: DataFrame, deals: DataFrame) -> DataFrame:
     """A fact with one row per transaction id: the copy loaded last, with one customer.
 
     Among copies loaded together the greatest values win; among deals of one name, the lowest id.
+    The resent ids are found first, so that other sales need not be shuffled to be compared. For that
+    `bronze` is read several times, and must not change meanwhile.
     """
     loaded = "_ingestion_timestamp"
     copies = drop_failing(clean_transactions(bronze, keep=[loaded]), TRANSACTIONS.rules)
     others = [name for name in SALE_COLUMNS if name != "transaction_id"]
     greatest = F.max(F.struct(loaded, *others)).alias("copy")
-    latest = copies.groupBy("transaction_id").agg(greatest).select("transaction_id", "copy.*")
+    resent = materialize(repeated_keys(copies, "transaction_id"), "resent-sales")
+    rivals, single = screened(copies, resent, ["transaction_id"])
+    latest = rivals.groupBy("transaction_id").agg(greatest).select("transaction_id", "copy.*").unionByName(single)
     linked = balanced_join(
         with_deal_key(latest),
         first_deal_links(deals),
