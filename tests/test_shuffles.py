@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.exports import moment, write_export
-from tillstar.jobs.gold import fact_sales, fact_sales_one_per_transaction
+from tillstar.jobs.gold import fact_sales, fact_sales_one_per_transaction, with_star
 from tillstar.operators import joins, skew
 from tillstar.plans import audits, audits_sql, gold, gold_sql, sales, sales_sql
 from tillstar.plans.layers import open_layers
@@ -145,3 +145,15 @@ def test_only_resent_sales_are_shuffled_to_find_the_latest_copy(full_tasks, expo
     fact, written = with_written(fact_sales_one_per_transaction, full_tasks, export)
     assert large_shuffles(written) == 1
     assert_matches_sql(fact, export, gold_sql.FACT_SALES_ONE_PER_TRANSACTION_SQL)
+
+
+def test_sales_are_summed_per_key_before_orphans_are_looked_for(spark, shuffling, export, capsys):
+    stored = str(with_star(spark, export).root)
+    audits.star_orphan_keys(spark, stored).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("sum(net_sales_amount")
+
+    orphans = audits.star_orphan_keys(shuffling, stored)
+    assert large_shuffles(orphans) == 0
+    assert_matches_sql(orphans, export, audits_sql.STAR_ORPHAN_KEYS_SQL)
+    assert_same_rows(audits.star_orphan_keys(shuffling, export), orphans)

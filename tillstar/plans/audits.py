@@ -116,25 +116,12 @@ def customer_resolution_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def star_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The fact's product, customer and date keys that their dimension lacks, with their sales."""
     layers = open_layers(spark, folder)
-    keys = {
-        join.table: F.struct(
-            F.lit(join.table).alias("dimension"), F.col(join.key).cast("string").alias("key_value")
-        )
+    fact = sales_fact(layers)
+    orphans = (
+        _orphans(fact, layers.gold(join.table), join.key).select(F.lit(join.table).alias("dimension"), "*")
         for join in SALES_MODEL.joins
-    }
-    used = (
-        layers.gold("fact_sales")
-        .select(F.inline(F.array(*keys.values())), "net_sales_amount")
-        .where("key_value IS NOT NULL")
-        .groupBy("dimension", "key_value")
-        .agg(
-            total("net_sales_amount").alias("total_revenue"),
-            F.count("*").alias("transaction_count"),
-        )
     )
-    known = (layers.gold(table).select(F.inline(F.array(key))) for table, key in keys.items())
-    listed = reduce(DataFrame.union, known).distinct()
-    return used.join(listed, ["dimension", "key_value"], "left_anti")
+    return reduce(DataFrame.union, orphans)
 
 
 def history_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,6 +143,18 @@ def _by_day(sales: Fact, part: Column) -> DataFrame:
     )
 
 
+def _orphans(sales: Fact, dimension: DataFrame, key: str) -> DataFrame:
+    rows = sales.weighted([key], ["net_sales_amount"])
+    used = rows.groupBy(key).agg(
+        total("net_sales_amount").alias("total_revenue"), F.sum(WEIGHT).alias("transaction_count")
+    )
+    known = dimension.select(key, F.lit(True).alias("is_known")).distinct()
+    # Spark would move an anti join ahead of the sums, and shuffle and sort every sale for it.
+    orphan = F.when(F.isnull("is_known"), F.col(key).cast("string")).alias("key_value")
+    checked = used.join(known, key, "left").select(orphan, "total_revenue", "transaction_count")
+    return checked.where("key_value IS NOT NULL")
+
+
 def _outcome_per_deal_name(deals: DataFrame, customers: DataFrame) -> DataFrame:
     names = (
         deal_links(deals)
